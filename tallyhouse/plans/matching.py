@@ -1,0 +1,34 @@
+"""Serving an ordered queue of demands from an ordered list of supplies."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.plans.frames import union_all
+from tallyhouse.plans.ordered import last_seen, scan
+
+
+def match_in_order(demands: DataFrame, supplies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Say how many ``units`` each demand takes from each supply when both are used up in order.
+
+    Each side has positive ``units`` and their running total ``through``, which makes every row a stretch on its key's
+    number line. Overlapping stretches are found by sweeping along that line, not by comparing all pairs. The result
+    has the keys, the two sides' rows as structs ``demand`` and ``supply``, and ``units``.
+    """
+
+    def stretches(side: DataFrame, name: str) -> DataFrame:
+        own = [column for column in side.columns if column not in keys]
+        return side.select(*keys, (F.col("through") - F.col("units")).alias("_start"), F.struct(*own).alias(name))
+
+    both = union_all([stretches(demands, "demand"), stretches(supplies, "supply")])
+    # Where two stretches start together, the first still sees the other side's spent stretch and yields no units.
+    order = ["_start", F.col("demand").isNull()]
+    swept = scan(both, keys, order, _demand=last_seen("demand"), _supply=last_seen("supply"))
+    overlaps = swept.where(F.col("_demand").isNotNull() & F.col("_supply").isNotNull()).select(
+        *keys,
+        F.col("_demand").alias("demand"),
+        F.col("_supply").alias("supply"),
+        (F.least("_demand.through", "_supply.through") - F.col("_start")).alias("units"),
+    )
+    return overlaps.where(F.col("units") > 0)
