@@ -61,3 +61,14 @@ def weighted_flags(weights: Mapping[str, int]) -> Column:
 def one_row_each(*rows: Mapping[str, object]) -> Column:
     """A generator that turns an input row into one row per mapping of column names to expressions or constants."""
     return F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)))
+
+
+def stable_bucket(buckets: int, *parts: Column | str) -> Column:
+    """An evenly spread number below ``buckets`` that depends only on the parts, in any engine that has SHA-256."""
+    digest = F.sha2(F.concat_ws(":", *(as_column(part).cast("string") for part in parts)), 256)
+    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("long") % buckets).cast("int")
+
+
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the file scan."""
+    return all_of(F.col(name).isNotNull() for name in names)

@@ -80,3 +80,14 @@ def floor_div(numerator: Column | str, denominator: Column | int) -> Column:
 def ceil_div(numerator: Column | str, denominator: Column | int) -> Column:
     """Integer division by a positive number, rounded up, without floating point."""
     return -floor_div(-as_column(numerator), denominator)
+
+
+def percent_of(amount: Column, percent: Column) -> Column:
+    """That percentage of an amount, rounded half up to whole currency units before any digit can be lost."""
+    return (F.round(amount * percent, -2) * exact("0.01")).cast(MONEY_TOTAL)
+
+
+def sum_of(amounts: Column) -> Column:
+    """The sum of a list of money amounts, with nulls read as 0."""
+    zero = F.lit(0).cast(MONEY_TOTAL)
+    return F.aggregate(amounts, zero, lambda so_far, amount: (so_far + or_zero(amount)).cast(MONEY_TOTAL))

@@ -60,3 +60,8 @@ def floor_time(time: Column | str, width: timedelta) -> Column:
 def elapsed(start: Column | str, end: Column | str, unit: timedelta = SECOND) -> Column:
     """The time from ``start`` to ``end`` in the given unit."""
     return (F.unix_micros(end) - F.unix_micros(start)) / (unit // MICROSECOND)
+
+
+def days(count: int) -> Column:
+    """A number of calendar days, which keeps a date a date when added to it."""
+    return F.make_interval(days=F.lit(count))

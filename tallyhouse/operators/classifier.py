@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import or_unknown
 from tallyhouse.functions.numbers import mean, ratio, total
 from tallyhouse.plans.frames import materialize
 from tallyhouse.plans.ordered import running_sum, scan
@@ -18,6 +19,11 @@ from tallyhouse.sources.store import Store
 SCORE_DECIMALS = 6
 
 
+def traits(*names: str) -> Column:
+    """Categorical columns as a list of ``name=value`` tokens, ready for feature hashing."""
+    return F.array(*(F.concat(F.lit(f"{name}="), or_unknown(name)) for name in names))
+
+
 def train(examples: DataFrame, featurizers: Sequence[Transformer], label: str, **options: float) -> PipelineModel:
     """Fit a logistic regression on the ``features`` that the featurizers make; ``options`` tune it.
 

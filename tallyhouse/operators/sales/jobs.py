@@ -76,12 +76,12 @@ def daily_aggregation(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """Refresh ``daily_metrics`` for the days from ``start`` to before ``end``, all by default.
+    """Refresh ``daily_summary`` for the days from ``start`` to before ``end``, all by default.
 
     Other days stay as they are. If the stored days end before ``start``, the run begins at the last stored day instead,
     which makes up for missed nights.
     """
-    shop, table = Shop(spark, data_dir), Store(spark, output_dir).table("daily_metrics")
+    shop, table = Shop(spark, data_dir), Store(spark, output_dir).table("daily_summary")
     if start and table.exists():
         start = min(start, table.read().agg(F.max("day")).first()[0] or start)
     figures = daily.daily_figures(

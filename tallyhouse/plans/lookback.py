@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import one_row_each
+from tallyhouse.functions.numbers import floor_div
 from tallyhouse.plans.frames import materialize, union_all
 from tallyhouse.plans.ordered import Measure, key_total, last_seen, running_count, running_max, running_sum, scan
 
+_RUN_POINTS = 256
+
 
 def look_back(
     probes: DataFrame, history: DataFrame, keys: Sequence[str], at: Sequence[str], **measures: Measure
@@ -27,6 +30,36 @@ def look_back(
     return scanned.where("_is_probe").select(*probes.columns, *measures)
 
 
+def look_ahead(probes: DataFrame, future: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """Add to each probe the ``value`` of its key's first row at or after its ``time``; the lowest value on a tie."""
+    countdown = (-F.unix_micros(time)).alias("_countdown")
+    upcoming = future.groupBy(*keys, countdown).agg(F.min(value).alias(value))
+    found = look_back(probes.select("*", countdown), upcoming, keys, ["_countdown"], **{value: last_seen(value)})
+    return found.drop("_countdown")
+
+
+def points_in_spans(points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """Join distinct spans with their key's points that have ``starts <= at < ends``; a null start is no start.
+
+    The points are numbered in order, which makes a span a range of numbers. It is joined only with the runs of points
+    that this range touches, so the work follows the size of the result.
+    """
+    details = [name for name in spans.columns if name not in keys]
+    edges = spans.select(*keys, F.struct(*details).alias("_span"), F.explode(F.array("starts", "ends")).alias(at))
+    numbered = materialize(_scan_together(points, edges, keys, [at], {"_number": running_count(F.col("_is_probe"))}))
+    first, last = F.col("_first"), F.col("_last")
+    runs = (
+        numbered.where(~F.col("_is_probe"))
+        .groupBy(*keys, "_span")
+        .agg((F.min("_number") + 1).alias("_first"), F.max("_number").alias("_last"))
+        .where(first <= last)
+        .withColumn("_run", F.explode(F.sequence(floor_div(first, _RUN_POINTS), floor_div(last, _RUN_POINTS))))
+    )
+    placed = numbered.where("_is_probe").drop("_span").withColumn("_run", floor_div("_number", _RUN_POINTS))
+    matched = placed.join(runs, [*keys, "_run"]).where(F.col("_number").between(first, last))
+    return matched.select(*points.columns, "_span.*")
+
+
 def covering_sums(
     probes: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, values: Sequence[str]
 ) -> DataFrame:

@@ -54,6 +54,11 @@ def with_rules(
     return joined.select(*rows.columns, F.coalesce(F.filter("_filed", fits), F.array()).alias("rules"))
 
 
+def highest_priority_first() -> Column:
+    """A first field that sorts a list of rules by descending priority."""
+    return (-F.col("priority").cast("long")).alias("precedence")
+
+
 def allows(rule: Column, condition: str, value: Column | str) -> Column:
     """Whether the rule leaves a condition open or the value equals it. A missing value fails a set condition."""
     return rule[condition].isNull() | (rule[condition] == as_column(value))

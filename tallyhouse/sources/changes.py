@@ -61,3 +61,9 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     """The newest change of each entity, deletes included."""
     rows = changes.where("well_formed").select(*ENTITY, "op", *CHANGE_ORDER, "image")
     return latest_per_key(rows, ENTITY, CHANGE_ORDER)
+
+
+def stable_uuid(table: Column | str, entity_id: Column | str) -> Column:
+    """The UUID (version 8) that replaces an old integer id. It is a hash, so every run and retry agrees on it."""
+    digest = F.sha2(F.concat_ws(":", table, entity_id), 256)
+    return F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "$1-$2-8$3-a$4-$5")

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import holds
+from tallyhouse.plans.frames import broadcast_if_small
 from tallyhouse.plans.ranking import latest_per_key
 from tallyhouse.session import new_folder, shuffle_partitions
 from tallyhouse.sources.files import Files
 
+REPORT_FILE_ROWS = 1_000_000
+
 _FULL, _APPEND, _PARTITIONS = "full", "append", "partitions"
 _SCHEMA_FILE = "_schema.json"
 _FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true"}}
@@ -57,7 +60,7 @@ class Table:
         """The table as of now; later writes do not change the returned DataFrame."""
         return self._read_commits().drop("commit")
 
-    def read_or(self, initial: DataFrame) -> DataFrame:
+    def read_or(self, initial: DataFrame | None) -> DataFrame | None:
         """The table, or ``initial`` before its first write."""
         return self.read() if self.exists() else initial
 
@@ -143,12 +146,18 @@ class Table:
         self._laid_out(rows).write.save(folder, self.file_format, "append", list(self.partition_by), **options)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Cut the rows into ranges, so that small partitions get one file and a large one is written by many tasks."""
-        layout = [*self.partition_by, *self.sort_by]
+        """Cut the rows into ranges, so that a partition gets few files and a large one is written by many tasks."""
+        layout, tasks = [*self.partition_by, *self.sort_by], shuffle_partitions(self.spark)
         if not layout:
             return rows
-        ranges = rows.repartitionByRange(shuffle_partitions(self.spark), *layout, F.xxhash64(*_hashable_columns(rows)))
-        return ranges.sortWithinPartitions(*layout)
+        row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+        if self.file_format == "parquet" or not self.partition_by:
+            return rows.repartitionByRange(tasks, *layout, row_hash).sortWithinPartitions(*layout)
+        # People open these reports, so a partition stays one file until it is too large for a spreadsheet.
+        sizes = rows.groupBy(F.struct(*self.partition_by).alias("_partition")).agg(F.count("*").alias("_rows"))
+        sized = rows.join(broadcast_if_small(sizes), F.struct(*self.partition_by) == F.col("_partition"))
+        piece = F.pmod(row_hash, F.ceil(F.col("_rows") / REPORT_FILE_ROWS))
+        return sized.repartition(tasks, *self.partition_by, piece).select(rows.columns).sortWithinPartitions(*layout)
 
 
 class KeyedTable(Table):
@@ -215,7 +224,3 @@ class Store:
         table = self.table(name, **layout)
         table.replace(rows)
         return table.read()
-
-
-def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [name for name, kind in rows.dtypes if "map<" not in kind]
