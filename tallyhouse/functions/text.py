@@ -59,9 +59,14 @@ def counting(first: Column | int, last: Column | int) -> Column:
 
 def prefixes(text: Column, shortest: int, longest: int) -> Column:
     """The text's prefixes within the given lengths; null if the text is too short."""
-    return F.transform(counting(shortest, F.least(F.length(text), F.lit(longest))), lambda size: F.left(text, size))
+    return F.transform(counting(shortest, F.length(F.left(text, F.lit(longest)))), lambda size: F.left(text, size))
 
 
 def ngrams(text: Column, size: int) -> Column:
     """Every substring of the given length, overlapping ones included; null if the text is too short."""
     return F.transform(counting(1, F.length(text) - size + 1), lambda start: F.substring(text, start, size))
+
+
+def folder_name(label: Column | str) -> Column:
+    """A form of a label that any file system accepts as a partition name. Keep the label itself in another column."""
+    return F.substring(F.regexp_replace(label, "[^A-Za-z0-9.-]+", "_"), 1, 100)

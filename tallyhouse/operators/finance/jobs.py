@@ -71,7 +71,7 @@ def monthly_tax_report(
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
     orders = shop.orders.where(_among(month_of("completed_at"), months))
     taxed = materialize(reports.tax_lines(orders, shop.lines, shop.products, shop.shoppers, shop.rules))
-    store.table("tax_lines", partition_by=["month", "country", "province"]).replace_partitions(taxed, emptied=months)
+    store.table("tax_lines", partition_by=["month", "jurisdiction"]).replace_partitions(taxed, emptied=months)
     report = materialize(reports.tax_report(taxed))
     store.table("tax_reports", partition_by=["month"], file_format="csv").replace_partitions(report, emptied=months)
     return report

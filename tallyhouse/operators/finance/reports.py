@@ -7,6 +7,7 @@ from tallyhouse.functions.columns import ALL, first_match, present
 from tallyhouse.functions.commerce import is_cancelled, line_revenue
 from tallyhouse.functions.events import distinct_events, on_topic
 from tallyhouse.functions.numbers import MONEY_TOTAL, money_total, or_zero, ratio, total, whole
+from tallyhouse.functions.text import folder_name
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.common import lines_of, placed_orders, with_product, with_shopper
 from tallyhouse.operators.finance.payouts import with_commission_rate
@@ -65,7 +66,7 @@ def tax_lines(
         "line_id",
         "base",
         "tax",
-    )
+    ).withColumn("jurisdiction", folder_name(F.concat_ws("-", "country", "province")))
 
 
 def tax_report(taxed_lines: DataFrame) -> DataFrame:

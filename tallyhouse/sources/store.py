@@ -6,6 +6,7 @@ replacing. Nothing is ever deleted: ``Table.obsolete_folders`` lists what housek
 writer at a time.
 """
 
+import hashlib
 import json
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -27,6 +28,11 @@ _SCHEMA_FILE = "_schema.json"
 _FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true"}}
 
 
+def write_token(*identity: object) -> str:
+    """A name for one logical write. A table skips a write whose token it already holds, as when a step is retried."""
+    return hashlib.sha256(repr(identity).encode()).hexdigest()[:24]
+
+
 class _Commit(NamedTuple):
     number: int
     mode: str
@@ -64,6 +70,11 @@ class Table:
         """The table, or ``initial`` before its first write."""
         return self.read() if self.exists() else initial
 
+    def read_written(self, token: str) -> DataFrame:
+        """The rows that were written with the token."""
+        folders = [commit.folder for commit in self._live_commits() if commit.token == token]
+        return self._read_commits(folders).drop("commit")
+
     def replace(self, rows: DataFrame, token: str = "") -> None:
         """Publish the rows as the table's new version."""
         self._write(rows, _FULL, token)
@@ -77,7 +88,7 @@ class Table:
         self._write(rows, _PARTITIONS, "", emptied)
 
     def append(self, rows: DataFrame, token: str = "") -> None:
-        """Add the rows. A write is skipped if the previous one had the same ``token``, as when a batch is retried."""
+        """Add the rows."""
         self._write(rows, _APPEND, token)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -124,14 +135,15 @@ class Table:
                     break
         return live
 
-    def _read_commits(self) -> DataFrame:
+    def _read_commits(self, folders: list[str] | None = None) -> DataFrame:
         commits = self._live_commits()
         if not commits:
             raise FileNotFoundError(f"No completed write under {self.path}")
         schema = StructType.fromJson(json.loads(self._files.read_text(f"{commits[-1].folder}/{_SCHEMA_FILE}")))
         schema.add("commit", "string")
         options = {"basePath": self.path, **_FORMAT_OPTIONS.get(self.file_format, {})}
-        return self.spark.read.load(self.current_folders(), self.file_format, schema, **options).select(schema.names)
+        rows = self.spark.read.load(folders or self.current_folders(), self.file_format, schema, **options)
+        return rows.select(schema.names)
 
     def _write(self, rows: DataFrame, mode: str, token: str, emptied: Iterable[object] = ()) -> None:
         if token and any(commit.token == token for commit in self._live_commits()):
@@ -186,8 +198,13 @@ class KeyedTable(Table):
         return self._current(self._read_commits())
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns are some of the keys."""
-        return self._current(self._read_commits().join(wanted, wanted.columns, "left_semi"))
+        """The current rows that agree with a row of ``wanted``, whose columns must never change for a key."""
+        rows = self._read_commits()
+        return self._current(rows.join(wanted, wanted.columns, "left_semi").select(rows.columns))
+
+    def read_changes(self) -> DataFrame:
+        """All rows written since the last compaction, outdated ones included. Needs no shuffle."""
+        return super().read()
 
     def upsert(self, rows: DataFrame, token: str = "") -> None:
         """Insert or replace rows, of which there must be at most one per key."""
