@@ -33,7 +33,7 @@ def train(examples: DataFrame, featurizers: Sequence[Transformer], label: str, *
     inputs = {name: kind for name, kind in examples.dtypes if name != label}
     blanks = examples.sparkSession.range(0, 2, 1, 1).select(
         (F.col("id") == 1).alias(label),
-        *((F.array() if "array" in kind else F.lit(0)).cast(kind).alias(name) for name, kind in inputs.items()),
+        *(F.lit([0] if "array" in kind else 0).cast(kind).alias(name) for name, kind in inputs.items()),
     )
     training = materialize(examples.unionByName(blanks).withColumn("_label", F.col(label).cast("double")))
     regression = LogisticRegression(labelCol="_label", family="binomial", **options)

@@ -27,8 +27,8 @@ def backtest(orders: DataFrame, lines: DataFrame, cutoff: datetime, weeks: int =
     """Forecast the ``weeks`` from the Monday ``cutoff`` using only earlier orders, beside actual and last week's demand.
 
     Most products sell rarely and a few orders are huge, so a plain average mostly forecasts noise. Demand is therefore
-    smoothed exponentially on a log scale, pulled towards the catalog's mean, and then scaled so that the catalog's
-    total lies midway, geometrically, between its typical and its mean demand.
+    smoothed exponentially on a log scale, pulled towards the catalog's mean, and then scaled back up so that
+    the forecasts add up to the catalog's smoothed demand.
     """
     if cutoff.weekday() != 0:
         raise ValueError("The cutoff must be a Monday.")
@@ -44,7 +44,7 @@ def backtest(orders: DataFrame, lines: DataFrame, cutoff: datetime, weeks: int =
     )
     pull = PRIOR_WEEKS * (1 - DECAY)
     typical = F.expm1((F.col("log_level") + pull * overall(levels, F.avg("log_level"))) / (1 + pull))
-    correction = F.sqrt(or_zero(overall(levels, ratio(F.sum("level"), F.sum(F.expm1("log_level"))))))
+    correction = or_zero(overall(levels, ratio(F.sum("level"), F.sum(F.expm1("log_level")))))
     horizon = F.explode(F.lit([(cutoff + week * WEEK).date() for week in range(weeks)])).alias("week_start")
     forecasts = levels.withColumn("forecast_units", F.round(typical * correction, 6)).select("*", horizon)
     return forecasts.join(demand, ["product_id", "week_start"], "left").select(

@@ -24,7 +24,7 @@ WITH market_a AS MATERIALIZED (
                SELECT rule_value FROM commerce_rules
                WHERE rule_type = 'exchange' AND code = currency AND is_active AND rule_value IS NOT NULL
                  AND effective_from <= created_at AND coalesce(created_at < effective_to, true)
-               ORDER BY effective_from DESC, rule_id DESC LIMIT 1)) END AS value
+               ORDER BY effective_from DESC, rule_id DESC LIMIT 1))::DECIMAL(28, 2) END AS value
     FROM combined WHERE lower(state) <> 'cancelled'
 )
 SELECT month, channel, count(*) AS orders, count(*) - count(value) AS unconverted,

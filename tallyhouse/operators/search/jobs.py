@@ -97,11 +97,16 @@ def personalized_search(spark: SparkSession, data_dir: str, as_of: datetime = SN
 
 
 def full_search_ranking(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT, wanted: ProductFilter | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT,
+    wanted: ProductFilter | None = None,
+    page_size: int = retrieval.PAGE_SIZE,
 ) -> DataFrame:
     """The page that each logged search would get today, for tuning the ranking offline."""
     shop = Shop(spark, data_dir)
-    return ranking.rank(shop.storefront, shop.products, _offers(shop, as_of, wanted), shop.nodes, shop.shoppers, as_of)
+    offers = _offers(shop, as_of, wanted)
+    return ranking.rank(shop.storefront, shop.products, offers, shop.nodes, shop.shoppers, as_of, page_size)
 
 
 def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,8 @@ def _only_strings(members: Column, names: tuple[str, ...]) -> Column:
 
 def _amount(value: Column) -> Column:
     number = json_number(value)
-    return F.when(number.between(0, MAX_AMOUNT), F.round(number, 2).cast(MONEY))
+    # The sign is read from the float, since a tiny negative number becomes 0 as a decimal.
+    return F.when((value.try_cast("double") >= 0) & (number <= MAX_AMOUNT), F.round(number, 2).cast(MONEY))
 
 
 def _item(item: Column) -> Column:
