@@ -5,18 +5,22 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_FRAGMENTS = Path(__file__).parent / "sources" / "sql"
+_SHARED = Path(__file__).parent / "sources" / "sql"
 
 
 def sql_definition(job: Callable) -> str | None:
-    """The DuckDB query that states what ``job`` returns, or None if SQL cannot state it.
+    """The DuckDB query that states what ``job`` returns, or None if the job has none.
 
-    It lies in the ``sql`` folder beside the job. ``{{name}}`` stands for the shared subquery ``sources/sql/name.sql``.
+    It lies in the ``sql`` folder beside the job. ``{{name}}`` stands for the subquery in ``name.sql``, found in the
+    same folder or, if several areas use it, in ``sources/sql``.
     """
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return _expanded(path) if path.exists() else None
 
 
 def _expanded(path: Path) -> str:
-    text = path.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda found: f"(\n{_expanded(_FRAGMENTS / f'{found[1]}.sql')})", text)
+    def subquery(placeholder: re.Match) -> str:
+        nearby = path.with_stem(placeholder[1])
+        return f"(\n{_expanded(nearby if nearby.exists() else _SHARED / nearby.name)})"
+
+    return re.sub(r"\{\{(\w+)\}\}", subquery, path.read_text(encoding="utf-8"))

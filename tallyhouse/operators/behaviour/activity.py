@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.events import of_type
-from tallyhouse.functions.times import days, within
-from tallyhouse.plans.frames import overall
+from tallyhouse.functions.times import within
 from tallyhouse.plans.ranking import top_per_key
-from tallyhouse.plans.reporting import fill_gaps
 
 ACTIVITY_SPANS = {"dau": 1, "wau": 7, "mau": 30}
 
@@ -52,7 +50,8 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
 
 def users_between(sketches: DataFrame, start: date, end: date) -> DataFrame:
     """One row with the estimated distinct ``users`` from ``start`` to before ``end``."""
-    return sketches.where(within("day", start, end)).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users"))
+    users = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.where(within("day", start, end)).agg(users.alias("users"))
 
 
 def rolling_active_users(sketches: DataFrame) -> DataFrame:
@@ -63,4 +62,5 @@ def rolling_active_users(sketches: DataFrame) -> DataFrame:
         for name, span in ACTIVITY_SPANS.items()
     )
     rolling = spread.groupBy(F.date_add("day", "age").alias("day")).agg(*estimates)
-    return fill_gaps(rolling.where(F.col("day") <= overall(sketches, F.max("day"))), [], "day", days(1))
+    calendar = sketches.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    return calendar.join(rolling, "day", "left").fillna(0)

@@ -3,44 +3,72 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import one_row_each, or_unknown
-from tallyhouse.functions.events import EVENT_ORDER, first_event, first_time, of_type
+from tallyhouse.functions.columns import lookup, one_row_each, or_unknown, present
+from tallyhouse.functions.events import EVENT_ORDER, first_event, of_type
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.times import MINUTE, elapsed
 from tallyhouse.operators.common import with_product, with_shopper
-from tallyhouse.plans.frames import materialize
-from tallyhouse.plans.ordered import with_key_aggregates
+from tallyhouse.plans.frames import materialize, union_all, with_costly
+from tallyhouse.plans.ordered import split_hot_keys
+from tallyhouse.plans.ranking import first_per_key
 
 PURCHASE_STEPS = ("page_view", "product_view", "add_to_cart", "checkout_started", "payment_initiated", "purchase")
 SHOPPING_STAGES = ("page_view", "product_view", "add_to_cart", "checkout_started", "purchase")
 
 
 def session_progress(events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS) -> DataFrame:
-    """Per session that entered the funnel, the ``times`` at which it reached each step in order.
+    """Per session that entered the funnel, the ``times`` at which it reached each of the distinct steps in order.
 
     A step is reached at the first event of its type after the previous step's event. Also gives the entry's device
     and source, the product of the second step, and the session's first known customer.
+
+    An ordinary session's events are sorted within one row. A hot session is first reduced, in parallel, to the few
+    events at which it reaches a step.
     """
-    place = F.struct(*EVENT_ORDER)
-    reaches = [of_type(steps[0])]
-    reaches += [of_type(step) & (place > F.col(f"step_{index}")) for index, step in enumerate(steps[1:])]
-    identified = F.col("customer_id").isNotNull()
-    relevant = events.where(F.col("session_id").isNotNull() & (of_type(*steps) | identified))
-    earlier_steps = {f"step_{index}": first_event(where=reached) for index, reached in enumerate(reaches[:-1])}
-    sessions = with_key_aggregates(relevant, ["session_id"], **earlier_steps).groupBy("session_id").agg(
-        F.array_compact(F.array(*(first_time(reached) for reached in reaches))).alias("times"),
-        first_event("device_type", "traffic_source", where=reaches[0]).alias("entry"),
-        first_event("product_id", where=reaches[1])["product_id"].alias("product_id"),
+    identified, step = present("customer_id"), F.col("step")
+    relevant = events.where(present("session_id") & (of_type(*steps) | identified)).select(
+        *("session_id", *EVENT_ORDER, "customer_id", "product_id", "device_type", "traffic_source"),
+        lookup("event_type", {name: number for number, name in enumerate(steps, 1)}).alias("step"),
+    )
+    bounded, hot = split_hot_keys(relevant, ["session_id"])
+    if hot is not None:
+        bounded = bounded.unionByName(_deciding_events(hot, len(steps)))
+    sessions = bounded.groupBy("session_id").agg(
+        F.collect_list(F.when(step > 0, F.struct(*EVENT_ORDER, step, "product_id"))).alias("events"),
+        first_event("device_type", "traffic_source", where=step == 1).alias("entry"),
         first_event("customer_id", where=identified)["customer_id"].alias("customer_id"),
     )
-    return sessions.where(F.col("entry").isNotNull()).select(
-        "session_id", "times", "entry.device_type", "entry.traffic_source", "product_id", "customer_id"
+
+    def advance(reached: Column, event: Column) -> Column:
+        return F.when(event["step"] == F.size(reached) + 1, F.array_append(reached, event)).otherwise(reached)
+
+    walk = F.aggregate(F.sort_array("events"), F.slice("events", 1, 0), advance)
+    return with_costly(sessions.where(present("entry")), reached=walk).select(
+        "session_id",
+        F.col("reached.event_time").alias("times"),
+        "entry.device_type",
+        "entry.traffic_source",
+        F.get("reached", 1)["product_id"].alias("product_id"),
+        "customer_id",
     )
 
 
+def _deciding_events(events: DataFrame, step_count: int) -> DataFrame:
+    """Each session's first event with a customer, and the event at which it reaches each step."""
+    deciding = [first_per_key(events.where(present("customer_id")), ["session_id"], EVENT_ORDER)]
+    candidates = events
+    for number in range(1, step_count + 1):
+        reached = materialize(first_per_key(candidates.where(F.col("step") == number), ["session_id"], EVENT_ORDER))
+        deciding.append(reached)
+        # One row per hot session, of which there is a fixed small number.
+        places = F.broadcast(reached.select("session_id", F.struct(*EVENT_ORDER).alias("place")))
+        candidates = events.join(places, "session_id").where(F.struct(*EVENT_ORDER) > F.col("place")).drop("place")
+    return union_all(deciding)
+
+
 def ordered_funnel(
     events: DataFrame, shoppers: DataFrame, products: DataFrame, steps: Sequence[str] = PURCHASE_STEPS
 ) -> DataFrame:

@@ -58,6 +58,11 @@ def cart_merge_refresh(
     return checked
 
 
+def session_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A session id for each event of a known customer that came without one, so that funnels can count it."""
+    return journeys.missing_sessions(Shop(spark, data_dir).storefront)
+
+
 def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The "recently viewed", "recent searches" and "recent orders" lists of every customer."""
     shop = Shop(spark, data_dir)

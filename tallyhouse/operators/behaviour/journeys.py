@@ -1,23 +1,40 @@
-"""The paths that lead customers to a purchase, and which traffic source earns it."""
+"""Customers' sessions, the paths that lead them to a purchase, and which traffic source earns it."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import one_row_each, or_unknown, present
+from tallyhouse.functions.columns import holds, one_row_each, or_unknown, present
 from tallyhouse.functions.events import EVENT_ORDER, distinct_events, first_event, of_type
 from tallyhouse.functions.numbers import money_total, or_zero
-from tallyhouse.functions.times import DAY
+from tallyhouse.functions.times import DAY, MINUTE
 from tallyhouse.plans.frames import materialize, union_all
 from tallyhouse.plans.lookback import covering_sums
-from tallyhouse.plans.ordered import previous, running_count, scan
+from tallyhouse.plans.ordered import last_seen, previous, running_count, scan
 from tallyhouse.plans.ranking import top_per_key
 
 MODELS = ("first", "last", "linear")
 _WINDOW_OPENS, _TOUCH, _WINDOW_CLOSES = 0, 1, 2
 
 
+def missing_sessions(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
+    """A ``session_id`` for each customer event that lacks one.
+
+    It continues the customer's last session unless a pause longer than ``gap`` lies between. Otherwise a session is
+    ``derived``, named after the first event since that pause.
+    """
+    known = events.where(present("customer_id"))
+    affected = known.where(~present("session_id")).select("customer_id").distinct()
+    timeline = distinct_events(known.join(affected, "customer_id"), "customer_id", "event_time", "session_id")
+    timeline = scan(timeline, ["customer_id"], EVENT_ORDER, time_before=previous("event_time"))
+    after_pause = ~holds(F.col("event_time") <= F.col("time_before") + gap)
+    name = F.coalesce("session_id", F.concat(F.lit("derived-"), "event_id")).alias("session_id")
+    session = F.when(present("session_id") | after_pause, F.struct(name, (~present("session_id")).alias("derived")))
+    carried = scan(timeline, ["customer_id"], EVENT_ORDER, session=last_seen(session))
+    return carried.where(~present("session_id")).select("event_id", "customer_id", "session.*")
+
+
 def touchpoints(events: DataFrame) -> DataFrame:
     """Each customer's events in order, with their ``position`` and ``journey``: the number of purchases before them.
 

@@ -9,6 +9,7 @@ WITH touches AS (
       ON t.customer_id = p.customer_id AND t.event_time BETWEEN p.event_time - INTERVAL 30 DAY AND p.event_time
     WHERE p.event_type = 'purchase'
 ), shares AS (
-    SELECT *, unnest(['first', 'last', 'linear']) AS model, unnest([(i = 1)::INT, (i = n)::INT, 1 / n]) AS share FROM pairs
+    SELECT *, unnest(['first', 'last', 'linear']) AS model, unnest([(i = 1)::INT, (i = n)::INT, 1 / n]) AS share
+    FROM pairs
 )
 SELECT model, source, sum(share) AS purchases, sum(share * amount) AS revenue FROM shares WHERE share > 0 GROUP BY ALL

@@ -5,7 +5,8 @@ WITH checked AS (
                 WHEN amount IS NULL OR amount <= 0 OR amount > 1000000000 THEN 'bad_price' END AS error
     FROM {{csv_lines}} WHERE feed = 'catalog' AND body IS DISTINCT FROM 'sku,name,brand,amount'
 ), winners AS (
-    SELECT sku, max(record_id) AS winner, arg_max(amount, record_id) AS price FROM checked WHERE error IS NULL GROUP BY ALL
+    SELECT sku, max(record_id) AS winner, arg_max(amount, record_id) AS price FROM checked WHERE error IS NULL
+    GROUP BY ALL
 )
 SELECT record_id, sku,
        CASE WHEN error IS NOT NULL THEN 'rejected' WHEN record_id <> winner THEN 'superseded'

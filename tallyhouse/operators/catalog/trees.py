@@ -28,7 +28,8 @@ def closure(nodes: DataFrame) -> DataFrame:
 def category_ancestors(nodes: DataFrame) -> DataFrame:
     """Each node as ``category_id``, with every category at or above it as ``ancestor_id``."""
     categories = nodes.where(F.col("kind") == "category").select(F.col("node_id").alias("ancestor_id"))
-    return _ancestors(nodes).join(categories, "ancestor_id").select(F.col("node_id").alias("category_id"), "ancestor_id")
+    above = _ancestors(nodes).join(categories, "ancestor_id")
+    return above.select(F.col("node_id").alias("category_id"), "ancestor_id")
 
 
 def with_category_name(products: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Customer jobs."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,18 @@ def customer_profiles(spark: SparkSession, data_dir: str, as_of: datetime = SNAP
     return profiles.purchase_profiles(shop.shoppers, shop.orders, shop.lines, shop.products, as_of)
 
 
+def customer_breakdown(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT,
+    attributes: Sequence[str] = ("segment", "status", "customer_group", "country"),
+) -> DataFrame:
+    """How many customers each segment, status, group and country has, and what they are worth."""
+    shop = Shop(spark, data_dir)
+    described = profiles.with_order_history(shop.shoppers.where(not_deleted()), shop.orders, as_of)
+    return segments.breakdown(described, attributes)
+
+
 def customer_metrics(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
     """The customer base month by month."""
     shop = Shop(spark, data_dir)

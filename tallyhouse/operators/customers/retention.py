@@ -76,7 +76,8 @@ def _monthly_buyers(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
         {"month": F.col("month"), "spend": F.col("spend"), "is_own": True},
         {"month": F.add_months("month", 1), "spend": None, "is_own": False},
     )
-    customers = _monthly_spend(shoppers, orders).select("customer_id", own_and_next).groupBy("customer_id", "month").agg(
+    months = _monthly_spend(shoppers, orders).select("customer_id", own_and_next)
+    customers = months.groupBy("customer_id", "month").agg(
         F.sum("spend").alias("spend"), F.max("is_own").alias("now"), F.max(~F.col("is_own")).alias("before")
     )
     return customers.groupBy("month").agg(

@@ -1,11 +1,12 @@
 """Segmenting customers by recency, frequency and spend, or by rules kept as data."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_match, lookup, one_row_each
+from tallyhouse.functions.columns import first_match, lookup, one_row_each, or_unknown
 from tallyhouse.functions.commerce import in_force
 from tallyhouse.functions.numbers import MONEY_TOTAL, floor_div, mean, ratio
 from tallyhouse.functions.times import years_before
@@ -100,6 +101,18 @@ def by_rules(profiles: DataFrame, rules: DataFrame, as_of: datetime, best: int =
     return top_per_key(scores.where(F.col("score") > 0), ["customer_id"], [F.desc("score"), "segment"], best)
 
 
+def breakdown(profiles: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Customers, their percentage and their mean lifetime value for each value of each attribute, in one pass."""
+    labels = one_row_each(*({"dimension": name, "dimension_value": or_unknown(name)} for name in attributes))
+    groups = profiles.select("orders", "total_spent", labels).groupBy("dimension", "dimension_value").agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("orders") > 0).alias("buyers"),
+        mean("total_spent").alias("avg_lifetime_value"),
+    )
+    everybody = F.sum("customers").over(Window.partitionBy("dimension"))
+    return groups.withColumn("percentage", 100 * ratio("customers", everybody))
+
+
 def summarize(members: DataFrame, spend: str, population: DataFrame) -> DataFrame:
     """Each segment's customers, their share of the population and their mean spend."""
     sizes = members.groupBy("segment").agg(F.count("*").alias("customers"), mean(spend).alias("avg_spend"))

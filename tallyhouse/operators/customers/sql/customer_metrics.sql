@@ -19,5 +19,6 @@ WITH months AS (
 )
 SELECT m::DATE AS month, joined AS new_customers, everybody AS total_customers, active AS active_customers,
        joined / nullif(everybody - joined, 0) AS growth, CASE WHEN m > first_month THEN kept END AS retention,
-       1 - retention AS churn, spent / everybody AS avg_lifetime_value, marketing / nullif(joined, 0) AS acquisition_cost
+       1 - retention AS churn, spent / everybody AS avg_lifetime_value,
+       marketing / nullif(joined, 0) AS acquisition_cost
 FROM counted

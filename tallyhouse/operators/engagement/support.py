@@ -23,7 +23,8 @@ def metrics(events: DataFrame) -> DataFrame:
         F.min(reply_id).eqNullSafe(F.max(reply_id)).alias("one_reply_at_most"),
         last_event("quantity", where=has_status("rated") & present("quantity"))["quantity"].alias("score"),
     )
-    minutes, hours = elapsed("opening.event_time", "replied_at", MINUTE), elapsed("opening.event_time", "resolved_at", HOUR)
+    minutes = elapsed("opening.event_time", "replied_at", MINUTE)
+    hours = elapsed("opening.event_time", "resolved_at", HOUR)
     keys = month_of("opening.event_time").alias("month"), or_unknown("opening.method").alias("channel")
     return tickets.where(present("opening")).groupBy(*keys).agg(
         F.count("*").alias("tickets"),

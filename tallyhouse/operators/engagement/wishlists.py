@@ -71,7 +71,8 @@ def restocks(
     answers = materialize(look_ahead(union_all(questions), upcoming, ["product_id"], "from", "next"))
     chains = follow_links(answers.where(present("restocked_at")), ["product_id"], "restocked_at", "next")
     first_alerts = answers.where(present("customer_id")).select(*WATCH, F.col("next").alias("restocked_at"))
-    return first_alerts.join(chains, ["product_id", "restocked_at"]).select(*WATCH, F.explode("chain").alias("alerted_at"))
+    alerted = first_alerts.join(chains, ["product_id", "restocked_at"])
+    return alerted.select(*WATCH, F.explode("chain").alias("alerted_at"))
 
 
 def _restock_times(events: DataFrame) -> DataFrame:
@@ -91,7 +92,8 @@ def alert_conversion(
         for kind, rows in alerts.items()
     )
     purchases = lines_of(placed_orders(orders), lines, "customer_id", "created_at")
-    return with_conversion(sent, purchases, WATCH, window).groupBy("alert_type", month_of("sent_at").alias("month")).agg(
+    followed = with_conversion(sent, purchases, WATCH, window)
+    return followed.groupBy("alert_type", month_of("sent_at").alias("month")).agg(
         F.count("*").alias("alerts"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_if("converted").alias("converted"),

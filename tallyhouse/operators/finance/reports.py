@@ -84,7 +84,8 @@ def audit_totals(orders: DataFrame, lines: DataFrame, rules: DataFrame) -> DataF
     expected = whole(or_zero("goods") + or_zero("line_tax") + or_zero("shipping_amount"))
     difference = (F.col("total_amount") - F.col("expected_total")).cast(MONEY_TOTAL)
     finding = first_match(
-        {"no_lines": ~present("goods"), "ok": difference == 0, "double_tax": difference == F.col("line_tax")}, "mismatch"
+        {"no_lines": ~present("goods"), "ok": difference == 0, "double_tax": difference == F.col("line_tax")},
+        "mismatch",
     )
     recomputed = orders.join(sums, "order_id", "left").withColumn("expected_total", expected)
     return to_buyer_currency(recomputed, rules, "expected_total", "buyer_total").select(

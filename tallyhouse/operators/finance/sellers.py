@@ -46,7 +46,9 @@ def measures(
 def score(measured: DataFrame) -> DataFrame:
     """Add the weighted ``score`` out of 100 and the ``tier``. A measure without data earns its full weight."""
     attainments = [(weight, F.col(name) / target) for name, (weight, target) in AT_LEAST.items()]
-    attainments += [(weight, F.when(F.col(name) > 0, target / F.col(name))) for name, (weight, target) in AT_MOST.items()]
+    attainments += [
+        (weight, F.when(F.col(name) > 0, target / F.col(name))) for name, (weight, target) in AT_MOST.items()
+    ]
     points = F.col("score")
     recent = (
         Window.partitionBy("seller_code")

@@ -16,6 +16,7 @@ SELECT order_id, expected_total, (total_amount - expected_total)::DECIMAL(28, 2)
        CASE WHEN line_count = 0 THEN 'no_lines' WHEN difference = 0 THEN 'ok' WHEN difference = tax THEN 'double_tax'
             ELSE 'mismatch' END AS finding,
        if(buyer_currency = 'VND', expected_total,
-          (sign(expected_total) * ((2000000 * abs(expected_total)::HUGEINT + rate) // (2 * rate)))::DECIMAL(26, 0) * 0.01
+          (sign(expected_total) * ((2000000 * abs(expected_total)::HUGEINT + rate) // (2 * rate)))::DECIMAL(26, 0)
+              * 0.01
        )::DECIMAL(28, 2) AS buyer_total
 FROM rated

@@ -13,6 +13,7 @@ WITH disputed AS (
 )
 SELECT seller_code, sum(total_price)::DECIMAL(28, 2) AS gross,
        sum(if(state = 'matured', net, 0))::DECIMAL(28, 2) AS matured,
-       sum(if(state = 'pending', net, 0))::DECIMAL(28, 2) AS pending, sum(if(state = 'held', net, 0))::DECIMAL(28, 2) AS held,
+       sum(if(state = 'pending', net, 0))::DECIMAL(28, 2) AS pending,
+       sum(if(state = 'held', net, 0))::DECIMAL(28, 2) AS held,
        coalesce(fined, 0)::DECIMAL(28, 2) AS penalties, greatest(matured - penalties, 0)::DECIMAL(28, 2) AS payable
 FROM ledger LEFT JOIN fines USING (seller_code) GROUP BY seller_code, fined

@@ -15,7 +15,8 @@ WITH facts AS (
     WHERE o.topic = 'ticket' AND o.status = 'opened'
 ), scored AS (
     SELECT seller_code, DATE '2025-06-01' + 30 * floor((moment::DATE - DATE '2025-06-01') / 30)::INT AS period_start,
-           avg(punctual::INT) AS on_time, avg(cancelled::INT) AS cancels, avg(faulty::INT) AS faults, avg(stars) AS rating,
+           avg(punctual::INT) AS on_time, avg(cancelled::INT) AS cancels, avg(faulty::INT) AS faults,
+           avg(stars) AS rating,
            avg(answered::INT) AS replies, avg(hours) AS wait,
            round(15 * least(replies / 0.9, 1) + 10 * if(wait > 4, 4 / wait, 1) + 30 * least(on_time / 0.95, 1)
                  + 20 * if(cancels > 0.03, 0.03 / cancels, 1) + 15 * if(faults > 0.05, 0.05 / faults, 1)

@@ -95,8 +95,9 @@ def _servable(queue: DataFrame) -> DataFrame:
     contenders = contenders.where(F.col("alike") * units <= F.col("left"))
 
     def take_turn(state: Column, line: Column) -> Column:
-        taken = F.struct((state["left"] - line["units"]).alias("left"), F.array_append(state["lines"], line).alias("lines"))
-        return F.when(line["units"] <= state["left"], taken).otherwise(state)
+        left = state["left"] - line["units"]
+        served = F.struct(left.alias("left"), F.array_append(state["lines"], line).alias("lines"))
+        return F.when(left >= 0, served).otherwise(state)
 
     waiting = contenders.groupBy(*SHELF, "left").agg(
         F.sort_array(F.collect_list(F.struct(*QUEUE_ORDER, "units"))).alias("waiting")

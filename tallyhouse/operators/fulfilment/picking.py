@@ -29,14 +29,16 @@ def split_by_warehouse(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("order_id")
     in_turn = order.orderBy(F.asc_nulls_last("warehouse_id"))
-    due, number = F.when(F.col("payment_method") == "cod", F.col("total_amount")).otherwise(0), F.col("fulfilment_number")
+    due = F.when(F.col("payment_method") == "cod", F.col("total_amount")).otherwise(0)
+    number = F.col("fulfilment_number")
     by_value = divide_half_up(due * F.col("goods_value").cast(MONEY), F.col("order_value"), 2)
     own_share = F.coalesce(by_value, F.when(number == 1, due), F.lit(0))
     others = or_zero(F.sum("share").over(in_turn.rowsBetween(Window.unboundedPreceding, -1)))
     cod_amount = F.when(number == F.count("*").over(order), due - others).otherwise(F.col("share"))
     return (
         lines_of(placed_orders(orders), parts, "payment_method", "total_amount")
-        .withColumns({"fulfilment_number": F.row_number().over(in_turn), "order_value": F.sum("goods_value").over(order)})
+        .withColumn("fulfilment_number", F.row_number().over(in_turn))
+        .withColumn("order_value", F.sum("goods_value").over(order))
         .withColumn("share", own_share)
         .withColumn("cod_amount", cod_amount.cast(MONEY))
         .select("order_id", "fulfilment_number", "warehouse_id", "units", "goods_value", "cod_amount")
@@ -45,7 +47,8 @@ def split_by_warehouse(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def picking_batches(orders: DataFrame, lines: DataFrame, inventory: DataFrame, batch_size: int = 20) -> DataFrame:
     """Each warehouse's open orders in batches, express first, with every batch's products in bin order."""
-    waiting = lines_of(orders.where(awaits_fulfilment()), lines.where(present("warehouse_id")), can_wait(), "created_at")
+    open_orders = orders.where(awaits_fulfilment())
+    waiting = lines_of(open_orders, lines.where(present("warehouse_id")), can_wait(), "created_at")
     in_turn = ["can_wait", "created_at", "order_id"]
     waiting = materialize(waiting.select(*SHELF, *in_turn, "quantity"))
     queue = scan(waiting.select("warehouse_id", *in_turn).distinct(), ["warehouse_id"], in_turn, turn=running_count())

@@ -11,7 +11,7 @@ from tallyhouse.functions.geo import EARTH_RADIUS_KM, distance_km, has_coordinat
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import single_spaced, without_accents
 from tallyhouse.functions.times import DAY, HOUR, MICROSECOND
-from tallyhouse.plans.frames import broadcast_if_small, is_small
+from tallyhouse.plans.frames import broadcast_if_small, is_small, with_costly
 
 # Inputs of the delivery estimate. Orders from the cutoff on are handled from the opening hour (UTC) of the next day.
 ROAD_FACTOR = 1.3
@@ -40,12 +40,13 @@ def coverage(orders: DataFrame, nodes: DataFrame, radius_km: float = 300) -> Dat
     site, address, created_at = F.col("site"), F.col("ship_to"), F.col("created_at")
     steps = F.explode(F.lit([list(step) for step in product((-1, 0, 1), repeat=3)]))
     reach = located_warehouses(nodes).withColumn("step", steps)
-    reach = reach.select("warehouse_id", "site", F.zip_with(_cube(site, radius_km), "step", lambda a, b: a + b).alias("cube"))
+    reach = reach.withColumn("cube", F.zip_with(_cube(site, radius_km), "step", lambda axis, step: axis + step))
 
     opens_next_day = F.date_trunc("day", created_at) + (DAY + OPENING_TIME)
     starts = F.when(F.hour(created_at) < CUTOFF_HOUR, created_at).otherwise(opens_next_day)
     arrives = F.timestamp_micros(F.unix_micros(starts) + F.floor(F.col("total_hours") * (HOUR // MICROSECOND)))
-    best_first = Window.partitionBy("order_id").orderBy("total_hours", site["cost_ratio"].asc_nulls_last(), "warehouse_id")
+    cheapest_first = site["cost_ratio"].asc_nulls_last()
+    best_first = Window.partitionBy("order_id").orderBy("total_hours", cheapest_first, "warehouse_id")
     return (
         orders.where(has_coordinates(address))
         .withColumn("cube", _cube(address, radius_km))
@@ -69,13 +70,13 @@ def validate_addresses(orders: DataFrame, nodes: DataFrame) -> DataFrame:
 
     ``confidence`` is the weakest of the three similarities. Each distinct address is matched once.
     """
-    written = orders.select("order_id", F.struct(*(f"ship_to.{part}" for part in ("country", *ADDRESS_LEVELS))).alias("address"))
+    address = F.struct("ship_to.country", *(f"ship_to.{level}" for level in ADDRESS_LEVELS))
+    written = orders.select("order_id", address.alias("address"))
     countries = nodes.where(F.col("kind") == "country").groupBy(F.col("name").alias("country"))
     matches = (
-        written.select("address")
-        .distinct()
-        .select("address", "address.country", *(_comparable(f"address.{level}").alias(level) for level in ADDRESS_LEVELS))
-        .where(all_of(F.col("address")[part] != "" for part in ("country", *ADDRESS_LEVELS)))
+        with_costly(written.select("address").distinct(), **{n: _comparable(f"address.{n}") for n in ADDRESS_LEVELS})
+        .withColumn("country", F.col("address.country"))
+        .where(all_of(F.col(part) != "" for part in ("country", *ADDRESS_LEVELS)))
         .join(broadcast_if_small(countries.agg(F.min("node_id").alias("parent_id"))), "country")
         .withColumn("confidence", F.lit(1.0))
     )
@@ -99,7 +100,8 @@ def validate_addresses(orders: DataFrame, nodes: DataFrame) -> DataFrame:
 def _descend(matches: DataFrame, children: DataFrame, name: Column) -> DataFrame:
     def distance(child: Column) -> Column:
         longer = F.greatest(F.length(name), F.length(child["name"]), F.lit(1))
-        return F.struct((F.levenshtein(name, child["name"]) / longer).alias("distance"), child["node_id"].alias("node_id"))
+        edits = F.levenshtein(name, child["name"])
+        return F.struct((edits / longer).alias("distance"), child["node_id"].alias("node_id"))
 
     chosen = matches.join(children, "parent_id").withColumn("best", F.array_min(F.transform("children", distance)))
     return chosen.withColumns(

@@ -10,7 +10,7 @@ from tallyhouse.functions.events import first_event, first_time, has_status, on_
 from tallyhouse.functions.numbers import share
 from tallyhouse.functions.times import HOUR, MICROSECOND, elapsed, month_of
 from tallyhouse.operators.common import lines_of, placed_orders, with_product
-from tallyhouse.plans.rules import active_rules, allows, in_bounds, with_rules
+from tallyhouse.plans.rules import active_rules, allows, in_bounds, join_rules
 
 # Hours from order to shipment by shipping type, and the percentage of them after which the seller is warned.
 LIMIT_HOURS = {"express": 2, "bulk": 48, "international": 72}
@@ -87,26 +87,23 @@ def best_rates(orders: DataFrame, lines: DataFrame, products: DataFrame, rules:
         in_zone = allows(rule, "country", "ship_to.country") & allows(rule, "province", "ship_to.province")
         return in_zone & in_bounds(rule, "grams")
 
-    def by_speed(rule: Column) -> Column:
-        return F.struct(rule["transit_days"], rule.alias("rule"))
+    def best_by(*criteria: str) -> Column:
+        return F.min(F.struct(*(f"rule.{name}" for name in (*criteria, "rule_id", "code"))))
 
     grams = F.sum(F.col("quantity").cast("long") * F.coalesce("weight_grams", F.lit(DEFAULT_GRAMS)))
     weights = with_product(lines, products, "weight_grams").groupBy("order_id").agg(grams.alias("grams"))
     parcels = lines_of(placed_orders(orders), weights, "created_at", "ship_to")
     cards = active_rules(rules, "shipping").where(present("rule_value", "transit_days"))
     fields = ["rule_value", "transit_days", "rule_id", "code", "country", "province", "min_value", "max_value"]
-    goals = one_row_each(
-        {"goal": "cheapest", "rate": F.get("rules", 0)},
-        {"goal": "fastest", "rate": F.array_min(F.transform("rules", by_speed))["rule"]},
+    best = join_rules(parcels, cards, "created_at", fields, fits, "left").groupBy("order_id", "grams").agg(
+        best_by("rule_value", "transit_days").alias("cheapest"), best_by("transit_days", "rule_value").alias("fastest")
     )
-    return with_rules(parcels, cards, "created_at", fields, fits).select("order_id", "grams", goals).select(
-        "order_id",
-        "goal",
-        "grams",
-        F.col("rate.code").alias("carrier"),
-        F.col("rate.rule_value").alias("fee"),
-        "rate.transit_days",
+    choices = (
+        {"goal": goal, "carrier": rate["code"], "fee": rate["rule_value"], "transit_days": rate["transit_days"]}
+        for goal, rate in (("cheapest", F.col("cheapest")), ("fastest", F.col("fastest")))
     )
+    chosen = best.select("order_id", "grams", one_row_each(*choices))
+    return chosen.select("order_id", "goal", "grams", "carrier", "fee", "transit_days")
 
 
 def status_timeline(events: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def weekly_demand(orders: DataFrame, lines: DataFrame, end: datetime) -> DataFra
 
 
 def backtest(orders: DataFrame, lines: DataFrame, cutoff: datetime, weeks: int = 4) -> DataFrame:
-    """Forecast the ``weeks`` from the Monday ``cutoff`` using only earlier orders, beside actual and last week's demand.
+    """Forecast the ``weeks`` from the Monday ``cutoff`` from earlier orders, beside actual and last week's demand.
 
     Most products sell rarely and a few orders are huge, so a plain average mostly forecasts noise. Demand is therefore
     smoothed exponentially on a log scale, pulled towards the catalog's mean, and then scaled back up so that

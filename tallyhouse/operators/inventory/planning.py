@@ -52,13 +52,14 @@ def transfers(inventory: DataFrame) -> DataFrame:
     stock = F.greatest("stock", F.lit(0))
     warehouses, overall = F.count("*").over(product), F.sum(stock).over(product)
     excess = stock * warehouses - overall
+    is_unbalanced = F.abs(excess) > overall * exact(TOLERATED_IMBALANCE)
     largest_first = Window.partitionBy("product_id", "gives").orderBy(F.desc("units"), "warehouse_id")
     unbalanced = (
         stock_by(inventory, *HOLDING)
         .withColumns(
             {
                 "gives": excess > 0,
-                "units": F.when(F.abs(excess) > overall * exact(TOLERATED_IMBALANCE), floor_div(F.abs(excess), warehouses)),
+                "units": F.when(is_unbalanced, floor_div(F.abs(excess), warehouses)),
             }
         )
         .where(F.col("units") > 0)

@@ -14,7 +14,7 @@ from tallyhouse.plans.frames import overall, union_all
 from tallyhouse.plans.merging import merge
 from tallyhouse.plans.ordered import running_count, scan
 from tallyhouse.plans.ranking import first_per_key
-from tallyhouse.sources.changes import DELETE, deciding_changes, image_field, snapshot_rows, stable_uuid
+from tallyhouse.sources.changes import current_rows, image_field, snapshot_rows, stable_uuid
 
 EARLIEST_ACCOUNT = utc(2020, 1, 1)
 ATTRIBUTES = ("firstname", "lastname", "dob", "gender")
@@ -96,8 +96,7 @@ def verify_counts(migrated: DataFrame, loaded_accounts: DataFrame) -> None:
 
 def compare_systems(changes: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Per old customer key, whether the two systems agree, which one is newer if not, and the values that win."""
-    current = deciding_changes(changes.where(F.col("source_table") == "customer")).where(F.col("op") != DELETE)
-    old_side = current.select(
+    old_side = current_rows(changes, "customer").select(
         F.col("entity_id").cast("string").alias("legacy_key"),
         F.struct(image_field("email").alias("email"), _is_active().alias("is_active")).alias("old"),
         plain_time(image_field("updated_at")).alias("old_time"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.times import utc, within
-from tallyhouse.operators.migration import audit, customers, extract, payments
+from tallyhouse.operators.migration import audit, customers, extract, payments, stock
 from tallyhouse.plans.frames import materialize
 from tallyhouse.sources.changes import parse_changes
 from tallyhouse.sources.feeds import set_aside_ill_formed
@@ -55,6 +55,12 @@ def migration_conflict_check(spark: SparkSession, data_dir: str, output_dir: str
     return findings
 
 
+def migration_stock_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock levels on which the old shop and the warehouses disagree, to be settled before the cutover."""
+    shop = Shop(spark, data_dir)
+    return stock.differences(parse_changes(shop.landing), shop.products, shop.inventory)
+
+
 def field_change_audit(
     spark: SparkSession, data_dir: str, table_prefix: str = "customer", since: datetime | None = None
 ) -> DataFrame:

@@ -7,7 +7,8 @@ WITH checks(check_name, checked, failed) AS (
               FROM service_events
     UNION ALL SELECT 'unknown_event_order', count(*), count(e.order_id) - count(o.order_id)
               FROM service_events e LEFT JOIN shop_orders o USING (order_id)
-    UNION ALL SELECT 'order_without_lines', count(*), count(*) FILTER (order_id NOT IN (SELECT order_id FROM order_lines))
+    UNION ALL SELECT 'order_without_lines', count(*),
+    count(*) FILTER (order_id NOT IN (SELECT order_id FROM order_lines))
               FROM shop_orders
     UNION ALL SELECT 'unknown_customer', count(*), count(o.customer_id) - count(s.customer_id)
               FROM shop_orders o LEFT JOIN shoppers s USING (customer_id)

@@ -1,7 +1,8 @@
 WITH slotted AS (
     SELECT *, time_bucket(INTERVAL 15 MINUTE, event_time::TIMESTAMP) AS window_start FROM {{distinct_storefront}}
 ), windows AS (
-    SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 15 MINUTE)) AS window_start FROM slotted
+    SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 15 MINUTE)) AS window_start
+    FROM slotted
 ), series AS (
     SELECT unnest(['events', 'searches', 'errors', 'purchases', 'revenue']) AS metric, window_start,
            unnest([count(event_id), count(*) FILTER (event_type = 'search'), count(*) FILTER (event_type = 'error'),

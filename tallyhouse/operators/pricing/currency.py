@@ -21,7 +21,7 @@ def with_exchange_rate(rows: DataFrame, rules: DataFrame, currency: str, at: str
     rates = active_rules(rules, "exchange").where(F.col("rule_value").isNotNull())
     rates = rates.withColumn("effective_to", F.least("effective_to", superseded_at))
     fields = [F.col("effective_from").alias("since"), "rule_id", "rule_value"]
-    matched = with_rules(rows, rates, at, fields, on={currency: "code"})
+    matched = with_rules(rows, rates, at, fields, code=currency)
     return matched.withColumn("rate", F.try_element_at("rules", F.lit(-1))["rule_value"]).drop("rules")
 
 

@@ -11,14 +11,25 @@ from tallyhouse.functions.numbers import MONEY, MONEY_TOTAL, exact, percent_of,
 from tallyhouse.functions.times import DAY
 from tallyhouse.operators.common import lines_of, placed_orders, stock_by, with_product, with_shopper
 from tallyhouse.operators.pricing.currency import HOME_CURRENCY
+from tallyhouse.plans.frames import materialize
 from tallyhouse.plans.lookback import last_within_bound
-from tallyhouse.plans.rules import active_rules, allows, covers_type, highest_priority_first, in_bounds, with_rules
+from tallyhouse.plans.ordered import hot_key_rows
+from tallyhouse.plans.rules import (
+    active_rules,
+    allows,
+    covers_type,
+    highest_priority_first,
+    in_bounds,
+    in_force_at,
+    with_rules,
+)
 
 # The price factor of each demand band, the stock up to which unsold goods are cleared, and the least markup on cost.
 BAND_FACTORS = {"surge": "1.10", "clearance": "0.85", "normal": "1.00"}
 CLEARANCE_STOCK = 10
 MIN_MARKUP = "1.10"
 
+_LISTED_PRICES = 100
 _MAX_LONG = 2**63 - 1
 
 
@@ -28,12 +39,35 @@ def lines_in_context(orders: DataFrame, lines: DataFrame, products: DataFrame, s
     return lines_of(buyers, with_product(lines, products, "product_type"), "created_at", "ship_to", "customer_group")
 
 
-def resolve_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per ``line_id`` that has one, the ``price_id`` and ``list_unit_price`` in force at its ``created_at``.
+def with_list_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the ``price_id`` and ``list_unit_price`` in force at each line's ``created_at``, or nulls.
 
     The most specific scope wins: SKU and warehouse, SKU, warehouse, then the whole product. Within a scope it is the
-    price that started last among those that have not ended, which is found without pairing lines with a history.
+    price that started last among those that have not ended. A product's few prices travel to its lines as a list; a
+    long history is searched instead, so that it is never paired with a popular product's lines.
     """
+
+    def fits(price: Column) -> Column:
+        in_scope = allows(price, "sku", "sku") & allows(price, "warehouse_id", "warehouse_id")
+        return in_scope & in_force_at(price, "created_at")
+
+    usable = prices.where(F.col("is_active") & (F.col("currency") == HOME_CURRENCY)).withColumn(
+        "price", F.struct("price_id", F.least("base_price", "sale_price").alias("list_unit_price"))
+    )
+    is_long = F.col("count") > min(_LISTED_PRICES, hot_key_rows(prices))
+    long_histories = materialize(usable.groupBy("product_id").count().where(is_long))
+    precedence = (present("sku"), present("warehouse_id"), "effective_from", "price")
+    entry = F.struct(*precedence, "effective_to", "sku", "warehouse_id")
+    lists = usable.join(long_histories, "product_id", "left_anti").groupBy("product_id")
+    lists = lists.agg(F.sort_array(F.collect_list(entry), asc=False).alias("listed"))
+    priced = lines.join(lists, "product_id", "left").withColumn("price", F.get(F.filter("listed", fits), 0)["price"])
+    if not long_histories.isEmpty():
+        found = _search_histories(*(rows.join(long_histories, "product_id", "left_semi") for rows in (lines, usable)))
+        priced = priced.join(found, "line_id", "left").withColumn("price", F.coalesce("price", "found"))
+    return priced.select(*lines.columns, "price.*")
+
+
+def _search_histories(lines: DataFrame, prices: DataFrame) -> DataFrame:
     sku, warehouse = F.col("sku"), F.col("warehouse_id")
     scopes = [(sku, warehouse), (sku, None), (None, warehouse), (None, None)]
     each_scope = one_row_each(
@@ -48,18 +82,16 @@ def resolve_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
         F.lit(_MAX_LONG).alias("price_id"),
         (-F.unix_micros("created_at") - 1).alias("bound"),
     )
-    history = prices.where(F.col("is_active") & (F.col("currency") == HOME_CURRENCY)).select(
-        "product_id",
-        "sku",
-        "warehouse_id",
+    keys = ["product_id", "sku", "warehouse_id"]
+    history = prices.select(
+        *keys,
         F.col("effective_from").alias("moment"),
         "price_id",
         (-F.coalesce(F.unix_micros("effective_to"), F.lit(_MAX_LONG))).alias("bound"),
-        F.struct("price_id", F.least("base_price", "sale_price").alias("list_unit_price")).alias("price"),
+        "price",
     )
-    keys = ["product_id", "sku", "warehouse_id"]
-    found = last_within_bound(probes, history, keys, ["moment", "price_id"], "bound", "price").where(present("price"))
-    return found.groupBy("line_id").agg(F.min_by("price", "scope").alias("price")).select("line_id", "price.*")
+    found = last_within_bound(probes, history, keys, ["moment", "price_id"], "bound", "price")
+    return found.where(present("price")).groupBy("line_id").agg(F.min_by("price", "scope").alias("found"))
 
 
 def price_lines(lines: DataFrame, prices: DataFrame, rules: DataFrame) -> DataFrame:
@@ -80,7 +112,7 @@ def price_lines(lines: DataFrame, prices: DataFrame, rules: DataFrame) -> DataFr
     usable = F.col("operation").isin("percent_off", "amount_off") & present("rule_value")
     conditions = ("min_value", "max_value", "product_types", "customer_group")
     fields = [highest_priority_first(), "rule_id", "operation", "rule_value", *conditions]
-    priced = lines.join(resolve_prices(lines, prices), "line_id", "left")
+    priced = with_list_price(lines, prices)
     return (
         with_rules(priced, active_rules(rules, "price").where(usable), "created_at", fields, applies)
         .withColumn("start_total", (F.col("quantity") * F.col("list_unit_price")).cast(MONEY_TOTAL))

@@ -10,14 +10,16 @@ from tallyhouse.functions.columns import holds, lookup, one_row_each, present
 from tallyhouse.functions.numbers import MONEY_TOTAL, floor_div, growth, money_total, or_zero, percent_of, sum_of, whole
 from tallyhouse.operators.common import placed_orders
 from tallyhouse.plans.ordered import running_count, scan
-from tallyhouse.plans.rules import active_rules, allows, covers_type, highest_priority_first, with_rules
+from tallyhouse.plans.rules import active_rules, allows, covers_type, highest_priority_first, join_rules
 
 
 def coupon_uses(orders: DataFrame, rules: DataFrame, fields: Sequence[Column | str]) -> DataFrame:
     """One row per order and promotion in force whose code it entered, with the given fields of that ``rule``."""
     entered = orders.withColumn("coupon", F.explode(F.array_distinct("coupon_codes"))).drop("coupon_codes")
-    matched = with_rules(entered, active_rules(rules, "promotion"), "created_at", fields, on={"coupon": "code"})
-    return matched.withColumn("rule", F.explode("rules")).drop("rules")
+    promotions = active_rules(rules, "promotion")
+    return join_rules(
+        entered, promotions, "created_at", [*fields, "code"], lambda rule: rule["code"] == F.col("coupon")
+    )
 
 
 def discounts(orders: DataFrame, lines: DataFrame, rules: DataFrame) -> DataFrame:
@@ -148,6 +150,7 @@ def _uplift(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
             {"running": False, "effective_from": starts - (ends - starts), "effective_to": starts},
         ),
     )
-    sales = with_rules(orders, spans, "created_at", ["campaign", "running"]).select("total_amount", F.inline("rules"))
-    during, before = (money_total(F.when(F.col("running") == side, F.col("total_amount"))) for side in (True, False))
-    return sales.groupBy("campaign").agg(growth(during, before).alias("uplift"))
+    running, amount = F.col("rule.running"), F.col("total_amount")
+    during, before = money_total(F.when(running, amount)), money_total(F.when(~running, amount))
+    sales = join_rules(orders, spans, "created_at", ["campaign", "running"])
+    return sales.groupBy("rule.campaign").agg(growth(during, before).alias("uplift"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_of, lookup
 from tallyhouse.functions.numbers import divide_half_up, sum_of, whole
+from tallyhouse.plans.frames import with_costly
 from tallyhouse.plans.rules import active_rules, allows, covers_type, with_rules
 
 EXCLUSIVE, INCLUSIVE, COMPOUND = "exclusive", "inclusive", "compound"
@@ -17,6 +18,7 @@ def with_taxes(lines: DataFrame, rules: DataFrame) -> DataFrame:
     Lines need ``created_at``, ``ship_to``, ``product_type`` and ``customer_group``. An exclusive tax comes on top of
     the base, an inclusive one is part of it, and a compound one is charged on the base plus the exclusive taxes.
     """
+    base = F.col("base")
 
     def applies(rule: Column) -> Column:
         in_place = all_of(allows(rule, name, F.col("ship_to")[name]) for name in _PLACE)
@@ -35,12 +37,8 @@ def with_taxes(lines: DataFrame, rules: DataFrame) -> DataFrame:
     def if_exclusive(rule: Column) -> Column:
         return F.when(rule["operation"] == EXCLUSIVE, whole(base * rule["rule_value"]))
 
-    base = F.col("base")
     usable = F.col("operation").isin(EXCLUSIVE, INCLUSIVE, COMPOUND) & (F.col("rule_value") >= 0)
     fields = ["rule_id", "code", "operation", "rule_value", *_PLACE, "product_types", "customer_group"]
-    return (
-        with_rules(lines, active_rules(rules, "tax").where(usable), "created_at", fields, applies)
-        .withColumn("_exclusive", sum_of(F.transform("rules", if_exclusive)))
-        .withColumn("taxes", F.transform("rules", entry))
-        .drop("rules", "_exclusive")
-    )
+    matched = with_rules(lines, active_rules(rules, "tax").where(usable), "created_at", fields, applies)
+    matched = matched.withColumn("_exclusive", sum_of(F.transform("rules", if_exclusive)))
+    return with_costly(matched, taxes=F.transform("rules", entry)).drop("rules", "_exclusive")

@@ -46,7 +46,7 @@ def enforce(policy: Policy, source: DataFrame, store: Store) -> DataFrame:
     The copy is made from ``source`` on the first run. Only months with expired items are rewritten. Items are archived
     before they leave the copy, and never twice, so a run may stop anywhere.
     """
-    copy = store.table(f"retained_{policy.dataset}", partition_by=["month"])
+    copy = store.table(f"retained_{policy.dataset}", partition_by=["month"], bulk=True)
     if not copy.exists():
         copy.replace(source.withColumn("month", month_of(policy.time)))
     items = copy.read()
@@ -60,7 +60,7 @@ def enforce(policy: Policy, source: DataFrame, store: Store) -> DataFrame:
     if months:
         affected = items.where(F.col("month").isin(months))
         if policy.archive_key:
-            archive = store.table(f"archived_{policy.dataset}", partition_by=["month"])
+            archive = store.table(f"archived_{policy.dataset}", partition_by=["month"], bulk=True)
             archive.append_new(affected.where(policy.expired), [policy.archive_key])
         copy.replace_partitions(affected.where(~policy.expired), emptied=months)
     return summary

@@ -33,7 +33,8 @@ def unit_vectors(embeddings: DataFrame, dimensions: int = DIMENSIONS) -> DataFra
     length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value))
     measured = with_costly(embeddings.where(F.size("embedding") == dimensions), length=length)
     usable = measured.where((F.col("length") > 0) & (F.col("length") < math.inf))
-    return usable.select("vec_id", F.transform(values, lambda value: value / F.col("length")).cast("array<float>").alias("vector"))
+    scaled = F.transform(values, lambda value: value / F.col("length"))
+    return usable.select("vec_id", scaled.cast("array<float>").alias("vector"))
 
 
 def nearest_neighbours(vectors: DataFrame, count: int = 10, target_recall: float = 0.88) -> DataFrame:
@@ -41,17 +42,18 @@ def nearest_neighbours(vectors: DataFrame, count: int = 10, target_recall: float
     vectors = materialize(vectors)
     size = vectors.count()
     bucket_size = int(np.clip(4 * math.sqrt(size), *_BUCKET_SIZES))
+    block_size = 2 * bucket_size
     # Blocks drawn at random give everybody a full list to start from, and the exact one if a single block holds all.
-    found = materialize(_compare(vectors.withColumn("bucket", F.lit(0)), 2 * bucket_size, count))
-    if size > 2 * bucket_size:
-        pool = vectors.orderBy(F.xxhash64("vec_id")).limit(_ANCHOR_POOL + _CHECKED_VECTORS).toArrow()
-        points = pool["vector"].combine_chunks().flatten().to_numpy().reshape(len(pool), -1)
-        bars = materialize(_true_bars(vectors, pool["vec_id"].to_numpy()[-_CHECKED_VECTORS:], points[-_CHECKED_VECTORS:], count))
+    random_block = F.pmod(F.xxhash64("vec_id"), max(1, math.ceil(size / block_size)))
+    found = materialize(_compare(vectors.withColumn("block", random_block), count))
+    if size > block_size:
+        ids, points = _draw(vectors, _ANCHOR_POOL + _CHECKED_VECTORS)
+        bars = materialize(_true_bars(vectors, ids[-_CHECKED_VECTORS:], points[-_CHECKED_VECTORS:], count))
         tables = 0
         while (recall := _recall(found, bars)) < target_recall:
             new_tables = range(tables, tables + _tables_to_add(tables + 1, recall, target_recall))
-            hashed = _hashed(vectors, points[:_ANCHOR_POOL], new_tables, size / bucket_size)
-            found = materialize(_merged(found.unionByName(_compare(hashed, 2 * bucket_size, count)), count))
+            blocks = _in_blocks(_hashed(vectors, points[:_ANCHOR_POOL], new_tables, size / bucket_size), block_size)
+            found = materialize(_merged(found.unionByName(_compare(blocks, count)), count))
             tables = new_tables.stop
     listed = found.select("vec_id", F.posexplode(F.sort_array("neighbours")).alias("index", "neighbour"))
     return listed.select(
@@ -62,6 +64,12 @@ def nearest_neighbours(vectors: DataFrame, count: int = 10, target_recall: float
     )
 
 
+def _draw(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and coordinates of a fixed number of vectors, the same ones on every run."""
+    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(count).toArrow()
+    return drawn["vec_id"].to_numpy(), drawn["vector"].combine_chunks().flatten().to_numpy().reshape(len(drawn), -1)
+
+
 def _tables_to_add(tables: int, recall: float, target: float) -> int:
     """Each table finds a similar share of what is still missing."""
     needed = tables * math.log(1 - target) / math.log(1 - max(recall, 1e-6))
@@ -77,7 +85,7 @@ def _hashed(vectors: DataFrame, pool: np.ndarray, tables: range, buckets: float)
     @F.arrow_udf("array<long>")
     def bucket_numbers(batch: pa.Array) -> pa.Array:
         points = batch.flatten().to_numpy().reshape(len(batch), -1)
-        numbers = np.tile(np.arange(len(anchors)), (len(batch), 1))
+        numbers = np.tile(np.array(tables), (len(batch), 1))
         for table, anchor_sets in enumerate(anchors):
             for anchor_set in anchor_sets:
                 numbers[:, table] = numbers[:, table] * per_set + (points @ anchor_set.T).argmax(axis=1)
@@ -87,8 +95,15 @@ def _hashed(vectors: DataFrame, pool: np.ndarray, tables: range, buckets: float)
     return numbered.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
 
 
-def _compare(hashed: DataFrame, block_size: int, count: int) -> DataFrame:
-    """Each vector's best ``neighbours`` in its block. A bucket larger than ``block_size`` becomes several blocks."""
+def _in_blocks(hashed: DataFrame, block_size: int) -> DataFrame:
+    """Make each bucket a ``block``, or several if it is larger than ``block_size``."""
+    crowded = broadcast_if_small(materialize(hashed.groupBy("bucket").count().where(F.col("count") > block_size)))
+    part = F.pmod(F.xxhash64("vec_id", "bucket"), F.coalesce(ceil_div("count", block_size), F.lit(1)))
+    return hashed.join(crowded, "bucket", "left").select("vec_id", "vector", F.xxhash64("bucket", part).alias("block"))
+
+
+def _compare(blocks: DataFrame, count: int) -> DataFrame:
+    """Each vector's best ``neighbours`` in its block."""
 
     def best_in_block(block: pa.Table) -> pa.Table:
         ids = block["vec_id"].to_numpy()
@@ -103,11 +118,9 @@ def _compare(hashed: DataFrame, block_size: int, count: int) -> DataFrame:
         offsets = np.arange(len(ids) + 1, dtype=np.int32) * kept
         return pa.table({"vec_id": ids, "neighbours": pa.ListArray.from_arrays(offsets, entries)})
 
-    crowded = broadcast_if_small(materialize(hashed.groupBy("bucket").count().where(F.col("count") > block_size)))
-    part = F.pmod(F.xxhash64("vec_id", "bucket", "count"), F.coalesce(ceil_div("count", block_size), F.lit(1)))
-    blocks = hashed.join(crowded, "bucket", "left").select("vec_id", "vector", "bucket", part.alias("part"))
-    spread = blocks.repartition(shuffle_partitions(hashed.sparkSession), "bucket", "part").groupBy("bucket", "part")
-    return spread.applyInArrow(best_in_block, "vec_id long, neighbours array<struct<negated_similarity double, id long>>")
+    schema = "vec_id long, neighbours array<struct<negated_similarity double, id long>>"
+    grouped = blocks.repartition(shuffle_partitions(blocks.sparkSession), "block").groupBy("block")
+    return grouped.applyInArrow(best_in_block, schema)
 
 
 def _merged(lists: DataFrame, count: int) -> DataFrame:
@@ -125,7 +138,8 @@ def _true_bars(vectors: DataFrame, ids: np.ndarray, points: np.ndarray, count: i
             best = np.sort(similarities, axis=1)[:, -count:]
             yield pa.record_batch({"vec_id": ids.repeat(best.shape[1]), "bar": best.ravel()})
 
-    best = top_per_key(vectors.mapInArrow(best_in_batches, "vec_id long, bar float"), ["vec_id"], [F.desc("bar")], count)
+    candidates = vectors.mapInArrow(best_in_batches, "vec_id long, bar float")
+    best = top_per_key(candidates, ["vec_id"], [F.desc("bar")], count)
     return best.groupBy("vec_id").agg(F.min("bar").alias("bar"))
 
 

@@ -68,7 +68,8 @@ def decide(requests: DataFrame, orders: DataFrame, lines: DataFrame, products: D
     shipping = or_zero(F.when(seller_pays & (F.col("fault_number") == 1), F.col("shipping_amount")))
     refund = F.when(decision == "eligible", (_goods_refund() + shipping).cast(MONEY))
     decided = numbered.select("entity_key", decision.alias("decision"), refund.alias("refund"))
-    return asked.select("entity_key", "line_id").join(decided, "entity_key", "left").fillna({"decision": "unknown_line"})
+    every_request = asked.select("entity_key", "line_id").join(decided, "entity_key", "left")
+    return every_request.fillna({"decision": "unknown_line"})
 
 
 def _goods_refund() -> Column:
@@ -120,8 +121,12 @@ def report(requests: DataFrame, orders: DataFrame, lines: DataFrame, products: D
     )
     sold = delivered.select("*", labels).groupBy(*group).agg(F.sum("quantity").alias("units_sold"))
     returns = requests.select("line_id", "reason", "paid", F.col("quantity").alias("returned"))
-    by_reason = delivered.join(returns, "line_id").select("*", labels).groupBy(*group, or_unknown("reason").alias("reason"))
-    by_reason = by_reason.agg(F.count("*").alias("returns"), F.sum("returned").alias("units"), F.sum("paid").alias("paid"))
+    by_reason = (
+        delivered.join(returns, "line_id")
+        .select("*", labels)
+        .groupBy(*group, or_unknown("reason").alias("reason"))
+        .agg(F.count("*").alias("returns"), F.sum("returned").alias("units"), F.sum("paid").alias("paid"))
+    )
     return union_all([sold, by_reason]).groupBy(*group).agg(
         total("units_sold").alias("units_sold"),
         total("returns").alias("returns"),

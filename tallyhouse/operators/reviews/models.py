@@ -32,6 +32,5 @@ def spam_tokens() -> Column:
 def train(reviews: DataFrame, label: str) -> PipelineModel:
     """Learn the label from the column ``tokens``. The penalty zeroes the many words that say nothing about it."""
     counts = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    return classifier.train(
-        reviews.select("tokens", label), [counts], label, regParam=0.004, elasticNetParam=0.8, standardization=False, maxIter=25
-    )
+    penalty = {"regParam": 0.004, "elasticNetParam": 0.8, "standardization": False}
+    return classifier.train(reviews.select("tokens", label), [counts], label, maxIter=25, **penalty)

@@ -10,5 +10,6 @@ WITH attempts AS (
 SELECT entity_key, recent_attempts, recent_attempts > 10 AS high_velocity,
        coalesce(amount > 250000000, false) AS high_amount,
        coalesce(ship_to.country IN ('XB', 'XC'), false) AS risky_country,
-       40 * high_velocity::INT + 40 * high_amount::INT + 30 * risky_country::INT AS risk_score, risk_score > 50 AS blocked
+       40 * high_velocity::INT + 40 * high_amount::INT + 30 * risky_country::INT AS risk_score,
+       risk_score > 50 AS blocked
 FROM counted LEFT JOIN shop_orders USING (order_id) WHERE risk_score > 0

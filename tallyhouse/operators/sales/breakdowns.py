@@ -13,7 +13,7 @@ from tallyhouse.functions.numbers import MONEY_TOTAL, money_total, or_zero, rati
 from tallyhouse.functions.times import DAY, midnight, month_of, within
 from tallyhouse.operators.common import lines_of, placed_orders, stock_by, with_product
 from tallyhouse.plans.frames import broadcast_if_small, materialize, overall
-from tallyhouse.plans.ranking import with_top_rank
+from tallyhouse.plans.ranking import top_per_key, with_top_rank
 from tallyhouse.plans.reporting import cube
 
 CUBE_DIMENSIONS = ("year", "category", "brand", "seller")
@@ -37,12 +37,14 @@ def sales_facts(
     wanted_status = F.lower("status").isin([status.lower() for status in statuses]) if statuses else ~is_cancelled()
     in_scope = orders.where(wanted_status & within("created_at", midnight(start), midnight(end)))
     lists = {"category_id": categories, "brand": brands, "warehouse_id": warehouses}
-    described = with_product(lines, products, "category_id", "brand", "product_type")
+    described = with_product(lines, products, "category_id", "brand", "product_type", "cost_price")
     described = described.where(all_of(F.col(name).isin(list(values)) for name, values in lists.items() if values))
-    return lines_of(in_scope, described, "created_at", "customer_id", "channel").withColumns(
+    # This join leaves the lines partitioned by order, so distinct orders are then counted without another shuffle.
+    return lines_of(in_scope.hint("merge"), described, "created_at", "customer_id", "channel").withColumns(
         {
             "year": F.year("created_at"),
             "month": month_of("created_at"),
+            "product": F.col("product_id"),
             "category": F.col("category_id"),
             "seller": F.col("seller_code"),
             "warehouse": F.col("warehouse_id"),
@@ -68,6 +70,21 @@ def revenue_cube(
     return with_top_rank(shares, ["level"], "revenue", dimensions, top)
 
 
+def leaders(facts: DataFrame, dimension: str, count: int, sort_by: str = "revenue") -> DataFrame:
+    """The best values of one dimension by revenue, units or orders, with margin and share of all revenue."""
+    cost = F.col("quantity") * F.col("cost_price")
+    figures = materialize(
+        facts.groupBy(F.lit(dimension).alias("dimension"), or_unknown(dimension).alias("dimension_value")).agg(
+            money_total("revenue").alias("revenue"),
+            F.sum("quantity").alias("units"),
+            F.count_distinct("order_id").alias("orders"),
+            (1 - ratio(F.sum(cost), F.sum(F.when(cost.isNotNull(), F.col("revenue"))))).alias("margin"),
+        )
+    )
+    best = top_per_key(figures, ["dimension"], [F.desc(sort_by), "dimension_value"], count)
+    return best.withColumn("percentage", 100 * ratio("revenue", overall(figures, F.sum("revenue"))))
+
+
 def product_figures(
     products: DataFrame,
     orders: DataFrame,

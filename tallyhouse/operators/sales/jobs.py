@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import SNAPSHOT, midnight, within
 from tallyhouse.operators.catalog.trees import category_ancestors
 from tallyhouse.operators.sales import breakdowns, channels, daily, revenue
-from tallyhouse.plans.frames import union_all
+from tallyhouse.plans.frames import materialize, union_all
 from tallyhouse.sources.feeds import MARKET_B, parse_csv, parse_market_a, set_aside_ill_formed
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Store
@@ -51,6 +51,21 @@ def sales_cube(
     return breakdowns.revenue_cube(facts, dimensions, measures)
 
 
+def top_sellers(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    count: int = 10,
+    sort_by: str = "revenue",
+) -> DataFrame:
+    """The dashboard's best products and best categories of a period, by default of all time."""
+    shop = Shop(spark, data_dir)
+    facts = breakdowns.sales_facts(shop.orders, shop.lines, shop.products, start, end)
+    facts = materialize(facts.select("product", "category", "order_id", "quantity", "cost_price", "revenue"))
+    return union_all(breakdowns.leaders(facts, dimension, count, sort_by) for dimension in ("product", "category"))
+
+
 def product_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = SNAPSHOT
 ) -> DataFrame:

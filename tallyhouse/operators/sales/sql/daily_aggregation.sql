@@ -25,9 +25,11 @@ WITH created AS (
     WHERE topic = 'return' AND status = 'requested' OR topic = 'payment' AND status = 'refunded' GROUP BY ALL
 )
 SELECT day, coalesce(orders, 0) AS orders, coalesce(cancelled, 0) AS cancelled_orders,
-       coalesce(revenue, 0)::DECIMAL(28, 2) AS revenue, coalesce(buyers, 0) AS buyers, coalesce(units, 0)::BIGINT AS units,
+       coalesce(revenue, 0)::DECIMAL(28, 2) AS revenue, coalesce(buyers, 0) AS buyers,
+       coalesce(units, 0)::BIGINT AS units,
        coalesce(products_sold, 0) AS products_sold, coalesce(shipped_orders, 0) AS shipped_orders, avg_ship_hours,
-       coalesce(new_customers, 0) AS new_customers, coalesce(sessions, 0) AS sessions, coalesce(searches, 0) AS searches,
+       coalesce(new_customers, 0) AS new_customers, coalesce(sessions, 0) AS sessions,
+       coalesce(searches, 0) AS searches,
        coalesce(empty_searches, 0) AS empty_searches, coalesce(return_requests, 0) AS return_requests,
        coalesce(refunds, 0) AS refunds
 FROM created FULL JOIN sold USING (day) FULL JOIN goods USING (day) FULL JOIN shipped USING (day)

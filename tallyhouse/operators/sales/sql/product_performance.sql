@@ -18,6 +18,7 @@ WITH sales AS (
     LEFT JOIN stock USING (product_id) WHERE deleted_at IS NULL
 )
 SELECT * EXCLUDE (cost_price), orders / nullif(views, 0) AS conversion_rate,
-       units / nullif(max(units) OVER (), 0) AS popularity, (revenue - units * cost_price) / nullif(revenue, 0) AS margin,
+       units / nullif(max(units) OVER (), 0) AS popularity,
+       (revenue - units * cost_price) / nullif(revenue, 0) AS margin,
        CASE WHEN revenue > 0 AND row_number() OVER w <= 100 THEN row_number() OVER w END::INT AS top_rank
 FROM figures WINDOW w AS (ORDER BY revenue DESC, product_id)

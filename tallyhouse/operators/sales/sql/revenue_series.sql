@@ -4,7 +4,8 @@ WITH sales AS (
     FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM {{placed_orders}})
     GROUP BY ALL
 ), periods AS (
-    SELECT grain, unnest(generate_series(min(period_start), max(period_start), ('1 ' || grain)::INTERVAL)) AS period_start
+    SELECT grain, unnest(generate_series(min(period_start), max(period_start), ('1 ' || grain)::INTERVAL))
+               AS period_start
     FROM sales GROUP BY grain
 ), filled AS (
     SELECT grain, period_start::DATE AS period_start, coalesce(revenue, 0)::DECIMAL(28, 2) AS revenue,

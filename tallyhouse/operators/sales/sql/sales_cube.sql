@@ -1,6 +1,7 @@
 WITH facts AS (
     SELECT year(o.created_at)::TEXT AS y, coalesce(category_id::TEXT, 'unknown') AS c, coalesce(brand, 'unknown') AS b,
-           coalesce(l.seller_code, 'unknown') AS s, total_price - coalesce(l.discount_amount, 0) AS net, quantity, order_id
+           coalesce(l.seller_code, 'unknown') AS s, total_price - coalesce(l.discount_amount, 0) AS net, quantity,
+           order_id
     FROM order_lines l JOIN {{placed_orders}} o USING (order_id) LEFT JOIN products USING (product_id)
 ), cells AS (
     SELECT grouping(y, c, b, s)::INT AS level, coalesce(y, 'all') AS year, coalesce(c, 'all') AS category,

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import lookup, one_row_each
-from tallyhouse.functions.commerce import is_live
 from tallyhouse.functions.events import of_type
 from tallyhouse.functions.text import ngrams, normalized, prefixes, search_words, without_accents, words
+from tallyhouse.plans.frames import with_costly
 
 # Words that the index leaves out, and words that it files under another.
 STOP_WORDS = ("a", "and", "for", "of", "the", "with")
@@ -25,30 +25,30 @@ def index_terms(folded_words: Column | str) -> Column:
 def logged_phrases(events: DataFrame, *keep: str) -> DataFrame:
     """Each distinct non-empty ``phrase`` among the searches, per combination of the ``keep`` columns."""
     texts = events.where(of_type("search")).select("search_text", *keep).distinct()
-    phrases = texts.select(F.array_join(search_words("search_text"), " ").alias("phrase"), *keep)
-    return phrases.where(F.col("phrase") != "").distinct()
+    phrases = with_costly(texts, phrase=F.array_join(search_words("search_text"), " "))
+    return phrases.where(F.col("phrase") != "").select("phrase", *keep).distinct()
 
 
 def term_index(products: DataFrame) -> DataFrame:
-    """How often each term occurs in each live product's name and description, and in its name's n-grams and prefixes."""
-    texts = one_row_each(*({"field": name, "text": F.col(name)} for name in ("name", "description")))
-    live = products.where(is_live())
+    """How often each term occurs in a product's name and description, and in its name's n-grams and prefixes."""
 
-    def plain_words(text: str) -> Column:
-        return words(F.lower(normalized(text, "NFC")))
+    def words_of(*fields: str) -> DataFrame:
+        texts = products.select("product_id", one_row_each(*({"field": name, "text": F.col(name)} for name in fields)))
+        return with_costly(texts, words=words(F.lower(normalized("text", "NFC"))))
 
     # Words are split before they are folded, and are folded together to make one call per text.
-    folded = F.regexp_extract_all(without_accents(F.array_join(plain_words("text"), " ")), F.lit("[^ ]+"), 0)
-    whole_words = live.select("product_id", texts).select("product_id", "field", index_terms(folded).alias("terms"))
+    folded = F.regexp_extract_all(without_accents(F.array_join("words", " ")), F.lit("[^ ]+"), 0)
+    terms = words_of("name", "description").select("field", F.explode(index_terms(folded)).alias("term"), "product_id")
+
     word = F.col("word")
     parts = one_row_each(
         *({"field": "name_ngram", "terms": ngrams(word, size)} for size in NGRAM_SIZES),
         {"field": "name_prefix", "terms": prefixes(word, *PREFIX_LENGTHS)},
     )
-    word_parts = live.select("product_id", F.explode(plain_words("name")).alias("word")).select("product_id", parts)
-    return (
-        whole_words.unionByName(word_parts)
+    name_parts = (
+        words_of("name")
+        .withColumn("word", F.explode("words"))
+        .select("product_id", parts)
         .select("field", F.explode("terms").alias("term"), "product_id")
-        .groupBy("field", "term", "product_id")
-        .agg(F.count("*").alias("frequency"))
     )
+    return terms.unionByName(name_parts).groupBy(*terms.columns).agg(F.count("*").alias("frequency"))

@@ -14,9 +14,8 @@ from tallyhouse.plans.ranking import latest_per_key
 
 def build(products: DataFrame, offers: DataFrame, nodes: DataFrame, reviews: DataFrame) -> DataFrame:
     """One nested document per product that has a warehouse offer, with price, stock and rating."""
-    entry = F.struct(
-        "warehouse_id", (F.col("stock") > 0).alias("in_stock"), F.col("stock").alias("quantity"), "base_price", "sale_price"
-    )
+    stock = F.col("stock")
+    entry = F.struct("warehouse_id", (stock > 0).alias("in_stock"), stock.alias("quantity"), "base_price", "sale_price")
     stocked = offers.groupBy("product_id").agg(
         F.coalesce(F.max("global_price"), F.min_by("base_price", "warehouse_id")).alias("price"),
         F.sum("stock").alias("stock"),

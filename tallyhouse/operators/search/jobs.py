@@ -13,7 +13,7 @@ from tallyhouse.operators.pricing.currency import HOME_CURRENCY
 from tallyhouse.operators.pricing.prices import warehouse_offers
 from tallyhouse.operators.search import analysis, browsing, documents, personal, ranking, retrieval, suggestions, usage
 from tallyhouse.operators.search.browsing import ProductFilter
-from tallyhouse.plans.frames import materialize
+from tallyhouse.plans.frames import materialize, spread
 from tallyhouse.sources.feeds import INDEX_DUMP, parse_csv, set_aside_ill_formed
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Store, write_token
@@ -58,14 +58,14 @@ def search_index_drift(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def search_term_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the inverted index. Stores ``term_index`` sorted by term, so that a lookup reads few files."""
-    index = materialize(analysis.term_index(Shop(spark, data_dir).products))
+    index = materialize(analysis.term_index(_live_texts(Shop(spark, data_dir))))
     return Store(spark, output_dir).publish("term_index", index, sort_by=["term"])
 
 
 def bulk_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first result page, by BM25, of every phrase that was ever searched."""
     shop = Shop(spark, data_dir)
-    catalog = with_category_name(shop.products.where(is_live()), shop.nodes)
+    catalog = with_category_name(_live_texts(shop), shop.nodes)
     return retrieval.search(catalog, analysis.logged_phrases(shop.storefront))
 
 
@@ -73,13 +73,13 @@ def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that match each search in double quotes word for word."""
     shop, text = Shop(spark, data_dir), F.trim("search_text")
     quoted = shop.storefront.where(text.startswith('"') & text.endswith('"'))
-    return retrieval.exact_phrases(shop.products.where(is_live()), analysis.logged_phrases(quoted))
+    return retrieval.exact_phrases(_live_texts(shop), analysis.logged_phrases(quoted))
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filter panel, with hit counts, of every phrase that was ever searched."""
     shop = Shop(spark, data_dir)
-    hits = retrieval.name_hits(shop.products.where(is_live()), analysis.logged_phrases(shop.storefront))
+    hits = retrieval.name_hits(_live_texts(shop), analysis.logged_phrases(shop.storefront))
     return browsing.facets(hits, shop.products, shop.reviews)
 
 
@@ -112,7 +112,7 @@ def full_search_ranking(
 def spelling_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The "did you mean" table for searches that found nothing."""
     shop = Shop(spark, data_dir)
-    return suggestions.corrections(shop.storefront, shop.products)
+    return suggestions.corrections(shop.storefront, _live_texts(shop))
 
 
 def autocomplete_suggestions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -134,6 +134,10 @@ def search_effectiveness(spark: SparkSession, data_dir: str, output_dir: str | N
     return report
 
 
+def _live_texts(shop: Shop) -> DataFrame:
+    return spread(shop.products.where(is_live()), "product_id")
+
+
 def _offers(shop: Shop, as_of: datetime, wanted: ProductFilter | None) -> DataFrame:
     offers = warehouse_offers(shop.inventory, shop.prices, as_of)
     return browsing.filtered_offers(shop.products, offers, shop.reviews, wanted or ProductFilter())

@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import or_zero, ratio
 from tallyhouse.operators.common import lines_of, with_product
 from tallyhouse.operators.search.analysis import logged_phrases
 from tallyhouse.operators.search.retrieval import PAGE_SIZE, best_first, name_hits
-from tallyhouse.plans.frames import materialize
+from tallyhouse.plans.frames import materialize, spread
 from tallyhouse.plans.ranking import top_per_key
 
 VIEWER_COLUMNS = ("date_of_birth", "customer_group", "country")
@@ -53,7 +53,7 @@ def rerank(
 ) -> DataFrame:
     """Each searcher's result page without the products hidden from them, reordered by what they tend to buy."""
     searches = materialize(logged_phrases(events.where(present("customer_id")), "customer_id"))
-    hits = name_hits(products.where(is_live()), searches.select("phrase").distinct())
+    hits = name_hits(spread(products.where(is_live()), "product_id"), searches.select("phrase").distinct())
     pages = top_per_key(hits, ["phrase"], [F.desc("relevance"), "product_id"], PAGE_SIZE).drop("position")
     tastes = type_affinity(lines_of(orders.where(present("customer_id")), lines, "customer_id"), products)
     scored = (

@@ -9,14 +9,14 @@ from tallyhouse.functions.columns import present
 from tallyhouse.functions.commerce import is_live
 from tallyhouse.functions.events import distinct_events, of_type
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.functions.text import prefixes
+from tallyhouse.functions.text import prefixes, search_words
 from tallyhouse.operators.catalog.trees import with_category_name
 from tallyhouse.operators.common import with_shopper
 from tallyhouse.operators.search import retrieval
 from tallyhouse.operators.search.analysis import PREFIX_LENGTHS, index_terms, logged_phrases
 from tallyhouse.operators.search.personal import VIEWER_COLUMNS, is_restricted, is_visible, type_affinity
 from tallyhouse.operators.search.suggestions import nearest_words
-from tallyhouse.plans.frames import materialize, union_all
+from tallyhouse.plans.frames import materialize, spread, union_all
 from tallyhouse.plans.ranking import top_per_key
 
 # How much a word counts when it only begins a name's word or is misspelt.
@@ -41,11 +41,12 @@ def rank(
     is cut, so pages are full whenever enough products match.
     """
     searches = materialize(logged_phrases(events, "customer_id"))
-    documents = with_category_name(products.where(is_live()), nodes)
+    documents = with_category_name(spread(products.where(is_live()), "product_id"), nodes)
     sellable = offers.groupBy("product_id", "product_type", "visibility", "review_count").agg(
         F.max(F.col("stock") > 0).alias("in_stock")
     )
-    boost = (1 + STOCK_BOOST * F.col("in_stock").cast("int")) * (1 + POPULARITY_BOOST * F.log1p(or_zero("review_count")))
+    popularity = F.log1p(or_zero("review_count"))
+    boost = (1 + STOCK_BOOST * F.col("in_stock").cast("int")) * (1 + POPULARITY_BOOST * popularity)
     hits = text_matches(documents, searches.select("phrase").distinct()).join(sellable, "product_id")
     contenders = _contenders(hits.withColumn("score", F.col("relevance") * boost), count)
 
@@ -65,8 +66,8 @@ def rank(
 def text_matches(documents: DataFrame, phrases: DataFrame) -> DataFrame:
     """The BM25 ``relevance`` of the documents that match each term of a phrase exactly, in part or despite a typo."""
     asked = materialize(retrieval.phrase_words(phrases, F.array_distinct(index_terms(F.split("phrase", " ")))))
-    tokens = retrieval.tokenize(documents, retrieval.FIELD_WEIGHTS).withColumn("words", index_terms("words"))
-    tokens = materialize(tokens.where(F.size("words") > 0))
+    tokens = retrieval.tokenize(documents, retrieval.FIELD_WEIGHTS, lambda text: index_terms(search_words(text)))
+    tokens = materialize(tokens)
     readings = materialize(_readings(asked.select("word").distinct(), tokens))
     postings = (
         retrieval.bm25_postings(tokens, readings, retrieval.FIELD_WEIGHTS)

@@ -3,7 +3,7 @@
 Documents are any rows with a ``product_id`` and text fields, so content pages can be searched like products.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +23,15 @@ K1, B = 1.2, 0.75
 _FIELD = ["product_id", "field"]
 
 
-def tokenize(documents: DataFrame, fields: Iterable[str]) -> DataFrame:
+def tokenize(documents: DataFrame, fields: Iterable[str], split: Callable[[str], Column] = search_words) -> DataFrame:
     """One row per document and field that has any ``words``."""
     texts = documents.select("product_id", one_row_each(*({"field": name, "text": F.col(name)} for name in fields)))
-    return with_costly(texts, words=search_words("text")).where(F.size("words") > 0).drop("text")
+    return with_costly(texts, words=split("text")).where(F.size("words") > 0).drop("text")
 
 
 def phrase_words(phrases: DataFrame, words: Column | None = None) -> DataFrame:
     """One row per phrase and ``slot`` in its list of ``words``, by default its distinct ones."""
-    listed = phrases.withColumn("words", F.array_distinct(F.split("phrase", " ")) if words is None else words)
+    listed = with_costly(phrases, words=F.array_distinct(F.split("phrase", " ")) if words is None else words)
     return listed.select("phrase", F.size("words").alias("slots"), F.posexplode("words").alias("slot", "word"))
 
 
@@ -105,7 +105,9 @@ def name_hits(products: DataFrame, phrases: DataFrame) -> DataFrame:
     return hits.select("phrase", "product_id", (F.col("slots") / F.col("length")).alias("relevance"))
 
 
-def exact_phrases(documents: DataFrame, phrases: DataFrame, fields: tuple[str, ...] = ("name", "description")) -> DataFrame:
+def exact_phrases(
+    documents: DataFrame, phrases: DataFrame, fields: tuple[str, ...] = ("name", "description")
+) -> DataFrame:
     """How often each phrase occurs word for word in each field of the documents that have it."""
     asked = materialize(phrase_words(phrases, F.split("phrase", " ")))
     postings = materialize(

@@ -13,6 +13,7 @@ WITH fields AS (
     SELECT phrase, product_id, sum(part) AS field_score FROM asked JOIN postings USING (word)
     GROUP BY phrase, needed, product_id, field HAVING count(*) = needed
 )
-SELECT phrase, (row_number() OVER (PARTITION BY phrase ORDER BY round(max(field_score), 6) DESC, product_id))::INT AS position,
+SELECT phrase, (row_number() OVER (PARTITION BY phrase ORDER BY round(max(field_score), 6) DESC, product_id))::INT
+           AS position,
        product_id, max(field_score) AS score
 FROM matches GROUP BY phrase, product_id QUALIFY position <= 20

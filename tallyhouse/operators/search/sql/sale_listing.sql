@@ -5,6 +5,7 @@ WITH offers AS (
     WHERE stock > 0 AND sale_price < base_price AND category_id IS NOT NULL
 )
 SELECT warehouse_id, category_id, sort_by,
-       (row_number() OVER (PARTITION BY warehouse_id, category_id, sort_by ORDER BY sort_key NULLS LAST, product_id))::INT
+       (row_number() OVER (PARTITION BY warehouse_id, category_id, sort_by ORDER BY sort_key NULLS LAST,
+       product_id))::INT
            AS position, product_id, sale_price
 FROM offers QUALIFY position <= 20

@@ -7,5 +7,6 @@ WITH followed AS (
 )
 SELECT event_time::DATE AS day, phrase, count(*) AS searches, count(DISTINCT customer_id) AS users,
        count(*) FILTER (result_count = 0) AS zero_results, avg(result_count) AS avg_results,
-       avg(latency_ms) AS avg_latency_ms, avg(clicked::INT) AS click_rate, avg((clicked AND bought)::INT) AS conversion_rate
+       avg(latency_ms) AS avg_latency_ms, avg(clicked::INT) AS click_rate,
+       avg((clicked AND bought)::INT) AS conversion_rate
 FROM followed GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH texts AS (
-    SELECT product_id, unnest(['name', 'description']) AS field, unnest([name, description]) AS text FROM {{live_products}}
+    SELECT product_id, unnest(['name', 'description']) AS field, unnest([name, description]) AS text
+    FROM {{live_products}}
 ), words AS (
     SELECT *, unnest(regexp_extract_all(lower(nfc_normalize(text)), '[\pL\pN]+')) AS word FROM texts
 ), places AS (

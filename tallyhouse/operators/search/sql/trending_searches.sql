@@ -6,6 +6,7 @@ WITH counted AS (
     GROUP BY span_days, phrase HAVING searches > 0
 )
 SELECT span_days, ranking, (row_number() OVER (
-           PARTITION BY span_days, ranking ORDER BY if(ranking = 'trending', trend, 0) DESC, searches DESC, phrase))::INT
+           PARTITION BY span_days, ranking ORDER BY if(ranking = 'trending', trend, 0) DESC, searches DESC,
+           phrase))::INT
            AS position, phrase, searches, earlier, trend
 FROM counted QUALIFY position <= 50

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.commerce import is_live
 from tallyhouse.functions.events import of_type
-from tallyhouse.functions.text import counting, ngrams, prefixes, search_words
+from tallyhouse.functions.text import ngrams, prefixes, search_words
 from tallyhouse.operators.catalog.trees import with_category_name
 from tallyhouse.operators.search.analysis import PREFIX_LENGTHS
-from tallyhouse.plans.frames import materialize
+from tallyhouse.plans.frames import materialize, with_costly
 from tallyhouse.plans.ranking import top_per_key
 
 MAX_EDITS = 2
@@ -33,12 +33,12 @@ def nearest_words(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
     word, known = F.col("word"), vocabulary.withColumn("correction", F.col("word"))
     is_long = F.length(word) >= _LONG_WORD
     pieces = F.array(*(F.substring(word, 1 + start, _PIECE_LENGTH) for start in range(0, _LONG_WORD, _PIECE_LENGTH)))
-    known_keys = _deletion_variants(known.where(~is_long)).unionByName(_keyed(known.where(is_long), pieces))
+    known_keys = _deletion_variants(known.where(~is_long)).unionByName(_by_pieces(known.where(is_long), pieces))
 
     asked = unknown.select("word")
     near_short, near_long = F.length(word) < _LONG_WORD + MAX_EDITS, F.length(word) >= _LONG_WORD - MAX_EDITS
     asked_keys = _deletion_variants(asked.where(near_short))
-    asked_keys = asked_keys.unionByName(_keyed(asked.where(near_long), ngrams(word, _PIECE_LENGTH)))
+    asked_keys = asked_keys.unionByName(_by_pieces(asked.where(near_long), ngrams(word, _PIECE_LENGTH)))
 
     distance = F.levenshtein(word, "correction", MAX_EDITS).alias("distance")
     candidates = asked_keys.join(known_keys.drop("word"), ["key", "is_piece"]).select("*", distance)
@@ -47,20 +47,18 @@ def nearest_words(unknown: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return nearest.select("word", "best.correction", "best.distance")
 
 
-def _keyed(rows: DataFrame, keys: Column, is_piece: bool = True) -> DataFrame:
-    return rows.withColumn("key", F.explode(F.array_distinct(keys))).withColumn("is_piece", F.lit(is_piece))
+def _by_pieces(rows: DataFrame, pieces: Column) -> DataFrame:
+    return rows.withColumn("key", F.explode(F.array_distinct(pieces))).withColumn("is_piece", F.lit(True))
 
 
 def _deletion_variants(rows: DataFrame) -> DataFrame:
-    def with_one_less(text: Column) -> Column:
-        """Deleting at the place after the end gives the text itself."""
-        places = counting(1, F.length(text) + 1)
-        return F.transform(places, lambda place: F.concat(F.left(text, place - 1), F.substr(text, place + 1)))
-
-    variants = F.array("word")
+    """Each word with up to ``MAX_EDITS`` characters deleted, left to right. Deleting after the end changes nothing."""
+    key, place = F.col("key"), F.col("place")
+    variants = rows.withColumns({"key": F.col("word"), "place": F.lit(1), "is_piece": F.lit(False)})
     for _ in range(MAX_EDITS):
-        variants = F.flatten(F.transform(variants, with_one_less))
-    return _keyed(rows, variants, is_piece=False)
+        variants = variants.withColumn("place", F.explode(F.sequence(place, F.length(key) + 1)))
+        variants = variants.withColumn("key", F.overlay(key, F.lit(""), place, 1))
+    return variants.drop("place")
 
 
 def corrections(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -80,11 +78,10 @@ def completions(events: DataFrame, products: DataFrame, nodes: DataFrame, count:
     """The heaviest suggestions for every prefix, from names, brands, categories and searches that found something."""
     catalog = with_category_name(products.where(is_live()), nodes)
     catalog = catalog.select(F.explode(F.array("name", "brand", "category_name")).alias("text"))
+    texts = catalog.groupBy("text").agg(F.count("*").alias("weight"))
+    texts = texts.unionByName(_search_counts(events, F.col("result_count") > 0))
     suggestions = (
-        catalog.groupBy("text")
-        .agg(F.count("*").alias("weight"))
-        .unionByName(_search_counts(events, F.col("result_count") > 0))
-        .select(F.array_join(search_words("text"), " ").alias("suggestion"), "weight")
+        with_costly(texts, suggestion=F.array_join(search_words("text"), " "))
         .groupBy("suggestion")
         .agg(F.sum("weight").alias("weight"))
         .withColumn("prefix", F.explode(prefixes(F.col("suggestion"), *PREFIX_LENGTHS)))

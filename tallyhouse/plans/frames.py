@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shared_folder
+from tallyhouse.session import shared_folder, shuffle_partitions
 
 BROADCAST_ROWS = 200_000
 
@@ -27,6 +27,17 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
+def spread(rows: DataFrame, unique: str) -> DataFrame:
+    """Share a table scan among all cores before costly work on each row, by a column that is ``unique``.
+
+    A modest input may lie in a single row group, which one task reads alone. A large one is left as it is.
+    """
+    spark = rows.sparkSession
+    if rows.isStreaming or rows.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), unique)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -39,6 +39,20 @@ def merge(
     return joined.withColumns(merged).select(target.columns)
 
 
+def resolve_conflicts(
+    ours: DataFrame, theirs: DataFrame, keys: Sequence[str], newer: str | None = None, counters: Sequence[str] = ()
+) -> DataFrame:
+    """One row per key from two copies of a table that were both written to.
+
+    Our row wins, unless theirs has a greater value in the column ``newer``. The ``counters`` of both rows are added.
+    """
+    others = [name for name in ours.columns if name not in (*keys, *counters)]
+    both = union_all([ours.withColumn("_ours", F.lit(True)), theirs.withColumn("_ours", F.lit(False))])
+    winner = F.max_by(F.struct(*others), F.struct(newer, "_ours") if newer else "_ours").alias("_winner")
+    resolved = both.groupBy(*keys).agg(winner, *(F.sum(name).alias(name) for name in counters))
+    return resolved.select("*", "_winner.*").select(ours.columns)
+
+
 def compare_tables(source: DataFrame, target: DataFrame) -> DataFrame:
     """The distinct rows that the two tables do not hold equally often, with ``source_rows`` and ``target_rows``."""
     both = union_all([source.withColumn("_in_source", F.lit(True)), target.withColumn("_in_source", F.lit(False))])

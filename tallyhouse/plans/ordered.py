@@ -18,6 +18,7 @@ from tallyhouse.session import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
+_HOT_KEYS_PER_TASK = 4
 _RANGES_PER_TASK = 4
 
 
@@ -112,32 +113,10 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **
     if not keys:
         whole_table = materialize(rows.withColumn("_table", F.lit(0)))
         return _scan_in_ranges(whole_table, ["_table"], order, measures).drop("_table")
-    rows = materialize(rows)
-    is_hot = _hot_key_test(rows, keys)
+    ordinary, hot = split_hot_keys(materialize(rows), keys)
     window = Window.partitionBy(*keys).orderBy(*order)
-    plain = {name: measure.local(window) for name, measure in measures.items()}
-    if is_hot is None:
-        return rows.withColumns(plain)
-    ordinary = rows.where(~is_hot).withColumns(plain)
-    return ordinary.unionByName(_scan_in_ranges(rows.where(is_hot), keys, order, measures))
-
-
-def with_key_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates over all rows of the key; each may use the ones before it.
-
-    Ordinary keys share a single shuffle. Hot keys, of which there are few, are aggregated in parallel and their results
-    broadcast back. The input is read more than once, so it should be a plain table scan or be materialized.
-    """
-    is_hot = _hot_key_test(rows, keys)
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
-    for name, aggregate in aggregates.items():
-        ordinary = ordinary.withColumn(name, aggregate.over(Window.partitionBy(*keys)))
-    if is_hot is None:
-        return ordinary
-    hot = rows.where(is_hot).withColumn("_key", F.struct(*keys))
-    for name, aggregate in aggregates.items():
-        hot = hot.join(F.broadcast(materialize(hot.groupBy("_key").agg(aggregate.alias(name)))), "_key")
-    return ordinary.unionByName(hot.drop("_key"))
+    scanned = ordinary.withColumns({name: measure.local(window) for name, measure in measures.items()})
+    return scanned if hot is None else scanned.unionByName(_scan_in_ranges(hot, keys, order, measures))
 
 
 def hot_key_rows(rows: DataFrame) -> int:
@@ -145,15 +124,17 @@ def hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def _hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that picks out the rows of hot keys, or None if there are none.
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys and those of hot keys, or None if no key is hot. Counts the keys right away.
 
-    With n shuffle tasks it covers the n largest keys at most: any other key holds less than an average task does.
+    At most ``_HOT_KEYS_PER_TASK`` keys per shuffle task count as hot, the largest ones. Any other key then holds only a
+    fraction of what an average task does.
     """
     key_hash = F.xxhash64(*keys)
     sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > hot_key_rows(rows))
-    hottest = sizes.orderBy(F.desc("count")).take(shuffle_partitions(rows.sparkSession))
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+    hottest = sizes.orderBy(F.desc("count")).take(_HOT_KEYS_PER_TASK * shuffle_partitions(rows.sparkSession))
+    is_hot = key_hash.isin([row.key_hash for row in hottest])
+    return (rows.where(~is_hot), rows.where(is_hot)) if hottest else (rows, None)
 
 
 def _scan_in_ranges(

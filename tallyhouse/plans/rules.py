@@ -1,17 +1,23 @@
-"""Matching rows with dated business rules that are kept as data."""
+"""Matching rows with dated business rules that are kept as data.
 
-from collections.abc import Callable, Mapping, Sequence
+Rules are filed under every calendar quarter they touch, so finding those in force is an equi-join on the quarter. While
+the rule table is small it is broadcast, and the rows are not shuffled.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of, as_column
+from tallyhouse.functions.columns import as_column
 from tallyhouse.plans.frames import is_small
 
+RuleTest = Callable[[Column], Column]
+
 BROADCAST_RULES = 10_000
 
-# Rules are filed by calendar quarter. Earlier and later times share the first and last quarter, so any date works.
-_FIRST_YEAR, _LAST_YEAR = 2020, 2034
+# Earlier and later times share the first and last quarter, so any date works.
+_FIRST_QUARTER, _LAST_QUARTER = 2020 * 4 + 1, 2034 * 4 + 4
 
 
 def active_rules(rules: DataFrame, rule_type: str) -> DataFrame:
@@ -19,39 +25,39 @@ def active_rules(rules: DataFrame, rule_type: str) -> DataFrame:
     return rules.where((F.col("rule_type") == rule_type) & F.col("is_active"))
 
 
+def join_rules(
+    rows: DataFrame,
+    rules: DataFrame,
+    at: str,
+    fields: Sequence[Column | str],
+    applies: RuleTest | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join each row with every ``rule``, a struct of ``fields``, that is in force ``at`` its time and ``applies``."""
+    filed = _by_quarter(rules).select("_quarter", _entry(fields).alias("rule"))
+    matches = (_quarter(F.col(at)) == F.col("_quarter")) & _fits(F.col("rule"), at, applies)
+    return rows.join(_distributed(filed, rules), matches, how).drop("_quarter")
+
+
 def with_rules(
     rows: DataFrame,
     rules: DataFrame,
     at: str,
     fields: Sequence[Column | str],
-    applies: Callable[[Column], Column] | None = None,
-    on: Mapping[str, str] | None = None,
+    applies: RuleTest | None = None,
+    code: str | None = None,
 ) -> DataFrame:
-    """Add ``rules``: the list of rules in force at the row's time ``at`` for which ``applies`` is true.
+    """Like ``join_rules``, but keeps each row once and adds its ``rules`` as a list, sorted by ``fields``.
 
-    Each entry is a struct of ``fields`` and the list is sorted by them. ``on`` maps row columns to rule columns that
-    must be equal. Rules are looked up by an equi-join on the quarter, so rows are neither multiplied nor, while the
-    rule table is small, shuffled.
+    With ``code``, only rules whose code equals that column of the row are considered.
     """
-    on = on or {}
-    moment, ends = F.col(at), F.col("effective_to")
-    last_quarter = F.coalesce(F.when(ends.isNotNull(), _quarter(ends)), F.lit(_LAST_YEAR * 4 + 4))
-    filed = (
-        rules.where(ends.isNull() | (ends > F.col("effective_from")))
-        .withColumn("_quarter", F.explode(F.sequence(_quarter(F.col("effective_from")), last_quarter)))
-        .groupBy("_quarter", *(F.col(name).alias(f"_rule_{name}") for name in on.values()))
-        .agg(F.sort_array(F.collect_list(F.struct(*fields, "effective_from", "effective_to"))).alias("_filed"))
-    )
-    if is_small(rules, BROADCAST_RULES):
-        filed = F.broadcast(filed)
-
-    def fits(rule: Column) -> Column:
-        dated = (rule["effective_from"] <= moment) & (rule["effective_to"].isNull() | (rule["effective_to"] > moment))
-        return dated if applies is None else dated & applies(rule)
-
-    same_keys = all_of(F.col(own) == F.col(f"_rule_{theirs}") for own, theirs in on.items())
-    joined = rows.join(filed, same_keys & (_quarter(moment) == F.col("_quarter")), "left")
-    return joined.select(*rows.columns, F.coalesce(F.filter("_filed", fits), F.array()).alias("rules"))
+    keys = ["_quarter", F.col("code").alias("_code")] if code else ["_quarter"]
+    filed = _by_quarter(rules).groupBy(*keys).agg(F.sort_array(F.collect_list(_entry(fields))).alias("_filed"))
+    matches = _quarter(F.col(at)) == F.col("_quarter")
+    if code:
+        matches &= F.col(code) == F.col("_code")
+    fitting = F.coalesce(F.filter("_filed", lambda rule: _fits(rule, at, applies)), F.array())
+    return rows.join(_distributed(filed, rules), matches, "left").select(*rows.columns, fitting.alias("rules"))
 
 
 def highest_priority_first() -> Column:
@@ -59,6 +65,12 @@ def highest_priority_first() -> Column:
     return (-F.col("priority").cast("long")).alias("precedence")
 
 
+def in_force_at(rule: Column, at: str) -> Column:
+    """Whether the time lies from the rule's start to before its end, if it has one."""
+    moment, ends = F.col(at), rule["effective_to"]
+    return (rule["effective_from"] <= moment) & (ends.isNull() | (ends > moment))
+
+
 def allows(rule: Column, condition: str, value: Column | str) -> Column:
     """Whether the rule leaves a condition open or the value equals it. A missing value fails a set condition."""
     return rule[condition].isNull() | (rule[condition] == as_column(value))
@@ -75,6 +87,25 @@ def in_bounds(rule: Column, value: Column | str) -> Column:
     return (low.isNull() | (value >= low)) & (high.isNull() | (value <= high))
 
 
+def _entry(fields: Sequence[Column | str]) -> Column:
+    return F.struct(*fields, "effective_from", "effective_to")
+
+
+def _fits(rule: Column, at: str, applies: RuleTest | None) -> Column:
+    return in_force_at(rule, at) if applies is None else in_force_at(rule, at) & applies(rule)
+
+
+def _distributed(filed: DataFrame, rules: DataFrame) -> DataFrame:
+    return F.broadcast(filed) if is_small(rules, BROADCAST_RULES) else filed
+
+
+def _by_quarter(rules: DataFrame) -> DataFrame:
+    starts, ends = F.col("effective_from"), F.col("effective_to")
+    last_quarter = F.when(ends.isNull(), _LAST_QUARTER).otherwise(_quarter(ends))
+    lasting = rules.where(ends.isNull() | (ends > starts))
+    return lasting.withColumn("_quarter", F.explode(F.sequence(_quarter(starts), last_quarter)))
+
+
 def _quarter(time: Column) -> Column:
     number = F.year(time) * 4 + F.quarter(time)
-    return F.least(F.greatest(number, F.lit(_FIRST_YEAR * 4 + 1)), F.lit(_LAST_YEAR * 4 + 4))
+    return F.least(F.greatest(number, F.lit(_FIRST_QUARTER)), F.lit(_LAST_QUARTER))

@@ -16,6 +16,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Applied unless the session sets them: a join partition is split long before it holds up its stage.
+TUNING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,6 +43,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the settings that the jobs depend on to an existing session."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in TUNING.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import all_of, holds
 from tallyhouse.functions.parsing import is_absent, json_integer, json_string, json_value, member
-from tallyhouse.plans.frames import with_costly
+from tallyhouse.plans.frames import spread, with_costly
 from tallyhouse.plans.ranking import latest_per_key
 from tallyhouse.sources.feeds import records_of
 
@@ -22,7 +22,7 @@ def parse_changes(landing: DataFrame) -> DataFrame:
     ``before`` and ``after`` map field names to text, and ``image`` is the one that describes the entity: ``before``
     for a delete, else ``after``. A ``tombstone`` is a record that carries no image, sent so that brokers can compact.
     """
-    records = with_costly(records_of(landing, "legacy"), _message=json_value(F.col("body")))
+    records = with_costly(spread(records_of(landing, "legacy"), "record_id"), _message=json_value(F.col("body")))
     message = F.col("_message")
     before, after = member(message, "payload.before"), member(message, "payload.after")
     operation = json_string(member(message, "payload.op"))
@@ -63,6 +63,11 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(rows, ENTITY, CHANGE_ORDER)
 
 
+def current_rows(changes: DataFrame, table: str) -> DataFrame:
+    """The newest image of each entity of an old table that has not been deleted."""
+    return deciding_changes(changes.where(F.col("source_table") == table)).where(F.col("op") != DELETE)
+
+
 def stable_uuid(table: Column | str, entity_id: Column | str) -> Column:
     """The UUID (version 8) that replaces an old integer id. It is a hash, so every run and retry agrees on it."""
     digest = F.sha2(F.concat_ws(":", table, entity_id), 256)

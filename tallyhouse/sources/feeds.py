@@ -20,7 +20,7 @@ from tallyhouse.functions.parsing import (
     plain_amount,
     plain_date,
 )
-from tallyhouse.plans.frames import materialize, with_costly
+from tallyhouse.plans.frames import materialize, spread, with_costly
 from tallyhouse.sources.store import Store
 
 # One CSV field and its comma: quoted, with "" for a quote, or free of commas and not opening with a quote.
@@ -72,7 +72,7 @@ def parse_csv(landing: DataFrame, feed: CsvFeed) -> DataFrame:
     """
     line = F.concat("body", F.lit(","))
     has_all_fields = line.rlike(rf"\A(?:{_FIELD}){{{len(feed.fields)}}}\z")
-    lines = records_of(landing, feed.name).where(~F.col("body").eqNullSafe(feed.header))
+    lines = spread(records_of(landing, feed.name).where(~F.col("body").eqNullSafe(feed.header)), "record_id")
     split = with_costly(lines, _fields=F.when(has_all_fields, F.regexp_extract_all(line, F.lit(_FIELD), 1)))
     values = {name: read(_unquoted(F.get("_fields", index))) for index, (name, read) in enumerate(feed.fields.items())}
     required = (F.col(name).isNotNull() for name in feed.fields if name not in feed.optional)
@@ -88,7 +88,7 @@ def _unquoted(field: Column) -> Column:
 
 def parse_market_a(landing: DataFrame) -> DataFrame:
     """The first marketplace's JSON order reports, in the columns of the second one's CSV lines."""
-    reports = with_costly(records_of(landing, "market_a"), _report=json_value(F.col("body")))
+    reports = with_costly(spread(records_of(landing, "market_a"), "record_id"), _report=json_value(F.col("body")))
     report = F.col("_report")
     seconds = json_integer(member(report, "created"))
     values = {

@@ -41,7 +41,10 @@ class _Commit(NamedTuple):
 
 
 class Table:
-    """A table that is replaced whole, replaced by partition or appended to."""
+    """A table that is replaced whole, replaced by partition or appended to.
+
+    ``bulk`` is for partitioned tables as large as their source: they are laid out in a single pass over the rows.
+    """
 
     def __init__(
         self,
@@ -50,12 +53,14 @@ class Table:
         partition_by: Sequence[str] = (),
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
+        bulk: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.sort_by = sort_by
         self.file_format = file_format
+        self.bulk = bulk
         self._files = Files(spark, path)
 
     def exists(self) -> bool:
@@ -162,6 +167,8 @@ class Table:
         layout, tasks = [*self.partition_by, *self.sort_by], shuffle_partitions(self.spark)
         if not layout:
             return rows
+        if self.bulk:
+            return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*layout)
         row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
         if self.file_format == "parquet" or not self.partition_by:
             return rows.repartitionByRange(tasks, *layout, row_hash).sortWithinPartitions(*layout)

@@ -69,12 +69,10 @@ def update(batch: DataFrame, store: Store, token: str) -> None:
 
 def firing(counts: DataFrame) -> DataFrame:
     """The alerts that fire in each window up to the latest. Each measure is tested as an exact fraction."""
-    figures = F.struct(*counts.drop("window_start").columns)
-    windows = (
-        counts.select("window_start", figures.alias("now"))
-        .join(counts.select((F.col("window_start") + WINDOW).alias("window_start"), figures.alias("before")), "window_start", "full")
-        .where(F.col("window_start") <= overall(counts, F.max("window_start")))
-    )
+    current = counts.select("window_start", F.struct(*counts.drop("window_start").columns).alias("now"))
+    earlier = current.select((F.col("window_start") + WINDOW).alias("window_start"), F.col("now").alias("before"))
+    has_begun = F.col("window_start") <= overall(counts, F.max("window_start"))
+    windows = current.join(earlier, "window_start", "full").where(has_begun)
 
     def now(name: str) -> Column:
         return or_zero(f"now.{name}")

@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import first_match, holds, present
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import folder_name
 from tallyhouse.functions.times import DAY
-from tallyhouse.plans.frames import materialize
+from tallyhouse.plans.frames import materialize, spread
 from tallyhouse.plans.ranking import first_per_key
 from tallyhouse.sources.envelopes import parse_envelopes, to_facts
 from tallyhouse.sources.store import Store, Table
@@ -25,7 +25,8 @@ def ingest(records: DataFrame, store: Store, token: str) -> None:
     Of several records with one event key the first landed wins. If it turns up after another one was stored, that one
     is listed as superseded. ``processed_keys`` decides what is new and is written last, so a retry decides the same.
     """
-    parsed = materialize(parse_envelopes(records).withColumn("body", F.when(present("reason"), F.col("body"))))
+    parsed = parse_envelopes(spread(records, "record_id"))
+    parsed = materialize(parsed.withColumn("body", F.when(present("reason"), F.col("body"))))
     store.table("dead_letters").append(parsed.where(present("reason")).select("record_id", "reason", "body"), token)
 
     winners = _with_stored_record(first_per_key(parsed.where(~present("reason")), ["event_key"], ["record_id"]), store)
@@ -46,7 +47,7 @@ def replay(store: Store, renamed_types: Mapping[str, str]) -> DataFrame:
     log = store.keyed_table("dead_letter_replays", ["record_id"])
     letters = store.table("dead_letters").read().withColumn("attempts", F.lit(0))
     if log.exists():
-        letters = letters.drop("attempts").join(log.read().select("record_id", "attempts", "resolved"), "record_id", "left")
+        letters = letters.drop("attempts").join(log.read().drop("reason", "outcome", "event_key"), "record_id", "left")
         letters = letters.where(~holds("resolved") & (or_zero("attempts") < MAX_REPLAYS)).drop("resolved")
     retried = materialize(parse_envelopes(letters.withColumnRenamed("reason", "cause"), renamed_types).drop("body"))
 

@@ -126,7 +126,7 @@ def legacy_change_stream(
     checkpoint_dir: str | None = None,
     pace: Pace = ALL_AT_ONCE,
 ) -> DataFrame:
-    """Keep ``legacy_mirrors`` and ``legacy_id_map`` in step with the old shop; ``legacy_dead_letters`` gets the rest."""
+    """Keep ``legacy_mirrors`` and ``legacy_id_map`` in step with the old shop. Keeps ``legacy_dead_letters``."""
     run = StreamRun(spark, "legacy_changes", data_dir, output_dir, checkpoint_dir, pace)
     run.consume(records_of(run.stream("landing_records"), "legacy"), views.update_mirrors)
     mirrored = views.mirrored_rows(run.store)

@@ -46,7 +46,7 @@ def update_sales(events: DataFrame, store: Store, token: str) -> None:
 
 
 def minute_activity(events: DataFrame) -> DataFrame:
-    """A running aggregate per minute: a sketch of its sessions, its latest time and its last page. Repeats change none."""
+    """A running aggregate per minute, immune to repeats: a sketch of its sessions, its last time and last page."""
     return events.where(present("session_id")).groupBy(F.date_trunc("minute", "event_time").alias("minute")).agg(
         F.hll_sketch_agg(F.xxhash64("session_id"), SKETCH_BITS).alias("sessions"),
         F.max("event_time").alias("last_seen_at"),

@@ -36,7 +36,8 @@ def match(events: DataFrame, as_of: datetime, window: timedelta = PAYMENT_WINDOW
         {"on_delivery": F.col("method") == "cod", "paid": present("paid_at"), "expired": placed_at + window <= as_of},
         "waiting",
     )
-    return orders.join(payments, "order_id", "left").select("order_id", "placed_at", "paid_at", outcome.alias("outcome"))
+    matched = orders.join(payments, "order_id", "left")
+    return matched.select("order_id", "placed_at", "paid_at", outcome.alias("outcome"))
 
 
 def update(batch: DataFrame, store: Store, token: str, as_of: datetime) -> None:

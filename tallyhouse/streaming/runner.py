@@ -32,7 +32,13 @@ class StreamRun:
     """The source, output and restart locations of one streaming job."""
 
     def __init__(
-        self, spark: SparkSession, name: str, data_dir: str, output_dir: str | None, checkpoint_dir: str | None, pace: Pace
+        self,
+        spark: SparkSession,
+        name: str,
+        data_dir: str,
+        output_dir: str | None,
+        checkpoint_dir: str | None,
+        pace: Pace,
     ):
         self.shop = Shop(spark, data_dir)
         self.store = Store(spark, output_dir)
@@ -77,5 +83,6 @@ def add_to_totals(increments: DataFrame, totals: Table, key: str, token: str) ->
     """Add a batch's figures to a table with one row per period, and return the new totals."""
     figures = {name: kind for name, kind in increments.dtypes if name != key}
     both = totals.read().unionByName(increments) if totals.exists() else increments
-    totals.replace(both.groupBy(key).agg(*(F.sum(name).cast(kind).alias(name) for name, kind in figures.items())), token)
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in figures.items())
+    totals.replace(both.groupBy(key).agg(*sums), token)
     return totals.read()

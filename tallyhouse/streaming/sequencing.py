@@ -26,8 +26,11 @@ def outcomes(arrivals: DataFrame, clock: Column, max_hold: timedelta = MAX_HOLD)
 
     An event is ready once all lower numbers have arrived, dead letters included.
     """
-    numbers = arrivals.groupBy(*_ENTITY, "sequence_number").agg(F.min(F.struct("received_at", "event_id")).alias("original"))
-    counted = scan(numbers, _ENTITY, ["sequence_number"], arrived=running_count(), latest=running_max("original.received_at"))
+    original = F.min(F.struct("received_at", "event_id")).alias("original")
+    numbers = arrivals.groupBy(*_ENTITY, "sequence_number").agg(original)
+    counted = scan(
+        numbers, _ENTITY, ["sequence_number"], arrived=running_count(), latest=running_max("original.received_at")
+    )
     ready_at = F.when(F.col("arrived") == F.col("sequence_number"), F.col("latest"))
     deadline = F.col("received_at") + max_hold
     outcome = first_match(
@@ -58,7 +61,7 @@ def update(events: DataFrame, store: Store, token: str) -> None:
 
 
 def give_up_on_held(store: Store) -> None:
-    """End the stream: what is still held becomes a dead letter, until a later run brings the missing numbers in time."""
+    """End the stream: what is still held becomes a dead letter, unless a later run shows that its turn did come."""
     table = outcome_table(store)
     held = materialize(table.read_matching(_ever_held(table)).where(F.col("outcome") == "held"))
     if not held.isEmpty():

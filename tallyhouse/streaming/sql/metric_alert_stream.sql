@@ -1,20 +1,24 @@
 WITH happened AS (
-    SELECT time_bucket(INTERVAL 15 MINUTE, event_time::TIMESTAMP) AS window_start, event_type AS kind, amount, result_count
+    SELECT time_bucket(INTERVAL 15 MINUTE, event_time::TIMESTAMP) AS window_start, event_type AS kind, amount,
+           result_count
     FROM {{distinct_storefront}}
     UNION ALL
     SELECT time_bucket(INTERVAL 15 MINUTE, event_time::TIMESTAMP), topic || '.' || status, amount, NULL
     FROM {{distinct_service}}
 ), windows AS (
-    SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 15 MINUTE)) AS window_start FROM happened
+    SELECT unnest(generate_series(min(window_start), max(window_start), INTERVAL 15 MINUTE)) AS window_start
+    FROM happened
 ), rates AS (
     SELECT window_start, coalesce(sum(amount) FILTER (kind = 'order.pending'), 0) AS gmv,
            avg((kind = 'payment.failed')::INT) FILTER (kind IN ('payment.failed', 'payment.captured')) AS payments,
            avg((kind = 'order.failed')::INT) FILTER (kind IN ('order.failed', 'order.pending')) AS orders,
            avg((result_count IS NOT DISTINCT FROM 0)::INT) FILTER (kind = 'search') AS searches,
-           1 - count(*) FILTER (kind = 'purchase') / nullif(count(*) FILTER (kind = 'checkout_started'), 0) AS left_behind
+           1 - count(*) FILTER (kind = 'purchase') / nullif(count(*) FILTER (kind = 'checkout_started'), 0)
+               AS left_behind
     FROM windows LEFT JOIN happened USING (window_start) GROUP BY window_start
 ), compared AS (
-    SELECT *, lag(gmv) OVER w AS old_gmv, lag(left_behind) OVER w AS old_left FROM rates WINDOW w AS (ORDER BY window_start)
+    SELECT *, lag(gmv) OVER w AS old_gmv, lag(left_behind) OVER w AS old_left FROM rates
+    WINDOW w AS (ORDER BY window_start)
 ), measures AS (
     SELECT window_start,
            unnest(['gmv_drop', 'payment_failures', 'order_errors', 'empty_searches', 'abandonment_spike']) AS alert,

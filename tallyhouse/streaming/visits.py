@@ -26,7 +26,8 @@ def customer_events(events: DataFrame) -> DataFrame:
 
 def as_visits(events: DataFrame) -> DataFrame:
     """Each distinct event as a visit of its own."""
-    outcome = first_match({"converted": of_type("purchase"), "abandoned": of_type("add_to_cart", "checkout_started")}, "browsed")
+    signs = {"converted": of_type("purchase"), "abandoned": of_type("add_to_cart", "checkout_started")}
+    outcome = first_match(signs, "browsed")
     return events.select(
         "customer_id",
         F.col("event_time").alias("started_at"),

@@ -49,7 +49,7 @@ def hostile(small: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def split_hot_keys(spark: SparkSession) -> Iterator[None]:
+def tiny_keys_are_hot(spark: SparkSession) -> Iterator[None]:
     """Treat even small keys as hot, so that the code for splitting them runs."""
     spark.conf.set(HOT_KEY_ROWS_SETTING, "3")
     yield

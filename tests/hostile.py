@@ -32,7 +32,7 @@ HOT_COLUMNS = (
     "trace_id ip_address legacy_key category_id contact_email"
 ).split()
 ODD_TEXTS = ("", " ", "  Đồng  HỒ x ", "été été", '"a a a"', "a@b@c", "1.02.3.4", "::ffff:a01:203", "x\n")
-FREE_TEXT_COLUMNS = ("search_text", "name", "description", "content", "ip_address", "email", "first_name", "phone", "ward")
+FREE_TEXT_COLUMNS = "search_text name description content ip_address email first_name phone ward".split()
 ODD_JSON_VALUES = (None, "", "7", 7, -1, 7.5, 1.005, 10**12 + 1, True, [], {}, [{}], "2025-02-30T00:00:00Z", "d")
 _TIME_STEP = timedelta(hours=6)
 
@@ -93,7 +93,8 @@ def _damaged_body(body: str, chance: random.Random) -> str:
         holder[chance.choice([*holder, "extra"])] = chance.choice(ODD_JSON_VALUES)
         return json.dumps(document)
     cut = chance.randrange(len(body) + 1)
-    return chance.choice([body[:cut], f"{body} ", f"{body},", f"{body} x", body.replace(",", " , "), body[:cut] + body[cut + 1 :]])
+    padded = [f"{body} ", f"{body},", f"{body} x", body.replace(",", " , ")]
+    return chance.choice([body[:cut], *padded, body[:cut] + body[cut + 1 :]])
 
 
 def _objects(value: object) -> list[dict]:

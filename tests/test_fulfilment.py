@@ -18,9 +18,9 @@ def matched_ward(address, nodes):
         left, right = (" ".join(fold(name).split()) for name in (left, right))
         return 1 - edit_distance(left, right) / max(len(left), len(right), 1)
 
-    if not address or not all(address[part] for part in ("country", *places.ADDRESS_LEVELS)):
+    if not address or not all(fold(address[part] or "").strip() for part in ("country", *places.ADDRESS_LEVELS)):
         return None, 0, False
-    options = [(1, -node["node_id"]) for node in nodes if (node["kind"], node["name"]) == ("country", address["country"])]
+    options = [(1, -n["node_id"]) for n in nodes if n["kind"] == "country" and n["name"] == address["country"]]
     scores = []
     for level in places.ADDRESS_LEVELS:
         children = [n for n in nodes if options and n["kind"] == level and n["parent_id"] == -max(options)[1]]
@@ -35,14 +35,15 @@ def matched_ward(address, nodes):
 def test_addresses_match_a_walk_down_the_tree(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     nodes, result = read_rows(data_dir, "tree_nodes"), jobs.address_validation(spark, data_dir)
-    expected = {order["order_id"]: matched_ward(order["ship_to"], nodes) for order in read_rows(data_dir, "shop_orders")}
+    expected = {row["order_id"]: matched_ward(row["ship_to"], nodes) for row in read_rows(data_dir, "shop_orders")}
     assert keyed(result, *result.columns) == expected
 
 
 def test_coverage_reaches_over_the_date_line_and_the_pole():
-    spots = [(0.0, 179.9), (89.9, 0.0), (0.0, -177.0)]
-    orders = frame("shop_orders", [{"ship_to": {"latitude": lat, "longitude": lon}} for lat, lon in spots], created_at=at())
-    nodes = frame("tree_nodes", [{"latitude": 0.0, "longitude": -179.9}, {"latitude": 89.9, "longitude": 180.0}], kind="warehouse")
+    spots = [(0.0, 179.9), (89.9, 0.0), (0.0, -177.0), (0.0, -179.9), (89.9, 180.0)]
+    spots = [{"latitude": latitude, "longitude": longitude} for latitude, longitude in spots]
+    orders = frame("shop_orders", [{"ship_to": spot} for spot in spots[:3]], created_at=at())
+    nodes = frame("tree_nodes", spots[3:], kind="warehouse")
     assert keyed(places.coverage(orders, nodes), "order_id", "warehouse_id") == {1: 1, 2: 2}
 
 
@@ -57,7 +58,7 @@ def test_warehouse_score_and_shortfall():
     assert keyed(allocated, "line_id", "score", "allocated", "shortfall") == {1: (400 + 15 + 8 + 2, 5, 5)}
 
 
-@pytest.mark.usefixtures("split_hot_keys")
+@pytest.mark.usefixtures("tiny_keys_are_hot")
 def test_small_lines_are_served_after_a_large_one_is_refused():
     chance = random.Random(1)
     lines = [{"product_id": chance.randrange(12), "quantity": chance.choice([1, 2, 3, 7, 30, 90])} for _ in range(600)]
@@ -78,4 +79,5 @@ def test_cash_on_delivery_adds_up(value, shares):
     orders = frame("shop_orders", [{"status": "pending", "payment_method": "cod", "total_amount": 100}])
     lines = frame("order_lines", [{"warehouse_id": site} for site in (None, 1, 2)], order_id=1, total_price=value)
     parts = rows_of(picking.split_by_warehouse(orders, lines).orderBy("fulfilment_number"))
-    assert [(part["warehouse_id"], part["cod_amount"]) for part in parts] == list(zip((1, 2, None), map(Decimal, shares)))
+    assert [part["warehouse_id"] for part in parts] == [1, 2, None]
+    assert [part["cod_amount"] for part in parts] == [Decimal(amount) for amount in shares]

@@ -32,12 +32,13 @@ def test_division_is_rounded_once(spark, places):
 def test_integer_division_and_percentages(spark):
     for number, down, up in spark.range(-7, 8).select("id", floor_div("id", 3), ceil_div("id", 3)).collect():
         assert (down, up) == (number // 3, -(-number // 3))
-    table = spark.createDataFrame([(Decimal("0.01"), Decimal("4999.9999"))], "amount decimal(28,2), percent decimal(18,4)")
+    just_under_half = (Decimal("0.01"), Decimal("4999.9999"))
+    table = spark.createDataFrame([just_under_half], "amount decimal(28,2), percent decimal(18,4)")
     assert table.select(percent_of(F.col("amount"), F.col("percent"))).first()[0] == 0
 
 
 def test_search_words_ignore_case_accents_and_unicode_form(spark):
-    expected = {"ĐỒNG hồ, 2-pack": ["dong", "ho", "2", "pack"], "e\u0301te\u0301_été": ["ete", "ete"], "!": [], None: None}
+    expected = {"ĐỒNG hồ, 2-pack": ["dong", "ho", "2", "pack"], "e\u0301t_ét": ["et", "et"], "!": [], None: None}
     assert applied(spark, text.search_words, expected) == expected
 
 
@@ -76,4 +77,5 @@ def test_distance_across_the_date_line(spark):
     def place(longitude):
         return F.struct(F.lit(0.0).alias("latitude"), F.lit(longitude).alias("longitude"))
 
-    assert spark.range(1).select(distance_km(place(179.5), place(-179.5))).first()[0] == pytest.approx(111.195, abs=1e-3)
+    one_degree = spark.range(1).select(distance_km(place(179.5), place(-179.5))).first()[0]
+    assert one_degree == pytest.approx(111.195, abs=1e-3)

@@ -28,7 +28,8 @@ def cents(value):
 
 def is_instant(value):
     try:
-        return re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)", value) and datetime.fromisoformat(value)
+        in_form = re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)", value)
+        return in_form and datetime.fromisoformat(value)
     except ValueError:
         return False
 
@@ -62,12 +63,15 @@ def check(body, renamed):
     if type(envelope) is not dict:
         return "malformed"
     only_strings = all(type(envelope.get(name, "")) is str for name in ENVELOPE_TEXTS)
-    if not (only_strings and "type" in envelope and is_instant(envelope.get("time", "")) and type(envelope.get("data")) is dict):
+    has_parts = "type" in envelope and is_instant(envelope.get("time", "")) and type(envelope.get("data")) is dict
+    if not (only_strings and has_parts):
         return "bad_envelope"
     envelope["type"] = renamed.get(envelope["type"], envelope["type"])
     if envelope["type"] not in REQUIRED_DATA:
         return "unknown_type"
-    return envelope | {"key": envelope.get("id") or sha256(body)} if is_sound(envelope["data"], envelope["type"]) else "bad_data"
+    if not is_sound(envelope["data"], envelope["type"]):
+        return "bad_data"
+    return envelope | {"key": envelope.get("id") or sha256(body)}
 
 
 def facts_of(envelope):
@@ -82,7 +86,8 @@ def facts_of(envelope):
 
 
 def expected_results(data_dir):
-    records = sorted((row["record_id"], row["body"]) for row in read_rows(data_dir, "landing_records") if row["feed"] == "events")
+    landed = read_rows(data_dir, "landing_records")
+    records = sorted((row["record_id"], row["body"]) for row in landed if row["feed"] == "events")
     stored, rejected, letters = {}, [], {}
     for record_id, body in records:
         if type(outcome := check(body, {})) is dict:

@@ -55,7 +55,7 @@ def tangled_lots(spark, tmp_path):
     return write_tables(tmp_path, service_events=events)
 
 
-@pytest.mark.usefixtures("split_hot_keys")
+@pytest.mark.usefixtures("tiny_keys_are_hot")
 @pytest.mark.parametrize("tables", ["small", "hostile", "tangled_lots"])
 def test_expiry_matches_replaying_each_redemption(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
@@ -66,7 +66,9 @@ def test_expiry_matches_replaying_each_redemption(request, spark, tables):
 @pytest.mark.usefixtures("spark")
 def test_tier_follows_earlier_orders_and_multiplies_the_category_bonus():
     totals = [4_999_999, 1, 10_000_000, 1_000_000]
-    orders = frame("shop_orders", [{"total_amount": total, "completed_at": at(days=day)} for day, total in enumerate(totals)], customer_id=1)
+    completed = [{"total_amount": total, "completed_at": at(days=day)} for day, total in enumerate(totals)]
+    orders = frame("shop_orders", completed, customer_id=1)
     lines = frame("order_lines", [{"order_id": 4, "product_id": 1, "total_price": 1_000_000}])
     awards = earning.order_points(orders, lines, frame("products", [{"product_type": "electronics"}]))
-    assert keyed(awards, "order_id", "tier", "points") == {1: ("Bronze", 0), 2: ("Bronze", 0), 3: ("Silver", 0), 4: ("Gold", 3_000)}
+    assert keyed(awards, "order_id", "tier") == {1: "Bronze", 2: "Bronze", 3: "Silver", 4: "Gold"}
+    assert keyed(awards, "order_id", "points") == {1: 0, 2: 0, 3: 0, 4: 3_000}

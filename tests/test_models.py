@@ -66,7 +66,8 @@ def test_recommendations_are_new_live_products_and_beat_popularity(spark, store,
     earlier = """SELECT customer_id, list(product_id) AS bought FROM shop_orders JOIN order_lines USING (order_id)
         WHERE lower(status) <> 'cancelled' AND created_at < '2025-04-01' AND customer_id IS NOT NULL GROUP BY ALL"""
     bought = {row["customer_id"]: set(row["bought"]) for row in run_sql(earlier, medium).to_pylist()}
-    live = {row["product_id"] for row in read_rows(medium, "products") if row["status"] == "active" and not row["deleted_at"]}
+    products = read_rows(medium, "products")
+    live = {row["product_id"] for row in products if row["status"] == "active" and not row["deleted_at"]}
     lists = defaultdict(list)
     for row in rows_of(product_recommendations(spark, medium, store.path).orderBy("position")):
         lists[row["customer_id"]].append(row)
@@ -97,7 +98,8 @@ def three_vectors(spark, tmp_path):
 def test_neighbours_are_mostly_the_true_ones(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
     given = {row["vec_id"]: np.array(row["embedding"] or [], float) for row in read_rows(data_dir, "embeddings")}
-    usable = {key: v / np.linalg.norm(v) for key, v in given.items() if len(v) == 64 and np.isfinite(v).all() and v.any()}
+    lengths = {key: np.linalg.norm(vector) for key, vector in given.items() if len(vector) == 64}
+    usable = {key: given[key] / length for key, length in lengths.items() if 0 < length < math.inf}
     place, points = {key: index for index, key in enumerate(usable)}, np.array(list(usable.values()))
     cosines, count = points @ points.T - 3 * np.eye(len(points)), min(10, len(points) - 1)
     bars = np.sort(cosines, axis=1)[:, -count]
@@ -113,7 +115,8 @@ def test_neighbours_are_mostly_the_true_ones(request, spark, tables):
 
 def test_active_users_are_close_to_the_exact_counts(spark, store, medium):
     daily = "SELECT event_time::DATE AS day, list(DISTINCT customer_id) AS users FROM storefront_events"
-    users = {row["day"]: row["users"] for row in run_sql(f"{daily} WHERE customer_id > 0 GROUP BY ALL", medium).to_pylist()}
+    days = run_sql(f"{daily} WHERE customer_id IS NOT NULL GROUP BY ALL", medium).to_pylist()
+    users = {row["day"]: row["users"] for row in days}
 
     def exact(last_day, days):
         count = len({user for back in range(days) for user in users.get(last_day - timedelta(back), ())})

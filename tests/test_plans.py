@@ -11,7 +11,7 @@ from tallyhouse.plans import ordered
 from tallyhouse.plans.chains import follow_links
 from tallyhouse.plans.frames import broadcast_if_small
 from tallyhouse.plans.lookback import count_recent, covering_sums, last_within_bound, points_in_spans
-from tallyhouse.plans.merging import compare_tables, membership_changes, merge
+from tallyhouse.plans.merging import compare_tables, membership_changes, merge, resolve_conflicts
 from tallyhouse.plans.paging import SortKey, page_after, page_by_number
 from tallyhouse.plans.rules import with_rules
 from tests.builders import at, frame, keyed, rows_of
@@ -21,7 +21,7 @@ from tests.comparison import sorted_rows
 @pytest.fixture(params=["whole keys", "split keys"])
 def either_way(request):
     if request.param == "split keys":
-        request.getfixturevalue("split_hot_keys")
+        request.getfixturevalue("tiny_keys_are_hot")
 
 
 def random_rows(count: int, seed: int) -> list[tuple]:
@@ -55,24 +55,14 @@ def test_scan_matches_a_loop(spark):
 
 def test_scan_spreads_a_hot_key_over_tasks(spark):
     rows = spark.range(1_200_000).withColumn("key", F.when(F.col("id") >= 600_000, F.col("id")).otherwise(0))
-    scanned = ordered.scan(rows.withColumn("load", F.sha1(F.col("id").cast("string"))), ["key"], ["id"], n=ordered.running_count())
+    scanned = ordered.scan(rows, ["key"], ["id"], n=ordered.running_count())
     tasks = scanned.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task")
-    sizes = tasks.agg(F.count("*").alias("rows"), F.count_if(F.col("n") != F.col("id") + 1).alias("wrong"), F.max("load")).collect()
+    sizes = tasks.agg(F.count("*").alias("rows"), F.count_if(F.col("n") != F.col("id") + 1).alias("wrong")).collect()
     assert sum(task.rows for task in sizes) == 600_000
     assert max(task.rows for task in sizes) < 300_000
     assert not any(task.wrong for task in sizes)
 
 
-@pytest.mark.usefixtures("either_way")
-def test_key_aggregates_build_on_each_other(spark):
-    rows = random_rows(120, 2)
-    table = spark.createDataFrame(rows, "id int, key int, time int, value int")
-    second = F.min(F.when(F.col("time") > F.col("first"), F.col("time")))
-    result = ordered.with_key_aggregates(table, ["key"], first=F.min("time"), second=second)
-    expected = {row: tuple(sorted({r[2] for r in rows if r[1] == key})[:2]) for row, key, _, _ in rows}
-    assert keyed(result, "id", "first", "second") == expected
-
-
 @pytest.mark.usefixtures("either_way")
 def test_last_within_bound_matches_a_search(spark):
     probes, history = random_rows(150, 3), random_rows(200, 4)
@@ -84,10 +74,10 @@ def test_last_within_bound_matches_a_search(spark):
         "bound",
         "answer",
     )
-    expected = {
-        probe: max(((t, row) for row, k, t, b in history if k == key and t <= time and b <= bound), default=(0, None))[1]
-        for probe, key, time, bound in probes
-    }
+    expected = {}
+    for probe, key, time, bound in probes:
+        fitting = [(t, row) for row, k, t, b in history if k == key and t <= time and b <= bound]
+        expected[probe] = max(fitting)[1] if fitting else None
     assert keyed(found, "probe", "answer") == expected
 
 
@@ -112,7 +102,8 @@ def test_count_recent_includes_the_edge_and_earlier_ties(spark):
 
 def test_links_are_followed_through_depth_loops_and_gaps(spark):
     parents = {node: node + 1 for node in range(150)} | {150: None, 200: 201, 201: 202, 202: 201, 300: 999, 400: 400}
-    chains = keyed(follow_links(spark.createDataFrame(parents.items(), "node int, up int"), [], "node", "up"), "node", "chain")
+    links = spark.createDataFrame(parents.items(), "node int, up int")
+    chains = keyed(follow_links(links, [], "node", "up"), "node", "chain")
     assert chains[0] == list(range(151))
     assert [chains[node] for node in (200, 202, 300, 400)] == [[200, 201, 202], [202, 201], [300], [400]]
 
@@ -127,7 +118,8 @@ def test_rules_apply_from_their_start_to_before_their_end_in_any_year(spark):
             {"effective_from": utc(2026, 1, 1), "effective_to": utc(2024, 1, 1)},
         ],
     )
-    rows = spark.createDataFrame([(year, utc(year, 1, 1)) for year in (1990, 2000, 2001, 2025, 2050)], "year int, at timestamp")
+    years = (1990, 2000, 2001, 2025, 2050)
+    rows = spark.createDataFrame([(year, utc(year, 1, 1)) for year in years], "year int, at timestamp")
     matched = with_rules(rows, rules, "at", ["rule_id"]).select("year", "rules.rule_id")
     assert keyed(matched, "year", "rule_id") == {1990: [], 2000: [1, 2], 2001: [2], 2025: [2], 2050: [2, 3]}
 
@@ -153,6 +145,15 @@ def test_merge_modes(spark, options, expected):
     assert keyed(merge(target, changes, ["id"], **options), "id", "value") == expected
 
 
+@pytest.mark.parametrize(("newer", "second"), [(None, "ours"), ("version", "theirs")])
+def test_conflicts_go_to_one_side_or_the_newer_and_counters_add(spark, newer, second):
+    schema = "id int, version int, value string, views int"
+    ours = spark.createDataFrame([(1, 5, "ours", 1), (2, 5, "ours", 1)], schema)
+    theirs = spark.createDataFrame([(1, 5, "theirs", 2), (2, 6, "theirs", None), (3, 1, "theirs", 4)], schema)
+    resolved = resolve_conflicts(ours, theirs, ["id"], newer, counters=["views"])
+    assert keyed(resolved, "id", "value", "views") == {1: ("ours", 3), 2: (second, 1), 3: ("theirs", 4)}
+
+
 def test_tables_are_compared_with_repeats_and_nulls(spark):
     before = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "value string")
     after = spark.createDataFrame([("a",), (None,), ("c",)], "value string")

@@ -18,7 +18,8 @@ def test_addresses_are_masked_like_the_standard_library_would(spark):
     pieces = ["0", "0", "0", "", "", "ffff", "FFFF", "00a1", "db8", "12345", "1.2.3.4", "g"]
     addresses = {":".join(chance.choices(pieces, k=chance.randint(2, 9))) for _ in range(20_000)}
     addresses |= {"192.168.1.42", "1.2.3.256", "01.2.3.4", "1.2.3.4\n", " 1.2.3.4", "::", "fe80::1%eth0", "", None}
-    addresses |= {"::ffff:102:304", "0:0:0:0:0:ffff:1.2.3.4", "1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8", "0:0:1::", "1:0:0:4::"}
+    addresses |= {"::ffff:102:304", "0:0:0:0:0:ffff:1.2.3.4", "1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8"}
+    addresses |= {"0:0:1::", "1:0:0:4::"}
     table = spark.createDataFrame([(address,) for address in addresses], "address string")
     masked = keyed(table.withColumn("masked", masking.mask_ip("address")), "address", "masked")
     assert masked == {address: plain_python.mask_ip(address) for address in addresses}
@@ -79,6 +80,7 @@ def test_erasure_changes_nothing_else_and_nothing_the_second_time(spark, store,
 def test_retention_archives_each_old_order_once(spark, store, tiny):
     summary = jobs.data_retention(spark, tiny, store.path)
     assert_same(jobs.data_retention(spark, tiny, store.path), summary.where(F.col("action") == "keep"))
-    kept, archived = (store.table(f"{kind}_shop_orders", partition_by=["month"]).read() for kind in ("retained", "archived"))
+    kept = store.table("retained_shop_orders", partition_by=["month"]).read()
+    archived = store.table("archived_shop_orders", partition_by=["month"]).read()
     assert not archived.isEmpty()
     assert_same(kept.unionByName(archived).drop("month"), Shop(spark, tiny).orders)

@@ -111,5 +111,6 @@ def test_a_report_rerun_replaces_the_chosen_month(spark, store, small, tiny):
 
 def test_quality_results_are_kept_per_run_and_take_further_checks(spark, store, tiny):
     JOBS["data_quality_report"](spark, tiny, store.path)
-    JOBS["data_quality_report"](spark, tiny, store.path, further_checks=[RowCheck("no_brand", "products", F.isnull("brand"))])
+    no_brand = RowCheck("no_brand", "products", F.isnull("brand"))
+    JOBS["data_quality_report"](spark, tiny, store.path, further_checks=[no_brand])
     assert dict(store.table("quality_results").read().groupBy("run_number").count().collect()) == {1: 12, 2: 13}

@@ -14,7 +14,7 @@ from tests.plain_python import edit_distance, words
 
 
 def closest(word, frequencies):
-    near = ((edit_distance(word, known), -count, known) for known, count in frequencies.items() if abs(len(known) - len(word)) <= 2)
+    near = ((edit_distance(word, known), -count, known) for known, count in frequencies.items())
     distance, _, known = min(near, default=(3, 0, None))
     return (known, distance) if distance <= 2 else (None, None)
 
@@ -26,7 +26,8 @@ def test_corrections_match_comparing_with_every_word(spark, hostile):
     failed = {e["event_id"]: e["search_text"] for e in events if e["event_type"] == "search" and e["result_count"] == 0}
     unknown = Counter(word for text in failed.values() for word in set(words(text)) - set(vocabulary))
     result = jobs.spelling_corrections(spark, hostile)
-    assert keyed(result, *result.columns) == {word: (count, *closest(word, vocabulary)) for word, count in unknown.items()}
+    expected = {word: (count, *closest(word, vocabulary)) for word, count in unknown.items()}
+    assert keyed(result, *result.columns) == expected
 
 
 def test_no_correction_is_missed_at_any_word_length(spark):
@@ -67,13 +68,15 @@ def lamp_shop(spark, tmp_path):
     ]
     ids = range(1, len(products) + 1)
     price = {"is_active": True, "currency": "VND", "effective_from": utc(2025, 1, 1), "base_price": 100}
-    searches = [{"event_type": "search", "search_text": text} for text in ("lamp", "the computer", "sli", "slom", "sofa")]
+    texts = ("lamp", "the computer", "sli", "slom", "sofa")
+    searches = [{"event_type": "search", "search_text": text} for text in texts]
+    stock = {"warehouse_id": 1, "quantity_reserved": 1}
     shopper = [{"event_type": "search", "search_text": "LAMP"}, {"event_type": "product_view", "product_id": 4}]
     return write_tables(
         tmp_path / "tables",
         products=products,
         prices=[price | {"product_id": product, "sale_price": 10 * product} for product in ids],
-        inventory=[{"product_id": p, "warehouse_id": 1, "quantity_available": p - 1, "quantity_reserved": 0} for p in ids],
+        inventory=[stock | {"product_id": product, "quantity_available": product} for product in ids],
         reviews=[{"product_id": 3, "rating": 4, "status": "approved"}],
         shoppers=[{"customer_group": "member"}],
         storefront_events=searches + [event | {"customer_id": 1} for event in shopper],

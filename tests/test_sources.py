@@ -34,7 +34,7 @@ def test_a_database_is_never_read_through_one_task(spark):
 
 @pytest.mark.usefixtures("spark")
 def test_csv_lines_are_split_by_their_quotes():
-    bodies = [' A , "x, ""y"" " ,,1.5', CATALOG.header, 'B,"cut off,b,1', 'C,15" pan,b,1', "D,n,b,1,", None, "E,n,b,free"]
+    bodies = [' A , "x, ""y"" " ,,1.5', CATALOG.header, 'B,"cut off,b,1', 'C,15" pan,b,1', "D,n,b,1,", None, "E,n,b,x"]
     parsed = parse_csv(frame("landing_records", [{"body": body} for body in bodies], feed="catalog"), CATALOG)
     assert keyed(parsed, "record_id", "sku", "name", "amount", "splits", "well_formed") == {
         1: ("A", 'x, "y"', Decimal("1.50"), True, True),

@@ -89,7 +89,8 @@ def test_an_early_event_is_held_across_restarts_until_its_turn_or_its_deadline(s
             for event_id, entity, number, minute in events
         ]
         land(tmp_path, "service_events", arrow_table("service_events", rows, topic="order"))
-        return keyed(jobs.event_reorder_stream(spark, str(tmp_path), store.path, stream_ends=False), "event_id", "outcome")
+        outcomes = jobs.event_reorder_stream(spark, str(tmp_path), store.path, stream_ends=False)
+        return keyed(outcomes, "event_id", "outcome")
 
     assert arrive((1, "a", 1, 0), (2, "a", 3, 0), (3, "b", 2, 0)) == {1: "delivered", 2: "held", 3: "held"}
     assert arrive((4, "a", 2, 5)) == {1: "delivered", 2: "delivered", 3: "held", 4: "delivered"}

@@ -74,7 +74,8 @@ def test_low_stock_priorities():
 
 
 def test_a_seller_is_suspended_only_after_three_bad_periods_in_a_row(spark):
-    periods = spark.createDataFrame([("S", date(2025, 1, 1) + 30 * n * DAY) for n in (0, 2, 3, 4)], ["seller_code", "period_start"])
+    starts = [("S", date(2025, 1, 1) + 30 * number * DAY) for number in (0, 2, 3, 4)]
+    periods = spark.createDataFrame(starts, ["seller_code", "period_start"])
     poor = {"on_time": 0.0, "cancels": 1.0, "faults": 1.0, "rating": None, "replies": None, "wait": None}
     scored = sellers.score(periods.withColumns({name: F.lit(value).cast("double") for name, value in poor.items()}))
     assert [row["tier"] for row in rows_of(scored.orderBy("period_start"))] == [*["observation"] * 3, "suspended"]
@@ -83,7 +84,7 @@ def test_a_seller_is_suspended_only_after_three_bad_periods_in_a_row(spark):
 
 def test_review_decisions_at_their_limits():
     # Rude and spammy texts made up for the test.
-    texts = ["a perfectly fine first review", "short", "what a GROZZ product", "http://x", "grozz, see HTTPS://x.example"]
+    texts = ["a fine first review", "short", "what a GROZZ product", "http://x", "grozz, see HTTPS://x.example"]
     reviews = [{"content": text, "created_at": at(days=day)} for day, text in enumerate(texts)]
     decisions = keyed(moderation.risk(frame("reviews", reviews, customer_id=1, rating=3)), "risk_score", "decision")
     assert decisions == {10: "approve", 20: "approve", 30: "manual", 70: "manual", 80: "reject"}
