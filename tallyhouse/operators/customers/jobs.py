@@ -55,7 +55,7 @@ def rfm_segmentation(
 ) -> DataFrame:
     """Relabel last year's buyers in the stored ``shoppers``. Also stores ``rfm_movements`` and ``rfm_summary``."""
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    shoppers = store.table("shoppers").read_or(shop.shoppers)
+    shoppers = store.working_copy("shoppers", shop.shoppers, "customer_id")
     scored = segments.rfm(shop.orders, shoppers, as_of)
     labels = scored.select("customer_id", "segment")
     old_labels = shoppers.where(present("segment")).join(labels, "customer_id", "left_semi").select(labels.columns)
@@ -81,10 +81,11 @@ def rule_based_segments(
 
 def guest_order_linking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the account behind each guest order and fill it in on the stored ``shop_orders``."""
-    shop, table = Shop(spark, data_dir), Store(spark, output_dir).table("shop_orders")
-    orders = table.read_or(shop.orders)
+    shop, store = Shop(spark, data_dir), Store(spark, output_dir)
+    orders = store.working_copy("shop_orders", shop.orders, "order_id")
     links = materialize(profiles.link_guest_orders(orders, shop.shoppers))
-    table.replace(merge(orders, links.where(present("customer_id")), ["order_id"], ["customer_id"], insert=False))
+    linked = merge(orders, links.where(present("customer_id")), ["order_id"], ["customer_id"], insert=False)
+    store.table("shop_orders").replace(linked)
     return links
 
 

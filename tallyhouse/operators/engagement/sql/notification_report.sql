@@ -6,7 +6,8 @@ WITH messages AS (
     FROM {{first_service_events}} m WHERE topic = 'message' AND status = 'sent'
 )
 SELECT (grouping(c) + grouping(p))::INT AS level, coalesce(c, 'all') AS channel, coalesce(p, 'all') AS provider,
-       count(*) AS sent, count(*) FILTER ('delivered' IN seen) AS delivered, count(*) FILTER ('failed' IN seen) AS failed,
+       count(*) AS sent, count(*) FILTER ('delivered' IN seen) AS delivered,
+       count(*) FILTER ('failed' IN seen) AS failed,
        count(*) FILTER ('bounced' IN seen) AS bounced, count(*) FILTER ('complained' IN seen) AS complained,
        count(*) FILTER ('unsubscribed' IN seen) AS unsubscribed, delivered / sent AS delivery_rate,
        avg(('opened' IN seen)::INT) FILTER ('delivered' IN seen) AS open_rate,

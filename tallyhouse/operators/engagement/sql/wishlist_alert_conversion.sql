@@ -9,5 +9,6 @@ WITH sent AS (
     FROM sent s
 )
 SELECT alert_type, date_trunc('month', alerted_at)::DATE AS month, count(*) AS alerts,
-       count(DISTINCT customer_id) AS customers, count(*) FILTER (bought) AS converted, avg(bought::INT) AS conversion_rate
+       count(DISTINCT customer_id) AS customers, count(*) FILTER (bought) AS converted,
+       avg(bought::INT) AS conversion_rate
 FROM followed GROUP BY ALL

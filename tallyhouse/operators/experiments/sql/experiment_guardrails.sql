@@ -1,6 +1,7 @@
 WITH hours AS (
     SELECT v.experiment, v.variant, date_trunc('hour', event_time::TIMESTAMP) AS hour_start, count(*) AS events,
-           count(*) FILTER (event_type = 'error') AS errors, count(*) FILTER (event_type = 'payment_failed') AS failures,
+           count(*) FILTER (event_type = 'error') AS errors,
+           count(*) FILTER (event_type = 'payment_failed') AS failures,
            nullif(count(*) FILTER (event_type = 'payment_initiated'), 0) AS payments,
            list(latency_ms ORDER BY latency_ms NULLS LAST)[(95 * count(latency_ms) + 99) // 100] AS p95_ms
     FROM {{session_variants}} v JOIN {{distinct_storefront}} USING (session_id) GROUP BY 1, 2, 3

@@ -1,7 +1,8 @@
 WITH visits AS (
     SELECT session_id, bool_or(event_type = 'purchase')::INT AS bought, bool_or(event_type = 'error')::INT AS failed,
            (count(*) FILTER (event_type <> 'exposure') <= 1)::INT AS bounced,
-           sum(amount) FILTER (event_type = 'purchase') AS paid, count(amount) FILTER (event_type = 'purchase') AS orders
+           sum(amount) FILTER (event_type = 'purchase') AS paid,
+           count(amount) FILTER (event_type = 'purchase') AS orders
     FROM {{distinct_storefront}} GROUP BY session_id
 ), variants AS (
     SELECT experiment, variant, count(*) AS sessions, avg(bought) AS conversion_rate, avg(failed) AS error_rate,

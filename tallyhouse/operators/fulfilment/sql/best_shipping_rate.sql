@@ -4,7 +4,8 @@ WITH parcels AS (
     FROM order_lines JOIN {{placed_orders}} o USING (order_id) LEFT JOIN products USING (product_id) GROUP BY 1, 2, 3
 )
 SELECT order_id, goal, grams, code AS carrier, rule_value AS fee, transit_days
-FROM parcels LEFT JOIN (SELECT * FROM {{active_rules}} WHERE rule_type = 'shipping' AND rule_value + transit_days IS NOT NULL)
+FROM parcels LEFT JOIN (SELECT * FROM {{active_rules}}
+WHERE rule_type = 'shipping' AND rule_value + transit_days IS NOT NULL)
   ON effective_from <= created_at AND created_at < ends AND (country IS NULL OR country = ship_to.country)
  AND (province IS NULL OR province = ship_to.province)
  AND coalesce(grams >= min_value, true) AND coalesce(grams <= max_value, true)

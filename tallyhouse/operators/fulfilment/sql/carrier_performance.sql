@@ -1,7 +1,8 @@
 WITH firsts AS (
     SELECT * FROM {{first_service_events}} WHERE topic = 'shipment'
 )
-SELECT coalesce(p.provider, 'unknown') AS carrier, date_trunc('month', p.event_time)::DATE AS month, count(*) AS parcels,
+SELECT coalesce(p.provider, 'unknown') AS carrier, date_trunc('month', p.event_time)::DATE AS month,
+       count(*) AS parcels,
        count(d.event_time) / count(*) AS success_rate,
        count(d.event_time) FILTER (coalesce(f.event_time >= d.event_time, true)) / count(*) AS first_attempt_rate,
        avg((d.event_time <= p.due_at)::INT) AS on_time_rate,

@@ -1,5 +1,6 @@
 WITH timed AS (
-    SELECT date_trunc('month', created_at)::DATE AS month, coalesce(shipping_type, 'unknown') AS shipping_type, shipped_at,
+    SELECT date_trunc('month', created_at)::DATE AS month, coalesce(shipping_type, 'unknown') AS shipping_type,
+           shipped_at,
            epoch_us(coalesce(shipped_at, TIMESTAMPTZ '2025-07-01 00:00:00+00')) - epoch_us(created_at) AS taken,
            3600000000 * CASE shipping_type WHEN 'express' THEN 2 WHEN 'bulk' THEN 48 WHEN 'international' THEN 72
                              ELSE 24 END AS allowed

@@ -11,4 +11,5 @@ SELECT warehouse_id, batch_number, product_id,
        (row_number() OVER (PARTITION BY warehouse_id, batch_number ORDER BY bin_location NULLS LAST, product_id))::INT
            AS pick_number,
        bin_location, sum(quantity)::BIGINT AS units, count(DISTINCT order_id) AS orders
-FROM batched LEFT JOIN bins USING (warehouse_id, product_id) GROUP BY warehouse_id, batch_number, product_id, bin_location
+FROM batched LEFT JOIN bins USING (warehouse_id, product_id)
+GROUP BY warehouse_id, batch_number, product_id, bin_location

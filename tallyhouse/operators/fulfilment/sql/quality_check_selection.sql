@@ -6,7 +6,8 @@ WITH sellers AS (
 )
 SELECT order_id,
        CASE WHEN total_amount > 5000000 THEN 'high_value' WHEN bool_or(is_fragile) THEN 'fragile'
-            WHEN bool_or(debut = order_id) THEN 'new_seller' WHEN bool_or(flagged) THEN 'flagged_seller' END AS mandatory,
+            WHEN bool_or(debut = order_id) THEN 'new_seller' WHEN bool_or(flagged) THEN 'flagged_seller' END
+                AS mandatory,
        CASE WHEN count(weight_grams) = count(*) THEN sum(quantity::BIGINT * weight_grams) END::BIGINT AS expected_grams,
        abs(packed_grams - expected_grams) <= greatest(0.05 * expected_grams, 50) AS weight_ok,
        ('0x' || sha256('inspection:' || order_id)[:8])::BIGINT % 100 < 10 AS sampled,

@@ -27,7 +27,7 @@ def stock_reconciliation(
 ) -> DataFrame:
     """Set the stored ``inventory``'s reserved totals right, and list what was off in ``stock_corrections``."""
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    inventory = store.table("inventory").read_or(shop.inventory)
+    inventory = store.working_copy("inventory", shop.inventory, "inventory_id")
     checked = materialize(ledger.reconcile(inventory, shop.service, as_of))
     is_off = (F.col("reserved_drift") != 0) | (F.col("count_difference") != 0)
     store.table("stock_corrections").replace(checked.where(is_off))
@@ -38,7 +38,7 @@ def stock_reconciliation(
 def stock_ledger_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Recover the stored ``inventory``'s levels from the ledger. Stores ``stock_movements`` with running balances."""
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    inventory = store.table("inventory").read_or(shop.inventory)
+    inventory = store.working_copy("inventory", shop.inventory, "inventory_id")
     balances = store.publish("stock_movements", ledger.running_balances(shop.service))
     rebuilt = materialize(ledger.rebuilt_levels(balances, inventory))
     store.table("inventory").replace(_corrected(inventory, rebuilt, "quantity_available", "balance"))

@@ -5,5 +5,6 @@ WITH earned AS (
 )
 SELECT *, row_number() OVER ranked AS position, sum(revenue) OVER ranked / sum(revenue) OVER site AS cumulative_share,
        CASE WHEN 100 * (sum(revenue) OVER ranked - revenue) < 80 * sum(revenue) OVER site THEN 'A'
-            WHEN 100 * (sum(revenue) OVER ranked - revenue) < 95 * sum(revenue) OVER site THEN 'B' ELSE 'C' END AS abc_class
+            WHEN 100 * (sum(revenue) OVER ranked - revenue) < 95 * sum(revenue) OVER site THEN 'B' ELSE 'C' END
+                AS abc_class
 FROM earned WINDOW site AS (PARTITION BY warehouse_id), ranked AS (site ORDER BY revenue DESC, product_id)

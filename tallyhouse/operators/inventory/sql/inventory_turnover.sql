@@ -1,5 +1,6 @@
 WITH held AS (
-    SELECT warehouse_id::TEXT AS site, coalesce(product_type, 'unknown') AS kind, cost_price, coalesce(demand, 0) AS sold,
+    SELECT warehouse_id::TEXT AS site, coalesce(product_type, 'unknown') AS kind, cost_price,
+           coalesce(demand, 0) AS sold,
            sum(quantity_available) AS available, sum(quantity_reserved) AS promised, available - promised AS free,
            sum(quantity_available * unit_cost::DECIMAL(28, 2)) AS worth, sum(reorder_point) AS reorder_at
     FROM inventory LEFT JOIN products USING (product_id) LEFT JOIN {{quarter_demand}} USING (warehouse_id, product_id)

@@ -14,5 +14,6 @@ SELECT legacy_key, customer_id,
        CASE WHEN customer_id IS NULL THEN 'legacy_only' WHEN old_active IS NULL THEN 'platform_only'
             WHEN old_email = email AND old_active = active THEN 'equal' WHEN old_time > updated_at THEN 'legacy_newer'
             WHEN old_time = updated_at THEN 'tie' ELSE 'platform_newer' END AS finding,
-       if(finding LIKE 'legacy%', old_email, email) AS email, if(finding LIKE 'legacy%', old_active, active) AS is_active
+       if(finding LIKE 'legacy%', old_email, email) AS email,
+       if(finding LIKE 'legacy%', old_active, active) AS is_active
 FROM legacy FULL JOIN platform USING (legacy_key)

@@ -11,7 +11,8 @@ WITH campaigns AS (
     FROM campaigns JOIN {{placed_orders}} ON epoch_us(created_at) >= 2 * starts - ends AND epoch_us(created_at) < ends
     GROUP BY campaign
 )
-SELECT campaign, coalesce(sum(n), 0)::BIGINT AS uses, count(order_id) AS orders, count(DISTINCT customer_id) AS customers,
+SELECT campaign, coalesce(sum(n), 0)::BIGINT AS uses, count(order_id) AS orders,
+       count(DISTINCT customer_id) AS customers,
        coalesce(sum(total_amount), 0)::DECIMAL(28, 2) AS gmv,
        coalesce(sum(discount_amount), 0)::DECIMAL(28, 2) AS voucher_cost,
        (funds - voucher_cost)::DECIMAL(28, 2) AS budget_left, uplift

@@ -18,7 +18,8 @@ WITH covered AS (
     FROM covered JOIN commerce_rules USING (rule_id) WINDOW w AS (PARTITION BY order_id ORDER BY priority DESC, rule_id)
     QUALIFY bool_or(stop_processing) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NOT true
 ), applied AS (
-    SELECT * FROM reached QUALIFY stacks OR row_number() OVER (PARTITION BY order_id, stacks ORDER BY amount DESC, n) = 1
+    SELECT * FROM reached
+    QUALIFY stacks OR row_number() OVER (PARTITION BY order_id, stacks ORDER BY amount DESC, n) = 1
 )
 SELECT order_id, list(rule_id ORDER BY n) AS rule_ids, least(sum(amount), goods)::DECIMAL(28, 2) AS discount,
        coalesce(bool_or(operation = 'free_shipping'), false) AS free_shipping

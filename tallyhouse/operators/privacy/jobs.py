@@ -28,8 +28,8 @@ def customer_erasure(spark: SparkSession, data_dir: str, output_dir: str | None
     ``erasure_log`` is written first, so that its counts survive a stop between the two tables.
     """
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    shoppers = store.table("shoppers").read_or(shop.shoppers)
-    orders = store.table("shop_orders").read_or(shop.orders)
+    shoppers = store.working_copy("shoppers", shop.shoppers, "customer_id")
+    orders = store.working_copy("shop_orders", shop.orders, "order_id")
     log = materialize(personal_data.erasure_log(shoppers, orders))
     store.table("erasure_log").append_new(log, ["customer_id"])
     store.table("shop_orders").replace(personal_data.anonymise_orders(orders, shoppers))

@@ -66,7 +66,7 @@ def bm25_postings(tokens: DataFrame, wanted: DataFrame, weights: Mapping[str, fl
     """The weighted BM25 ``score`` of each ``wanted`` word in each field that holds it."""
     postings = materialize(
         tokens.select(*_FIELD, F.size("words").alias("length"), F.explode("words").alias("word"))
-        .join(wanted.select("word").distinct(), "word", "left_semi")
+        .join(wanted.select("word").distinct(), "word")
         .groupBy(*_FIELD, "length", "word")
         .agg(F.count("*").alias("frequency"))
     )
@@ -113,7 +113,7 @@ def exact_phrases(
     postings = materialize(
         tokenize(documents, fields)
         .select(*_FIELD, F.posexplode("words").alias("place", "word"))
-        .join(asked.select("word").distinct(), "word", "left_semi")
+        .join(asked.select("word").distinct(), "word")
         .groupBy(*_FIELD, "word")
         .agg(F.collect_list("place").alias("places"))
     )

@@ -5,5 +5,6 @@ WITH usable AS (
 )
 SELECT s.*, base_price, sale_price,
        max(base_price) FILTER (p.warehouse_id IS NULL) OVER (PARTITION BY s.product_id) AS global_price
-FROM {{warehouse_stock}} s JOIN usable p ON p.product_id = s.product_id AND coalesce(p.warehouse_id = s.warehouse_id, true)
+FROM {{warehouse_stock}} s JOIN usable p ON p.product_id = s.product_id
+    AND coalesce(p.warehouse_id = s.warehouse_id, true)
 QUALIFY row_number() OVER (PARTITION BY s.product_id, s.warehouse_id ORDER BY p.warehouse_id NULLS LAST) = 1

@@ -108,11 +108,11 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **
     """Add one column per measure, computed along each key's rows in the given order.
 
     ``order`` must tell a key's rows apart, and be ascending for ``last_seen``, ``previous`` and ``following``. Null is
-    a key like any other. Without keys, the whole table is one ordered sequence. The input is computed right away.
+    a key like any other. Without keys, the whole table is one key, split like any hot one. The input is computed
+    right away.
     """
     if not keys:
-        whole_table = materialize(rows.withColumn("_table", F.lit(0)))
-        return _scan_in_ranges(whole_table, ["_table"], order, measures).drop("_table")
+        return scan(rows.withColumn("_table", F.lit(0)), ["_table"], order, **measures).drop("_table")
     ordinary, hot = split_hot_keys(materialize(rows), keys)
     window = Window.partitionBy(*keys).orderBy(*order)
     scanned = ordinary.withColumns({name: measure.local(window) for name, measure in measures.items()})

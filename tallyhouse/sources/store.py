@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import holds
 from tallyhouse.plans.frames import broadcast_if_small
+from tallyhouse.plans.merging import resolve_conflicts
 from tallyhouse.plans.ranking import latest_per_key
 from tallyhouse.session import new_folder, shuffle_partitions
 from tallyhouse.sources.files import Files
@@ -243,6 +244,11 @@ class Store:
         """The keyed table of that name; ``layout`` is passed to ``KeyedTable``."""
         return KeyedTable(self.spark, f"{self.path}/{name}", keys, **layout)
 
+    def working_copy(self, name: str, source: DataFrame, key: str) -> DataFrame:
+        """The stored copy of a source table, plus the source rows that are new or have a later ``updated_at``."""
+        table, newer = self.table(name), "updated_at" if "updated_at" in source.columns else None
+        return resolve_conflicts(table.read(), source, [key], newer) if table.exists() else source
+
     def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
         """Replace a table and return what is now stored, so that further steps do not compute it again."""
         table = self.table(name, **layout)

@@ -63,8 +63,8 @@ def check(body, renamed):
     if type(envelope) is not dict:
         return "malformed"
     only_strings = all(type(envelope.get(name, "")) is str for name in ENVELOPE_TEXTS)
-    has_parts = "type" in envelope and is_instant(envelope.get("time", "")) and type(envelope.get("data")) is dict
-    if not (only_strings and has_parts):
+    has_parts = "type" in envelope and type(envelope.get("data")) is dict
+    if not (only_strings and has_parts and is_instant(envelope.get("time", ""))):
         return "bad_envelope"
     envelope["type"] = renamed.get(envelope["type"], envelope["type"])
     if envelope["type"] not in REQUIRED_DATA:

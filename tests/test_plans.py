@@ -55,9 +55,12 @@ def test_scan_matches_a_loop(spark):
 
 def test_scan_spreads_a_hot_key_over_tasks(spark):
     rows = spark.range(1_200_000).withColumn("key", F.when(F.col("id") >= 600_000, F.col("id")).otherwise(0))
+    # Without a payload the rows are so light that Spark merges their tasks again.
+    rows = rows.withColumn("payload", F.sha1(F.col("id").cast("string")))
     scanned = ordered.scan(rows, ["key"], ["id"], n=ordered.running_count())
     tasks = scanned.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task")
-    sizes = tasks.agg(F.count("*").alias("rows"), F.count_if(F.col("n") != F.col("id") + 1).alias("wrong")).collect()
+    wrong = F.count_if(F.col("n") != F.col("id") + 1)
+    sizes = tasks.agg(F.count("*").alias("rows"), wrong.alias("wrong"), F.max("payload")).collect()
     assert sum(task.rows for task in sizes) == 600_000
     assert max(task.rows for task in sizes) < 300_000
     assert not any(task.wrong for task in sizes)

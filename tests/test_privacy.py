@@ -9,7 +9,7 @@ from tallyhouse.functions import masking
 from tallyhouse.operators.privacy import jobs
 from tallyhouse.sources.shop import Shop
 from tests import plain_python
-from tests.builders import keyed, read_rows, rows_of
+from tests.builders import at, keyed, read_rows, rows_of, write_tables
 from tests.comparison import assert_same
 
 
@@ -77,6 +77,14 @@ def test_erasure_changes_nothing_else_and_nothing_the_second_time(spark, store,
         assert_same(store.table(name).read(), rows)
 
 
+def test_a_later_run_sees_new_requests_and_new_shoppers(spark, store, tmp_path):
+    shopper = {"first_name": "Made-up", "updated_at": at()}
+    jobs.customer_erasure(spark, write_tables(tmp_path / "monday", shoppers=[shopper]), store.path)
+    tuesday = [shopper | {"privacy_request": "erase", "updated_at": at(days=1)}, shopper]
+    result = jobs.customer_erasure(spark, write_tables(tmp_path / "tuesday", shoppers=tuesday), store.path)
+    assert keyed(result, "customer_id", "first_name") == {1: "Deleted", 2: "Made-up"}
+
+
 def test_retention_archives_each_old_order_once(spark, store, tiny):
     summary = jobs.data_retention(spark, tiny, store.path)
     assert_same(jobs.data_retention(spark, tiny, store.path), summary.where(F.col("action") == "keep"))
