@@ -11,6 +11,7 @@ from tallyhouse.functions.events import distinct_events, first_event, last_event
 from tallyhouse.functions.numbers import money_total, or_zero, ratio
 from tallyhouse.functions.times import DAY
 from tallyhouse.operators.common import stock_by, with_product
+from tallyhouse.plans.frames import as_lookup
 
 MAX_CART_QUANTITY = 99
 MERGE_STRATEGIES = {"sum": F.sum, "max": F.max}
@@ -56,8 +57,8 @@ def merge_open_carts(events: DataFrame, since: datetime, strategy: str = "sum")
     columns = ("event_time", "cart_id", "session_id", "customer_id", "product_id", "quantity", "amount")
     per_cart = (
         distinct_events(adds, *columns)
-        .join(bought, "cart_id", "left_anti")
-        .join(logins, "session_id", "left")
+        .join(as_lookup(bought), "cart_id", "left_anti")
+        .join(as_lookup(logins), "session_id", "left")
         .groupBy(F.coalesce("customer_id", "logged_in").alias("owner"), "product_id", "cart_id")
         .agg(
             F.sum(F.coalesce("quantity", F.lit(1))).alias("quantity"),

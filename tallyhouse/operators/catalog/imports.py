@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match, holds
 from tallyhouse.functions.numbers import or_zero
-from tallyhouse.plans.frames import overall, union_all
+from tallyhouse.plans.frames import as_lookup, overall, union_all
 from tallyhouse.plans.merging import merge
 from tallyhouse.plans.ordered import running_count, scan
 from tallyhouse.plans.ranking import latest_per_key
@@ -61,7 +61,7 @@ def import_report(checked: DataFrame, winners: DataFrame, imported_catalog: Data
     prices = imported_catalog.groupBy("sku").agg(F.max("list_price").alias("stored_price"))
     return (
         checked.join(winners.select("record_id", "is_new"), "record_id", "left")
-        .join(prices, "sku", "left")
+        .join(as_lookup(prices), "sku", "left")
         .select("record_id", "sku", outcome.alias("outcome"), "error", "stored_price")
     )
 

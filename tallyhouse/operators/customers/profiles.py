@@ -10,6 +10,7 @@ from tallyhouse.functions.commerce import not_deleted
 from tallyhouse.functions.numbers import MONEY_TOTAL, money_total, or_zero, ratio
 from tallyhouse.functions.times import DAY
 from tallyhouse.operators.common import lines_of, placed_orders
+from tallyhouse.plans.frames import as_lookup
 from tallyhouse.plans.ranking import top_per_key
 
 FREQUENT_ORDERS = 5
@@ -68,6 +69,6 @@ def link_guest_orders(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
     guests = orders.where(F.col("customer_id").isNull())
     return (
         guests.select("order_id", F.lower(F.trim("contact_email")).alias("address"))
-        .join(accounts, "address", "left")
+        .join(as_lookup(accounts), "address", "left")
         .select("order_id", or_zero("matches").alias("matches"), "oldest.customer_id")
     )

@@ -103,19 +103,24 @@ def _hourly_health(events: DataFrame) -> DataFrame:
         "errors": F.count_if(of_type("error")),
         "payments": F.count_if(of_type("payment_initiated")),
         "failures": F.count_if(of_type("payment_failed")),
+        "timed": F.count("latency_ms"),
     }
+    sums = [total(name).alias(name) for name in counts]
+    # Events are counted before the join, so that a hot session reaches it as few rows.
     histogram = (
-        distinct_events(events, "session_id", "event_type", "latency_ms", hour)
+        distinct_events(events.where(present("session_id")), "session_id", "event_type", "latency_ms", hour)
+        .groupBy("session_id", "hour_start", "latency_ms")
+        .agg(*(count.alias(name) for name, count in counts.items()))
         .join(exposed_sessions(events), "session_id")
         .groupBy(*group, "latency_ms")
-        .agg(F.count("latency_ms").alias("timed"), *(count.alias(name) for name, count in counts.items()))
+        .agg(*sums)
     )
     whole_hour = Window.partitionBy(*group)
     in_tail = 100 * F.sum("timed").over(whole_hour.orderBy("latency_ms")) >= 95 * F.sum("timed").over(whole_hour)
     return (
         histogram.withColumn("tail_latency", F.when(in_tail, F.col("latency_ms")))
         .groupBy(*group)
-        .agg(F.min("tail_latency").alias("p95_ms"), *(total(name).alias(name) for name in counts))
+        .agg(F.min("tail_latency").alias("p95_ms"), *sums)
     )
 
 

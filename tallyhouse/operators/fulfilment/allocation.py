@@ -11,7 +11,7 @@ from tallyhouse.functions.geo import distance_km, has_coordinates
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.common import lines_of, stock_by
 from tallyhouse.operators.fulfilment.places import located_warehouses
-from tallyhouse.plans.frames import broadcast_if_small, materialize, union_all
+from tallyhouse.plans.frames import as_lookup, broadcast_if_small, materialize, union_all
 from tallyhouse.plans.matching import match_in_order
 from tallyhouse.plans.ordered import running_count, running_sum, scan
 
@@ -69,7 +69,8 @@ def to_batches(queue: DataFrame, inventory: DataFrame, as_of: datetime) -> DataF
     )
     by_expiry = [expiry.asc_nulls_last(), "inventory_id"]
     supplies = scan(batches, SHELF, by_expiry, through=running_sum("units"))
-    served = _servable(queue.join(batches.groupBy(*SHELF).agg(F.sum("units").alias("stock")), SHELF))
+    stocks = batches.groupBy(*SHELF).agg(F.sum("units").alias("stock"))
+    served = _servable(queue.join(as_lookup(stocks), SHELF))
     demands = scan(served, SHELF, QUEUE_ORDER, through=running_sum("units"))
     # Every draw takes at least one unit, so a line's quantity bounds this window.
     draw_number = F.row_number().over(Window.partitionBy("demand.line_id").orderBy("supply.through"))
@@ -90,7 +91,7 @@ def _servable(queue: DataFrame) -> DataFrame:
     totals = materialize(scan(queue, SHELF, QUEUE_ORDER, through=running_sum(units)))
     fits = F.col("through") <= F.col("stock")
     left_over = totals.groupBy(*SHELF).agg((F.max("stock") - or_zero(F.sum(F.when(fits, units)))).alias("left"))
-    tail = totals.where(~fits).join(left_over, SHELF).where(units <= F.col("left"))
+    tail = totals.where(~fits).join(as_lookup(left_over), SHELF).where(units <= F.col("left"))
     contenders = scan(tail, [*SHELF, "units"], QUEUE_ORDER, alike=running_count())
     contenders = contenders.where(F.col("alike") * units <= F.col("left"))
 

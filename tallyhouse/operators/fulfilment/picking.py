@@ -9,7 +9,7 @@ from tallyhouse.functions.events import on_topic
 from tallyhouse.functions.numbers import MONEY, ceil_div, divide_half_up, exact, money_total, or_zero, ratio
 from tallyhouse.operators.common import lines_of, placed_orders, with_product
 from tallyhouse.operators.fulfilment.allocation import SHELF, can_wait
-from tallyhouse.plans.frames import materialize
+from tallyhouse.plans.frames import as_lookup, materialize
 from tallyhouse.plans.ordered import running_count, scan
 
 # When an order must be inspected, how many others are, and how far a parcel's weight may be off.
@@ -54,11 +54,12 @@ def picking_batches(orders: DataFrame, lines: DataFrame, inventory: DataFrame, b
     queue = scan(waiting.select("warehouse_id", *in_turn).distinct(), ["warehouse_id"], in_turn, turn=running_count())
     batches = queue.select("warehouse_id", "order_id", ceil_div("turn", batch_size).alias("batch_number"))
     batch = ["warehouse_id", "batch_number"]
+    bins = inventory.groupBy(*SHELF).agg(F.min("bin_location").alias("bin_location"))
     picks = (
         waiting.join(batches, ["warehouse_id", "order_id"])
         .groupBy(*batch, "product_id")
         .agg(F.sum("quantity").alias("units"), F.count_distinct("order_id").alias("orders"))
-        .join(inventory.groupBy(*SHELF).agg(F.min("bin_location").alias("bin_location")), SHELF, "left")
+        .join(as_lookup(bins), SHELF, "left")
     )
     route = scan(picks, batch, [F.asc_nulls_last("bin_location"), "product_id"], pick_number=running_count())
     return route.select(*batch, "product_id", F.col("pick_number").cast("int"), "bin_location", "units", "orders")
@@ -71,7 +72,7 @@ def inspections(
     grams = F.col("quantity").cast("long") * F.col("weight_grams")
     contents = (
         with_product(lines, products, "is_fragile", "weight_grams")
-        .join(_seller_history(orders, lines, events), "seller_code", "left")
+        .join(as_lookup(_seller_history(orders, lines, events)), "seller_code", "left")
         .groupBy("order_id")
         .agg(
             F.max("is_fragile").alias("fragile"),

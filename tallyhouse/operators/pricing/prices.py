@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import MONEY, MONEY_TOTAL, exact, percent_of,
 from tallyhouse.functions.times import DAY
 from tallyhouse.operators.common import lines_of, placed_orders, stock_by, with_product, with_shopper
 from tallyhouse.operators.pricing.currency import HOME_CURRENCY
-from tallyhouse.plans.frames import materialize
+from tallyhouse.plans.frames import as_lookup, materialize
 from tallyhouse.plans.lookback import last_within_bound
 from tallyhouse.plans.ordered import hot_key_rows
 from tallyhouse.plans.rules import (
@@ -59,7 +59,7 @@ def with_list_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     precedence = (present("sku"), present("warehouse_id"), "effective_from", "price")
     entry = F.struct(*precedence, "effective_to", "sku", "warehouse_id")
     lists = usable.join(long_histories, "product_id", "left_anti").groupBy("product_id")
-    lists = lists.agg(F.sort_array(F.collect_list(entry), asc=False).alias("listed"))
+    lists = as_lookup(lists.agg(F.sort_array(F.collect_list(entry), asc=False).alias("listed")))
     priced = lines.join(lists, "product_id", "left").withColumn("price", F.get(F.filter("listed", fits), 0)["price"])
     if not long_histories.isEmpty():
         found = _search_histories(*(rows.join(long_histories, "product_id", "left_semi") for rows in (lines, usable)))

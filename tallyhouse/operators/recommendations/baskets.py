@@ -24,7 +24,8 @@ def companions(items: DataFrame, count: int = 10, min_together: int = 2, tile_si
     and two masks give the number shared. Other baskets are counted in tiles of bounded size.
     """
     items = materialize(items.select("basket", "product_id").distinct())
-    supports = items.groupBy("product_id").agg(F.count("*").alias("support")).where(F.col("support") >= min_together)
+    supports = items.groupBy("product_id").agg(F.count("*").alias("support"))
+    supports = materialize(supports.where(F.col("support") >= min_together))
     frequent = items.join(supports, "product_id", "left_semi")
     sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > tile_size))

@@ -11,7 +11,7 @@ from tallyhouse.functions.events import EVENT_ORDER, first_event, has_status, on
 from tallyhouse.functions.numbers import MONEY, divide_half_up, exact, money_total, or_zero, ratio, total
 from tallyhouse.functions.times import DAY, MICROSECOND, month_of
 from tallyhouse.operators.common import lines_of, with_product
-from tallyhouse.plans.frames import materialize, union_all
+from tallyhouse.plans.frames import as_lookup, materialize, union_all
 from tallyhouse.plans.lookback import covering_sums
 from tallyhouse.plans.ordered import running_count, scan
 
@@ -88,7 +88,7 @@ def risk(requests: DataFrame, orders: DataFrame, weights: Mapping[str, int] | No
         spans = {"starts": starts, "ends": ends, name: F.lit(1)}
         return rows.where(present("customer_id")).withColumns(spans).select("customer_id", *spans)
 
-    their_orders = orders.join(requests.select("customer_id").distinct(), "customer_id", "left_semi")
+    their_orders = orders.join(as_lookup(requests.select("customer_id").distinct()), "customer_id", "left_semi")
     counts = ["earlier_returns", "recent_returns", "earlier_orders"]
     history = [
         counts_after(requests, "event_time", "earlier_returns"),

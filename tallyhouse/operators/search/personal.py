@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import or_zero, ratio
 from tallyhouse.operators.common import lines_of, with_product
 from tallyhouse.operators.search.analysis import logged_phrases
 from tallyhouse.operators.search.retrieval import PAGE_SIZE, best_first, name_hits
-from tallyhouse.plans.frames import materialize, spread
+from tallyhouse.plans.frames import as_lookup, materialize, spread
 from tallyhouse.plans.ranking import top_per_key
 
 VIEWER_COLUMNS = ("date_of_birth", "customer_group", "country")
@@ -58,7 +58,7 @@ def rerank(
     tastes = type_affinity(lines_of(orders.where(present("customer_id")), lines, "customer_id"), products)
     scored = (
         searches.join(shoppers.select("customer_id", *VIEWER_COLUMNS), "customer_id")
-        .join(with_product(pages, products, "product_type", "visibility"), "phrase")
+        .join(as_lookup(with_product(pages, products, "product_type", "visibility")), "phrase")
         .where(is_visible(as_of))
         .join(tastes, ["customer_id", "product_type"], "left")
         .withColumn("score", F.col("relevance") + or_zero("affinity"))

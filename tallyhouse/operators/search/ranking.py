@@ -16,7 +16,7 @@ from tallyhouse.operators.search import retrieval
 from tallyhouse.operators.search.analysis import PREFIX_LENGTHS, index_terms, logged_phrases
 from tallyhouse.operators.search.personal import VIEWER_COLUMNS, is_restricted, is_visible, type_affinity
 from tallyhouse.operators.search.suggestions import nearest_words
-from tallyhouse.plans.frames import materialize, spread, union_all
+from tallyhouse.plans.frames import as_lookup, materialize, spread, union_all
 from tallyhouse.plans.ranking import top_per_key
 
 # How much a word counts when it only begins a name's word or is misspelt.
@@ -47,14 +47,14 @@ def rank(
     )
     popularity = F.log1p(or_zero("review_count"))
     boost = (1 + STOCK_BOOST * F.col("in_stock").cast("int")) * (1 + POPULARITY_BOOST * popularity)
-    hits = text_matches(documents, searches.select("phrase").distinct()).join(sellable, "product_id")
+    hits = text_matches(documents, searches.select("phrase").distinct()).join(as_lookup(sellable), "product_id")
     contenders = _contenders(hits.withColumn("score", F.col("relevance") * boost), count)
 
     views = events.where(of_type("product_view") & present("customer_id"))
     tastes = type_affinity(distinct_events(views, "customer_id", "product_id"), products)
     scored = (
         with_shopper(searches, shoppers, *VIEWER_COLUMNS)
-        .join(contenders, "phrase")
+        .join(as_lookup(contenders), "phrase")
         .where(is_visible(as_of))
         .join(tastes, ["customer_id", "product_type"], "left")
         .withColumn("score", F.col("score") * (1 + PERSONAL_BOOST * or_zero("affinity")))

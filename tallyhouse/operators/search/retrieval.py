@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import lookup, one_row_each
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import search_words
-from tallyhouse.plans.frames import materialize, with_costly
+from tallyhouse.plans.frames import as_lookup, materialize, with_costly
 from tallyhouse.plans.ranking import top_per_key
 
 FIELD_WEIGHTS = {"name": 3, "description": 1, "brand": 1, "category_name": 1}
@@ -43,7 +43,7 @@ def match_all(asked: DataFrame, postings: DataFrame, *aggregates: Column) -> Dat
     """
     field_counts = postings.groupBy("field", "word").agg(F.count("*").alias("holders"))
     rarest = (
-        asked.join(field_counts, "word")
+        asked.join(as_lookup(field_counts), "word")
         .groupBy("phrase", "slots", "field")
         .agg(
             F.min(F.struct("holders", "word"))["word"].alias("word"),
@@ -66,7 +66,7 @@ def bm25_postings(tokens: DataFrame, wanted: DataFrame, weights: Mapping[str, fl
     """The weighted BM25 ``score`` of each ``wanted`` word in each field that holds it."""
     postings = materialize(
         tokens.select(*_FIELD, F.size("words").alias("length"), F.explode("words").alias("word"))
-        .join(wanted.select("word").distinct(), "word")
+        .join(as_lookup(wanted.select("word").distinct()), "word")
         .groupBy(*_FIELD, "length", "word")
         .agg(F.count("*").alias("frequency"))
     )
@@ -76,7 +76,7 @@ def bm25_postings(tokens: DataFrame, wanted: DataFrame, weights: Mapping[str, fl
     rarity = F.log(1 + (F.col("documents") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     saturation = (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * F.col("length") / F.col("avg_length")))
     score = lookup("field", weights) * rarity * saturation
-    return postings.join(holders, ["field", "word"]).select(*_FIELD, "word", score.alias("score"))
+    return postings.join(as_lookup(holders), ["field", "word"]).select(*_FIELD, "word", score.alias("score"))
 
 
 def best_first(score: str = "score") -> list[Column | str]:
@@ -113,7 +113,7 @@ def exact_phrases(
     postings = materialize(
         tokenize(documents, fields)
         .select(*_FIELD, F.posexplode("words").alias("place", "word"))
-        .join(asked.select("word").distinct(), "word")
+        .join(as_lookup(asked.select("word").distinct()), "word")
         .groupBy(*_FIELD, "word")
         .agg(F.collect_list("place").alias("places"))
     )

@@ -11,7 +11,7 @@ from tallyhouse.functions.events import distinct_events, of_type
 from tallyhouse.functions.numbers import share, total
 from tallyhouse.functions.text import typed_phrase
 from tallyhouse.functions.times import DAY, elapsed, within
-from tallyhouse.plans.frames import with_costly
+from tallyhouse.plans.frames import as_lookup, with_costly
 from tallyhouse.plans.ranking import top_per_key
 
 TREND_SPANS = (1, 7, 30)
@@ -25,7 +25,7 @@ def effectiveness(events: DataFrame) -> DataFrame:
     return (
         _with_phrase(distinct_events(events.where(of_type("search")), *columns))
         .join(clicks.withColumn("clicked", F.lit(True)), "event_id", "left")
-        .join(purchases, "session_id", "left")
+        .join(as_lookup(purchases), "session_id", "left")
         .groupBy(F.to_date("event_time").alias("day"), "phrase")
         .agg(
             F.count("*").alias("searches"),

@@ -27,6 +27,15 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
+def as_lookup(aggregated: DataFrame) -> DataFrame:
+    """Prepare a per-key aggregate for a join with rows among which one key may be hot.
+
+    Spark splits a hot join partition only if both sides come straight from a shuffle, and it does not shuffle an
+    aggregate that is partitioned by the join key already. Passing the rows through a generator hides that partitioning.
+    """
+    return aggregated.select(F.inline(F.array(F.struct(*aggregated.columns))))
+
+
 def spread(rows: DataFrame, unique: str) -> DataFrame:
     """Share a table scan among all cores before costly work on each row, by a column that is ``unique``.
 

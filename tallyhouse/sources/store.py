@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import holds
-from tallyhouse.plans.frames import broadcast_if_small
+from tallyhouse.plans.frames import as_lookup, broadcast_if_small
 from tallyhouse.plans.merging import resolve_conflicts
 from tallyhouse.plans.ranking import latest_per_key
 from tallyhouse.session import new_folder, shuffle_partitions
@@ -205,10 +205,13 @@ class KeyedTable(Table):
         """The current row of every key."""
         return self._current(self._read_commits())
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns must never change for a key."""
-        rows = self._read_commits()
-        return self._current(rows.join(wanted, wanted.columns, "left_semi").select(rows.columns))
+    def read_matching(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, whose columns must never change for a key.
+
+        ``where`` lets the scan skip files. Once a key meets it, all its later versions must meet it too.
+        """
+        rows = self._read_commits() if where is None else self._read_commits().where(where)
+        return self._current(rows.join(as_lookup(wanted), wanted.columns, "left_semi").select(rows.columns))
 
     def read_changes(self) -> DataFrame:
         """All rows written since the last compaction, outdated ones included. Needs no shuffle."""

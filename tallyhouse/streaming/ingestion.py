@@ -10,7 +10,7 @@ from tallyhouse.functions.columns import first_match, holds, present
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import folder_name
 from tallyhouse.functions.times import DAY
-from tallyhouse.plans.frames import materialize, spread
+from tallyhouse.plans.frames import as_lookup, materialize, spread
 from tallyhouse.plans.ranking import first_per_key
 from tallyhouse.sources.envelopes import parse_envelopes, to_facts
 from tallyhouse.sources.store import Store, Table
@@ -55,7 +55,7 @@ def replay(store: Store, renamed_types: Mapping[str, str]) -> DataFrame:
     # A letter that is itself the stored record was recovered by a replay that stopped before it could say so.
     owner = F.coalesce("stored_record", "first_letter")
     outcome = first_match({"failed": present("reason"), "recovered": F.col("record_id") == owner}, "duplicate")
-    judged = retried.join(_with_stored_record(first_letters, store), "event_key", "left")
+    judged = retried.join(as_lookup(_with_stored_record(first_letters, store)), "event_key", "left")
     judged = materialize(judged.withColumn("outcome", outcome))
 
     recovered = judged.where((F.col("outcome") == "recovered") & ~present("stored_record"))

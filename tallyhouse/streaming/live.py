@@ -7,7 +7,7 @@ from tallyhouse.functions.columns import one_row_each, present
 from tallyhouse.functions.events import last_event, of_type
 from tallyhouse.functions.numbers import money_total, ratio
 from tallyhouse.functions.times import MINUTE
-from tallyhouse.plans.frames import materialize
+from tallyhouse.plans.frames import materialize, overall
 from tallyhouse.sources.store import KeyedTable, Store
 from tallyhouse.streaming.runner import add_to_totals, first_seen
 
@@ -65,8 +65,9 @@ def update_online(changed_minutes: DataFrame, store: Store, token: str) -> None:
 
     reach = ONLINE_MINUTES - 1
     holding = around(reach, 0).alias("window_start")
+    recent = F.col("minute") >= overall(changed, F.min("minute") - reach * MINUTE)
     windows = (
-        minutes.read_matching(changed.select(around(reach, reach).alias("minute")).distinct())
+        minutes.read_matching(changed.select(around(reach, reach).alias("minute")).distinct(), recent)
         .select("*", holding)
         .join(changed.select(holding).distinct(), "window_start", "left_semi")
         .groupBy("window_start")

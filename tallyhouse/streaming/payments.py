@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_match, present
 from tallyhouse.functions.events import first_event, on_topic
 from tallyhouse.functions.times import DAY
-from tallyhouse.plans.frames import materialize
+from tallyhouse.plans.frames import as_lookup, materialize
 from tallyhouse.sources.store import KeyedTable, Store
 
 PAYMENT_WINDOW = DAY
@@ -27,7 +27,7 @@ def match(events: DataFrame, as_of: datetime, window: timedelta = PAYMENT_WINDOW
     orders = orders.select("order_id", F.col("first.event_time").alias("placed_at"), "first.method")
     payments = (
         events.where(on_topic("payment"))
-        .join(orders, "order_id")
+        .join(as_lookup(orders), "order_id")
         .where(F.col("event_time").between(placed_at, placed_at + window))
         .groupBy("order_id")
         .agg(F.min("event_time").alias("paid_at"))
@@ -44,7 +44,7 @@ def update(batch: DataFrame, store: Store, token: str, as_of: datetime) -> None:
     """Keep the batch's events and decide their orders again, so that either side may arrive first and however late."""
     log = store.table("order_payment_events")
     log.append(batch.distinct(), token)
-    touched = log.read_written(token).select("order_id").distinct()
+    touched = as_lookup(log.read_written(token).select("order_id").distinct())
     _table(store).upsert(match(materialize(log.read().join(touched, "order_id", "left_semi")), as_of), token)
 
 

@@ -9,7 +9,7 @@ from tallyhouse.functions.columns import first_match, holds, present
 from tallyhouse.functions.events import of_type
 from tallyhouse.functions.numbers import money_total
 from tallyhouse.functions.times import MINUTE, floor_time
-from tallyhouse.plans.frames import materialize, union_all
+from tallyhouse.plans.frames import materialize, overall, union_all
 from tallyhouse.sources.store import KeyedTable, Store
 from tallyhouse.streaming.runner import first_seen
 
@@ -70,7 +70,8 @@ def update(events: DataFrame, store: Store, token: str) -> None:
     if not table.exists():
         table.upsert(join_visits(as_visits(new)).withColumn("withdrawn", F.lit(False)), token)
         return
-    stored = materialize(_standing(table.read_matching(new.select("customer_id").distinct())))
+    within_reach = F.col("ended_at") >= overall(new, F.min("event_time") - IDLE_GAP)
+    stored = materialize(_standing(table.read_matching(new.select("customer_id").distinct(), within_reach)))
     current = materialize(join_visits(union_all([stored, as_visits(new)])))
     changed = current.join(stored, current.columns, "left_anti").withColumn("withdrawn", F.lit(False))
     replaced = stored.join(current, _VISIT, "left_anti").withColumn("withdrawn", F.lit(True))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import HOUR, utc
 from tallyhouse.plans import ordered
 from tallyhouse.plans.chains import follow_links
-from tallyhouse.plans.frames import broadcast_if_small
+from tallyhouse.plans.frames import as_lookup, broadcast_if_small
 from tallyhouse.plans.lookback import count_recent, covering_sums, last_within_bound, points_in_spans
 from tallyhouse.plans.merging import compare_tables, membership_changes, merge, resolve_conflicts
 from tallyhouse.plans.paging import SortKey, page_after, page_by_number
 from tallyhouse.plans.rules import with_rules
+from tallyhouse.session import prepare
 from tests.builders import at, frame, keyed, rows_of
 from tests.comparison import sorted_rows
 
@@ -127,6 +128,17 @@ def test_rules_apply_from_their_start_to_before_their_end_in_any_year(spark):
     assert keyed(matched, "year", "rule_id") == {1990: [], 2000: [1, 2], 2001: [2], 2025: [2], 2050: [2, 3]}
 
 
+def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(90_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
+    assert len(joined.collect()) == 90_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_a_small_table_is_marked_for_broadcast(spark):
     rows = spark.range(10)
     assert broadcast_if_small(rows, limit=9) is rows
