@@ -65,6 +65,12 @@ def rfm_segmentation(
     return scored
 
 
+def lifetime_value_segments(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
+    """Every buyer's lifetime value, and which fifth of all buyers that puts them in."""
+    shop = Shop(spark, data_dir)
+    return segments.by_lifetime_value(shop.orders, shop.shoppers, as_of)
+
+
 def rule_based_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = SNAPSHOT
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Segmenting customers by recency, frequency and spend, or by rules kept as data."""
+"""Segmenting customers by recency, frequency and spend, by lifetime value, or by rules kept as data."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match, lookup, one_row_each, or_unknown
-from tallyhouse.functions.commerce import in_force
+from tallyhouse.functions.commerce import in_force, not_deleted
 from tallyhouse.functions.numbers import MONEY_TOTAL, floor_div, mean, ratio
-from tallyhouse.functions.times import years_before
+from tallyhouse.functions.times import DAY, elapsed, years_before
 from tallyhouse.operators.customers.profiles import order_history
 from tallyhouse.plans.frames import broadcast_if_small, materialize, overall
 from tallyhouse.plans.ordered import key_total, running_sum, scan
@@ -17,6 +17,7 @@ from tallyhouse.plans.ranking import top_per_key
 from tallyhouse.plans.rules import active_rules
 
 TOP_SCORE = 5
+VALUE_SEGMENTS = {1: "very_low", 2: "low", 3: "medium", 4: "high", 5: "top"}
 RULE_NUMBERS = {"total_orders": "orders", "total_spent": "total_spent", "idle_days": "idle_days"}
 RULE_TEXTS = ("email", "customer_group")
 
@@ -58,6 +59,16 @@ def rfm(orders: DataFrame, shoppers: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def by_lifetime_value(orders: DataFrame, shoppers: DataFrame, as_of: datetime) -> DataFrame:
+    """Each buyer's spend to date, its yearly rate since they registered, and a segment by the fifth it falls in."""
+    history = order_history(orders, as_of).join(shoppers.where(not_deleted()), "customer_id")
+    years = F.greatest(elapsed("created_at", F.lit(as_of), 365 * DAY), F.lit(1))
+    value = F.col("total_spent").alias("lifetime_value")
+    buyers = materialize(history.select("customer_id", "orders", value, ratio(value, years).alias("yearly_value")))
+    scored = buyers.withColumns(_quintile_scores(buyers, {"fifth": F.col("lifetime_value")}))
+    return scored.withColumn("segment", lookup("fifth", VALUE_SEGMENTS)).drop("fifth")
+
+
 def _quintile_scores(rows: DataFrame, merits: dict[str, Column]) -> dict[str, Column]:
     """For each merit, a score from 1 to 5 by the exact share of rows that have less of it.
 

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import SNAPSHOT, month_of
+from tallyhouse.functions.times import DAY, SNAPSHOT, month_of
 from tallyhouse.operators.finance import payments, payouts, reports, sellers
 from tallyhouse.plans.frames import materialize
 from tallyhouse.sources.feeds import PAYOUT, SETTLEMENT, parse_csv, set_aside_ill_formed
@@ -40,12 +40,16 @@ def payment_reconciliation(
 
 
 def seller_payouts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = SNAPSHOT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = SNAPSHOT,
+    hold_days: int = payouts.HOLD_PERIOD.days,
 ) -> DataFrame:
     """Each seller's balances. Stores ``payout_ledger`` and adds what is newly payable to ``payout_instructions``."""
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
     earned = payouts.earnings(shop.orders, shop.lines, shop.products, shop.nodes)
-    ledger = store.publish("payout_ledger", payouts.ledger(earned, shop.service, as_of))
+    ledger = store.publish("payout_ledger", payouts.ledger(earned, shop.service, as_of, hold_days * DAY))
     balances = materialize(payouts.balances(ledger, shop.service))
     instructions = store.table("payout_instructions")
     instructions.append(payouts.new_instructions(balances, instructions.read_or(None), as_of))

@@ -9,20 +9,22 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import holds, one_row_each, present
 from tallyhouse.functions.events import distinct_events, has_status, on_topic
-from tallyhouse.functions.numbers import floor_div, or_zero, total
+from tallyhouse.functions.numbers import floor_div, total
 from tallyhouse.functions.times import DAY
-from tallyhouse.plans.frames import materialize, union_all
+from tallyhouse.plans.frames import broadcast_if_small, materialize, union_all
 from tallyhouse.plans.ordered import hot_key_rows, running_count, running_sum, scan
 
 NOTICE = 30 * DAY
 
-# A task settles at most this many times the session's hot key size of one customer's lots.
-_LEG_FACTOR = 20
+# A leg, the lots of one customer that one task settles, is this many times the session's hot key size.
+_LEG_FACTOR = 4
+_LEG = ["customer_id", "leg"]
 
 
 def transactions(events: DataFrame, as_of: datetime) -> DataFrame:
@@ -35,18 +37,35 @@ def transactions(events: DataFrame, as_of: datetime) -> DataFrame:
 def settle_lots(history: DataFrame) -> DataFrame:
     """Each earned lot with the points ``spent`` from it.
 
-    A very long history is settled in legs of bounded size, each taking over the position where the last one stopped.
+    A very long history is cut into legs, which are settled in parallel from a guessed start. Their results give better
+    guesses, and legs are settled again until each starts exactly where the one before it stops. Every pass makes at
+    least one more leg exact, and usually most of them.
     """
-    lots = _stretches(history)
-    lots = materialize(lots.withColumn("leg", floor_div(F.col("number") - 1, _LEG_FACTOR * hot_key_rows(history))))
-    legs: list[DataFrame] = []
-    for leg in range(lots.agg(or_zero(F.max("leg"))).first()[0] + 1):
-        current = lots.where(F.col("leg") == leg)
-        if legs:
-            handover = legs[-1].groupBy("customer_id").agg(F.max("reached").alias("reached"))
-            current = current.join(handover, "customer_id").withColumn("opens", F.greatest("opens", "reached"))
-        legs.append(materialize(_take_turns(current.drop("reached"))))
-    return union_all(legs).select("customer_id", "event_id", "quantity", "due_at", "spent")
+    leg_size = _LEG_FACTOR * hot_key_rows(history)
+    lots = _stretches(history).withColumn("leg", floor_div(F.col("number") - 1, leg_size))
+    settled = materialize(_take_turns(lots.withColumn("start", F.lit(0))))
+    first_legs, later_legs = settled.where(F.col("leg") == 0), settled.where(F.col("leg") > 0)
+    ends_leg = F.col("number") == (F.col("leg") + 1) * leg_size
+    starts = changed = materialize(_predicted_starts(settled.where(ends_leg)))
+    while not changed.isEmpty():
+        changed = broadcast_if_small(changed)
+        again = _take_turns(later_legs.select(lots.columns).join(changed, _LEG))
+        later_legs = materialize(later_legs.join(changed, _LEG, "left_anti").unionByName(again).hint("rebalance"))
+        used, starts = starts, materialize(_predicted_starts(first_legs.unionByName(later_legs).where(ends_leg)))
+        changed = starts.subtract(used)
+    return first_legs.unionByName(later_legs).select("customer_id", "event_id", "quantity", "due_at", "spent")
+
+
+def _predicted_starts(leg_ends: DataFrame) -> DataFrame:
+    """Where each later leg starts, if a leg that ``follows`` its start shifts with it and any other stays put."""
+
+    def hand_over(starts: Column, leg: Column) -> Column:
+        shift = F.when(leg["follows"], F.element_at(starts, -1) - leg["start"]).otherwise(0)
+        return F.array_append(starts, leg["reached"] + shift)
+
+    legs = F.sort_array(F.collect_list(F.struct("leg", "start", "reached", "follows")))
+    starts = F.aggregate(legs, F.lit([0]).cast("array<long>"), hand_over)
+    return leg_ends.groupBy("customer_id").agg(F.posexplode(starts).alias("leg", "start"))
 
 
 def _stretches(history: DataFrame) -> DataFrame:
@@ -67,22 +86,24 @@ def _stretches(history: DataFrame) -> DataFrame:
 
 
 def _take_turns(lots: DataFrame) -> DataFrame:
+    """Add ``spent``, the position ``reached``, and whether that position still ``follows`` from the leg's start."""
+
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, position = None, 0
+        current, position, follows = None, 0, True
         for batch in batches:
-            spent, reached = [], []
-            columns = (batch[name].to_pylist() for name in ("customer_id", "quantity", "opens", "closes"))
-            for customer, quantity, opens, closes in zip(*columns):
-                start = max(position, opens) if customer == current else opens
-                taken = max(0, min(quantity, closes - start))
-                current, position = customer, start + taken
-                spent.append(taken)
-                reached.append(position)
-            with_spent = batch.append_column("spent", pa.array(spent, pa.int64()))
-            yield with_spent.append_column("reached", pa.array(reached, pa.int64()))
-
-    schema = lots.withColumns(dict.fromkeys(("spent", "reached"), F.lit(None).cast("long"))).schema
-    return lots.repartition("customer_id").sortWithinPartitions("customer_id", "number").mapInArrow(settle, schema)
+            turns = []
+            inputs = batch.select(["customer_id", "leg", "start", "quantity", "opens", "closes"]).to_pydict()
+            for customer, leg, start, quantity, opens, closes in zip(*inputs.values()):
+                if (customer, leg) != current:
+                    current, position, follows = (customer, leg), start, True
+                begins = max(position, opens)
+                spent = max(0, min(quantity, closes - begins))
+                position, follows = begins + spent, follows and begins == position and spent in (0, quantity)
+                turns.append((spent, position, follows))
+            yield pa.record_batch([*batch.columns, *map(pa.array, zip(*turns))], schema.names)
+
+    schema = StructType([*lots.schema, *StructType.fromDDL("spent long, reached long, follows boolean")])
+    return lots.repartition(*_LEG).sortWithinPartitions("customer_id", "number").mapInArrow(settle, schema)
 
 
 def remainders(lots: DataFrame, as_of: datetime, notice: timedelta = NOTICE) -> DataFrame:

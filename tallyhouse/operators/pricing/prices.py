@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import MONEY, MONEY_TOTAL, exact, percent_of,
 from tallyhouse.functions.times import DAY
 from tallyhouse.operators.common import lines_of, placed_orders, stock_by, with_product, with_shopper
 from tallyhouse.operators.pricing.currency import HOME_CURRENCY
-from tallyhouse.plans.frames import as_lookup, materialize
+from tallyhouse.plans.frames import as_lookup, broadcast_if_small, materialize
 from tallyhouse.plans.lookback import last_within_bound
 from tallyhouse.plans.ordered import hot_key_rows
 from tallyhouse.plans.rules import (
@@ -55,7 +55,7 @@ def with_list_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
         "price", F.struct("price_id", F.least("base_price", "sale_price").alias("list_unit_price"))
     )
     is_long = F.col("count") > min(_LISTED_PRICES, hot_key_rows(prices))
-    long_histories = materialize(usable.groupBy("product_id").count().where(is_long))
+    long_histories = broadcast_if_small(materialize(usable.groupBy("product_id").count().where(is_long)))
     precedence = (present("sku"), present("warehouse_id"), "effective_from", "price")
     entry = F.struct(*precedence, "effective_to", "sku", "warehouse_id")
     lists = usable.join(long_histories, "product_id", "left_anti").groupBy("product_id")

@@ -7,6 +7,7 @@ from tallyhouse.functions.columns import holds
 from tallyhouse.functions.events import on_topic
 from tallyhouse.functions.masking import mask_email, mask_ip, mask_name, mask_user_agent
 from tallyhouse.operators.common import with_shopper
+from tallyhouse.plans.frames import broadcast_if_small
 
 ERASED_COLUMNS = ("email", "first_name", "last_name", "phone", "date_of_birth")
 _EXPORT_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -67,6 +68,7 @@ def export_records(shoppers: DataFrame, orders: DataFrame, events: DataFrame, re
     Rows are narrowed to the requesters and written as JSON in parallel; only the finished pieces of text are gathered.
     """
     requesters = shoppers.where(asked_for("export"))
+    requester_ids = broadcast_if_small(requesters.select("customer_id"))
     sections = {
         "order": (orders, "order_id", "order_ids"),
         "payment": (events.where(on_topic("payment")), "event_id", "payment_event_ids"),
@@ -75,7 +77,7 @@ def export_records(shoppers: DataFrame, orders: DataFrame, events: DataFrame, re
     records = requesters.select("customer_id", "email", _as_json(shoppers).alias("customer"))
     pieces = [F.lit('{"customer":'), F.col("customer")]
     for section, (rows, key, _) in sections.items():
-        theirs = rows.join(requesters, "customer_id", "left_semi")
+        theirs = rows.join(requester_ids, "customer_id", "left_semi")
         entries = theirs.select("customer_id", F.col(key).alias("id"), _as_json(rows).alias("json")).distinct()
         listed = entries.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("id", "json"))).alias(section))
         records = records.join(listed, "customer_id", "left")

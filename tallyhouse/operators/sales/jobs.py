@@ -20,6 +20,11 @@ def revenue_series(spark: SparkSession, data_dir: str, grains: Sequence[str] = r
     return revenue.series(Shop(spark, data_dir).orders, grains)
 
 
+def revenue_forecast(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT, horizon: int = 28) -> DataFrame:
+    """Each channel's expected daily revenue, beside a backtest that shows how far to trust it."""
+    return revenue.forecast(Shop(spark, data_dir).orders, as_of, horizon)
+
+
 def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's orders by status; the cancelled row gives the cancellation rate."""
     return revenue.status_summary(Shop(spark, data_dir).orders)

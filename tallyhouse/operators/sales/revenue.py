@@ -1,4 +1,4 @@
-"""Revenue over time and the dashboard's headline figures."""
+"""Revenue over time, its forecast and the dashboard's headline figures."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import lookup
+from tallyhouse.functions.columns import lookup, one_row_each, or_unknown
 from tallyhouse.functions.commerce import line_revenue
 from tallyhouse.functions.events import of_type
 from tallyhouse.functions.numbers import MONEY_TOTAL, growth, money_total, or_zero, ratio, share
@@ -43,6 +43,40 @@ def series(orders: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     )
 
 
+def forecast(orders: DataFrame, as_of: datetime, horizon: int = 28, history_weeks: int = 26) -> DataFrame:
+    """Daily revenue per channel for ``horizon`` days, from a straight-line trend plus each weekday's mean deviation.
+
+    The run ``forecast`` starts at ``as_of``. The run ``backtest`` is made the same way one horizon earlier, and comes
+    with the actual revenue.
+    """
+    day, offset, revenue = F.col("day"), F.col("offset"), F.col("revenue")
+    series_keys, history = ["channel", "run"], 7 * history_weeks
+    daily = (
+        placed_orders(orders, as_of - (history + horizon) * DAY, as_of)
+        .groupBy(or_unknown("channel").alias("channel"), F.to_date("created_at").alias("day"))
+        .agg(F.sum("total_amount").alias("revenue"))
+    )
+    runs = one_row_each({"run": "forecast", "back": 0}, {"run": "backtest", "back": horizon})
+    days = (
+        daily.select("channel")
+        .distinct()
+        .select("*", runs)
+        .withColumn("offset", F.explode(F.sequence(F.lit(-history), F.lit(horizon - 1))))
+        .withColumn("day", F.date_add(F.lit(as_of.date()), offset - F.col("back")))
+        .join(daily, ["channel", "day"], "left")
+    )
+    known, whole_series = F.when(offset < 0, or_zero(revenue).cast("double")), Window.partitionBy(*series_keys)
+    trend = F.regr_intercept(known, offset).over(whole_series) + F.regr_slope(known, offset).over(whole_series) * offset
+    weekday_effect = F.avg(known - F.col("trend")).over(Window.partitionBy(*series_keys, F.weekday(day)))
+    predicted = days.withColumn("trend", trend).withColumn("predicted", F.col("trend") + weekday_effect)
+    return predicted.where(offset >= 0).select(
+        *series_keys,
+        day,
+        F.greatest("predicted", F.lit(0)).alias("forecast_revenue"),
+        F.when(day < as_of.date(), or_zero(revenue)).alias("actual_revenue"),
+    )
+
+
 def status_summary(orders: DataFrame) -> DataFrame:
     """Each status's orders, amount and share of a month, and its growth over the calendar month before."""
     counted = orders.groupBy(month_of("created_at").alias("month"), F.lower("status").alias("status")).agg(

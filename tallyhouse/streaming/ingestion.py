@@ -1,19 +1,18 @@
 """Storing raw events as facts exactly once, and giving rejected ones another chance."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match, holds, present
-from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import folder_name
 from tallyhouse.functions.times import DAY
 from tallyhouse.plans.frames import as_lookup, materialize, spread
 from tallyhouse.plans.ranking import first_per_key
 from tallyhouse.sources.envelopes import parse_envelopes, to_facts
-from tallyhouse.sources.store import Store, Table
+from tallyhouse.sources.store import KeyedTable, Store, Table
 
 MAX_REPLAYS = 3
 RENAMED_TYPES = {"payment.confirmed": "payment.processed"}
@@ -44,11 +43,7 @@ def stored_facts(store: Store) -> DataFrame:
 
 def replay(store: Store, renamed_types: Mapping[str, str]) -> DataFrame:
     """Try the unresolved dead letters again, three times at most, and return the state of all letters."""
-    log = store.keyed_table("dead_letter_replays", ["record_id"])
-    letters = store.table("dead_letters").read().withColumn("attempts", F.lit(0))
-    if log.exists():
-        letters = letters.drop("attempts").join(log.read().drop("reason", "outcome", "event_key"), "record_id", "left")
-        letters = letters.where(~holds("resolved") & (or_zero("attempts") < MAX_REPLAYS)).drop("resolved")
+    letters = _unresolved_letters(store).where(F.col("attempts") < MAX_REPLAYS)
     retried = materialize(parse_envelopes(letters.withColumnRenamed("reason", "cause"), renamed_types).drop("body"))
 
     first_letters = retried.groupBy("event_key").agg(F.min("record_id").alias("first_letter"))
@@ -61,19 +56,27 @@ def replay(store: Store, renamed_types: Mapping[str, str]) -> DataFrame:
     recovered = judged.where((F.col("outcome") == "recovered") & ~present("stored_record"))
     _fact_table(store).append_new(_facts(recovered), ["record_id"])
     store.table("processed_keys").append(recovered.select("event_key", "record_id"))
+    log = _replay_log(store)
     log.upsert(
         judged.select(
             "record_id",
             F.col("cause").alias("reason"),
             "outcome",
             "event_key",
-            (or_zero("attempts") + 1).alias("attempts"),
+            (F.col("attempts") + 1).alias("attempts"),
             (F.col("outcome") != "failed").alias("resolved"),
         )
     )
     return log.read()
 
 
+def dismiss(store: Store, record_ids: Sequence[int]) -> None:
+    """Resolve dead letters by hand, without storing them, so that they are not tried again."""
+    letters = _unresolved_letters(store).where(F.col("record_id").isin(list(record_ids)))
+    verdict = {"outcome": F.lit("dismissed"), "event_key": F.lit(None).cast("string"), "resolved": F.lit(True)}
+    _replay_log(store).upsert(letters.drop("body").withColumns(verdict))
+
+
 def without_redeliveries(events: DataFrame, horizon: timedelta = DAY) -> DataFrame:
     """A stream without the copies of an event that follow within ``horizon``, which bounds the state it keeps.
 
@@ -83,6 +86,19 @@ def without_redeliveries(events: DataFrame, horizon: timedelta = DAY) -> DataFra
     return marked.dropDuplicatesWithinWatermark(["event_id"])
 
 
+def _replay_log(store: Store) -> KeyedTable:
+    return store.keyed_table("dead_letter_replays", ["record_id"])
+
+
+def _unresolved_letters(store: Store) -> DataFrame:
+    """The dead letters that are still open, with their ``attempts`` so far."""
+    letters, log = store.table("dead_letters").read(), _replay_log(store)
+    if not log.exists():
+        return letters.withColumn("attempts", F.lit(0))
+    tried = letters.join(log.read().select("record_id", "attempts", "resolved"), "record_id", "left")
+    return tried.where(~holds("resolved")).drop("resolved").fillna({"attempts": 0})
+
+
 def _with_stored_record(events: DataFrame, store: Store) -> DataFrame:
     """Add ``stored_record``: the record that the event's key is stored from, if any."""
     keys = store.table("processed_keys")

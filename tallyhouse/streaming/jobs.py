@@ -4,7 +4,7 @@ Each reads its tables from ``data_dir`` as streams, writes to ``output_dir`` and
 ``checkpoint_dir``, by default a folder in the output. Called again with the same folders, it resumes.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -44,10 +44,16 @@ def dead_letter_replay(
     checkpoint_dir: str | None = None,
     pace: Pace = ALL_AT_ONCE,
     renamed_types: Mapping[str, str] | None = None,
+    dismiss: Sequence[int] = (),
 ) -> DataFrame:
-    """Catch up on ingestion, then retry its dead letters with outdated type names routed to current ones."""
+    """Catch up on ingestion, then retry its dead letters with outdated type names routed to current ones.
+
+    The letters whose record ids are in ``dismiss`` are closed instead.
+    """
     run = StreamRun(spark, "event_ingestion", data_dir, output_dir, checkpoint_dir, pace)
     run.consume(records_of(run.stream("landing_records"), "events"), ingestion.ingest)
+    if dismiss:
+        ingestion.dismiss(run.store, dismiss)
     letters = ingestion.replay(run.store, ingestion.RENAMED_TYPES if renamed_types is None else renamed_types)
     return letters.select("record_id", "reason", "outcome", "event_key")
 

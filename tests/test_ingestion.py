@@ -148,6 +148,11 @@ def test_facts_and_letters(request, spark, store, tables):
     assert keyed(replayed, "record_id", "reason", "outcome", "event_key") == letters
 
 
+def test_a_dismissed_letter_is_not_replayed(spark, edge_cases):
+    outcomes = keyed(jobs.dead_letter_replay(spark, edge_cases, dismiss=[4]), "record_id", "outcome")
+    assert (outcomes[4], outcomes[5]) == ("dismissed", "recovered")
+
+
 def test_replays_store_nothing_twice_and_stop_after_three(spark, store, edge_cases):
     first = sorted_rows(jobs.dead_letter_replay(spark, edge_cases, store.path))
     facts = sorted_rows(ingestion.stored_facts(store))

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from tallyhouse.functions.times import utc
 from tallyhouse.operators.behaviour.activity import users_between
 from tallyhouse.operators.behaviour.jobs import active_users_approx
 from tallyhouse.operators.customers.jobs import CHURN_CUTOFF, churn_model
@@ -53,6 +54,19 @@ def test_later_orders_change_no_prediction(spark, hostile, tmp_path, job, cutoff
     assert_same(without_future.drop(*outcome), job(spark, hostile).drop(*outcome))
 
 
+@pytest.mark.parametrize(
+    ("job", "score", "changed"),
+    [
+        (review_spam_model, "spam_score", {"spam_label": True}),
+        (review_sentiment_model, "negative_score", {"rating": 5}),
+    ],
+)
+def test_a_scored_reviews_own_label_changes_no_score(spark, hostile, tmp_path, job, score, changed):
+    reviews = [row | changed if row["created_at"] >= utc(2025, 3, 1) else row for row in read_rows(hostile, "reviews")]
+    relabelled = job(spark, write_tables(tmp_path, reviews=reviews[::-1]))
+    assert keyed(relabelled, "review_id", score) == keyed(job(spark, hostile), "review_id", score)
+
+
 def test_forecast_beats_repeating_last_week(spark, store, medium):
     forecasts = demand_forecast(spark, medium, store.path).toPandas()
     assert forecasts["forecast_units"].between(0, 1e6).all()
