@@ -11,7 +11,7 @@ from tallyhouse.operators.finance import payments, payouts, reports, sellers
 from tallyhouse.plans.frames import materialize
 from tallyhouse.sources.feeds import PAYOUT, SETTLEMENT, parse_csv, set_aside_ill_formed
 from tallyhouse.sources.shop import Shop
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Store, Table
 
 
 def payment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +32,8 @@ def payment_reconciliation(
     reconciled = materialize(payments.reconcile(shop.service, settlements).where(wanted))
     days = materialize(payments.daily_discrepancies(reconciled))
     report = reconciled.join(days, "report_date").select(*reconciled.columns, "day_alert")
-    store.table("reconciliation_reports", partition_by=["report_date"], file_format="csv").replace_partitions(
-        report, emptied=report_dates
-    )
+    files = store.table("reconciliation_reports", partition_by=["report_date"], file_format="csv")
+    _replace_periods(files, report, report_dates)
     store.table("reconciliation_alerts").replace_where(days.where("day_alert"), wanted)
     return report
 
@@ -75,22 +74,25 @@ def monthly_tax_report(
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
     orders = shop.orders.where(_among(month_of("completed_at"), months))
     taxed = materialize(reports.tax_lines(orders, shop.lines, shop.products, shop.shoppers, shop.rules))
-    store.table("tax_lines", partition_by=["month", "jurisdiction"]).replace_partitions(taxed, emptied=months)
+    _replace_periods(store.table("tax_lines", partition_by=["month", "jurisdiction"]), taxed, months)
     report = materialize(reports.tax_report(taxed))
-    store.table("tax_reports", partition_by=["month"], file_format="csv").replace_partitions(report, emptied=months)
+    _replace_periods(store.table("tax_reports", partition_by=["month"], file_format="csv"), report, months)
     return report
 
 
 def finance_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, months: Sequence[date] = ()
 ) -> DataFrame:
-    """The results of ``months`` (their first days) or all. Replaces them in ``finance_by_day`` and ``_by_month``."""
+    """The results of ``months`` (their first days) or all.
+
+    Replaces them in the CSV reports ``finance_by_day`` and ``finance_by_month``.
+    """
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
     results = reports.period_results(shop.orders, shop.lines, shop.products, shop.nodes, shop.service)
     report = materialize(results.withColumn("month", month_of("period_start")).where(_among(F.col("month"), months)))
     for grain in ("day", "month"):
         table = store.table(f"finance_by_{grain}", partition_by=["month"], sort_by=["period_start"], file_format="csv")
-        table.replace_partitions(report.where(F.col("grain") == grain), emptied=months)
+        _replace_periods(table, report.where(F.col("grain") == grain), months)
     return report.drop("month")
 
 
@@ -112,5 +114,12 @@ def seller_scorecard(
     return scored
 
 
+def _replace_periods(table: Table, rows: DataFrame, periods: Sequence[date]) -> None:
+    if periods:
+        table.replace_partitions(rows, emptied=periods)
+    else:
+        table.replace(rows)
+
+
 def _among(period: Column, wanted: Sequence[date]) -> Column:
     return period.isin(list(wanted)) if wanted else F.lit(True)

@@ -29,7 +29,7 @@ def reprice_orders(
     are spread over the lines before tax, so tax is charged only on what the customer really pays.
     """
     list_total = F.coalesce("final_total", "total_price").cast(MONEY)
-    unit_price = F.coalesce(divide_half_up(list_total, F.col("quantity"), 2), "unit_price").cast(MONEY)
+    unit_price = F.coalesce(divide_half_up(list_total, F.col("quantity").cast("long"), 2), "unit_price").cast(MONEY)
     context = ("created_at", "ship_to", "product_type", "customer_group")
     lines = materialize(
         priced_lines.withColumns({"total_price": list_total, "unit_price": unit_price}).select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import holds
-from tallyhouse.plans.frames import as_lookup, broadcast_if_small
+from tallyhouse.plans.frames import as_lookup, broadcast_if_small, is_small
 from tallyhouse.plans.merging import resolve_conflicts
 from tallyhouse.plans.ranking import latest_per_key
 from tallyhouse.session import new_folder, shuffle_partitions
@@ -25,8 +25,9 @@ from tallyhouse.sources.files import Files
 REPORT_FILE_ROWS = 1_000_000
 
 _FULL, _APPEND, _PARTITIONS = "full", "append", "partitions"
-_SCHEMA_FILE = "_schema.json"
-_FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true"}}
+_DESCRIPTION_FILE = "_table.json"
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true", **_KEEP_SPACES}}
 
 
 def write_token(*identity: object) -> str:
@@ -108,21 +109,38 @@ class Table:
             return [commit.folder for commit in commits]
         partitions: dict[str, list[str]] = {}
         for commit in commits:
-            for name in self._files.names(commit.folder, f"{self.partition_by[0]}="):
+            for name in self._partition_names(commit):
                 earlier = partitions.get(name, []) if commit.mode == _APPEND else []
                 partitions[name] = [*earlier, f"{commit.folder}/{name}"]
         return [folder for folders in partitions.values() for folder in folders] or [commits[-1].folder]
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and abandoned writes. They may be removed once the readers that started on them have ended."""
-        live = self._live_commits()
-        current = [f"{folder}/" for folder in self.current_folders()] if live else []
-        return [
-            commit.folder
-            for commit in self._commits()
-            if live and commit.number < live[-1].number
-            if not any(folder.startswith(f"{commit.folder}/") for folder in current)
-        ]
+        """Superseded writes and partitions, and abandoned writes, oldest first.
+
+        They may be removed in that order once the readers that started on them have ended.
+        """
+        live, obsolete = self._live_commits(), []
+        if not live:
+            return obsolete
+        current = set(self.current_folders())
+        for commit in self._commits():
+            if commit.number < live[-1].number and commit.folder not in current:
+                partitions = {f"{commit.folder}/{name}" for name in self._partition_names(commit)}
+                obsolete += sorted(partitions - current) if partitions & current else [commit.folder]
+        return obsolete
+
+    def description(self) -> dict:
+        """The ``schema`` and ``layout`` that the last write recorded."""
+        commits = self._live_commits()
+        if not commits:
+            raise FileNotFoundError(f"No completed write under {self.path}")
+        return json.loads(self._files.read_text(f"{commits[-1].folder}/{_DESCRIPTION_FILE}"))
+
+    def _layout(self) -> dict:
+        return {name: getattr(self, name) for name in ("partition_by", "sort_by", "file_format", "bulk")}
+
+    def _partition_names(self, commit: _Commit) -> list[str]:
+        return self._files.names(commit.folder, f"{self.partition_by[0]}=") if self.partition_by else []
 
     def _commits(self) -> list[_Commit]:
         commits = []
@@ -142,11 +160,7 @@ class Table:
         return live
 
     def _read_commits(self, folders: list[str] | None = None) -> DataFrame:
-        commits = self._live_commits()
-        if not commits:
-            raise FileNotFoundError(f"No completed write under {self.path}")
-        schema = StructType.fromJson(json.loads(self._files.read_text(f"{commits[-1].folder}/{_SCHEMA_FILE}")))
-        schema.add("commit", "string")
+        schema = StructType.fromJson(self.description()["schema"]).add("commit", "string")
         options = {"basePath": self.path, **_FORMAT_OPTIONS.get(self.file_format, {})}
         rows = self.spark.read.load(folders or self.current_folders(), self.file_format, schema, **options)
         return rows.select(schema.names)
@@ -156,7 +170,8 @@ class Table:
             return
         number = max((commit.number for commit in self._commits()), default=0) + 1
         folder = f"{self.path}/commit=" + ".".join(filter(None, (f"{number:09d}", mode, token)))
-        self._files.write_text(f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
+        description = {"schema": rows.schema.jsonValue(), "layout": self._layout()}
+        self._files.write_text(f"{folder}/{_DESCRIPTION_FILE}", json.dumps(description))
         for value in emptied:
             self._files.make_folder(f"{folder}/{self.partition_by[0]}={value}")
         options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -181,7 +196,7 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one current row per key, updated by writing only the rows that change.
+    """A table with one current row per non-null key, updated by writing only the rows that change.
 
     Reading keeps, per key, the row with the highest ``version`` columns and then the one written last. Every
     ``compact_every`` writes, the changes are folded into a full version, which bounds the cost of reading.
@@ -202,8 +217,16 @@ class KeyedTable(Table):
         self.compact_every = compact_every
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current(self._read_commits())
+        """The current row of every key. While few keys have changed, the others are not shuffled."""
+        rows, changes = self._read_commits(), self._live_commits()[1:]
+        if not changes:
+            return rows.drop("commit")
+        keys = list(self.keys)
+        changed = self._read_commits([commit.folder for commit in changes]).select(keys)
+        if not is_small(changed):
+            return self._latest(rows)
+        untouched = rows.join(F.broadcast(changed), keys, "left_anti").select(rows.columns).drop("commit")
+        return untouched.unionByName(self._latest(rows.join(F.broadcast(changed), keys, "left_semi")))
 
     def read_matching(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
         """The current rows that agree with a row of ``wanted``, whose columns must never change for a key.
@@ -211,7 +234,7 @@ class KeyedTable(Table):
         ``where`` lets the scan skip files. Once a key meets it, all its later versions must meet it too.
         """
         rows = self._read_commits() if where is None else self._read_commits().where(where)
-        return self._current(rows.join(as_lookup(wanted), wanted.columns, "left_semi").select(rows.columns))
+        return self._latest(rows.join(as_lookup(wanted), wanted.columns, "left_semi").select(rows.columns))
 
     def read_changes(self) -> DataFrame:
         """All rows written since the last compaction, outdated ones included. Needs no shuffle."""
@@ -225,8 +248,8 @@ class KeyedTable(Table):
             stored = self.read().withColumn("commit", F.lit(0))
             self.replace(self._latest(stored.unionByName(rows.withColumn("commit", F.lit(1)))), token)
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return rows.drop("commit") if len(self._live_commits()) == 1 else self._latest(rows)
+    def _layout(self) -> dict:
+        return {name: getattr(self, name) for name in ("keys", "version", "partition_by", "compact_every")}
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.version, "commit"]).drop("commit")
@@ -239,6 +262,11 @@ class Store:
         self.spark = spark
         self.path = path or new_folder(spark)
 
+    def open(self, name: str) -> Table:
+        """An existing table, with the layout and keys that it was written with."""
+        layout = self.table(name).description()["layout"]
+        return self.keyed_table(name, **layout) if "keys" in layout else self.table(name, **layout)
+
     def table(self, name: str, **layout) -> Table:
         """The table of that name; ``layout`` is passed to ``Table``."""
         return Table(self.spark, f"{self.path}/{name}", **layout)

@@ -31,7 +31,10 @@ def event_ingestion(
     checkpoint_dir: str | None = None,
     pace: Pace = ALL_AT_ONCE,
 ) -> DataFrame:
-    """Turn raw events into masked ``event_facts``, each exactly once. Invalid ones go to ``dead_letters``."""
+    """Turn raw events into masked ``event_facts``, each exactly once. Invalid ones go to ``dead_letters``.
+
+    Other jobs should read the facts through ``ingestion.stored_facts``, which leaves out superseded records.
+    """
     run = StreamRun(spark, "event_ingestion", data_dir, output_dir, checkpoint_dir, pace)
     run.consume(records_of(run.stream("landing_records"), "events"), ingestion.ingest)
     return ingestion.stored_facts(run.store).select(*FACT_COLUMNS)

@@ -15,7 +15,12 @@ from tests.hostile import write_hostile_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g", "spark.log.level": "OFF"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms4g -XX:ReservedCodeCacheSize=512m",
+        "spark.log.level": "OFF",
+    }
     return build_session("local[*]", settings)
 
 

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,9 +10,10 @@ from tallyhouse.functions.times import utc
 from tallyhouse.registry import all_jobs
 
 
-def test_help_lists_every_job():
-    assert all(name in build_parser().format_help() for name in ("revenue_series", "event_ingestion"))
-    assert all(job.__doc__ for job in all_jobs().values())
+def test_the_help_and_the_documentation_list_every_job():
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for text in (build_parser().format_help(), documentation):
+        assert [name for name in all_jobs() if name not in text] == []
 
 
 @pytest.mark.parametrize(

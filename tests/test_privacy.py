@@ -88,7 +88,7 @@ def test_a_later_run_sees_new_requests_and_new_shoppers(spark, store, tmp_path):
 def test_retention_archives_each_old_order_once(spark, store, tiny):
     summary = jobs.data_retention(spark, tiny, store.path)
     assert_same(jobs.data_retention(spark, tiny, store.path), summary.where(F.col("action") == "keep"))
-    kept = store.table("retained_shop_orders", partition_by=["month"]).read()
-    archived = store.table("archived_shop_orders", partition_by=["month"]).read()
+    kept = store.open("retained_shop_orders").read()
+    archived = store.open("archived_shop_orders").read()
     assert not archived.isEmpty()
     assert_same(kept.unionByName(archived).drop("month"), Shop(spark, tiny).orders)

@@ -63,7 +63,7 @@ def test_a_migration_that_loses_a_customer_fails(spark):
 def test_migrated_payments_are_not_duplicated(spark, store, small):
     for _ in range(2):
         checked = JOBS["legacy_payment_migration"](spark, small, store.path)
-    stored = store.keyed_table("migrated_payments", ["entity_id"]).read()
+    stored = store.open("migrated_payments").read()
     assert_same(stored.unionByName(store.table("orphan_payments").read()), checked)
 
 
@@ -105,7 +105,7 @@ def test_a_report_rerun_replaces_the_chosen_month(spark, store, small, tiny):
     june = date(2025, 6, 1)
     old = JOBS["monthly_tax_report"](spark, tiny, store.path)
     new = JOBS["monthly_tax_report"](spark, small, store.path, months=[june])
-    stored = store.table("tax_reports", partition_by=["month"], file_format="csv").read()
+    stored = store.open("tax_reports").read()
     assert_same(stored, old.where(F.col("month") != june).unionByName(new))
 
 

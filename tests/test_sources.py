@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.frames import BROADCAST_ROWS
 from tallyhouse.sources.feeds import CATALOG, parse_csv
 from tallyhouse.sources.shop import read_table
 from tests.builders import frame, keyed
@@ -67,7 +68,9 @@ def test_partitions_are_replaced_and_emptied_one_by_one(store, rows, file_format
     table.replace_partitions(rows(("a", 1), ("b", 1), ("b", 2), ("c", 1)))
     table.replace_partitions(rows(("b", 3)), emptied=["b", "c"])
     table.append(rows(("a", 4)))
-    assert sorted_rows(table.read()) == [("a", 1), ("a", 4), ("b", 3)]
+    assert sorted_rows(store.open("t").read()) == [("a", 1), ("a", 4), ("b", 3)]
+    obsolete = [folder.removeprefix(f"{table.path}/commit=00000000") for folder in table.obsolete_folders()]
+    assert obsolete == ["1.partitions", "2.partitions/day=b", "2.partitions/day=c"]
 
 
 def test_a_csv_partition_is_one_file_with_a_header(store, rows):
@@ -87,7 +90,14 @@ def test_a_retried_write_is_skipped(store, rows):
 
 def test_a_keyed_table_keeps_the_highest_version_through_compaction(store, rows):
     table = store.keyed_table("t", ["day"], version=["value"], compact_every=2)
-    for change in [("a", 5), ("a", 3), ("b", 1), ("b", 2), ("a", 4)]:
+    for change in [("a", 5), ("a", 3), ("b", 1), ("c", 1), ("a", 4), ("b", 2)]:
         table.upsert(rows(change))
-    assert sorted_rows(table.read()) == [("a", 5), ("b", 2)]
+    assert sorted_rows(store.open("t").read()) == [("a", 5), ("b", 2), ("c", 1)]
     assert len(table.current_folders()) <= 2
+
+
+def test_a_keyed_table_takes_more_changes_than_can_be_broadcast(spark, store):
+    table = store.keyed_table("t", ["id"])
+    for value in (1, 2):
+        table.upsert(spark.range(BROADCAST_ROWS + 1).withColumn("value", F.lit(value)))
+    assert sorted_rows(table.read().groupBy("value").count()) == [(2, BROADCAST_ROWS + 1)]
