@@ -27,11 +27,11 @@ def missing_sessions(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFra
     known = events.where(present("customer_id"))
     affected = as_lookup(known.where(~present("session_id")).select("customer_id").distinct())
     timeline = distinct_events(known.join(affected, "customer_id"), "customer_id", "event_time", "session_id")
-    timeline = scan(timeline, ["customer_id"], EVENT_ORDER, time_before=previous("event_time"))
     after_pause = ~holds(F.col("event_time") <= F.col("time_before") + gap)
     name = F.coalesce("session_id", F.concat(F.lit("derived-"), "event_id")).alias("session_id")
     session = F.when(present("session_id") | after_pause, F.struct(name, (~present("session_id")).alias("derived")))
-    carried = scan(timeline, ["customer_id"], EVENT_ORDER, session=last_seen(session))
+    pauses = {"time_before": previous("event_time")}
+    carried = scan(timeline, ["customer_id"], EVENT_ORDER, pauses, session=last_seen(session))
     return carried.where(~present("session_id")).select("event_id", "customer_id", "session.*")
 
 

@@ -25,6 +25,7 @@ _ANCHOR_POOL = 4_096
 _ANCHORS_PER_HASH = 256
 _BUCKET_SIZES = (128, 2_048)
 _TABLES_PER_PASS = 16
+_SAME_SIMILARITY = 5e-6
 
 
 def unit_vectors(embeddings: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -145,7 +146,7 @@ def _true_bars(vectors: DataFrame, ids: np.ndarray, points: np.ndarray, count: i
 
 def _recall(found: DataFrame, bars: DataFrame) -> float:
     def is_true_neighbour(negated_similarity: Column) -> Column:
-        return -negated_similarity >= F.col("bar") - 1e-6
+        return -negated_similarity >= F.col("bar") - _SAME_SIMILARITY
 
     true_ones = F.size(F.filter("neighbours.negated_similarity", is_true_neighbour))
     return found.join(F.broadcast(bars), "vec_id").agg(F.avg(true_ones / F.size("neighbours"))).first()[0]

@@ -104,19 +104,28 @@ def key_total(value: Column | str) -> Measure:
     )
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure) -> DataFrame:
+def scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    *earlier_passes: dict[str, Measure],
+    **measures: Measure,
+) -> DataFrame:
     """Add one column per measure, computed along each key's rows in the given order.
 
-    ``order`` must tell a key's rows apart, and be ascending for ``last_seen``, ``previous`` and ``following``. Null is
-    a key like any other. Without keys, the whole table is one key, split like any hot one. The input is computed
-    right away.
+    ``order`` must tell a key's rows apart, and be ascending for ``last_seen``, ``previous`` and ``following``. Measures
+    may use the columns of ``earlier_passes``, which share the sort. Null is a key like any other. Without keys, the
+    whole table is one key, split like any hot one. The input is computed right away.
     """
     if not keys:
-        return scan(rows.withColumn("_table", F.lit(0)), ["_table"], order, **measures).drop("_table")
+        return scan(rows.withColumn("_table", F.lit(0)), ["_table"], order, *earlier_passes, **measures).drop("_table")
     ordinary, hot = split_hot_keys(materialize(rows), keys)
     window = Window.partitionBy(*keys).orderBy(*order)
-    scanned = ordinary.withColumns({name: measure.local(window) for name, measure in measures.items()})
-    return scanned if hot is None else scanned.unionByName(_scan_in_ranges(hot, keys, order, measures))
+    for one_pass in (*earlier_passes, measures):
+        ordinary = ordinary.withColumns({name: measure.local(window) for name, measure in one_pass.items()})
+        if hot is not None:
+            hot = _scan_in_ranges(hot, keys, order, one_pass)
+    return ordinary if hot is None else ordinary.unionByName(hot)
 
 
 def hot_key_rows(rows: DataFrame) -> int:

@@ -208,10 +208,10 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
         compact_every: int = 20,
+        **layout,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, **layout)
         self.keys = keys
         self.version = version
         self.compact_every = compact_every
@@ -249,7 +249,7 @@ class KeyedTable(Table):
             self.replace(self._latest(stored.unionByName(rows.withColumn("commit", F.lit(1)))), token)
 
     def _layout(self) -> dict:
-        return {name: getattr(self, name) for name in ("keys", "version", "partition_by", "compact_every")}
+        return super()._layout() | {"keys": self.keys, "version": self.version, "compact_every": self.compact_every}
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.version, "commit"]).drop("commit")

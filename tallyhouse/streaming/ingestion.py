@@ -1,8 +1,10 @@
 """Storing raw events as facts exactly once, and giving rejected ones another chance."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +84,14 @@ def without_redeliveries(events: DataFrame, horizon: timedelta = DAY) -> DataFra
 
     The clock is ``received_at``: rows that the broker took more than ``horizon`` before the newest one are dropped.
     """
-    marked = events.withWatermark("received_at", f"{int(horizon.total_seconds())} seconds")
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Spark sends every copy of an event to one task, so a flood of them is thinned out before the shuffle."""
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+    thinned = events.mapInArrow(without_nearby_copies, events.schema)
+    marked = thinned.withWatermark("received_at", f"{int(horizon.total_seconds())} seconds")
     return marked.dropDuplicatesWithinWatermark(["event_id"])
 
 

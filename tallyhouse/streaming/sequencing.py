@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_match
 from tallyhouse.functions.times import MINUTE
 from tallyhouse.plans.frames import materialize, overall
-from tallyhouse.plans.ordered import running_count, running_max, scan
+from tallyhouse.plans.ordered import previous, running_count, running_max, scan
 from tallyhouse.sources.store import KeyedTable, Store
 
 MAX_HOLD = 5 * MINUTE
@@ -26,38 +26,41 @@ def outcomes(arrivals: DataFrame, clock: Column, max_hold: timedelta = MAX_HOLD)
 
     An event is ready once all lower numbers have arrived, dead letters included.
     """
-    original = F.min(F.struct("received_at", "event_id")).alias("original")
-    numbers = arrivals.groupBy(*_ENTITY, "sequence_number").agg(original)
+    is_original = ~F.col("sequence_number").eqNullSafe(F.col("number_before"))
     counted = scan(
-        numbers, _ENTITY, ["sequence_number"], arrived=running_count(), latest=running_max("original.received_at")
+        arrivals,
+        _ENTITY,
+        ["sequence_number", "received_at", "event_id"],
+        {"number_before": previous("sequence_number")},
+        arrived=running_count(is_original),
+        latest=running_max(F.when(is_original, F.col("received_at"))),
     )
     ready_at = F.when(F.col("arrived") == F.col("sequence_number"), F.col("latest"))
     deadline = F.col("received_at") + max_hold
     outcome = first_match(
         {
-            "duplicate": F.col("event_id") != F.col("original.event_id"),
+            "duplicate": ~is_original,
             "delivered": ready_at <= deadline,
             "held": ready_at.isNull() & (clock <= deadline),
         },
         "dead_letter",
     )
-    decided = arrivals.join(counted, [*_ENTITY, "sequence_number"]).withColumn("outcome", outcome)
+    decided = counted.withColumn("outcome", outcome)
     return decided.select(*_ARRIVAL, "outcome", F.when(F.col("outcome") == "delivered", ready_at).alias("released_at"))
 
 
 def update(events: DataFrame, store: Store, token: str) -> None:
     """Decide the entities that have new or held events again, and write the outcomes that changed."""
-    arrivals = materialize(events.distinct())
-    table = outcome_table(store)
+    table, clock = outcome_table(store), overall(events, F.max("received_at"))
     if not table.exists():
-        table.upsert(materialize(outcomes(arrivals, overall(arrivals, F.max("received_at")))), token)
+        table.upsert(outcomes(events.distinct(), clock), token)
         return
-    open_entities = arrivals.select(*_ENTITY).unionByName(_ever_held(table)).distinct()
+    open_entities = events.select(*_ENTITY).unionByName(_ever_held(table)).distinct()
     stored = materialize(table.read_matching(open_entities))
-    known = materialize(arrivals.unionByName(stored.select(*_ARRIVAL)).distinct())
+    known = events.unionByName(stored.select(*_ARRIVAL)).distinct()
     decision = F.struct("event_id", "outcome", "released_at").alias("decision")
-    decided = outcomes(known, overall(known, F.max("received_at"))).select("*", decision)
-    table.upsert(materialize(decided.join(stored.select(decision), "decision", "left_anti").drop("decision")), token)
+    decided = outcomes(known, clock).select("*", decision)
+    table.upsert(decided.join(stored.select(decision), "decision", "left_anti").drop("decision"), token)
 
 
 def give_up_on_held(store: Store) -> None:
@@ -70,7 +73,7 @@ def give_up_on_held(store: Store) -> None:
 
 def outcome_table(store: Store) -> KeyedTable:
     """Every event's outcome, with delivered events, dead letters, duplicates and held events in separate folders."""
-    return store.keyed_table("sequenced_events", ["event_id"], partition_by=["outcome"])
+    return store.keyed_table("sequenced_events", ["event_id"], partition_by=["outcome"], bulk=True)
 
 
 def _ever_held(table: KeyedTable) -> DataFrame:

@@ -60,4 +60,4 @@ def mirrored_rows(store: Store) -> DataFrame:
 
 
 def _mirrors(store: Store) -> KeyedTable:
-    return store.keyed_table("legacy_mirrors", ENTITY, version=CHANGE_ORDER, partition_by=["mirror"])
+    return store.keyed_table("legacy_mirrors", ENTITY, version=CHANGE_ORDER, partition_by=["mirror"], bulk=True)
