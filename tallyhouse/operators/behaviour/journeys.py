@@ -9,7 +9,7 @@ from tallyhouse.functions.columns import holds, one_row_each, or_unknown, presen
 from tallyhouse.functions.events import EVENT_ORDER, distinct_events, first_event, of_type
 from tallyhouse.functions.numbers import money_total, or_zero
 from tallyhouse.functions.times import DAY, MINUTE
-from tallyhouse.plans.frames import as_lookup, materialize, union_all
+from tallyhouse.plans.frames import matching, materialize, union_all
 from tallyhouse.plans.lookback import covering_sums
 from tallyhouse.plans.ordered import last_seen, previous, running_count, scan
 from tallyhouse.plans.ranking import top_per_key
@@ -25,8 +25,8 @@ def missing_sessions(events: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFra
     ``derived``, named after the first event since that pause.
     """
     known = events.where(present("customer_id"))
-    affected = as_lookup(known.where(~present("session_id")).select("customer_id").distinct())
-    timeline = distinct_events(known.join(affected, "customer_id"), "customer_id", "event_time", "session_id")
+    affected = matching(known, known.where(~present("session_id")).select("customer_id"))
+    timeline = distinct_events(affected, "customer_id", "event_time", "session_id")
     after_pause = ~holds(F.col("event_time") <= F.col("time_before") + gap)
     name = F.coalesce("session_id", F.concat(F.lit("derived-"), "event_id")).alias("session_id")
     session = F.when(present("session_id") | after_pause, F.struct(name, (~present("session_id")).alias("derived")))

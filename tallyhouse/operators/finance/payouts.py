@@ -38,7 +38,8 @@ def earnings(orders: DataFrame, lines: DataFrame, products: DataFrame, nodes: Da
 def ledger(earned: DataFrame, events: DataFrame, as_of: datetime, hold: timedelta = HOLD_PERIOD) -> DataFrame:
     """Add each line's ``state``: held during an open return, else matured after the hold period, else pending."""
     closed = events.where(on_topic("return", "rejected", "completed")).select("entity_key").distinct()
-    disputed = events.where(on_topic("return", "requested")).join(as_lookup(closed), "entity_key", "left_anti")
+    requested = events.where(on_topic("return", "requested")).select("entity_key", "line_id").distinct()
+    disputed = requested.join(as_lookup(closed), "entity_key", "left_anti")
     marked = earned.join(disputed.select("line_id", F.lit(True).alias("disputed")).distinct(), "line_id", "left")
     state = first_match({"held": F.col("disputed"), "matured": F.col("completed_at") <= as_of - hold}, "pending")
     return marked.withColumn("state", state).drop("disputed")

@@ -11,8 +11,8 @@ from tallyhouse.functions.geo import distance_km, has_coordinates
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.common import lines_of, stock_by
 from tallyhouse.operators.fulfilment.places import located_warehouses
+from tallyhouse.plans.allocation import match_in_order
 from tallyhouse.plans.frames import as_lookup, broadcast_if_small, materialize, union_all
-from tallyhouse.plans.matching import match_in_order
 from tallyhouse.plans.ordered import running_count, running_sum, scan
 
 SHELF = ["product_id", "warehouse_id"]

@@ -7,7 +7,7 @@ from tallyhouse.functions.commerce import free_stock
 from tallyhouse.functions.numbers import ceil_div, exact, floor_div
 from tallyhouse.operators.common import stock_by
 from tallyhouse.operators.inventory.levels import DEMAND_DAYS, HOLDING
-from tallyhouse.plans.matching import match_in_order
+from tallyhouse.plans.allocation import match_in_order
 
 SAFETY_DAYS = 7
 DEFAULT_LEAD_DAYS = 14

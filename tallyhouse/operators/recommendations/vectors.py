@@ -48,7 +48,7 @@ def nearest_neighbours(vectors: DataFrame, count: int = 10, target_recall: float
     random_block = F.pmod(F.xxhash64("vec_id"), max(1, math.ceil(size / block_size)))
     found = materialize(_compare(vectors.withColumn("block", random_block), count))
     if size > block_size:
-        ids, points = _draw(vectors, _ANCHOR_POOL + _CHECKED_VECTORS)
+        ids, points = _draw(vectors, size, _ANCHOR_POOL + _CHECKED_VECTORS)
         bars = materialize(_true_bars(vectors, ids[-_CHECKED_VECTORS:], points[-_CHECKED_VECTORS:], count))
         tables = 0
         while (recall := _recall(found, bars)) < target_recall:
@@ -65,9 +65,10 @@ def nearest_neighbours(vectors: DataFrame, count: int = 10, target_recall: float
     )
 
 
-def _draw(vectors: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and coordinates of a fixed number of vectors, the same ones on every run."""
-    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(count).toArrow()
+def _draw(vectors: DataFrame, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and coordinates of ``count`` of the ``size`` vectors, to serve as anchors; the same on every run."""
+    lot = F.xxhash64("vec_id") / 2.0**64 + 0.5
+    drawn = vectors.where(lot <= 2 * count / size).orderBy(lot).limit(count).toArrow()
     return drawn["vec_id"].to_numpy(), drawn["vector"].combine_chunks().flatten().to_numpy().reshape(len(drawn), -1)
 
 

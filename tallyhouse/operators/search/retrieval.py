@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import lookup, one_row_each
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import search_words
-from tallyhouse.plans.frames import as_lookup, materialize, with_costly
+from tallyhouse.plans.frames import as_lookup, broadcast_if_small, materialize, with_costly
 from tallyhouse.plans.ranking import top_per_key
 
 FIELD_WEIGHTS = {"name": 3, "description": 1, "brand": 1, "category_name": 1}
@@ -52,7 +52,7 @@ def match_all(asked: DataFrame, postings: DataFrame, *aggregates: Column) -> Dat
         .where(F.size("wanted") == F.col("slots"))
     )
     return (
-        postings.join(rarest, ["field", "word"])
+        postings.join(broadcast_if_small(materialize(rarest)), ["field", "word"])
         .select("phrase", "slots", *_FIELD, F.inline("wanted"))
         .join(postings, [*_FIELD, "word"])
         .groupBy("phrase", "slots", *_FIELD)

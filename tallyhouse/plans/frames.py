@@ -19,7 +19,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def is_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
     """Whether there are at most ``limit`` rows."""
-    return rows.limit(limit + 1).count() <= limit
+    return rows.count() <= limit
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -27,6 +27,12 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFram
     return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``wanted`` in all its columns. If few are wanted, nothing is shuffled."""
+    keys = broadcast_if_small(materialize(wanted.distinct()))
+    return rows.join(keys, wanted.columns, "left_semi").select(rows.columns)
+
+
 def as_lookup(aggregated: DataFrame) -> DataFrame:
     """Prepare a per-key aggregate for a join with rows among which one key may be hot.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import holds
-from tallyhouse.plans.frames import as_lookup, broadcast_if_small, is_small
+from tallyhouse.plans.frames import broadcast_if_small, is_small, matching
 from tallyhouse.plans.merging import resolve_conflicts
 from tallyhouse.plans.ranking import latest_per_key
 from tallyhouse.session import new_folder, shuffle_partitions
@@ -234,7 +234,7 @@ class KeyedTable(Table):
         ``where`` lets the scan skip files. Once a key meets it, all its later versions must meet it too.
         """
         rows = self._read_commits() if where is None else self._read_commits().where(where)
-        return self._latest(rows.join(as_lookup(wanted), wanted.columns, "left_semi").select(rows.columns))
+        return self._latest(matching(rows, wanted))
 
     def read_changes(self) -> DataFrame:
         """All rows written since the last compaction, outdated ones included. Needs no shuffle."""
@@ -251,6 +251,10 @@ class KeyedTable(Table):
     def _layout(self) -> dict:
         return super()._layout() | {"keys": self.keys, "version": self.version, "compact_every": self.compact_every}
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rows arrive evenly spread by key and fall into few partitions, so they are written where they are."""
+        return rows
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.version, "commit"]).drop("commit")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_match, holds, present
 from tallyhouse.functions.text import folder_name
 from tallyhouse.functions.times import DAY
-from tallyhouse.plans.frames import as_lookup, materialize, spread
+from tallyhouse.plans.frames import as_lookup, matching, materialize, spread
 from tallyhouse.plans.ranking import first_per_key
 from tallyhouse.sources.envelopes import parse_envelopes, to_facts
 from tallyhouse.sources.store import KeyedTable, Store, Table
@@ -113,7 +113,7 @@ def _with_stored_record(events: DataFrame, store: Store) -> DataFrame:
     keys = store.table("processed_keys")
     if not keys.exists():
         return events.withColumn("stored_record", F.lit(None).cast("long"))
-    known = keys.read().join(events.select("event_key"), "event_key", "left_semi")
+    known = matching(keys.read(), events.select("event_key"))
     return events.join(known.groupBy("event_key").agg(F.min("record_id").alias("stored_record")), "event_key", "left")
 
 

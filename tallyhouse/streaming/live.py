@@ -67,7 +67,7 @@ def update_online(changed_minutes: DataFrame, store: Store, token: str) -> None:
     holding = around(reach, 0).alias("window_start")
     recent = F.col("minute") >= overall(changed, F.min("minute") - reach * MINUTE)
     windows = (
-        minutes.read_matching(changed.select(around(reach, reach).alias("minute")).distinct(), recent)
+        minutes.read_matching(changed.select(around(reach, reach).alias("minute")), recent)
         .select("*", holding)
         .join(changed.select(holding).distinct(), "window_start", "left_semi")
         .groupBy("window_start")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_match, present
 from tallyhouse.functions.events import first_event, on_topic
 from tallyhouse.functions.times import DAY
-from tallyhouse.plans.frames import as_lookup, materialize
+from tallyhouse.plans.frames import as_lookup, matching, materialize
 from tallyhouse.sources.store import KeyedTable, Store
 
 PAYMENT_WINDOW = DAY
@@ -44,8 +44,8 @@ def update(batch: DataFrame, store: Store, token: str, as_of: datetime) -> None:
     """Keep the batch's events and decide their orders again, so that either side may arrive first and however late."""
     log = store.table("order_payment_events")
     log.append(batch.distinct(), token)
-    touched = as_lookup(log.read_written(token).select("order_id").distinct())
-    _table(store).upsert(match(materialize(log.read().join(touched, "order_id", "left_semi")), as_of), token)
+    histories = materialize(matching(log.read(), log.read_written(token).select("order_id")))
+    _table(store).upsert(match(histories, as_of), token)
 
 
 def expire_overdue(store: Store, as_of: datetime) -> None:

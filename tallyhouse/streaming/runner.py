@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.frames import materialize
+from tallyhouse.plans.frames import matching, materialize
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Store, Table, write_token
 
@@ -74,7 +74,7 @@ def first_seen(rows: DataFrame, seen: Table, token: str) -> DataFrame:
         whole_row = F.struct(*rows.columns).alias("row")
         arriving, stored = fresh.select(whole_row), seen.read().where(F.col("day").isin(days)).select(whole_row)
         # Finding the repeats first lets Spark stream the stored rows past a small batch instead of shuffling them.
-        fresh = arriving.join(stored.join(arriving, "row", "left_semi"), "row", "left_anti").select("row.*")
+        fresh = arriving.join(matching(stored, arriving), "row", "left_anti").select("row.*")
     seen.append(fresh, token)
     return seen.read_written(token)
 

@@ -55,7 +55,7 @@ def update(events: DataFrame, store: Store, token: str) -> None:
     if not table.exists():
         table.upsert(outcomes(events.distinct(), clock), token)
         return
-    open_entities = events.select(*_ENTITY).unionByName(_ever_held(table)).distinct()
+    open_entities = events.select(*_ENTITY).unionByName(_ever_held(table))
     stored = materialize(table.read_matching(open_entities))
     known = events.unionByName(stored.select(*_ARRIVAL)).distinct()
     decision = F.struct("event_id", "outcome", "released_at").alias("decision")
@@ -73,9 +73,9 @@ def give_up_on_held(store: Store) -> None:
 
 def outcome_table(store: Store) -> KeyedTable:
     """Every event's outcome, with delivered events, dead letters, duplicates and held events in separate folders."""
-    return store.keyed_table("sequenced_events", ["event_id"], partition_by=["outcome"], bulk=True)
+    return store.keyed_table("sequenced_events", ["event_id"], partition_by=["outcome"])
 
 
 def _ever_held(table: KeyedTable) -> DataFrame:
     """The entities that may have held events, found by reading only the small ``held`` folders."""
-    return table.read_changes().where(F.col("outcome") == "held").select(*_ENTITY).distinct()
+    return table.read_changes().where(F.col("outcome") == "held").select(*_ENTITY)

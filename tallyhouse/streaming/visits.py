@@ -71,7 +71,7 @@ def update(events: DataFrame, store: Store, token: str) -> None:
         table.upsert(join_visits(as_visits(new)).withColumn("withdrawn", F.lit(False)), token)
         return
     within_reach = F.col("ended_at") >= overall(new, F.min("event_time") - IDLE_GAP)
-    stored = materialize(_standing(table.read_matching(new.select("customer_id").distinct(), within_reach)))
+    stored = materialize(_standing(table.read_matching(new.select("customer_id"), within_reach)))
     current = materialize(join_visits(union_all([stored, as_visits(new)])))
     changed = current.join(stored, current.columns, "left_anti").withColumn("withdrawn", F.lit(False))
     replaced = stored.join(current, _VISIT, "left_anti").withColumn("withdrawn", F.lit(True))
