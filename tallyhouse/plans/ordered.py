@@ -19,7 +19,6 @@ from tallyhouse.session import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.tallyhouse.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 _HOT_KEYS_PER_TASK = 4
-_RANGES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -124,7 +123,7 @@ def scan(
     for one_pass in (*earlier_passes, measures):
         ordinary = ordinary.withColumns({name: measure.local(window) for name, measure in one_pass.items()})
         if hot is not None:
-            hot = _scan_in_ranges(hot, keys, order, one_pass)
+            hot = scan_in_ranges(hot, keys, order, **one_pass)
     return ordinary if hot is None else ordinary.unionByName(hot)
 
 
@@ -146,10 +145,13 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return (rows.where(~is_hot), rows.where(is_hot)) if hottest else (rows, None)
 
 
-def _scan_in_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
+def scan_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
-    range_count = _RANGES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    """``scan`` for rows whose keys are all known to be hot, or that have no keys: it goes straight to the ranges."""
+    if not keys:
+        return scan_in_ranges(rows.withColumn("_table", F.lit(0)), ["_table"], order, **measures).drop("_table")
+    range_count = shuffle_partitions(rows.sparkSession)
     # Range boundaries differ between evaluations, so the ranges are fixed before they are read twice.
     ranged = rows.repartitionByRange(range_count, *keys, *order)
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
@@ -165,7 +167,8 @@ def _scan_in_ranges(
 
     window = Window.partitionBy(*group).orderBy(*order)
     return (
-        ranged.withColumns({name: measure.local(window) for name, measure in measures.items()})
+        ranged.repartitionById(range_count, "_range")
+        .withColumns({name: measure.local(window) for name, measure in measures.items()})
         .join(carries, all_of(F.col(name).eqNullSafe(F.col("_carry")[name]) for name in group))
         .withColumns({name: measure.combine(F.col(name), F.col("_carry")[name]) for name, measure in measures.items()})
         .drop("_range", "_carry")

@@ -7,17 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import tallyhouse
+from tallyhouse import operators, streaming
 
 Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
     """Every public function of a ``jobs`` module. Each takes a session and the folder of the input tables."""
-    modules = pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse.")
     return {
         name: function
-        for module in modules
+        for package in (operators, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if module.name.endswith(".jobs")
         for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
         if function.__module__ == module.name and not name.startswith("_")
