@@ -1,11 +1,12 @@
 """Periods and durations. Dates are UTC; durations keep their fractions."""
 
+from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import all_of, as_column
+from tallyhouse.functions.columns import all_of, any_of, as_column
 
 MICROSECOND = timedelta(microseconds=1)
 MILLISECOND = timedelta(milliseconds=1)
@@ -40,6 +41,12 @@ def within(time: Column | str, start: Column | date | None, end: Column | date |
     return all_of(([] if start is None else [time >= start]) + ([] if end is None else [time < end]))
 
 
+def in_months(time: str, months: Sequence[date]) -> Column:
+    """Whether the time lies in one of the months, or in any if none is named. As ranges, this reaches the file scan."""
+    starts = [midnight(month.replace(day=1)) for month in months]
+    return any_of(within(time, start, (start + 31 * DAY).replace(day=1)) for start in starts) if starts else F.lit(True)
+
+
 def period_of(time: Column | str, grain: str) -> Column:
     """The first date of the day, week (from Monday), month, quarter or year that holds the time."""
     day = as_column(time).cast("date")

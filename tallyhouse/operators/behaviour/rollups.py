@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,19 +40,20 @@ def period_metrics(activity: DataFrame, grain: str) -> DataFrame:
 
 
 def refresh(events: DataFrame, store: Store, received_before: datetime | None = None) -> None:
-    """Recompute the dates that have had events since the last refresh, however long ago that was.
+    """Recompute the dates that have more rows than when they were last computed, whenever those were received.
 
-    The mark moves only after both tables are written, so a refresh that stops halfway is simply done again.
+    Counting reads only the times. The counts are stored after both tables are written, so a refresh that stops halfway
+    is simply done again.
     """
     progress = store.table("rollup_progress")
-    mark = progress.read().first()["received_through"] if progress.exists() else None
+    covered = dict(progress.read().collect()) if progress.exists() else {}
     visible = events.where(within("received_at", None, received_before))
-    fresh = visible if mark is None else visible.where(F.col("received_at") > F.timestamp_micros(F.lit(mark)))
-    last_received = dict(fresh.groupBy(F.to_date("event_time")).agg(F.unix_micros(F.max("received_at"))).collect())
-    if progress.exists() and not last_received:
+    counts = visible.groupBy(F.to_date("event_time")).count().collect()
+    grown = {day: rows for day, rows in counts if rows > covered.get(day, 0)}
+    if progress.exists() and not grown:
         return
 
-    dates = sorted(last_received)
+    dates = sorted(grown)
     touched = visible.where(F.to_date("event_time").isin(dates))
     if dates:
         # Says nothing new, but unlike the list of dates a range lets the scan skip files.
@@ -60,8 +62,9 @@ def refresh(events: DataFrame, store: Store, received_before: datetime | None =
     for grain in ROLLUP_TABLES:
         metrics = period_metrics(activity, grain).withColumn("date", F.to_date("period_start"))
         _rollup_table(store, grain).replace_partitions(metrics)
-    new_mark = F.lit(max(last_received.values(), default=None)).cast("long")
-    progress.replace(store.spark.range(0, 1, 1, 1).select(new_mark.alias("received_through")))
+    covered |= grown
+    counted = pa.table({"date": pa.array(covered.keys(), pa.date32()), "rows": pa.array(covered.values(), pa.int64())})
+    progress.replace(store.spark.createDataFrame(counted).coalesce(1))
 
 
 def stored_metrics(store: Store) -> DataFrame:

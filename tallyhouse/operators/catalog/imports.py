@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match, holds
-from tallyhouse.functions.numbers import or_zero
-from tallyhouse.plans.frames import as_lookup, overall, union_all
-from tallyhouse.plans.merging import merge
+from tallyhouse.plans.frames import as_lookup, union_all
+from tallyhouse.plans.merging import OWN_IDS_ABOVE, last_own_id, merge
 from tallyhouse.plans.ordered import running_count, scan
 from tallyhouse.plans.ranking import latest_per_key
 
@@ -31,6 +30,20 @@ def check_lines(parsed: DataFrame) -> DataFrame:
     return parsed.select("record_id", "sku", "name", "brand", price.alias("list_price"), error.alias("error"))
 
 
+def retire_overtaken_drafts(catalog: DataFrame, as_of: datetime) -> DataFrame:
+    """Soft-delete the products that an earlier import added and whose SKU the shop has since got itself.
+
+    They keep their id, so that it is never used again, and add it to their SKU, which keeps SKUs unique.
+    """
+    is_added = F.col("product_id") > OWN_IDS_ABOVE
+    overtaken = catalog.where(is_added).join(catalog.where(~is_added), "sku", "left_semi")
+    retired = overtaken.select(
+        "product_id", F.concat_ws("~", "sku", "product_id").alias("sku"), F.lit(as_of).alias("deleted_at")
+    )
+    added = merge(catalog.where(is_added), retired, ["product_id"], ["sku", "deleted_at"], insert=False)
+    return catalog.where(~is_added).unionByName(added)
+
+
 def winning_lines(checked: DataFrame, catalog: DataFrame) -> DataFrame:
     """The last error-free line of each SKU, and whether it ``is_new`` to the catalog."""
     winners = latest_per_key(checked.where(F.col("error").isNull()), ["sku"], ["record_id"])
@@ -39,10 +52,10 @@ def winning_lines(checked: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def apply_import(catalog: DataFrame, winners: DataFrame, as_of: datetime) -> DataFrame:
-    """The catalog with known SKUs updated and new ones added as drafts, numbered on from the highest id."""
+    """The catalog with known SKUs updated and new ones added as drafts, under ids that the shop will never use."""
     updated = merge(catalog, winners.select("sku", *IMPORTED_COLUMNS), ["sku"], IMPORTED_COLUMNS, insert=False)
     created = scan(winners.where("is_new"), [], ["sku"], number=running_count()).select(
-        (F.col("number") + or_zero(overall(catalog, F.max("product_id")))).alias("product_id"),
+        (F.col("number") + last_own_id(catalog, "product_id")).alias("product_id"),
         "sku",
         *IMPORTED_COLUMNS,
         F.lit(NEW_PRODUCT_STATUS).alias("status"),

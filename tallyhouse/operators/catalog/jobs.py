@@ -60,7 +60,7 @@ def product_bulk_import(
     Also writes ``import_summary`` and ``import_errors`` as CSV. Importing again leaves the catalog as it is.
     """
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    catalog = store.table("products").read_or(shop.products)
+    catalog = imports.retire_overtaken_drafts(store.working_copy("products", shop.products, "product_id"), as_of)
     checked = materialize(imports.check_lines(parse_csv(shop.landing, CATALOG)))
     winners = materialize(imports.winning_lines(checked, catalog))
     imported = store.publish("products", imports.apply_import(catalog, winners, as_of))

@@ -40,7 +40,7 @@ def stock_ledger_rebuild(spark: SparkSession, data_dir: str, output_dir: str | N
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
     inventory = store.working_copy("inventory", shop.inventory, "inventory_id")
     balances = store.publish("stock_movements", ledger.running_balances(shop.service))
-    rebuilt = materialize(ledger.rebuilt_levels(balances, inventory))
+    rebuilt = materialize(ledger.rebuilt_levels(balances, shop.inventory))
     store.table("inventory").replace(_corrected(inventory, rebuilt, "quantity_available", "balance"))
     return rebuilt
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match, holds, present
 from tallyhouse.functions.events import has_status
-from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.parsing import plain_date, plain_time
 from tallyhouse.functions.times import utc
-from tallyhouse.plans.frames import overall, union_all
-from tallyhouse.plans.merging import merge
+from tallyhouse.plans.frames import union_all
+from tallyhouse.plans.merging import last_own_id, merge
 from tallyhouse.plans.ordered import running_count, scan
 from tallyhouse.plans.ranking import first_per_key
 from tallyhouse.sources.changes import current_rows, image_field, snapshot_rows, stable_uuid
@@ -68,14 +67,14 @@ def new_mappings(migrated: DataFrame, id_map: DataFrame | None, accounts: DataFr
         unmapped = unmapped.join(id_map, "entity_id", "left_anti")
         taken.append(id_map.select("customer_id"))
     numbered = scan(unmapped, [], ["entity_id"], number=running_count(~present("customer_id")))
-    next_free = or_zero(overall(union_all(taken), F.max("customer_id"))) + F.col("number")
+    next_free = last_own_id(union_all(taken), "customer_id") + F.col("number")
     return numbered.withColumn("customer_id", F.coalesce("customer_id", next_free)).drop("number")
 
 
 def load(accounts: DataFrame, migrated: DataFrame, id_map: DataFrame) -> DataFrame:
     """The accounts with the migrated customers merged in. Existing accounts change only in email and names."""
-    changes = migrated.drop("customer_id").join(id_map, "entity_id").select(
-        "customer_id",
+    changes = migrated.join(id_map.withColumnRenamed("customer_id", "mapped_id"), "entity_id").select(
+        F.coalesce("customer_id", "mapped_id").alias("customer_id"),
         *UPDATED_COLUMNS,
         "date_of_birth",
         "created_at",

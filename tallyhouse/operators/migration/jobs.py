@@ -26,7 +26,7 @@ def legacy_customer_migration(spark: SparkSession, data_dir: str, output_dir: st
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
     changes = set_aside_ill_formed(parse_changes(shop.landing), store)
     migrated = materialize(customers.transform(changes, shop.shoppers))
-    accounts, id_map = store.table("shoppers").read_or(shop.shoppers), store.table("customer_id_map")
+    accounts, id_map = store.working_copy("shoppers", shop.shoppers, "customer_id"), store.table("customer_id_map")
     id_map.append(customers.new_mappings(migrated, id_map.read_or(None), accounts))
     loaded = store.publish("shoppers", customers.load(accounts, migrated, id_map.read()))
     customers.verify_counts(migrated, loaded)

@@ -54,7 +54,7 @@ def data_retention(
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
 
     def source(dataset: str) -> DataFrame:
-        return retention.carts(shop.storefront) if dataset == "carts" else shop.read(dataset)
+        return materialize(retention.carts(shop.storefront)) if dataset == "carts" else shop.read(dataset)
 
     policies = retention.standard_policies(as_of)
     return union_all(retention.enforce(policy, source(policy.dataset), store) for policy in policies)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.events import of_type
-from tallyhouse.functions.times import DAY, month_of, years_before
-from tallyhouse.plans.frames import materialize
+from tallyhouse.functions.times import DAY, in_months, month_of, years_before
 from tallyhouse.sources.store import Store
 
 
@@ -41,26 +40,30 @@ def carts(events: DataFrame) -> DataFrame:
 
 
 def enforce(policy: Policy, source: DataFrame, store: Store) -> DataFrame:
-    """Apply the policy to the stored copy of a dataset and count its items by month and action.
+    """Make a dataset's stored copy hold the source's items that have not expired, and count all by month and action.
 
-    The copy is made from ``source`` on the first run. Only months with expired items are rewritten. Items are archived
-    before they leave the copy, and never twice, so a run may stop anywhere.
+    Only the months in which the two differ are rewritten. Items are archived before they leave the copy, and never
+    twice, so a run may stop anywhere.
     """
     copy = store.table(f"retained_{policy.dataset}", partition_by=["month"], bulk=True)
+    items = source.withColumn("month", month_of(policy.time))
+    if policy.archive_key:
+        archive = store.table(f"archived_{policy.dataset}", partition_by=["month"], bulk=True)
+        archive.append_new(items.where(policy.expired), [policy.archive_key])
+
+    kept = items.where(~policy.expired)
     if not copy.exists():
-        copy.replace(source.withColumn("month", month_of(policy.time)))
-    items = copy.read()
+        copy.replace(kept)
+    elif months := sorted({month for month, *_ in _checksums(kept) ^ _checksums(copy.read())}):
+        copy.replace_partitions(kept.where(in_months(policy.time, months)), emptied=months)
+
     action = F.when(policy.expired, "archive" if policy.archive_key else "drop").otherwise("keep")
-    summary = materialize(
-        items.groupBy(F.lit(policy.dataset).alias("dataset"), "month", action.alias("action")).agg(
-            F.count("*").alias("item_count"), F.min(policy.time).alias("oldest"), F.max(policy.time).alias("newest")
-        )
+    return items.groupBy(F.lit(policy.dataset).alias("dataset"), "month", action.alias("action")).agg(
+        F.count("*").alias("item_count"), F.min(policy.time).alias("oldest"), F.max(policy.time).alias("newest")
     )
-    months = [row.month for row in summary.where(F.col("action") != "keep").select("month").collect()]
-    if months:
-        affected = items.where(F.col("month").isin(months))
-        if policy.archive_key:
-            archive = store.table(f"archived_{policy.dataset}", partition_by=["month"], bulk=True)
-            archive.append_new(affected.where(policy.expired), [policy.archive_key])
-        copy.replace_partitions(affected.where(~policy.expired), emptied=months)
-    return summary
+
+
+def _checksums(items: DataFrame) -> set[tuple]:
+    """Each month with the number of its rows and the sum of their hashes."""
+    row_hash = F.xxhash64(*(part for name in items.columns for part in (name, F.isnull(name))))
+    return set(items.groupBy("month").agg(F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).collect())

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match
-from tallyhouse.plans.frames import union_all
+from tallyhouse.plans.frames import overall, union_all
+
+# Rows that a job adds to its copy of a table are numbered from here, far beyond the ids that the source hands out.
+OWN_IDS_ABOVE = 10**15
 
 
 def merge(
@@ -39,6 +42,46 @@ def merge(
     return joined.withColumns(merged).select(target.columns)
 
 
+def last_own_id(rows: DataFrame, key: str) -> Column:
+    """The id after which a job may number the rows that it adds to a copy, clear of present and future source rows."""
+    return F.greatest(overall(rows, F.max(key)), F.lit(OWN_IDS_ABOVE))
+
+
+def column_hashes(rows: DataFrame, key: str) -> DataFrame:
+    """Each key with a hash of each of its other columns."""
+    return rows.select(key, *(_value_hash(F.col(name)).alias(name) for name in rows.columns if name != key))
+
+
+def follow_source(copy: DataFrame, source: DataFrame, source_before: DataFrame, key: str) -> DataFrame:
+    """A copy that jobs have changed, with the changes that its source has had since ``source_before`` was hashed.
+
+    A value that changed in the source replaces the copy's; the copy's other values stay. Rows come and go with the
+    source, except those that it never had, which a job added.
+    """
+    others = [name for name in source.columns if name != key]
+    ours, theirs, before = F.col("ours"), F.col("theirs"), F.col("before")
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(key, F.struct(*others).alias(name))
+
+    def merged(name: str) -> Column:
+        stays = theirs.isNull() | (ours.isNotNull() & (before[name] == _value_hash(theirs[name])))
+        return F.when(stays, ours[name]).otherwise(theirs[name])
+
+    return (
+        packed(copy, "ours")
+        .join(packed(source_before, "before"), key, "left")
+        .join(packed(source, "theirs"), key, "full")
+        .where(theirs.isNotNull() | before.isNull())
+        .select(*(key if name == key else merged(name).alias(name) for name in source.columns))
+    )
+
+
+def _value_hash(value: Column) -> Column:
+    """Hashing skips nulls, also inside lists and structs, so the value's JSON text is hashed along with it."""
+    return F.xxhash64(F.to_json(F.array(value)), value)
+
+
 def resolve_conflicts(
     ours: DataFrame, theirs: DataFrame, keys: Sequence[str], newer: str | None = None, counters: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The few file operations that output tables need, on whichever file system Spark uses for a path."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -33,9 +35,12 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        """Create a short UTF-8 file; fails if it exists."""
-        stream = self._system.create(self._path(path), False)
+        """Create a short UTF-8 file that appears whole or not at all; fails if it exists."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
+        if self.exists(path) or not self._system.rename(draft, self._path(path)):
+            raise FileExistsError(path)

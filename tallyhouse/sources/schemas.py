@@ -72,4 +72,13 @@ SCHEMAS = {
         stop_processing boolean, customer_limit int, total_limit int, budget decimal(18,2), transit_days int
     """,
     "embeddings": "vec_id long, embedding array<float>",
+    "content_pages": """
+        content_id long, content_type string, title string, body string, tags array<string>, status string,
+        created_at timestamp, updated_at timestamp, deleted_at timestamp
+    """,
+    "referrals": "referral_id long, referrer_id long, referee_id long, created_at timestamp, expires_at timestamp",
+    "banner_events": """
+        event_id long, action string, event_time timestamp, received_at timestamp, banner_code string, placement string,
+        variant string, session_id string, customer_id long, device_type string
+    """,
 }

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import prepare
 from tallyhouse.sources.schemas import SCHEMAS
 
+# By default Spark skips files that are a week older than the newest one, such as a backfill moved into place.
+_ANY_FILE_AGE = "365000d"
+
 
 def read_table(
     spark: SparkSession, location: str, schema: str, file_format: str = "parquet", **options: str
@@ -45,6 +48,9 @@ class Shop:
     nodes = _table("tree_nodes")
     rules = _table("commerce_rules")
     embeddings = _table("embeddings")
+    content = _table("content_pages")
+    referrals = _table("referrals")
+    banners = _table("banner_events")
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = prepare(spark)
@@ -55,8 +61,8 @@ class Shop:
         return read_table(self.spark, f"{self.data_dir}/{name}.parquet", SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream that picks up files as they are added."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """A table as a stream that picks up files as they are added, however old their modification time."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Written as a glob, the path may name a single file as well as a folder.

@@ -1,13 +1,15 @@
 """Output tables on plain files that are safe to read while written and safe to rerun after a stop.
 
-Every write goes to a new folder, ``<table>/commit=<number>.<mode>[.<token>]``, and counts once Spark has put its
-``_SUCCESS`` marker there. Readers therefore see a write whole or not at all, and a job may read the table it is
-replacing. Nothing is ever deleted: ``Table.obsolete_folders`` lists what housekeeping may remove. A table has one
-writer at a time.
+Every write goes to a new folder, ``<table>/commit=<number>-<suffix>``, and counts once ``<table>/_log/<number>.json``
+lists it among the folders that make up the table. Readers therefore see a write whole or not at all, and a job may read
+the table it is replacing. Nothing is ever deleted: ``Table.obsolete_folders`` lists what housekeeping may remove. A
+table has one writer at a time.
 """
 
 import hashlib
 import json
+import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -16,36 +18,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import holds
-from tallyhouse.plans.frames import broadcast_if_small, is_small, matching
-from tallyhouse.plans.merging import resolve_conflicts
+from tallyhouse.plans.frames import broadcast_if_small, is_small, materialize
+from tallyhouse.plans.merging import column_hashes, follow_source
 from tallyhouse.plans.ranking import latest_per_key
 from tallyhouse.session import new_folder, shuffle_partitions
 from tallyhouse.sources.files import Files
 
 REPORT_FILE_ROWS = 1_000_000
 
-_FULL, _APPEND, _PARTITIONS = "full", "append", "partitions"
-_DESCRIPTION_FILE = "_table.json"
+_FULL, _APPEND, _PARTITIONS, _MERGE = "full", "append", "partitions", "merge"
+_REMEMBERED_TOKENS = 100
+_LISTED_VALUES = 200
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _FORMAT_OPTIONS = {"csv": {"header": "true", "escape": '"', "multiLine": "true", **_KEEP_SPACES}}
 
 
 def write_token(*identity: object) -> str:
-    """A name for one logical write. A table skips a write whose token it already holds, as when a step is retried."""
+    """A name for one logical write. A table skips a write with the token of a recent one, as when a step is retried."""
     return hashlib.sha256(repr(identity).encode()).hexdigest()[:24]
 
 
-class _Commit(NamedTuple):
-    number: int
-    mode: str
-    token: str
-    folder: str
+class _Part(NamedTuple):
+    """A commit's folder, the number of writes merged into it, and its partitions that still count; None for all."""
+
+    name: str
+    writes: int = 1
+    partitions: Sequence[str] | None = None
+
+
+class _Version(NamedTuple):
+    number: int = 0
+    parts: Sequence[_Part] = ()
+    tokens: Sequence[tuple[str, str]] = ()
+    schema: dict | None = None
+    layout: dict | None = None
 
 
 class Table:
     """A table that is replaced whole, replaced by partition or appended to.
 
     ``bulk`` is for partitioned tables as large as their source: they are laid out in a single pass over the rows.
+
+    Every ``merge_every`` appended folders of one size are merged into one, so the number of folders and the times that
+    a row is rewritten grow only with the logarithm of the appends. Merged rows are sorted by ``lookup_by``, which lets
+    ``read_matching`` skip most of them. Rows that agree with one of the sibling table ``withdrawn_in`` are not read.
     """
 
     def __init__(
@@ -56,6 +72,9 @@ class Table:
         sort_by: Sequence[str] = (),
         file_format: str = "parquet",
         bulk: bool = False,
+        merge_every: int = 8,
+        lookup_by: str | None = None,
+        withdrawn_in: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -63,24 +82,39 @@ class Table:
         self.sort_by = sort_by
         self.file_format = file_format
         self.bulk = bulk
+        self.merge_every = merge_every
+        self.lookup_by = lookup_by
+        self.withdrawn_in = withdrawn_in
         self._files = Files(spark, path)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_commits())
+        return self._files.exists(self._log_entry(1))
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned DataFrame."""
-        return self._read_commits().drop("commit")
+        return self._current(self._read_parts())
 
     def read_or(self, initial: DataFrame | None) -> DataFrame | None:
         """The table, or ``initial`` before its first write."""
         return self.read() if self.exists() else initial
 
     def read_written(self, token: str) -> DataFrame:
-        """The rows that were written with the token."""
-        folders = [commit.folder for commit in self._live_commits() if commit.token == token]
-        return self._read_commits(folders).drop("commit")
+        """The rows that a recent write with the token added."""
+        return self._read_parts([_Part(dict(self._version().tokens)[token])]).drop("commit")
+
+    def read_matching(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in all its columns, nulls included.
+
+        If few are wanted, the table is not shuffled. ``where`` is a further condition that lets the scan skip files.
+        """
+        keys = materialize(wanted.distinct())
+        rows = self._read_parts() if where is None else self._read_parts().where(where)
+        if self.lookup_by in wanted.columns:
+            rows = rows.where(_among_values(keys, self.lookup_by))
+        key = F.struct(*wanted.columns)
+        keys = broadcast_if_small(keys.select(key.alias("_wanted")))
+        return self._current(rows.join(keys, key == F.col("_wanted"), "left_semi"))
 
     def replace(self, rows: DataFrame, token: str = "") -> None:
         """Publish the rows as the table's new version."""
@@ -96,87 +130,126 @@ class Table:
 
     def append(self, rows: DataFrame, token: str = "") -> None:
         """Add the rows."""
-        self._write(rows, _APPEND, token)
-
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        while token not in dict((version := self._version()).tokens):
+            newest = version.parts[-self.merge_every :]
+            if len(newest) < self.merge_every or newest[0].writes != newest[-1].writes:
+                self._write(rows, _APPEND, token)
+                return
+            self._write(self._merged(self._read_parts(newest)), _MERGE, "")
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str], token: str = "") -> None:
         """Add the rows whose keys the table does not hold yet."""
-        self.append(rows.join(self.read(), list(keys), "left_anti") if self.exists() else rows)
+        if self.exists():
+            held = self.read_matching(rows.select(*keys)) if self.lookup_by else self.read()
+            rows = rows.join(held, list(keys), "left_anti").select(rows.columns)
+        self.append(rows, token)
 
     def current_folders(self) -> list[str]:
         """The folders that hold the table's current files, for readers other than Spark."""
-        commits = self._live_commits()
-        if len(commits) == 1 or all(commit.mode != _PARTITIONS for commit in commits):
-            return [commit.folder for commit in commits]
-        partitions: dict[str, list[str]] = {}
-        for commit in commits:
-            for name in self._partition_names(commit):
-                earlier = partitions.get(name, []) if commit.mode == _APPEND else []
-                partitions[name] = [*earlier, f"{commit.folder}/{name}"]
-        return [folder for folders in partitions.values() for folder in folders] or [commits[-1].folder]
+        return self._folders(self._version().parts)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded writes and partitions, and abandoned writes, oldest first.
 
         They may be removed in that order once the readers that started on them have ended.
         """
-        live, obsolete = self._live_commits(), []
-        if not live:
-            return obsolete
-        current = set(self.current_folders())
-        for commit in self._commits():
-            if commit.number < live[-1].number and commit.folder not in current:
-                partitions = {f"{commit.folder}/{name}" for name in self._partition_names(commit)}
-                obsolete += sorted(partitions - current) if partitions & current else [commit.folder]
-        return obsolete
-
-    def description(self) -> dict:
-        """The ``schema`` and ``layout`` that the last write recorded."""
-        commits = self._live_commits()
-        if not commits:
-            raise FileNotFoundError(f"No completed write under {self.path}")
-        return json.loads(self._files.read_text(f"{commits[-1].folder}/{_DESCRIPTION_FILE}"))
+        version, obsolete = self._version(), []
+        current = {part.name: part.partitions for part in version.parts}
+        for name in sorted(self._files.names(self.path, "commit=")):
+            if name not in current and name < self._commit_prefix(version.number + 1):
+                obsolete.append(_Part(name))
+            elif current.get(name):
+                obsolete.append(_Part(name, partitions=sorted({*self._partition_names(name)} - {*current[name]})))
+        return self._folders(obsolete)
+
+    def written_layout(self) -> dict:
+        """The options that the table was last written with."""
+        return self._version(required=True).layout
 
     def _layout(self) -> dict:
-        return {name: getattr(self, name) for name in ("partition_by", "sort_by", "file_format", "bulk")}
-
-    def _partition_names(self, commit: _Commit) -> list[str]:
-        return self._files.names(commit.folder, f"{self.partition_by[0]}=") if self.partition_by else []
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for name in self._files.names(self.path, "commit="):
-            number, mode, *token = name.removeprefix("commit=").split(".")
-            commits.append(_Commit(int(number), mode, "".join(token), f"{self.path}/{name}"))
-        return sorted(commits)
-
-    def _live_commits(self) -> list[_Commit]:
-        """The completed writes from the last full version on, oldest first."""
-        live = []
-        for commit in reversed(self._commits()):
-            if self._files.exists(f"{commit.folder}/_SUCCESS"):
-                live.insert(0, commit)
-                if commit.mode == _FULL:
-                    break
-        return live
-
-    def _read_commits(self, folders: list[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(self.description()["schema"]).add("commit", "string")
+        names = ("partition_by", "sort_by", "file_format", "bulk", "merge_every", "lookup_by", "withdrawn_in")
+        return {name: getattr(self, name) for name in names}
+
+    def _log_entry(self, number: int) -> str:
+        return f"{self.path}/_log/{number:09d}.json"
+
+    @staticmethod
+    def _commit_prefix(number: int) -> str:
+        return f"commit={number:09d}-"
+
+    def _version(self, required: bool = False) -> _Version:
+        """The last entry of the log. Entries are numbered without gaps, so it is found without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._log_entry(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        if beyond == 1:
+            if required:
+                raise FileNotFoundError(f"No completed write under {self.path}")
+            return _Version()
+        last = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_free) - 1
+        version = _Version(**json.loads(self._files.read_text(self._log_entry(last))))
+        return version._replace(parts=[_Part(*part) for part in version.parts])
+
+    def _partition_names(self, commit: str) -> list[str]:
+        return self._files.names(f"{self.path}/{commit}", f"{self.partition_by[0]}=")
+
+    def _folders(self, parts: Iterable[_Part]) -> list[str]:
+        return [
+            f"{self.path}/{part.name}/{partition}".removesuffix("/")
+            for part in parts
+            for partition in ([""] if part.partitions is None else part.partitions)
+        ]
+
+    def _read_parts(self, parts: Sequence[_Part] = ()) -> DataFrame:
+        """The rows of some or all parts, each with its ``commit``; later ones sort higher."""
+        version = self._version(required=True)
+        schema = StructType.fromJson(version.schema).add("commit", "string")
         options = {"basePath": self.path, **_FORMAT_OPTIONS.get(self.file_format, {})}
-        rows = self.spark.read.load(folders or self.current_folders(), self.file_format, schema, **options)
+        rows = self.spark.read.load(self._folders(parts or version.parts), self.file_format, schema, **options)
         return rows.select(schema.names)
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.drop("commit")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        rows = self._merged(rows)
+        sibling = self.withdrawn_in and Table(self.spark, f"{self.path.rpartition('/')[0]}/{self.withdrawn_in}")
+        if not sibling or not sibling.exists():
+            return rows
+        withdrawn = sibling.read()
+        return rows.join(withdrawn, withdrawn.columns, "left_anti").select(rows.columns)
+
     def _write(self, rows: DataFrame, mode: str, token: str, emptied: Iterable[object] = ()) -> None:
-        if token and any(commit.token == token for commit in self._live_commits()):
+        before = self._version()
+        if token in dict(before.tokens):
             return
-        number = max((commit.number for commit in self._commits()), default=0) + 1
-        folder = f"{self.path}/commit=" + ".".join(filter(None, (f"{number:09d}", mode, token)))
-        description = {"schema": rows.schema.jsonValue(), "layout": self._layout()}
-        self._files.write_text(f"{folder}/{_DESCRIPTION_FILE}", json.dumps(description))
-        for value in emptied:
-            self._files.make_folder(f"{folder}/{self.partition_by[0]}={value}")
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        options |= _FORMAT_OPTIONS.get(self.file_format, {})
-        self._laid_out(rows).write.save(folder, self.file_format, "append", list(self.partition_by), **options)
+        new = _Part(self._commit_prefix(before.number + 1) + uuid.uuid4().hex[:8])
+        writer = (self._laid_out_for_lookups(rows) if mode == _MERGE else self._laid_out(rows)).write
+        writer.options(**_FORMAT_OPTIONS.get(self.file_format, {}))
+        writer.save(f"{self.path}/{new.name}", self.file_format, partitionBy=list(self.partition_by))
+
+        kept = before.parts if mode == _APPEND else []
+        if mode == _MERGE:
+            kept = before.parts[: -self.merge_every]
+            new = new._replace(writes=self.merge_every * before.parts[-1].writes)
+        elif mode == _PARTITIONS:
+            replaced = {*self._partition_names(new.name), *(f"{self.partition_by[0]}={value}" for value in emptied)}
+            for part in before.parts:
+                if left := {*(part.partitions or self._partition_names(part.name))} - replaced:
+                    kept.append(part._replace(partitions=sorted(left)))
+        tokens = [*before.tokens, (token, new.name)][-_REMEMBERED_TOKENS:] if token else before.tokens
+        after = _Version(before.number + 1, [*kept, new], tokens, rows.schema.jsonValue(), self._layout())
+        self._files.write_text(self._log_entry(after.number), json.dumps(after._asdict()))
+
+    def _laid_out_for_lookups(self, rows: DataFrame) -> DataFrame:
+        if not self.lookup_by:
+            return rows.hint("rebalance", *self.partition_by)
+        order = [*self.partition_by, self.lookup_by]
+        return rows.repartitionByRange(*order, _row_hash(rows)).sortWithinPartitions(*order)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Cut the rows into ranges, so that a partition gets few files and a large one is written by many tasks."""
@@ -185,77 +258,55 @@ class Table:
             return rows
         if self.bulk:
             return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*layout)
-        row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
         if self.file_format == "parquet" or not self.partition_by:
-            return rows.repartitionByRange(tasks, *layout, row_hash).sortWithinPartitions(*layout)
+            return rows.repartitionByRange(tasks, *layout, _row_hash(rows)).sortWithinPartitions(*layout)
         # People open these reports, so a partition stays one file until it is too large for a spreadsheet.
         sizes = rows.groupBy(F.struct(*self.partition_by).alias("_partition")).agg(F.count("*").alias("_rows"))
         sized = rows.join(broadcast_if_small(sizes), F.struct(*self.partition_by) == F.col("_partition"))
-        piece = F.pmod(row_hash, F.ceil(F.col("_rows") / REPORT_FILE_ROWS))
+        piece = F.pmod(_row_hash(rows), F.ceil(F.col("_rows") / REPORT_FILE_ROWS))
         return sized.repartition(tasks, *self.partition_by, piece).select(rows.columns).sortWithinPartitions(*layout)
 
 
 class KeyedTable(Table):
     """A table with one current row per non-null key, updated by writing only the rows that change.
 
-    Reading keeps, per key, the row with the highest ``version`` columns and then the one written last. Every
-    ``compact_every`` writes, the changes are folded into a full version, which bounds the cost of reading.
+    Reading keeps, per key, the row with the highest ``version`` columns and then the one written last. So the columns
+    given to ``read_matching`` must never change for a key, and once a key meets its ``where``, it must go on doing so.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        version: Sequence[str] = (),
-        compact_every: int = 20,
-        **layout,
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: Sequence[str] = (), **layout):
         super().__init__(spark, path, **layout)
         self.keys = keys
         self.version = version
-        self.compact_every = compact_every
 
     def read(self) -> DataFrame:
         """The current row of every key. While few keys have changed, the others are not shuffled."""
-        rows, changes = self._read_commits(), self._live_commits()[1:]
-        if not changes:
+        parts = self._version(required=True).parts
+        rows, keys = self._read_parts(parts), list(self.keys)
+        if len(parts) == 1:
             return rows.drop("commit")
-        keys = list(self.keys)
-        changed = self._read_commits([commit.folder for commit in changes]).select(keys)
+        changed = self._read_parts(parts[1:]).select(keys)
         if not is_small(changed):
-            return self._latest(rows)
+            return self._merged(rows)
         untouched = rows.join(F.broadcast(changed), keys, "left_anti").select(rows.columns).drop("commit")
-        return untouched.unionByName(self._latest(rows.join(F.broadcast(changed), keys, "left_semi")))
-
-    def read_matching(self, wanted: DataFrame, where: Column | None = None) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns must never change for a key.
-
-        ``where`` lets the scan skip files. Once a key meets it, all its later versions must meet it too.
-        """
-        rows = self._read_commits() if where is None else self._read_commits().where(where)
-        return self._latest(matching(rows, wanted))
+        return untouched.unionByName(self._merged(rows.join(F.broadcast(changed), keys, "left_semi")))
 
     def read_changes(self) -> DataFrame:
-        """All rows written since the last compaction, outdated ones included. Needs no shuffle."""
-        return super().read()
+        """The current rows along with outdated ones that no merge has dropped yet. Needs no shuffle."""
+        return self._read_parts().drop("commit")
 
     def upsert(self, rows: DataFrame, token: str = "") -> None:
         """Insert or replace rows, of which there must be at most one per key."""
-        if len(self._live_commits()) < self.compact_every:
-            self.append(rows, token)
-        else:
-            stored = self.read().withColumn("commit", F.lit(0))
-            self.replace(self._latest(stored.unionByName(rows.withColumn("commit", F.lit(1)))), token)
+        self.append(rows, token)
 
     def _layout(self) -> dict:
-        return super()._layout() | {"keys": self.keys, "version": self.version, "compact_every": self.compact_every}
+        return super()._layout() | {"keys": self.keys, "version": self.version}
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rows arrive evenly spread by key and fall into few partitions, so they are written where they are."""
         return rows
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [*self.version, "commit"]).drop("commit")
 
 
@@ -268,7 +319,7 @@ class Store:
 
     def open(self, name: str) -> Table:
         """An existing table, with the layout and keys that it was written with."""
-        layout = self.table(name).description()["layout"]
+        layout = self.table(name).written_layout()
         return self.keyed_table(name, **layout) if "keys" in layout else self.table(name, **layout)
 
     def table(self, name: str, **layout) -> Table:
@@ -280,12 +331,33 @@ class Store:
         return KeyedTable(self.spark, f"{self.path}/{name}", keys, **layout)
 
     def working_copy(self, name: str, source: DataFrame, key: str) -> DataFrame:
-        """The stored copy of a source table, plus the source rows that are new or have a later ``updated_at``."""
-        table, newer = self.table(name), "updated_at" if "updated_at" in source.columns else None
-        return resolve_conflicts(table.read(), source, [key], newer) if table.exists() else source
+        """The stored copy of a source table, brought up to date (see ``follow_source``); at first the source itself.
+
+        ``<name>_source_hashes`` remembers what the source held. It is written last, so after a stop the same changes
+        are simply taken again.
+        """
+        copy, hashes = self.table(name), self.table(f"{name}_source_hashes")
+        if copy.exists():
+            copy.replace(follow_source(copy.read(), source, hashes.read(), key))
+        hashes.replace(column_hashes(source, key))
+        return copy.read_or(source)
 
     def publish(self, name: str, rows: DataFrame, **layout) -> DataFrame:
         """Replace a table and return what is now stored, so that further steps do not compute it again."""
         table = self.table(name, **layout)
         table.replace(rows)
         return table.read()
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    return F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind))
+
+
+def _among_values(rows: DataFrame, name: str) -> Column:
+    """A condition that every value of the column meets, in a form that a file scan can test against its statistics."""
+    column = F.col(name)
+    values = rows.select(name).dropna().distinct().limit(_LISTED_VALUES + 1).toArrow()[name].to_pylist()
+    if len(values) <= _LISTED_VALUES:
+        return column.isin(values) | column.isNull()
+    bounds = rows.agg(F.min(name), F.max(name)).toArrow()
+    return column.between(*(bound[0].as_py() for bound in bounds)) | column.isNull()

@@ -60,7 +60,7 @@ def signals(storefront: DataFrame, service: DataFrame) -> DataFrame:
 def update(batch: DataFrame, store: Store, token: str) -> None:
     """Add a batch to the window counts and publish the alerts anew, which corrects or withdraws earlier ones."""
     kinds = (*_storefront_kinds(), *_service_kinds())
-    increments = first_seen(batch, store.table("alert_signals_seen"), token).groupBy("window_start").agg(
+    increments = first_seen(batch, store, "alert_signals_seen", token).groupBy("window_start").agg(
         money_total("amount").alias("gmv"), *(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds)
     )
     counts = add_to_totals(increments, store.table("alert_window_counts"), "window_start", token)

@@ -1,23 +1,22 @@
 """Storing raw events as facts exactly once, and giving rejected ones another chance."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import first_match, holds, present
 from tallyhouse.functions.text import folder_name
-from tallyhouse.functions.times import DAY
-from tallyhouse.plans.frames import as_lookup, matching, materialize, spread
+from tallyhouse.plans.frames import as_lookup, materialize, spread
 from tallyhouse.plans.ranking import first_per_key
 from tallyhouse.sources.envelopes import parse_envelopes, to_facts
 from tallyhouse.sources.store import KeyedTable, Store, Table
+from tallyhouse.streaming.runner import first_seen
 
 MAX_REPLAYS = 3
 RENAMED_TYPES = {"payment.confirmed": "payment.processed"}
+_SUPERSEDED = "superseded_records"
+_RELAYED = "distinct_service_events"
 
 
 def ingest(records: DataFrame, store: Store, token: str) -> None:
@@ -32,15 +31,16 @@ def ingest(records: DataFrame, store: Store, token: str) -> None:
 
     winners = _with_stored_record(first_per_key(parsed.where(~present("reason")), ["event_key"], ["record_id"]), store)
     accepted = materialize(winners.where(~holds(F.col("stored_record") <= F.col("record_id"))))
-    _fact_table(store).append(_facts(accepted), token)
     superseded = accepted.where(present("stored_record")).select(F.col("stored_record").alias("record_id"))
-    store.table("superseded_records").append(superseded, token)
-    store.table("processed_keys").append(accepted.select("event_key", "record_id"), token)
+    if _key_table(store).exists() and not superseded.isEmpty():
+        store.table(_SUPERSEDED).append(superseded, token)
+    _fact_table(store).append(_facts(accepted), token)
+    _key_table(store).append(accepted.select("event_key", "record_id"), token)
 
 
 def stored_facts(store: Store) -> DataFrame:
     """The facts, each event once."""
-    return _fact_table(store).read().join(store.table("superseded_records").read(), "record_id", "left_anti")
+    return _fact_table(store).read()
 
 
 def replay(store: Store, renamed_types: Mapping[str, str]) -> DataFrame:
@@ -57,7 +57,7 @@ def replay(store: Store, renamed_types: Mapping[str, str]) -> DataFrame:
 
     recovered = judged.where((F.col("outcome") == "recovered") & ~present("stored_record"))
     _fact_table(store).append_new(_facts(recovered), ["record_id"])
-    store.table("processed_keys").append(recovered.select("event_key", "record_id"))
+    _key_table(store).append(recovered.select("event_key", "record_id"))
     log = _replay_log(store)
     log.upsert(
         judged.select(
@@ -79,20 +79,14 @@ def dismiss(store: Store, record_ids: Sequence[int]) -> None:
     _replay_log(store).upsert(letters.drop("body").withColumns(verdict))
 
 
-def without_redeliveries(events: DataFrame, horizon: timedelta = DAY) -> DataFrame:
-    """A stream without the copies of an event that follow within ``horizon``, which bounds the state it keeps.
-
-    The clock is ``received_at``: rows that the broker took more than ``horizon`` before the newest one are dropped.
-    """
+def relay_once(events: DataFrame, store: Store, token: str) -> None:
+    """Pass on the batch's events that were not passed on before, however long ago that was."""
+    first_seen(events.withColumn("day", F.to_date("received_at")), store, _RELAYED, token, ["event_id"])
 
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Spark sends every copy of an event to one task, so a flood of them is thinned out before the shuffle."""
-        for batch in batches:
-            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
 
-    thinned = events.mapInArrow(without_nearby_copies, events.schema)
-    marked = thinned.withWatermark("received_at", f"{int(horizon.total_seconds())} seconds")
-    return marked.dropDuplicatesWithinWatermark(["event_id"])
+def relayed_events(store: Store) -> DataFrame:
+    """The events that ``relay_once`` passed on."""
+    return store.table(_RELAYED).read().drop("day")
 
 
 def _replay_log(store: Store) -> KeyedTable:
@@ -110,10 +104,10 @@ def _unresolved_letters(store: Store) -> DataFrame:
 
 def _with_stored_record(events: DataFrame, store: Store) -> DataFrame:
     """Add ``stored_record``: the record that the event's key is stored from, if any."""
-    keys = store.table("processed_keys")
+    keys = _key_table(store)
     if not keys.exists():
         return events.withColumn("stored_record", F.lit(None).cast("long"))
-    known = matching(keys.read(), events.select("event_key"))
+    known = keys.read_matching(events.select("event_key"))
     return events.join(known.groupBy("event_key").agg(F.min("record_id").alias("stored_record")), "event_key", "left")
 
 
@@ -121,5 +115,10 @@ def _facts(events: DataFrame) -> DataFrame:
     return to_facts(events).withColumns({"source_name": F.col("source"), "source": folder_name("source")})
 
 
+def _key_table(store: Store) -> Table:
+    return store.table("processed_keys", lookup_by="event_key")
+
+
 def _fact_table(store: Store) -> Table:
-    return store.table("event_facts", partition_by=["source", "event_type", "event_date"])
+    layout = ["source", "event_type", "event_date"]
+    return store.table("event_facts", partition_by=layout, bulk=True, withdrawn_in=_SUPERSEDED)

@@ -6,12 +6,10 @@ Each reads its tables from ``data_dir`` as streams, writes to ``output_dir`` and
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.times import SNAPSHOT
-from tallyhouse.plans.frames import materialize
 from tallyhouse.sources.changes import image_field
 from tallyhouse.sources.feeds import records_of
 from tallyhouse.streaming import alerts, ingestion, live, payments, sequencing, views, visits
@@ -31,10 +29,7 @@ def event_ingestion(
     checkpoint_dir: str | None = None,
     pace: Pace = ALL_AT_ONCE,
 ) -> DataFrame:
-    """Turn raw events into masked ``event_facts``, each exactly once. Invalid ones go to ``dead_letters``.
-
-    Other jobs should read the facts through ``ingestion.stored_facts``, which leaves out superseded records.
-    """
+    """Turn raw events into masked ``event_facts``, each exactly once. Invalid ones go to ``dead_letters``."""
     run = StreamRun(spark, "event_ingestion", data_dir, output_dir, checkpoint_dir, pace)
     run.consume(records_of(run.stream("landing_records"), "events"), ingestion.ingest)
     return ingestion.stored_facts(run.store).select(*FACT_COLUMNS)
@@ -68,12 +63,10 @@ def event_dedupe_stream(
     checkpoint_dir: str | None = None,
     pace: Pace = ALL_AT_ONCE,
 ) -> DataFrame:
-    """Relay the back-office events to ``distinct_service_events`` without redeliveries, remembering ids for a day."""
+    """Relay the back-office events to ``distinct_service_events`` without redeliveries, however late they come."""
     run = StreamRun(spark, "event_dedupe", data_dir, output_dir, checkpoint_dir, pace)
-    table = run.store.table("distinct_service_events")
-    distinct = ingestion.without_redeliveries(run.stream("service_events"))
-    run.consume(distinct, lambda batch, _, token: table.append(materialize(batch), token))
-    return table.read()
+    run.consume(run.stream("service_events"), ingestion.relay_once)
+    return ingestion.relayed_events(run.store)
 
 
 def live_sales_stream(
@@ -98,7 +91,7 @@ def online_users_stream(
 ) -> DataFrame:
     """Keep ``online_users`` current: the estimated visitors of each five minutes, sliding by one."""
     run = StreamRun(spark, "online_users", data_dir, output_dir, checkpoint_dir, pace)
-    run.consume(live.minute_activity(run.stream("storefront_events")), live.update_online, output_mode="update")
+    run.consume(run.stream("storefront_events").select(*live.ONLINE_COLUMNS), live.update_online)
     return live.online_table(run.store).read()
 
 
@@ -179,8 +172,14 @@ def payment_timeout_stream(
     pace: Pace = ALL_AT_ONCE,
     as_of: datetime = SNAPSHOT,
 ) -> DataFrame:
-    """Keep ``payment_outcomes`` current: which orders were paid within a day, were not, or still may be."""
+    """Keep ``payment_outcomes`` current: which orders were paid within a day, were not, or still may be.
+
+    If the stream keeps running, time goes on from ``as_of``, and orders expire whether or not any event arrives.
+    """
     run = StreamRun(spark, "payment_timeouts", data_dir, output_dir, checkpoint_dir, pace)
-    run.consume(payments.placements_and_captures(run.stream("service_events")), partial(payments.update, as_of=as_of))
-    payments.expire_overdue(run.store, as_of)
+    run.consume(
+        payments.placements_and_captures(run.stream("service_events")),
+        lambda batch, store, token: payments.update(batch, store, token, as_of + run.running_for()),
+        timer=lambda: payments.expire_overdue(run.store, as_of + run.running_for()),
+    )
     return payments.stored_outcomes(run.store)

@@ -7,11 +7,12 @@ from tallyhouse.functions.columns import one_row_each, present
 from tallyhouse.functions.events import last_event, of_type
 from tallyhouse.functions.numbers import money_total, ratio
 from tallyhouse.functions.times import MINUTE
-from tallyhouse.plans.frames import materialize, overall
+from tallyhouse.plans.frames import materialize
 from tallyhouse.sources.store import KeyedTable, Store
 from tallyhouse.streaming.runner import add_to_totals, first_seen
 
 SALES_COLUMNS = ("event_id", "event_type", "event_time", "session_id", "amount")
+ONLINE_COLUMNS = ("event_id", "event_time", "session_id", "page_url")
 ONLINE_MINUTES = 5
 
 # 2^13 registers: a standard error of 1.2%.
@@ -31,7 +32,7 @@ def update_sales(events: DataFrame, store: Store, token: str) -> None:
         {"kind": "session", "event_id": None, "session_id": session, "amount": None},
         {"kind": "buyer", "event_id": None, "session_id": F.when(bought, session), "amount": None},
     )
-    new = first_seen(events.select(F.to_date("event_time").alias("day"), marks), store.table("live_sales_seen"), token)
+    new = first_seen(events.select(F.to_date("event_time").alias("day"), marks), store, "live_sales_seen", token)
     kind = F.col("kind")
     increments = new.groupBy("day").agg(
         F.count_if(kind == "purchase").alias("orders"),
@@ -46,7 +47,7 @@ def update_sales(events: DataFrame, store: Store, token: str) -> None:
 
 
 def minute_activity(events: DataFrame) -> DataFrame:
-    """A running aggregate per minute, immune to repeats: a sketch of its sessions, its last time and last page."""
+    """An aggregate per minute, immune to repeats: a sketch of its sessions, its last time and last page."""
     return events.where(present("session_id")).groupBy(F.date_trunc("minute", "event_time").alias("minute")).agg(
         F.hll_sketch_agg(F.xxhash64("session_id"), SKETCH_BITS).alias("sessions"),
         F.max("event_time").alias("last_seen_at"),
@@ -54,20 +55,26 @@ def minute_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def update_online(changed_minutes: DataFrame, store: Store, token: str) -> None:
-    """Store the minutes that a batch changed, and merge them into the sliding windows that hold them."""
-    changed = materialize(changed_minutes)
-    minutes = store.keyed_table("online_minutes", ["minute"])
-    minutes.upsert(changed, token)
+def update_online(events: DataFrame, store: Store, token: str) -> None:
+    """Add a batch to the stored minutes that it touches, and merge those into the sliding windows that hold them."""
+    minutes = store.keyed_table("online_minutes", ["minute"], lookup_by="minute")
+    touched = minute_activity(events)
+    if minutes.exists():
+        touched = materialize(touched)
+        touched = touched.unionByName(minutes.read_matching(touched.select("minute"))).groupBy("minute").agg(
+            F.hll_union_agg("sessions").alias("sessions"),
+            *(F.max(name).alias(name) for name in ("last_seen_at", "last_view")),
+        )
+    minutes.upsert(touched, token)
+    changed = minutes.read_written(token)
 
     def around(before: int, after: int) -> Column:
         return F.explode(F.sequence(F.col("minute") - before * MINUTE, F.col("minute") + after * MINUTE, F.lit(MINUTE)))
 
     reach = ONLINE_MINUTES - 1
     holding = around(reach, 0).alias("window_start")
-    recent = F.col("minute") >= overall(changed, F.min("minute") - reach * MINUTE)
     windows = (
-        minutes.read_matching(changed.select(around(reach, reach).alias("minute")), recent)
+        minutes.read_matching(changed.select(around(reach, reach).alias("minute")))
         .select("*", holding)
         .join(changed.select(holding).distinct(), "window_start", "left_semi")
         .groupBy("window_start")

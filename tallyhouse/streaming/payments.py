@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import first_match, present
 from tallyhouse.functions.events import first_event, on_topic
 from tallyhouse.functions.times import DAY
-from tallyhouse.plans.frames import as_lookup, matching, materialize
+from tallyhouse.plans.frames import as_lookup, materialize
 from tallyhouse.sources.store import KeyedTable, Store
 
 PAYMENT_WINDOW = DAY
@@ -42,15 +42,17 @@ def match(events: DataFrame, as_of: datetime, window: timedelta = PAYMENT_WINDOW
 
 def update(batch: DataFrame, store: Store, token: str, as_of: datetime) -> None:
     """Keep the batch's events and decide their orders again, so that either side may arrive first and however late."""
-    log = store.table("order_payment_events")
+    log = store.table("order_payment_events", lookup_by="order_id")
     log.append(batch.distinct(), token)
-    histories = materialize(matching(log.read(), log.read_written(token).select("order_id")))
+    histories = materialize(log.read_matching(log.read_written(token).select("order_id")))
     _table(store).upsert(match(histories, as_of), token)
 
 
 def expire_overdue(store: Store, as_of: datetime) -> None:
     """Expire the waiting orders whose window has run out without any further event."""
     table = _table(store)
+    if not table.exists():
+        return
     overdue = (F.col("outcome") == "waiting") & (F.col("placed_at") <= as_of - PAYMENT_WINDOW)
     lapsed = materialize(table.read_matching(table.read_changes().where(overdue).select("order_id")).where(overdue))
     if not lapsed.isEmpty():
@@ -63,4 +65,4 @@ def stored_outcomes(store: Store) -> DataFrame:
 
 
 def _table(store: Store) -> KeyedTable:
-    return store.keyed_table("payment_outcomes", ["order_id"])
+    return store.keyed_table("payment_outcomes", ["order_id"], lookup_by="order_id")

@@ -4,13 +4,16 @@ These jobs must count an event however late or often it arrives, which a waterma
 in output tables, and every write carries the batch's token: a batch that is retried after a stop writes nothing twice.
 """
 
-from collections.abc import Callable
+import threading
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.frames import matching, materialize
+from tallyhouse.plans.frames import materialize
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Store, Table, write_token
 
@@ -44,37 +47,55 @@ class StreamRun:
         self.store = Store(spark, output_dir)
         self.checkpoint_dir = checkpoint_dir or f"{self.store.path}/_checkpoints/{name}"
         self.pace = pace
+        self._started = time.monotonic()
+
+    def running_for(self) -> timedelta:
+        """How long a stream that keeps running has been doing so. One that stops by itself reports on one moment."""
+        return timedelta(seconds=time.monotonic() - self._started if self.pace.trigger_seconds else 0)
 
     def stream(self, table: str) -> DataFrame:
         """An input table as a stream."""
         return self.shop.stream(table, self.pace.files_per_batch)
 
-    def consume(self, stream: DataFrame, step: BatchStep, output_mode: str = "append") -> None:
-        """Call ``step`` with each batch, the store and the batch's token, until the stream ends."""
+    def consume(self, stream: DataFrame, step: BatchStep, timer: Callable[[], None] = lambda: None) -> None:
+        """Call ``step`` with each batch, the store and the batch's token, until the stream ends.
+
+        ``timer`` is called between batches once per trigger interval, whether or not anything arrives, and at the end.
+        """
+        one_writer = threading.Lock()
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            step(batch, self.store, write_token(query_id, batch_id))
+            with one_writer:
+                step(batch, self.store, write_token(query_id, batch_id))
 
         seconds = self.pace.trigger_seconds
         trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-        writer.start(checkpointLocation=self.checkpoint_dir).awaitTermination()
-
-
-def first_seen(rows: DataFrame, seen: Table, token: str) -> DataFrame:
-    """The batch's distinct rows that no earlier batch had; they are added to ``seen``.
-
-    Rows need a ``day``, by which the files of other days are skipped. A retried batch gets the same answer.
+        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+        query = writer.start(checkpointLocation=self.checkpoint_dir)
+        try:
+            while seconds and not query.awaitTermination(seconds):
+                with one_writer:
+                    timer()
+            query.awaitTermination()
+        finally:
+            query.stop()
+        timer()
+
+
+def first_seen(rows: DataFrame, store: Store, name: str, token: str, identity: Sequence[str] = ()) -> DataFrame:
+    """The batch's distinct rows that no earlier batch had; they are added to the table ``name``.
+
+    Rows need a ``day``, by which the files of other days are skipped. If the ``identity`` columns tell a day's rows
+    apart, only those are compared. A retried batch gets the same answer.
     """
-    fresh = rows.distinct()
+    seen, fresh = store.table(name, lookup_by="day"), rows.distinct()
+    keys = ["day", *identity] if identity else rows.columns
     if seen.exists():
         fresh = materialize(fresh)
-        days = [row.day for row in fresh.select("day").distinct().collect()]
-        whole_row = F.struct(*rows.columns).alias("row")
-        arriving, stored = fresh.select(whole_row), seen.read().where(F.col("day").isin(days)).select(whole_row)
         # Finding the repeats first lets Spark stream the stored rows past a small batch instead of shuffling them.
-        fresh = arriving.join(matching(stored, arriving), "row", "left_anti").select("row.*")
+        repeats = seen.read_matching(fresh.select(keys)).select(F.struct(*keys).alias("_repeat"))
+        fresh = fresh.join(repeats, F.struct(*keys) == F.col("_repeat"), "left_anti")
     seen.append(fresh, token)
     return seen.read_written(token)
 

@@ -73,7 +73,7 @@ def give_up_on_held(store: Store) -> None:
 
 def outcome_table(store: Store) -> KeyedTable:
     """Every event's outcome, with delivered events, dead letters, duplicates and held events in separate folders."""
-    return store.keyed_table("sequenced_events", ["event_id"], partition_by=["outcome"])
+    return store.keyed_table("sequenced_events", ["event_id"], partition_by=["outcome"], lookup_by="entity_key")
 
 
 def _ever_held(table: KeyedTable) -> DataFrame:

@@ -50,7 +50,7 @@ def update_mirrors(landing: DataFrame, store: Store, token: str) -> None:
     store.table("legacy_dead_letters").append(unreadable, token)
     newest = materialize(deciding_changes(changes))
     ids = newest.select(*ENTITY, stable_uuid(*ENTITY).alias("new_id"))
-    store.table("legacy_id_map").append_new(ids, ENTITY)
+    store.table("legacy_id_map", lookup_by="entity_id").append_new(ids, ENTITY, token)
     _mirrors(store).upsert(newest.withColumn("mirror", folder_name("source_table")), token)
 
 

@@ -65,7 +65,7 @@ def update(events: DataFrame, store: Store, token: str) -> None:
 
     A late event may move a visit's start or join two visits; the visits that this replaces are marked ``withdrawn``.
     """
-    new = first_seen(events, store.table("visit_events_seen"), token)
+    new = first_seen(events, store, "visit_events_seen", token, ["event_id"])
     table = _table(store)
     if not table.exists():
         table.upsert(join_visits(as_visits(new)).withColumn("withdrawn", F.lit(False)), token)
@@ -88,4 +88,4 @@ def _standing(visits: DataFrame) -> DataFrame:
 
 
 def _table(store: Store) -> KeyedTable:
-    return store.keyed_table("visits", _VISIT)
+    return store.keyed_table("visits", _VISIT, lookup_by="ended_at")

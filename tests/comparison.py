@@ -8,17 +8,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.schemas import SCHEMAS
-
 
 def run_sql(query: str, data_dir: str) -> pa.Table:
     """Run a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(query).arrow().read_all()
 
 
@@ -55,3 +51,8 @@ def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) ->
     for found, wanted in zip(actual_rows, expected_rows):
         assert same_row(found, wanted), f"found {found}, expected {wanted}"
     assert len(actual_rows) == len(expected_rows), f"found {len(actual_rows)} rows, expected {len(expected_rows)}"
+
+
+def formatted_plan(rows: DataFrame) -> str:
+    """The physical plan with the details of each step, such as the filters that reach a scan."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

@@ -26,6 +26,9 @@ NEVER_NULL = {
     "tree_nodes": "kind name",
     "commerce_rules": "code effective_from priority rule_type",
     "embeddings": "",
+    "content_pages": "created_at updated_at",
+    "referrals": "created_at",
+    "banner_events": "action event_time received_at",
 }
 HOT_COLUMNS = (
     "session_id cart_id customer_id product_id order_id line_id inventory_id warehouse_id seller_code entity_key "

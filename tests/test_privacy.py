@@ -87,7 +87,7 @@ def test_a_later_run_sees_new_requests_and_new_shoppers(spark, store, tmp_path):
 
 def test_retention_archives_each_old_order_once(spark, store, tiny):
     summary = jobs.data_retention(spark, tiny, store.path)
-    assert_same(jobs.data_retention(spark, tiny, store.path), summary.where(F.col("action") == "keep"))
+    assert_same(jobs.data_retention(spark, tiny, store.path), summary)
     kept = store.open("retained_shop_orders").read()
     archived = store.open("archived_shop_orders").read()
     assert not archived.isEmpty()

@@ -1,5 +1,6 @@
 """Readers, feed parsers and output tables."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from tallyhouse.plans.frames import BROADCAST_ROWS
 from tallyhouse.sources.feeds import CATALOG, parse_csv
 from tallyhouse.sources.shop import read_table
 from tests.builders import frame, keyed
-from tests.comparison import assert_same, sorted_rows
+from tests.comparison import assert_same, formatted_plan, sorted_rows
 
 SCHEMA = "day string, value int"
 
@@ -69,8 +70,8 @@ def test_partitions_are_replaced_and_emptied_one_by_one(store, rows, file_format
     table.replace_partitions(rows(("b", 3)), emptied=["b", "c"])
     table.append(rows(("a", 4)))
     assert sorted_rows(store.open("t").read()) == [("a", 1), ("a", 4), ("b", 3)]
-    obsolete = [folder.removeprefix(f"{table.path}/commit=00000000") for folder in table.obsolete_folders()]
-    assert obsolete == ["1.partitions", "2.partitions/day=b", "2.partitions/day=c"]
+    obsolete = [re.sub(r".*commit=0*|-\w+", "", folder) for folder in table.obsolete_folders()]
+    assert obsolete == ["1", "2/day=b", "2/day=c"]
 
 
 def test_a_csv_partition_is_one_file_with_a_header(store, rows):
@@ -88,12 +89,42 @@ def test_a_retried_write_is_skipped(store, rows):
     assert sorted_rows(table.read_written("first")) == [("first", 1)]
 
 
+def test_many_appends_leave_few_folders_and_a_retry_is_skipped_across_merges(spark, store):
+    table = store.table("t", merge_every=3, lookup_by="id")
+    for number in range(28):
+        for retried in (number, number, max(number - 2, 0)):
+            table.append(spark.range(retried, retried + 1, 1, 1), f"batch {retried}")
+    assert sorted_rows(table.read()) == sorted_rows(spark.range(28))
+    assert len(table.current_folders()) == 2
+    assert sorted_rows(table.read_written("batch 27")) == [(27,)]
+
+
+@pytest.mark.parametrize(("wanted", "pushed"), [(2, "In(value"), (300, "LessThanOrEqual(value,299)")])
+def test_a_lookup_finds_nulls_and_pushes_its_values_to_the_scan(store, rows, wanted, pushed):
+    table = store.table("t", lookup_by="value")
+    table.append(rows(("a", 1), ("b", 1), (None, 1), ("a", None), ("a", 500)))
+    found = table.read_matching(rows((None, 1), ("a", None), *(("a", value) for value in range(wanted))))
+    assert sorted_rows(found) == [(None, 1), ("a", 1), ("a", None)]
+    assert pushed in formatted_plan(found)
+
+
+def test_a_working_copy_follows_its_source_value_by_value(spark, store):
+    def copy_of(*values):
+        return store.working_copy("t", spark.createDataFrame(list(values), "id int, a string, b string"), "id")
+
+    edited = copy_of((1, "a", "b"), (2, "a", "b"), (3, "a", "b")).withColumn("a", F.lit("ours"))
+    store.table("t").replace(edited.unionByName(edited.where("id = 1").withColumn("id", F.lit(9))))
+    for _ in range(2):
+        followed = copy_of((1, "a", "new"), (2, None, "b"), (4, "a", "b"))
+        assert sorted_rows(followed) == [(1, "ours", "new"), (2, None, "b"), (4, "a", "b"), (9, "ours", "b")]
+
+
 def test_a_keyed_table_keeps_the_highest_version_through_compaction(store, rows):
-    table = store.keyed_table("t", ["day"], version=["value"], compact_every=2)
+    table = store.keyed_table("t", ["day"], version=["value"], merge_every=2)
     for change in [("a", 5), ("a", 3), ("b", 1), ("c", 1), ("a", 4), ("b", 2)]:
         table.upsert(rows(change))
     assert sorted_rows(store.open("t").read()) == [("a", 5), ("b", 2), ("c", 1)]
-    assert len(table.current_folders()) <= 2
+    assert len(table.current_folders()) == 3
 
 
 def test_a_keyed_table_takes_more_changes_than_can_be_broadcast(spark, store):

@@ -1,7 +1,10 @@
 """Streams give the same result however their input is cut, ordered, interrupted and resumed."""
 
+import os
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,12 +14,14 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.functions.times import MINUTE
 from tallyhouse.sources.store import Table
 from tallyhouse.streaming import jobs
-from tallyhouse.streaming.runner import Pace
+from tallyhouse.streaming.payments import stored_outcomes
+from tallyhouse.streaming.runner import Pace, StreamRun
 from tests.builders import arrow_table, at, keyed, read_rows
 from tests.comparison import assert_same
 
 STREAMS = [
     jobs.event_ingestion,
+    jobs.event_dedupe_stream,
     jobs.live_sales_stream,
     jobs.online_users_stream,
     jobs.metric_alert_stream,
@@ -29,11 +34,13 @@ STREAMS = [
 PARTS = 3
 
 
-def land(folder: Path, name: str, table) -> None:
+def land(folder: Path, name: str, table) -> Path:
     """Add a file to a streamed table."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"part-{len(list(target.iterdir()))}.parquet")
+    file = target / f"part-{len(list(target.iterdir()))}.parquet"
+    pq.write_table(table, file.with_name("_landing"))
+    return file.with_name("_landing").rename(file)
 
 
 def land_random_part(source: str, folder: Path, part: int) -> None:
@@ -103,3 +110,46 @@ def test_a_waiting_order_expires_when_time_passes_without_events(spark, store, t
     for hours, outcome in ((23, "waiting"), (24, "expired")):
         result = jobs.payment_timeout_stream(spark, str(tmp_path), store.path, as_of=at(hours=hours))
         assert keyed(result, "order_id", "outcome") == {1: outcome}
+
+
+def test_an_order_expires_while_the_stream_keeps_running(spark, store, tmp_path):
+    order = {"topic": "order", "status": "pending", "order_id": 1, "event_time": at()}
+    land(tmp_path, "service_events", arrow_table("service_events", [order]))
+    elapsed = [0 * MINUTE]
+
+    def wait_for(outcome):
+        for _ in range(600):
+            if store.table("payment_outcomes").exists() and stored_outcomes(store).first().outcome == outcome:
+                return
+            time.sleep(0.2)
+        pytest.fail(f"The order never became {outcome}.")
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(1) as pool:
+        patch.setattr(StreamRun, "running_for", lambda run: elapsed[0])
+        options = {"pace": Pace(trigger_seconds=1), "as_of": at(hours=23)}
+        pool.submit(jobs.payment_timeout_stream, spark, str(tmp_path), store.path, **options)
+        try:
+            wait_for("waiting")
+            elapsed[0] = 60 * MINUTE
+            wait_for("expired")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
+def test_a_file_with_an_old_modification_time_is_counted(spark, store, tmp_path):
+    for event_id in (1, 2):
+        purchase = {"event_id": event_id, "event_type": "purchase", "event_time": at()}
+        file = land(tmp_path, "storefront_events", arrow_table("storefront_events", [purchase]))
+        if event_id == 2:
+            os.utime(file, (1, 1))
+        assert jobs.live_sales_stream(spark, str(tmp_path), store.path).first().orders == event_id
+
+
+def test_an_opened_fact_table_leaves_out_a_superseded_record(spark, store, tmp_path):
+    body = '{"id": "e", "type": "page.viewed", "time": "2025-06-01T00:00:00Z", "data": {"page_url": "/"}}'
+    for record_id in (5, 3, 4):
+        record = {"record_id": record_id, "feed": "events", "body": body}
+        land(tmp_path, "landing_records", arrow_table("landing_records", [record]))
+        jobs.event_ingestion(spark, str(tmp_path), store.path)
+    assert keyed(store.open("event_facts").read(), "event_key", "record_id") == {"e": 3}
