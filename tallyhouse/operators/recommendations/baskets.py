@@ -13,6 +13,8 @@ TILE_SIZE = 256
 
 # As many baskets as have a bit in a positive 64-bit number.
 _MAX_GIANTS = 63
+# Masks are compared with each other, so they are used only as far as they sort the products into this few classes.
+_MAX_MASKS = 256
 _PAIR = ["product_id", "other_product_id"]
 
 
@@ -20,8 +22,8 @@ def companions(items: DataFrame, count: int = 10, min_together: int = 2, tile_si
     """For each product, the ``count`` others that share most baskets with it, with confidence and lift.
 
     ``items`` has ``basket`` and ``product_id``. Baskets of every size count in full. Products too rare to qualify are
-    removed first. The largest baskets are never expanded into pairs: each product carries a bit mask of those it is in,
-    and two masks give the number shared. Other baskets are counted in tiles of bounded size.
+    removed first. Baskets are counted in tiles of bounded size. If a few giant ones would be most of that work, they
+    are not expanded into pairs: each product carries a bit mask of those it is in, and two masks give those shared.
     """
     items = materialize(items.select("basket", "product_id").distinct())
     supports = items.groupBy("product_id").agg(F.count("*").alias("support"))
@@ -29,7 +31,7 @@ def companions(items: DataFrame, count: int = 10, min_together: int = 2, tile_si
     frequent = items.join(supports, "product_id", "left_semi")
     sizes = frequent.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > tile_size))
-    giants = [row.basket for row in large.orderBy(F.desc("size")).take(_MAX_GIANTS)]
+    giants = _giants(frequent, large)
 
     pairs = _count_in_tiles(frequent.where(~F.col("basket").isin(giants)), large, tile_size)
     if giants:
@@ -46,6 +48,24 @@ def companions(items: DataFrame, count: int = 10, min_together: int = 2, tile_si
     )
 
 
+def _giants(items: DataFrame, large: DataFrame) -> list[object]:
+    """As many of the largest baskets as give few distinct masks; none unless that saves half of the pairs."""
+    largest = large.orderBy(F.desc("size"), "basket").take(_MAX_GIANTS)
+    if not largest:
+        return []
+    masks = _masks(items, [row.basket for row in largest]).select("mask").distinct()
+    low_bits = F.posexplode(F.lit([(2 << index) - 1 for index in range(len(largest))])).alias("index", "bits")
+    classes = masks.select("mask", low_bits).select("index", F.col("mask").bitwiseAND(F.col("bits"))).distinct()
+    chosen = largest[: classes.groupBy("index").count().where(F.col("count") <= _MAX_MASKS).count()]
+    all_pairs = large.agg(F.sum(F.pow("size", 2))).first()[0]
+    return [row.basket for row in chosen] if 2 * sum(row.size**2 for row in chosen) >= all_pairs else []
+
+
+def _masks(items: DataFrame, giants: list[object]) -> DataFrame:
+    bit_of = lookup("basket", {basket: F.lit(1 << index).cast("long") for index, basket in enumerate(giants)})
+    return items.where(F.col("basket").isin(giants)).groupBy("product_id").agg(F.bit_or(bit_of).alias("mask"))
+
+
 def _count_in_tiles(items: DataFrame, large: DataFrame, tile_size: int) -> DataFrame:
     """Co-occurrence counts in both directions. A large basket is cut into parts, whose tiles go to different tasks."""
     part = F.pmod(F.xxhash64("product_id"), F.coalesce(ceil_div("size", tile_size), F.lit(1)))
@@ -74,9 +94,7 @@ def _with_giant_baskets(
 
     Such pairs tie within a mask and ties go to the lower id, so each mask need only offer its lowest few products.
     """
-    bit_of = lookup("basket", {basket: F.lit(1 << index).cast("long") for index, basket in enumerate(giants)})
-    masks = items.where(F.col("basket").isin(giants)).groupBy("product_id").agg(F.bit_or(bit_of).alias("mask"))
-    masks = materialize(masks)
+    masks = materialize(_masks(items, giants))
     common = F.col("mask").bitwiseAND(F.col("other_mask"))
 
     lowest = top_per_key(masks.where(F.bit_count("mask") >= min_together), ["mask"], ["product_id"], count + 1)

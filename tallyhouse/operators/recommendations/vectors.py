@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import ceil_div
+from tallyhouse.functions.numbers import ceil_div, floor_div
 from tallyhouse.plans.frames import broadcast_if_small, materialize, with_costly
 from tallyhouse.plans.ranking import top_per_key
 from tallyhouse.session import shuffle_partitions
@@ -25,6 +25,7 @@ _ANCHOR_POOL = 4_096
 _ANCHORS_PER_HASH = 256
 _BUCKET_SIZES = (128, 2_048)
 _TABLES_PER_PASS = 16
+_MAX_TABLES = 4_096
 _SAME_SIMILARITY = 5e-6
 
 
@@ -39,23 +40,27 @@ def unit_vectors(embeddings: DataFrame, dimensions: int = DIMENSIONS) -> DataFra
 
 
 def nearest_neighbours(vectors: DataFrame, count: int = 10, target_recall: float = 0.88) -> DataFrame:
-    """The ``count`` most similar other vectors of each unit vector, with their true cosine."""
+    """The ``count`` most similar other vectors of each unit vector, with their true cosine.
+
+    Raises ``RuntimeError`` if the vectors are so many and so evenly spread that no sensible number of tables will do.
+    """
     vectors = materialize(vectors)
     size = vectors.count()
     bucket_size = int(np.clip(4 * math.sqrt(size), *_BUCKET_SIZES))
     block_size = 2 * bucket_size
-    # Blocks drawn at random give everybody a full list to start from, and the exact one if a single block holds all.
+    # Blocks drawn at random give everybody a full list to start from.
     random_block = F.pmod(F.xxhash64("vec_id"), max(1, math.ceil(size / block_size)))
     found = materialize(_compare(vectors.withColumn("block", random_block), count))
-    if size > block_size:
-        ids, points = _draw(vectors, size, _ANCHOR_POOL + _CHECKED_VECTORS)
-        bars = materialize(_true_bars(vectors, ids[-_CHECKED_VECTORS:], points[-_CHECKED_VECTORS:], count))
-        tables = 0
-        while (recall := _recall(found, bars)) < target_recall:
-            new_tables = range(tables, tables + _tables_to_add(tables + 1, recall, target_recall))
-            blocks = _in_blocks(_hashed(vectors, points[:_ANCHOR_POOL], new_tables, size / bucket_size), block_size)
-            found = materialize(_merged(found.unionByName(_compare(blocks, count)), count))
-            tables = new_tables.stop
+    ids, points = _draw(vectors, size, _ANCHOR_POOL + _CHECKED_VECTORS)
+    bars = materialize(_true_bars(vectors, ids[-_CHECKED_VECTORS:], points[-_CHECKED_VECTORS:], count))
+    tables = 0
+    while (recall := _recall(found, bars)) < target_recall:
+        if tables >= _MAX_TABLES:
+            raise RuntimeError(f"{tables} hash tables reach a recall of only {recall:.2f}.")
+        new_tables = range(tables, tables + _tables_to_add(tables + 1, recall, target_recall))
+        blocks = _in_blocks(_hashed(vectors, points[:_ANCHOR_POOL], new_tables, size / bucket_size), block_size)
+        found = materialize(_merged(found.unionByName(_compare(blocks, count)), count))
+        tables = new_tables.stop
     listed = found.select("vec_id", F.posexplode(F.sort_array("neighbours")).alias("index", "neighbour"))
     return listed.select(
         "vec_id",
@@ -68,8 +73,8 @@ def nearest_neighbours(vectors: DataFrame, count: int = 10, target_recall: float
 def _draw(vectors: DataFrame, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids and coordinates of ``count`` of the ``size`` vectors, to serve as anchors; the same on every run."""
     lot = F.xxhash64("vec_id") / 2.0**64 + 0.5
-    drawn = vectors.where(lot <= 2 * count / size).orderBy(lot).limit(count).toArrow()
-    return drawn["vec_id"].to_numpy(), drawn["vector"].combine_chunks().flatten().to_numpy().reshape(len(drawn), -1)
+    drawn = vectors.where(lot * size <= 2 * count).orderBy(lot).limit(count).toArrow()
+    return drawn["vec_id"].to_numpy(), np.array(drawn["vector"].to_pylist(), np.float32)
 
 
 def _tables_to_add(tables: int, recall: float, target: float) -> int:
@@ -79,13 +84,16 @@ def _tables_to_add(tables: int, recall: float, target: float) -> int:
 
 
 def _hashed(vectors: DataFrame, pool: np.ndarray, tables: range, buckets: float) -> DataFrame:
-    """One copy of each vector per table, with its ``bucket``: its nearest anchor in each of a few small sets."""
+    """One copy of each vector per table, with its ``bucket``: its nearest anchor in each of a few small sets.
+
+    ``detail`` is its nearest anchor in one more set.
+    """
     sets = math.ceil(math.log(buckets, _ANCHORS_PER_HASH))
     per_set = math.ceil(buckets ** (1 / sets))
-    anchors = [np.random.default_rng(table).choice(pool, (sets, per_set), replace=False) for table in tables]
+    anchors = [np.random.default_rng(table).choice(pool, (sets + 1, per_set), replace=False) for table in tables]
 
     @F.arrow_udf("array<long>")
-    def bucket_numbers(batch: pa.Array) -> pa.Array:
+    def anchor_numbers(batch: pa.Array) -> pa.Array:
         points = batch.flatten().to_numpy().reshape(len(batch), -1)
         numbers = np.tile(np.array(tables), (len(batch), 1))
         for table, anchor_sets in enumerate(anchors):
@@ -93,15 +101,23 @@ def _hashed(vectors: DataFrame, pool: np.ndarray, tables: range, buckets: float)
                 numbers[:, table] = numbers[:, table] * per_set + (points @ anchor_set.T).argmax(axis=1)
         return pa.FixedSizeListArray.from_arrays(numbers.ravel(), len(anchors)).cast(pa.list_(pa.int64()))
 
-    numbered = materialize(vectors.withColumn("buckets", bucket_numbers("vector")))
-    return numbered.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
+    numbered = materialize(vectors.withColumn("numbers", anchor_numbers("vector")))
+    return numbered.withColumn("number", F.explode("numbers")).select(
+        "vec_id", "vector", floor_div("number", per_set).alias("bucket"), F.pmod("number", per_set).alias("detail")
+    )
 
 
 def _in_blocks(hashed: DataFrame, block_size: int) -> DataFrame:
-    """Make each bucket a ``block``, or several if it is larger than ``block_size``."""
-    crowded = broadcast_if_small(materialize(hashed.groupBy("bucket").count().where(F.col("count") > block_size)))
-    part = F.pmod(F.xxhash64("vec_id", "bucket"), F.coalesce(ceil_div("count", block_size), F.lit(1)))
-    return hashed.join(crowded, "bucket", "left").select("vec_id", "vector", F.xxhash64("bucket", part).alias("block"))
+    """Make each bucket a ``block``. A crowded one is split by the further anchors, which keeps close vectors together.
+
+    What even those cannot tell apart, such as copies, is dealt out anew in every table.
+    """
+    blocks = hashed.withColumn("block", F.col("bucket"))
+    for divider in ("detail", "vec_id"):
+        crowded = broadcast_if_small(materialize(blocks.groupBy("block").count().where(F.col("count") > block_size)))
+        part = F.pmod(F.xxhash64(divider, "block"), F.coalesce(ceil_div("count", block_size), F.lit(1)))
+        blocks = blocks.join(crowded, "block", "left").withColumn("block", F.xxhash64("block", part)).drop("count")
+    return blocks.select("vec_id", "vector", "block")
 
 
 def _compare(blocks: DataFrame, count: int) -> DataFrame:
@@ -150,4 +166,5 @@ def _recall(found: DataFrame, bars: DataFrame) -> float:
         return -negated_similarity >= F.col("bar") - _SAME_SIMILARITY
 
     true_ones = F.size(F.filter("neighbours.negated_similarity", is_true_neighbour))
-    return found.join(F.broadcast(bars), "vec_id").agg(F.avg(true_ones / F.size("neighbours"))).first()[0]
+    recall = F.coalesce(F.avg(F.try_divide(true_ones, F.size("neighbours"))), F.lit(1.0))
+    return found.join(F.broadcast(bars), "vec_id").agg(recall).first()[0]

@@ -1,7 +1,7 @@
 """Bag-of-words models for spam and sentiment."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +10,8 @@ from tallyhouse.functions.text import words
 from tallyhouse.operators import classifier
 
 NEGATIVE_BELOW = 3
-VOCABULARY_SIZE = 2**18
+# Every token, however rare, is hashed to one of this many weights.
+HASHED_FEATURES = 2**18
 
 
 def text_tokens() -> Column:
@@ -31,6 +32,6 @@ def spam_tokens() -> Column:
 
 def train(reviews: DataFrame, label: str) -> PipelineModel:
     """Learn the label from the column ``tokens``. The penalty zeroes the many words that say nothing about it."""
-    counts = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
+    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     penalty = {"regParam": 0.004, "elasticNetParam": 0.8, "standardization": False}
-    return classifier.train(reviews.select("tokens", label), [counts], label, maxIter=25, **penalty)
+    return classifier.train(reviews.select("tokens", label), [hashed], label, maxIter=25, **penalty)

@@ -7,6 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.recommendations import baskets as counting
 from tallyhouse.operators.recommendations.baskets import companions
 
 
@@ -30,3 +31,9 @@ def test_two_baskets_of_the_whole_catalog_are_not_expanded_into_pairs(spark):
     items = spark.range(200_000).select(F.explode(F.lit([1, 2])).alias("basket"), F.col("id").alias("product_id"))
     lists = companions(items).agg(F.count("*"), F.max("other_product_id"), F.min("together"), F.max("together"))
     assert tuple(lists.first()) == (2_000_000, 10, 2, 2)
+
+
+def test_masks_are_not_used_where_nearly_every_product_would_have_its_own(spark, monkeypatch):
+    monkeypatch.setattr(counting, "_with_giant_baskets", lambda *_: pytest.fail("The masks were compared."))
+    items = spark.range(600).select(F.explode(F.lit(list(range(40)))).alias("basket"), F.col("id").alias("product_id"))
+    assert companions(items.where("pmod(xxhash64(basket, product_id), 3) = 0"), tile_size=64).count() == 6_000

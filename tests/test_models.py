@@ -15,6 +15,7 @@ from tallyhouse.operators.inventory.jobs import FORECAST_CUTOFF, demand_forecast
 from tallyhouse.operators.monitoring.jobs import event_latency_approx
 from tallyhouse.operators.recommendations.jobs import TRAINING_CUTOFF, product_recommendations, similar_items_approx
 from tallyhouse.operators.reviews.jobs import review_sentiment_model, review_spam_model
+from tallyhouse.operators.reviews.models import train
 from tallyhouse.operators.risk.jobs import payment_fraud_model
 from tests.builders import keyed, read_rows, rows_of, write_tables
 from tests.comparison import assert_same, run_sql
@@ -67,6 +68,12 @@ def test_a_scored_reviews_own_label_changes_no_score(spark, hostile, tmp_path, j
     assert keyed(relabelled, "review_id", score) == keyed(job(spark, hostile), "review_id", score)
 
 
+def test_a_token_that_training_never_met_still_reaches_the_model(spark):
+    examples = spark.createDataFrame([(["buy"], True), (["fine"], False)], "tokens array<string>, spam boolean")
+    unseen = spark.createDataFrame([(["network=10.0.0", "rare"],)], "tokens array<string>")
+    assert train(examples, "spam").transform(unseen).first().features.numNonzeros() == 2
+
+
 def test_forecast_beats_repeating_last_week(spark, store, medium):
     forecasts = demand_forecast(spark, medium, store.path).toPandas()
     assert forecasts["forecast_units"].between(0, 1e6).all()
@@ -127,6 +134,11 @@ def test_neighbours_are_mostly_the_true_ones(request, spark, tables):
     assert list(in_order["position"]) == list(range(1, count + 1)) * len(usable)
 
 
+@pytest.mark.parametrize("count", [0, 1])
+def test_too_few_vectors_have_no_neighbours(spark, tmp_path, count):
+    assert similar_items_approx(spark, write_tables(tmp_path, embeddings=[{"embedding": [1.0] * 64}] * count)).isEmpty()
+
+
 def test_active_users_are_close_to_the_exact_counts(spark, store, medium):
     daily = "SELECT event_time::DATE AS day, list(DISTINCT customer_id) AS users FROM storefront_events"
     days = run_sql(f"{daily} WHERE customer_id IS NOT NULL GROUP BY ALL", medium).to_pylist()
