@@ -10,14 +10,19 @@ WORD_CHARACTER = r"[\p{L}\p{N}]"
 
 
 def normalized(text: Column, form: str) -> Column:
-    """The text in a Unicode normal form, which Spark has no function for."""
+    """The text in a Unicode normal form, which Spark has no function for.
+
+    ASCII text is in every form and stays in the JVM. Of the other texts, a batch's distinct ones are converted once.
+    """
 
     # Defined here so that it is sent to the executors by value and they need not have this package installed.
     @F.arrow_udf("string")
     def unicode_form(texts: pa.Array) -> pa.Array:
-        return pa.array([value and unicodedata.normalize(form, value) for value in texts.to_pylist()], pa.string())
+        coded = texts.dictionary_encode()
+        converted = [unicodedata.normalize(form, value) for value in coded.dictionary.to_pylist()]
+        return pa.array(converted, pa.string()).take(coded.indices)
 
-    return unicode_form(text)
+    return F.coalesce(unicode_form(F.when(F.octet_length(text) > F.length(text), text)), text)
 
 
 def without_accents(text: Column) -> Column:

@@ -35,7 +35,7 @@ def session_progress(events: DataFrame, steps: Sequence[str] = PURCHASE_STEPS) -
     )
     bounded, hot = split_hot_keys(relevant, ["session_id"])
     if hot is not None:
-        bounded = bounded.unionByName(_deciding_events(hot, len(steps)))
+        bounded = bounded.unionByName(_deciding_events(materialize(hot), len(steps)))
     sessions = bounded.groupBy("session_id").agg(
         F.collect_list(F.when(step > 0, F.struct(*EVENT_ORDER, step, "product_id"))).alias("events"),
         first_event("device_type", "traffic_source", where=step == 1).alias("entry"),

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import DAY, SNAPSHOT, month_of
+from tallyhouse.functions.times import DAY, SNAPSHOT, in_months, month_of
 from tallyhouse.operators.finance import payments, payouts, reports, sellers
 from tallyhouse.plans.frames import materialize
 from tallyhouse.sources.feeds import PAYOUT, SETTLEMENT, parse_csv, set_aside_ill_formed
@@ -28,7 +28,7 @@ def payment_reconciliation(
     """
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
     settlements = set_aside_ill_formed(parse_csv(shop.landing, SETTLEMENT), store)
-    wanted = _among(F.col("report_date"), report_dates)
+    wanted = F.col("report_date").isin(list(report_dates)) if report_dates else F.lit(True)
     reconciled = materialize(payments.reconcile(shop.service, settlements).where(wanted))
     days = materialize(payments.daily_discrepancies(reconciled))
     report = reconciled.join(days, "report_date").select(*reconciled.columns, "day_alert")
@@ -72,7 +72,7 @@ def monthly_tax_report(
 ) -> DataFrame:
     """The tax to file, for ``months`` (their first days) or all. Replaces them in ``tax_lines`` and ``tax_reports``."""
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    orders = shop.orders.where(_among(month_of("completed_at"), months))
+    orders = shop.orders.where(in_months("completed_at", months))
     taxed = materialize(reports.tax_lines(orders, shop.lines, shop.products, shop.shoppers, shop.rules))
     _replace_periods(store.table("tax_lines", partition_by=["month", "jurisdiction"]), taxed, months)
     report = materialize(reports.tax_report(taxed))
@@ -88,8 +88,8 @@ def finance_report(
     Replaces them in the CSV reports ``finance_by_day`` and ``finance_by_month``.
     """
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    results = reports.period_results(shop.orders, shop.lines, shop.products, shop.nodes, shop.service)
-    report = materialize(results.withColumn("month", month_of("period_start")).where(_among(F.col("month"), months)))
+    results = reports.period_results(shop.orders, shop.lines, shop.products, shop.nodes, shop.service, months)
+    report = materialize(results.withColumn("month", month_of("period_start")))
     for grain in ("day", "month"):
         table = store.table(f"finance_by_{grain}", partition_by=["month"], sort_by=["period_start"], file_format="csv")
         _replace_periods(table, report.where(F.col("grain") == grain), months)
@@ -119,7 +119,3 @@ def _replace_periods(table: Table, rows: DataFrame, periods: Sequence[date]) ->
         table.replace_partitions(rows, emptied=periods)
     else:
         table.replace(rows)
-
-
-def _among(period: Column, wanted: Sequence[date]) -> Column:
-    return period.isin(list(wanted)) if wanted else F.lit(True)

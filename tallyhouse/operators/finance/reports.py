@@ -1,5 +1,8 @@
 """Finance and tax reports, and the audit of order totals."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from tallyhouse.functions.commerce import is_cancelled, line_revenue
 from tallyhouse.functions.events import distinct_events, on_topic
 from tallyhouse.functions.numbers import MONEY_TOTAL, money_total, or_zero, ratio, total, whole
 from tallyhouse.functions.text import folder_name
-from tallyhouse.functions.times import month_of
+from tallyhouse.functions.times import in_months, month_of
 from tallyhouse.operators.common import lines_of, placed_orders, with_product, with_shopper
 from tallyhouse.operators.finance.payouts import with_commission_rate
 from tallyhouse.operators.pricing.currency import to_buyer_currency
@@ -18,13 +21,19 @@ from tallyhouse.plans.reporting import by_grain
 
 
 def period_results(
-    orders: DataFrame, lines: DataFrame, products: DataFrame, nodes: DataFrame, events: DataFrame
+    orders: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    nodes: DataFrame,
+    events: DataFrame,
+    months: Sequence[date] = (),
 ) -> DataFrame:
-    """GMV, commission, refunds and net revenue per day and per month.
+    """GMV, commission, refunds and net revenue per day and per month, in ``months`` or in all.
 
     Refunds of cancelled orders are left out, as those orders never entered GMV.
     """
-    placed = placed_orders(orders).withColumn("day", F.to_date("created_at"))
+    placed = placed_orders(orders).where(in_months("created_at", months)).withColumn("day", F.to_date("created_at"))
+    events = events.where(in_months("event_time", months))
     sales = placed.groupBy("day").agg(F.count("*").alias("orders"), F.sum("total_amount").alias("gmv"))
     commission = (
         with_commission_rate(lines_of(placed, lines, "day"), products, nodes)

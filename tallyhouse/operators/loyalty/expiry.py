@@ -5,13 +5,11 @@ Lay a customer's redemptions end to end on a line. A lot can serve the stretch f
 before stopped, so a single number passes from lot to lot.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions.columns import holds, one_row_each, present
 from tallyhouse.functions.events import distinct_events, has_status, on_topic
@@ -25,6 +23,7 @@ NOTICE = 30 * DAY
 # A leg, the lots of one customer that one task settles, is this many times the session's hot key size.
 _LEG_FACTOR = 4
 _LEG = ["customer_id", "leg"]
+_RUN_LOTS = 256
 
 
 def transactions(events: DataFrame, as_of: datetime) -> DataFrame:
@@ -86,24 +85,42 @@ def _stretches(history: DataFrame) -> DataFrame:
 
 
 def _take_turns(lots: DataFrame) -> DataFrame:
-    """Add ``spent``, the position ``reached``, and whether that position still ``follows`` from the leg's start."""
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, position, follows = None, 0, True
-        for batch in batches:
-            turns = []
-            inputs = batch.select(["customer_id", "leg", "start", "quantity", "opens", "closes"]).to_pydict()
-            for customer, leg, start, quantity, opens, closes in zip(*inputs.values()):
-                if (customer, leg) != current:
-                    current, position, follows = (customer, leg), start, True
-                begins = max(position, opens)
-                spent = max(0, min(quantity, closes - begins))
-                position, follows = begins + spent, follows and begins == position and spent in (0, quantity)
-                turns.append((spent, position, follows))
-            yield pa.record_batch([*batch.columns, *map(pa.array, zip(*turns))], schema.names)
-
-    schema = StructType([*lots.schema, *StructType.fromDDL("spent long, reached long, follows boolean")])
-    return lots.repartition(*_LEG).sortWithinPartitions("customer_id", "number").mapInArrow(settle, schema)
+    """Add ``spent``, the position ``reached``, and whether that position still ``follows`` from the leg's start.
+
+    A fold that keeps every state copies them all at each step. So a leg is folded twice: once keeping the state after
+    each run of lots, and then within each run.
+    """
+
+    def state(spent: Column, reached: Column, follows: Column) -> Column:
+        numbers = (spent.cast("long").alias("spent"), reached.cast("long").alias("reached"))
+        return F.struct(*numbers, follows.alias("follows"))
+
+    def after_lot(before: Column, lot: Column) -> Column:
+        begins = F.greatest(before["reached"], lot["opens"])
+        spent = F.greatest(F.least(lot["quantity"], lot["closes"] - begins), F.lit(0))
+        follows = before["follows"] & (begins == before["reached"]) & spent.isin(0, lot["quantity"])
+        return state(spent, begins + spent, follows)
+
+    def states(steps: str, first: Column, after: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(
+            steps, F.array(first), lambda so_far, step: F.array_append(so_far, after(F.element_at(so_far, -1), step))
+        )
+
+    leg = [*_LEG, "start"]
+    lot = F.struct("number", *lots.drop("number", *leg).columns)
+    at_start = state(F.lit(0), F.col("start"), F.lit(True))
+    run_starts = states("runs", at_start, lambda before, run: F.aggregate(run, before, after_lot))
+    turns = F.slice(states("run", F.col("before"), after_lot), 2, _RUN_LOTS)
+    return (
+        lots.repartition(*_LEG)
+        .groupBy(*leg, floor_div("number", _RUN_LOTS))
+        .agg(F.sort_array(F.collect_list(lot)).alias("run"))
+        .groupBy(*leg)
+        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
+        .select(*leg, F.inline(F.arrays_zip("runs", run_starts)).alias("run", "before"))
+        .select(*leg, F.inline(F.arrays_zip("run", turns)).alias("lot", "turn"))
+        .select(*leg, "lot.*", "turn.*")
+    )
 
 
 def remainders(lots: DataFrame, as_of: datetime, notice: timedelta = NOTICE) -> DataFrame:
