@@ -1,8 +1,8 @@
-"""Messaging, wishlist and support jobs."""
+"""Messaging, banner, wishlist and support jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.engagement import messages, support, wishlists
+from tallyhouse.operators.engagement import banners, messages, support, wishlists
 from tallyhouse.plans.frames import materialize
 from tallyhouse.sources.shop import Shop
 
@@ -19,6 +19,12 @@ def notification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.delivery_report(shop.service, shop.orders)
 
 
+def banner_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each banner is seen and pressed each day, and the purchases that follow within a day."""
+    shop = Shop(spark, data_dir)
+    return banners.engagement(shop.banners, shop.storefront)
+
+
 def price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who is told about which price drop on their wishlist."""
     shop = Shop(spark, data_dir)

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import SNAPSHOT
-from tallyhouse.operators.fulfilment import allocation, picking, places, shipping
+from tallyhouse.functions.times import DAY, SNAPSHOT
+from tallyhouse.operators.fulfilment import allocation, lifecycle, picking, places, shipping
 from tallyhouse.plans.frames import materialize
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Store
@@ -90,3 +90,18 @@ def address_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ward that each shipping address means, and whether it is close enough to trust."""
     shop = Shop(spark, data_dir)
     return places.validate_addresses(shop.orders, shop.nodes)
+
+
+def order_lifecycle_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = SNAPSHOT,
+    completion_days: int = lifecycle.COMPLETION_DELAY.days,
+) -> DataFrame:
+    """The orders to complete, hold, capture, refund or chase. Adds the actions not issued yet to ``order_actions``."""
+    shop = Shop(spark, data_dir)
+    actions = materialize(lifecycle.due_actions(shop.orders, shop.service, as_of, completion_days * DAY))
+    outgoing = actions.withColumn("issued_at", F.lit(as_of))
+    Store(spark, output_dir).table("order_actions").append_new(outgoing, ["order_id", "action"])
+    return actions

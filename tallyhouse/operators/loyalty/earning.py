@@ -55,12 +55,15 @@ def order_points(orders: DataFrame, lines: DataFrame, products: DataFrame) -> Da
     )
 
 
+def expiry_of(earned_at: str) -> Column:
+    """When points expire: at the same time of day, and on the month's last day if it lacks that date."""
+    return F.col(earned_at) + F.make_ym_interval(months=F.lit(VALID_MONTHS))
+
+
 def ledger_entries(awards: DataFrame) -> DataFrame:
     """The ledger entry of each award, with its expiry."""
-    expires_at = F.col("completed_at") + F.make_ym_interval(months=F.lit(VALID_MONTHS))
-    return awards.select(
-        "order_id", "customer_id", "points", F.col("completed_at").alias("earned_at"), expires_at.alias("expires_at")
-    )
+    entries = awards.select("order_id", "customer_id", "points", F.col("completed_at").alias("earned_at"))
+    return entries.withColumn("expires_at", expiry_of("earned_at"))
 
 
 def balances(events: DataFrame, shoppers: DataFrame, as_of: datetime) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import SNAPSHOT
-from tallyhouse.operators.loyalty import earning, expiry
+from tallyhouse.operators.loyalty import bonuses, earning, expiry
 from tallyhouse.plans.frames import materialize
 from tallyhouse.sources.shop import Shop
 from tallyhouse.sources.store import Store
@@ -20,6 +20,14 @@ def points_earning(spark: SparkSession, data_dir: str, output_dir: str | None =
     return awards.drop("completed_at")
 
 
+def signup_bonuses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The welcome and referral points that members have earned. Adds those not awarded yet to ``bonus_awards``."""
+    shop = Shop(spark, data_dir)
+    earned = materialize(bonuses.earned_bonuses(shop.shoppers, shop.referrals, shop.orders))
+    Store(spark, output_dir).table("bonus_awards").append_new(earned, bonuses.BONUS_KEY)
+    return earned
+
+
 def points_balances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = SNAPSHOT
 ) -> DataFrame:

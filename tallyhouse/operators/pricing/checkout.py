@@ -1,12 +1,15 @@
 """Pricing whole orders the way checkout should have."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import holds, present
 from tallyhouse.functions.events import distinct_events, on_topic
 from tallyhouse.functions.numbers import MONEY, MONEY_TOTAL, divide_half_up, exact, money_total, or_zero, sum_of, whole
-from tallyhouse.operators.common import with_shopper
+from tallyhouse.functions.times import DAY
+from tallyhouse.operators.common import placed_orders, with_shopper
 from tallyhouse.operators.pricing import promotions
 from tallyhouse.operators.pricing.currency import to_buyer_currency
 from tallyhouse.operators.pricing.tax import INCLUSIVE, with_taxes
@@ -18,15 +21,24 @@ from tallyhouse.plans.ordered import running_sum, scan
 POINT_VALUE = 10
 MIN_REDEMPTION = 100
 MAX_POINTS_SHARE = "0.5"
+# How long before an order its points may have been redeemed.
+REDEMPTION_GAP = DAY
 
 
 def reprice_orders(
-    orders: DataFrame, priced_lines: DataFrame, shoppers: DataFrame, rules: DataFrame, events: DataFrame
+    orders: DataFrame,
+    priced_lines: DataFrame,
+    shoppers: DataFrame,
+    rules: DataFrame,
+    events: DataFrame,
+    point_value: int = POINT_VALUE,
+    redemption_gap: timedelta = REDEMPTION_GAP,
 ) -> DataFrame:
     """Each order's total from its repriced lines: less promotions, less points, plus tax once, plus shipping.
 
     ``priced_lines`` comes from ``price_lines``; a line without a listed price keeps what it was sold for. Reductions
-    are spread over the lines before tax, so tax is charged only on what the customer really pays.
+    are spread over the lines before tax, so tax is charged only on what the customer really pays. Which order a
+    redemption paid for may be a guess, so ``overcharge_before_points`` gives the figure without any.
     """
     list_total = F.coalesce("final_total", "total_price").cast(MONEY)
     unit_price = F.coalesce(divide_half_up(list_total, F.col("quantity").cast("long"), 2), "unit_price").cast(MONEY)
@@ -36,47 +48,58 @@ def reprice_orders(
             "order_id", "line_id", "price_id", "quantity", "unit_price", "total_price", *context
         )
     )
-    reduced = materialize(_reductions(with_shopper(orders, shoppers, "customer_group"), lines, rules, events))
+    spent = _points_spent(orders, events, redemption_gap).withColumn("worth", F.col("points") * point_value)
+    reduced = materialize(_reductions(with_shopper(orders, shoppers, "customer_group"), lines, rules, spent))
     shipping = F.when(F.col("free_shipping"), 0).otherwise(or_zero("shipping_amount")).cast(MONEY_TOTAL)
-    due = F.col("goods") - F.col("promotion_discount") - F.col("points_discount") + F.col("added_tax") + shipping
+    untaxed = F.col("goods") - F.col("promotion_discount") + shipping
+    due = untaxed - F.col("points_discount") + F.col("added_tax")
+    due_before_points = untaxed + F.col("tax_before_points")
+    figures = {
+        "shipping": shipping,
+        "repriced_total": whole(due),
+        "overcharge": (F.col("total_amount") - whole(due)).cast(MONEY_TOTAL),
+        "overcharge_before_points": (F.col("total_amount") - whole(due_before_points)).cast(MONEY_TOTAL),
+    }
     totals = (
         reduced.join(_order_taxes(lines, reduced, rules), "order_id")
         .join(orders.select("order_id", "created_at", "buyer_currency", "shipping_amount", "total_amount"), "order_id")
-        .withColumns({"shipping": shipping, "repriced_total": whole(due)})
-        .withColumn("overcharge", (F.col("total_amount") - F.col("repriced_total")).cast(MONEY_TOTAL))
+        .withColumns(figures)
     )
     return to_buyer_currency(totals, rules, "repriced_total", "buyer_total").select(
-        *reduced.columns,
-        *("added_tax", "included_tax", "shipping", "repriced_total", "overcharge", "buyer_currency", "buyer_total"),
+        *reduced.columns, "added_tax", "included_tax", *figures, "buyer_currency", "buyer_total"
     )
 
 
-def _reductions(orders: DataFrame, lines: DataFrame, rules: DataFrame, events: DataFrame) -> DataFrame:
+def _reductions(orders: DataFrame, lines: DataFrame, rules: DataFrame, spent: DataFrame) -> DataFrame:
     """Per order, its goods and what coupons and then points take off. Together they never exceed the goods."""
     goods = lines.groupBy("order_id").agg(
         money_total("total_price").alias("goods"), F.count_if(~present("price_id")).alias("unpriced_lines")
     )
     points_limit = whole(F.greatest(F.col("goods") - or_zero("discount"), F.lit(0)) * exact(MAX_POINTS_SHARE))
     promoted = goods.join(promotions.discounts(orders, lines, rules), "order_id", "left")
-    return promoted.join(_points_spent(orders, events), "order_id", "left").select(
+    return promoted.join(spent, "order_id", "left").select(
         *goods.columns,
         F.coalesce("rule_ids", F.array()).alias("promotion_ids"),
         or_zero("discount").alias("promotion_discount"),
         holds("free_shipping").alias("free_shipping"),
-        F.least(or_zero("points") * POINT_VALUE, points_limit).cast(MONEY_TOTAL).alias("points_discount"),
+        F.least(or_zero("worth"), points_limit).cast(MONEY_TOTAL).alias("points_discount"),
     )
 
 
-def _points_spent(orders: DataFrame, events: DataFrame) -> DataFrame:
-    """The ``points`` spent on each order. A redemption that names no order goes to the customer's next one."""
+def _points_spent(orders: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
+    """The ``points`` spent on each order.
+
+    A redemption that names no order goes to the customer's next one that is not cancelled, if within ``gap``.
+    """
     redeemed = events.where(on_topic("points", "redeem") & (F.col("quantity") >= MIN_REDEMPTION))
     redemptions = distinct_events(redeemed, "customer_id", "event_time", "order_id", "quantity")
-    upcoming = orders.where(present("customer_id")).select(
-        "customer_id", F.col("created_at").alias("event_time"), F.col("order_id").alias("next_order")
+    upcoming = placed_orders(orders.where(present("customer_id"))).select(
+        "customer_id", F.col("created_at").alias("event_time"), F.struct("order_id", "created_at").alias("next")
     )
+    guess = F.when(F.col("next.created_at") <= F.col("event_time") + gap, F.col("next.order_id"))
     return (
-        look_ahead(redemptions, upcoming, ["customer_id"], "event_time", "next_order")
-        .groupBy(F.coalesce("order_id", "next_order").alias("order_id"))
+        look_ahead(redemptions, upcoming, ["customer_id"], "event_time", "next")
+        .groupBy(F.coalesce("order_id", guess).alias("order_id"))
         .agg(F.sum("quantity").alias("points"))
     )
 
@@ -84,15 +107,20 @@ def _points_spent(orders: DataFrame, events: DataFrame) -> DataFrame:
 def _order_taxes(lines: DataFrame, reduced: DataFrame, rules: DataFrame) -> DataFrame:
     def reduction_up_to(value: Column) -> Column:
         """Rounding running shares, not single ones, makes the lines' shares add up exactly."""
-        reduction = (F.col("promotion_discount") + F.col("points_discount")).cast(MONEY)
-        return or_zero(divide_half_up(reduction * value.cast(MONEY), F.col("goods"), 2))
+        return or_zero(divide_half_up(F.col("reduction") * value.cast(MONEY), F.col("goods"), 2))
 
-    def taxes(included: bool) -> Column:
-        return money_total(sum_of(F.filter("taxes", lambda tax: (tax["operation"] == INCLUSIVE) == included)["tax"]))
+    def taxes(included: bool, with_points: bool = True) -> Column:
+        own = sum_of(F.filter("taxes", lambda tax: (tax["operation"] == INCLUSIVE) == included)["tax"])
+        return money_total(F.when(F.col("reduction") == (in_all if with_points else promoted), own))
 
+    promoted = F.col("promotion_discount").cast(MONEY)
+    in_all = (F.col("promotion_discount") + F.col("points_discount")).cast(MONEY)
     price, through = F.col("total_price"), F.col("through")
     running = scan(lines, ["order_id"], ["line_id"], through=running_sum(price)).join(reduced, "order_id")
+    both_ways = running.withColumn("reduction", F.explode(F.array_distinct(F.array(in_all, promoted))))
     base = (price - reduction_up_to(through) + reduction_up_to(through - price)).cast(MONEY)
-    return with_taxes(running.withColumn("base", base), rules).groupBy("order_id").agg(
-        taxes(included=False).alias("added_tax"), taxes(included=True).alias("included_tax")
+    return with_taxes(both_ways.withColumn("base", base), rules).groupBy("order_id").agg(
+        taxes(included=False).alias("added_tax"),
+        taxes(included=True).alias("included_tax"),
+        taxes(included=False, with_points=False).alias("tax_before_points"),
     )

@@ -1,13 +1,19 @@
 """Pricing and promotion jobs."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import SNAPSHOT
+from tallyhouse.functions.columns import holds
+from tallyhouse.functions.times import HOUR, SNAPSHOT
 from tallyhouse.operators.common import with_product, with_shopper
-from tallyhouse.operators.pricing import checkout, prices, promotions
+from tallyhouse.operators.pricing import checkout, coupons, history, prices, promotions
+from tallyhouse.operators.pricing.offers import STANDING_OFFERS, Offer, price_offers
+from tallyhouse.plans.frames import materialize
 from tallyhouse.sources.shop import Shop
+from tallyhouse.sources.store import Store
 
 
 def line_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,10 +21,20 @@ def line_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _priced_lines(Shop(spark, data_dir)).select("line_id", "price_id", "start_total", "final_total")
 
 
-def checkout_repricing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each order should have cost from list price to buyer currency, and by how much it was overcharged."""
+def checkout_repricing(
+    spark: SparkSession,
+    data_dir: str,
+    point_value: int = checkout.POINT_VALUE,
+    redemption_hours: float = checkout.REDEMPTION_GAP / HOUR,
+) -> DataFrame:
+    """What each order should have cost from list price to buyer currency, and by how much it was overcharged.
+
+    A point is worth ``point_value`` VND. Points redeemed without an order count for one within ``redemption_hours``.
+    """
     shop = Shop(spark, data_dir)
-    return checkout.reprice_orders(shop.orders, _priced_lines(shop), shop.shoppers, shop.rules, shop.service)
+    return checkout.reprice_orders(
+        shop.orders, _priced_lines(shop), shop.shoppers, shop.rules, shop.service, point_value, redemption_hours * HOUR
+    )
 
 
 def dynamic_prices(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
@@ -40,6 +56,48 @@ def promotion_usage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.uses_over_limit(shop.orders, shop.rules)
 
 
+def coupon_redemption(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    included_sellers: Sequence[str] = ("S-1",),
+    excluded_skus: Sequence[str] = ("SKU-000001",),
+    product_lists: DataFrame | None = None,
+) -> DataFrame:
+    """Grant or refuse every entered coupon by its conditions, product lists and usage limits.
+
+    All rules include the products of ``included_sellers`` and exclude ``excluded_skus``; ``product_lists`` adds to that
+    per rule (see ``coupons.redeem``). Stores the grants in ``coupon_usages`` and ``coupon_usage_counts``.
+    """
+    shop, store = Shop(spark, data_dir), Store(spark, output_dir)
+    excluded = holds(F.col("sku").isin(*excluded_skus))
+    lists = shop.products.where(excluded | F.col("seller_code").isin(*included_sellers)).select(
+        F.lit(None).cast("long").alias("rule_id"), "product_id", excluded.alias("excluded")
+    )
+    if product_lists is not None:
+        lists = lists.unionByName(product_lists)
+    orders = with_shopper(shop.orders, shop.shoppers, "customer_group")
+    lines = with_product(shop.lines, shop.products, "product_type")
+    uses = materialize(coupons.redeem(orders, lines, shop.rules, lists))
+    grants = store.publish("coupon_usages", uses.where(F.col("outcome") == coupons.GRANTED).drop("outcome"))
+    store.table("coupon_usage_counts").replace(grants.groupBy("rule_id").agg(F.count("*").alias("uses")))
+    return uses.drop("customer_id", "created_at")
+
+
+def cart_offer_discounts(
+    spark: SparkSession, data_dir: str, offers: Mapping[str, Offer] = STANDING_OFFERS
+) -> DataFrame:
+    """What each of the tiered, dearest-item and buy-X-get-Y ``offers`` would take off each order."""
+    shop = Shop(spark, data_dir)
+    lines = shop.lines.join(shop.orders, "order_id", "left_semi")
+    return price_offers(with_product(lines, shop.products, "product_type"), offers)
+
+
+def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which price really applied when, with every change. Stores ``price_history``."""
+    return Store(spark, output_dir).publish("price_history", history.price_spans(Shop(spark, data_dir).prices))
+
+
 def campaign_report(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT) -> DataFrame:
     """What each campaign cost and brought in."""
     shop = Shop(spark, data_dir)

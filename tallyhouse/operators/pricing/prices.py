@@ -67,30 +67,28 @@ def with_list_price(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return priced.select(*lines.columns, "price.*")
 
 
-def _search_histories(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    sku, warehouse = F.col("sku"), F.col("warehouse_id")
-    scopes = [(sku, warehouse), (sku, None), (None, warehouse), (None, None)]
-    each_scope = one_row_each(
-        *({"scope": rank, "sku": scope[0], "warehouse_id": scope[1]} for rank, scope in enumerate(scopes))
-    )
-    # End times are negated, which turns "ends after the order" into "is at most the order's bound".
-    probes = lines.select(
-        "line_id",
-        "product_id",
-        each_scope,
-        F.col("created_at").alias("moment"),
-        F.lit(_MAX_LONG).alias("price_id"),
-        (-F.unix_micros("created_at") - 1).alias("bound"),
-    )
-    keys = ["product_id", "sku", "warehouse_id"]
+def price_in_force(probes: DataFrame, prices: DataFrame, scope: list[str]) -> DataFrame:
+    """Add to distinct probes the ``price`` of their scope that started last among those running at their ``moment``."""
+    # End times are negated, which turns "ends after the moment" into "is at most the probe's bound".
+    asking = probes.withColumns({"price_id": F.lit(_MAX_LONG), "bound": -F.unix_micros("moment") - 1})
     history = prices.select(
-        *keys,
+        *scope,
         F.col("effective_from").alias("moment"),
         "price_id",
         (-F.coalesce(F.unix_micros("effective_to"), F.lit(_MAX_LONG))).alias("bound"),
         "price",
     )
-    found = last_within_bound(probes, history, keys, ["moment", "price_id"], "bound", "price")
+    return last_within_bound(asking, history, scope, ["moment", "price_id"], "bound", "price").drop("price_id", "bound")
+
+
+def _search_histories(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    sku, warehouse = F.col("sku"), F.col("warehouse_id")
+    scopes = [(sku, warehouse), (sku, None), (None, warehouse), (None, None)]
+    each_scope = one_row_each(
+        *({"scope": rank, "sku": scope[0], "warehouse_id": scope[1]} for rank, scope in enumerate(scopes))
+    )
+    probes = lines.select("line_id", "product_id", each_scope, F.col("created_at").alias("moment"))
+    found = price_in_force(probes, prices, ["product_id", "sku", "warehouse_id"])
     return found.where(present("price")).groupBy("line_id").agg(F.min_by("price", "scope").alias("found"))
 
 

@@ -1,5 +1,6 @@
 """Search jobs."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,17 @@ from tallyhouse.functions.times import SNAPSHOT
 from tallyhouse.operators.catalog.trees import with_category_name
 from tallyhouse.operators.pricing.currency import HOME_CURRENCY
 from tallyhouse.operators.pricing.prices import warehouse_offers
-from tallyhouse.operators.search import analysis, browsing, documents, personal, ranking, retrieval, suggestions, usage
+from tallyhouse.operators.search import (
+    analysis,
+    browsing,
+    content,
+    documents,
+    personal,
+    ranking,
+    retrieval,
+    suggestions,
+    usage,
+)
 from tallyhouse.operators.search.browsing import ProductFilter
 from tallyhouse.plans.frames import materialize, spread
 from tallyhouse.sources.feeds import INDEX_DUMP, parse_csv, set_aside_ill_formed
@@ -69,6 +80,20 @@ def bulk_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.search(catalog, analysis.logged_phrases(shop.storefront))
 
 
+def content_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    content_types: Sequence[str] = (),
+    page_size: int = content.PAGE_SIZE,
+) -> DataFrame:
+    """The best content pages, of ``content_types`` or of all, for every logged search. Rebuilds ``content_index``."""
+    shop = Shop(spark, data_dir)
+    index = Store(spark, output_dir).publish("content_index", content.build_index(spread(shop.content, "content_id")))
+    searched = index.where(F.col("content_type").isin(*content_types)) if content_types else index
+    return content.search(searched, analysis.logged_phrases(shop.storefront), page_size)
+
+
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that match each search in double quotes word for word."""
     shop, text = Shop(spark, data_dir), F.trim("search_text")

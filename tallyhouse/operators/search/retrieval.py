@@ -1,9 +1,9 @@
 """Answering a whole table of search phrases against a table of documents.
 
-Documents are any rows with a ``product_id`` and text fields, so content pages can be searched like products.
+Documents are any rows with a unique key and text fields; unless told otherwise, they are products.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,14 @@ K1, B = 1.2, 0.75
 _FIELD = ["product_id", "field"]
 
 
-def tokenize(documents: DataFrame, fields: Iterable[str], split: Callable[[str], Column] = search_words) -> DataFrame:
-    """One row per document and field that has any ``words``."""
-    texts = documents.select("product_id", one_row_each(*({"field": name, "text": F.col(name)} for name in fields)))
+def tokenize(
+    documents: DataFrame,
+    fields: Iterable[str],
+    split: Callable[[str], Column] = search_words,
+    keep: Sequence[str] = ("product_id",),
+) -> DataFrame:
+    """One row per document and field that has any ``words``, with the document's ``keep`` columns."""
+    texts = documents.select(*keep, one_row_each(*({"field": name, "text": F.col(name)} for name in fields)))
     return with_costly(texts, words=split("text")).where(F.size("words") > 0).drop("text")
 
 
@@ -35,11 +40,14 @@ def phrase_words(phrases: DataFrame, words: Column | None = None) -> DataFrame:
     return listed.select("phrase", F.size("words").alias("slots"), F.posexplode("words").alias("slot", "word"))
 
 
-def match_all(asked: DataFrame, postings: DataFrame, *aggregates: Column) -> DataFrame:
+def match_all(
+    asked: DataFrame, postings: DataFrame, *aggregates: Column, keys: Sequence[str] = ("product_id",)
+) -> DataFrame:
     """The document fields that hold every word of a phrase, with aggregates over the postings of those words.
 
     Only the fields with a phrase's rarest word are looked at. A word that is in a third of all phrases and documents
-    is thus never paired up on its own. Both inputs are read more than once.
+    is thus never paired up on its own. Both inputs are read more than once. The first of ``keys`` identifies a
+    document, and the others are passed on.
     """
     field_counts = postings.groupBy("field", "word").agg(F.count("*").alias("holders"))
     rarest = (
@@ -53,9 +61,9 @@ def match_all(asked: DataFrame, postings: DataFrame, *aggregates: Column) -> Dat
     )
     return (
         postings.join(broadcast_if_small(materialize(rarest)), ["field", "word"])
-        .select("phrase", "slots", *_FIELD, F.inline("wanted"))
-        .join(postings, [*_FIELD, "word"])
-        .groupBy("phrase", "slots", *_FIELD)
+        .select("phrase", "slots", *keys, "field", F.inline("wanted"))
+        .join(postings.drop(*keys[1:]), [keys[0], "field", "word"])
+        .groupBy("phrase", "slots", *keys, "field")
         .agg(F.count("*").alias("found"), *aggregates)
         .where(F.col("found") == F.col("slots"))
         .drop("found")
@@ -64,10 +72,11 @@ def match_all(asked: DataFrame, postings: DataFrame, *aggregates: Column) -> Dat
 
 def bm25_postings(tokens: DataFrame, wanted: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """The weighted BM25 ``score`` of each ``wanted`` word in each field that holds it."""
+    field = tokens.drop("words").columns
     postings = materialize(
-        tokens.select(*_FIELD, F.size("words").alias("length"), F.explode("words").alias("word"))
+        tokens.select(*field, F.size("words").alias("length"), F.explode("words").alias("word"))
         .join(as_lookup(wanted.select("word").distinct()), "word")
-        .groupBy(*_FIELD, "length", "word")
+        .groupBy(*field, "length", "word")
         .agg(F.count("*").alias("frequency"))
     )
     fields = tokens.groupBy("field").agg(F.count("*").alias("documents"), F.avg(F.size("words")).alias("avg_length"))
@@ -76,24 +85,31 @@ def bm25_postings(tokens: DataFrame, wanted: DataFrame, weights: Mapping[str, fl
     rarity = F.log(1 + (F.col("documents") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     saturation = (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * F.col("length") / F.col("avg_length")))
     score = lookup("field", weights) * rarity * saturation
-    return postings.join(as_lookup(holders), ["field", "word"]).select(*_FIELD, "word", score.alias("score"))
+    return postings.join(as_lookup(holders), ["field", "word"]).select(*field, "word", score.alias("score"))
 
 
-def best_first(score: str = "score") -> list[Column | str]:
+def best_first(key: str = "product_id") -> list[Column | str]:
     """The order of a result page. Scores are rounded, so that summing in another order cannot swap two results."""
-    return [F.round(score, 6).desc(), "product_id"]
+    return [F.round("score", 6).desc(), key]
 
 
 def search(
     documents: DataFrame, phrases: DataFrame, weights: Mapping[str, float] | None = None, count: int = PAGE_SIZE
 ) -> DataFrame:
-    """Each phrase's best documents. A document scores as its best field among those that hold every word."""
+    """Each phrase's best products."""
     weights = weights or FIELD_WEIGHTS
+    hits = rank_tokens(materialize(tokenize(documents, weights)), phrases, weights, count)
+    return hits.select("phrase", "position", "product_id", "score")
+
+
+def rank_tokens(tokens: DataFrame, phrases: DataFrame, weights: Mapping[str, float], count: int) -> DataFrame:
+    """Each phrase's best tokenized documents. One scores as its best field among those that hold every word."""
+    keys = tokens.drop("field", "words").columns
     asked = materialize(phrase_words(phrases))
-    postings = materialize(bm25_postings(materialize(tokenize(documents, weights)), asked, weights))
-    fields = match_all(asked, postings, F.sum("score").alias("score"))
-    hits = fields.groupBy("phrase", "product_id").agg(F.max("score").alias("score"))
-    return top_per_key(hits, ["phrase"], best_first(), count).select("phrase", "position", "product_id", "score")
+    postings = materialize(bm25_postings(tokens, asked, weights))
+    fields = match_all(asked, postings, F.sum("score").alias("score"), keys=keys)
+    hits = fields.groupBy("phrase", *keys).agg(F.max("score").alias("score"))
+    return top_per_key(hits, ["phrase"], best_first(keys[0]), count)
 
 
 def name_hits(products: DataFrame, phrases: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def test_an_order_is_repriced_step_by_step(spark, tmp_path):
     redemption = {"topic": "points", "status": "redeem", "customer_id": 1, "quantity": 10_000}
     tables = write_tables(
         tmp_path,
-        shop_orders=[order | {"shipping_amount": 30_000, "total_amount": 900_000}],
+        shop_orders=[order | {"status": "pending", "shipping_amount": 30_000, "total_amount": 900_000}],
         order_lines=[
             {"order_id": 1, "product_id": 1, "sku": "LISTED", "quantity": 10, "total_price": 1},
             {"order_id": 1, "product_id": 2, "sku": "UNLISTED", "quantity": 1, "total_price": 100_000},
@@ -50,12 +50,27 @@ def test_an_order_is_repriced_step_by_step(spark, tmp_path):
             "shipping": 0,
             "repriced_total": 880_000,
             "overcharge": 20_000,
+            "overcharge_before_points": -90_000,
             "buyer_currency": "USD",
             "buyer_total": Decimal("35.20"),
         }
     ]
 
 
+def test_points_go_only_to_a_placed_order_that_soon_follows(spark, tmp_path):
+    order = {"buyer_currency": "VND", "total_amount": 10_000}
+    placed = [(1, at(hours=25), "pending"), (2, at(hours=1), "Cancelled"), (2, at(hours=24), "pending")]
+    redemption = {"topic": "points", "status": "redeem", "quantity": 100, "event_time": at()}
+    tables = write_tables(
+        tmp_path,
+        shop_orders=[order | dict(zip(("customer_id", "created_at", "status"), row)) for row in placed],
+        order_lines=[{"order_id": order_id, "quantity": 1, "total_price": 10_000} for order_id in (1, 2, 3)],
+        service_events=[redemption | {"customer_id": customer} for customer in (1, 2)],
+    )
+    repriced = jobs.checkout_repricing(spark, tables, point_value=7)
+    assert keyed(repriced, "order_id", "overcharge", "overcharge_before_points") == {1: (0, 0), 2: (0, 0), 3: (700, 0)}
+
+
 def test_every_order_with_lines_is_repriced_from_its_line_prices(spark, hostile):
     repriced = keyed(jobs.line_pricing(spark, hostile), "line_id", "final_total")
     goods = {}

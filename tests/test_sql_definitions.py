@@ -22,7 +22,9 @@ def comparisons(request, spark, small, hostile) -> Iterator[dict[tuple[str, str]
 
     def compare(name: str, tables: str) -> None:
         session, data_dir = inputs[tables]
-        assert_same(JOBS[name](session, data_dir), run_sql(sql_definition(JOBS[name]), data_dir))
+        expected = run_sql(sql_definition(JOBS[name]), data_dir)
+        assert len(expected) or tables == "hostile", "Two empty results prove nothing."
+        assert_same(JOBS[name](session, data_dir), expected)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
