@@ -11,10 +11,11 @@ the packing depends neither on the partitioning nor on retries.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ _CELL_BITS = 10
 # The low bits of a position come from the id, so that the ranges can split any number of documents in one cell.
 _TIE_BITS = 63 - _DIMENSIONS * _CELL_BITS
 _CHUNKS_PER_CALL = 10_000
+_ID_LISTS = pa.list_(pa.uint32())
+# A byte-level vocabulary spells the bytes that are no printable Latin-1 character with the code points from 256 on.
+_BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def pack_documents(
@@ -61,10 +65,7 @@ def pack_documents(
     texts = documents.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
     encoded = staged(map_batches(texts, tokenize, ["doc_id"], "ids binary, doc_tokens long, vector binary"))
 
-    curve_key = F.arrow_udf(_fit_curve(encoded).keys, "long")("vector")
-    position = F.shiftleft("curve_key", _TIE_BITS) + F.pmod(F.xxhash64("doc_id"), 1 << _TIE_BITS)
-    placed = encoded.withColumn("curve_key", curve_key).withColumn("position", position).drop("vector")
-    ranged, range_starts = _in_ranges(placed, shuffle_partitions(spark))
+    ranged, range_starts = _in_ranges(encoded, _fit_curve(encoded), shuffle_partitions(spark))
     ordered = ranged.repartitionById(len(range_starts), "range").sortWithinPartitions("position", "doc_id", "ids")
     return map_batches(
         ordered,
@@ -117,19 +118,32 @@ def _encode(tokenizer: Tokenizer, columns: list[pa.Array]) -> tuple[pa.ListArray
     added = tokenizer.get_added_tokens_decoder().values()
     splitter = tokenizer.pre_tokenizer
     by_words = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    reaches_out = any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
-    if by_words and tokenizer.normalizer is None and not reaches_out:
+    reaches_out = any(token.lstrip or token.rstrip or token.single_word for token in added)
+    like_words = any(token.content.isalpha() or " " in token.content for token in added)
+    if by_words and tokenizer.normalizer is None and not reaches_out and not like_words:
         chunks, numbers = distinct_chunks(columns, "".join(token.content for token in added).encode())
-        calls = [chunks.slice(start, _CHUNKS_PER_CALL) for start in range(0, len(chunks), _CHUNKS_PER_CALL)]
+        calls = range(0, len(chunks), _CHUNKS_PER_CALL)
+        entries = [_encode_chunks(tokenizer, chunks.slice(start, _CHUNKS_PER_CALL)) for start in calls]
     else:
         starts = accumulate(map(len, columns), initial=0)
         numbers = [pa.array([[start + row] for row in range(len(texts))]) for start, texts in zip(starts, columns)]
-        calls = columns
+        entries = [_encode_texts(tokenizer, texts) for texts in columns]
+    return pa.chunked_array(entries, _ID_LISTS).combine_chunks(), numbers
 
-    id_lists = pa.list_(pa.uint32())
-    encoded = (tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False) for texts in calls)
-    entries = [pa.array([encoding.ids for encoding in call], id_lists) for call in encoded]
-    return pa.chunked_array(entries, id_lists).combine_chunks(), numbers
+
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+
+def _encode_chunks(tokenizer: Tokenizer, chunks: pa.Array) -> pa.ListArray:
+    """Most chunks are a single word. Those go straight to the tokenizer's model, past its far slower splitting."""
+    is_other = pc.invert(pc.match_substring_regex(chunks, r"^ ?\pL+$"))
+    data, offsets = byte_view(chunks.filter(pc.invert(is_other)))
+    spelled, tokenize = data.tobytes().decode("latin-1").translate(_BYTE_SPELLING), tokenizer.model.tokenize
+    words = [[token.id for token in tokenize(spelled[start:end])] for start, end in pairwise(offsets.tolist())]
+    both = pa.concat_arrays([pa.array(words, _ID_LISTS), _encode_texts(tokenizer, chunks.filter(is_other))])
+    return both.take(pc.sort_indices(pc.sort_indices(is_other)))
 
 
 def _hashed_vectors(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
@@ -152,9 +166,10 @@ class _Curve:
     corner: np.ndarray
     cell_width: int
 
-    def keys(self, vectors: pa.Array) -> pa.Array:
+    def positions(self, vectors: pa.Array, ties: pa.Array) -> pa.Array:
         cells = (_matrix(vectors) @ self.directions - self.corner) // self.cell_width
-        return pa.array(hilbert_keys(cells.clip(0, (1 << _CELL_BITS) - 1), _CELL_BITS))
+        keys = hilbert_keys(cells.clip(0, (1 << _CELL_BITS) - 1), _CELL_BITS)
+        return pa.array(keys << _TIE_BITS | ties.to_numpy() % (1 << _TIE_BITS))
 
 
 def _fit_curve(encoded: DataFrame) -> _Curve:
@@ -183,17 +198,20 @@ def _fit_curve(encoded: DataFrame) -> _Curve:
     return _Curve(directions, np.rint(mean @ directions - reach).astype(np.int64), int(2 * reach) >> _CELL_BITS)
 
 
-def _in_ranges(placed: DataFrame, count: int) -> tuple[DataFrame, list[int]]:
+def _in_ranges(encoded: DataFrame, curve: _Curve, count: int) -> tuple[DataFrame, list[int]]:
     """Number consecutive ranges of positions with equally many documents, and count the tokens before each range."""
+    inputs = ("vector", F.xxhash64("doc_id"))
+    placed = encoded.withColumn("position", F.arrow_udf(curve.positions, "long")(*inputs))
     shares = [(number + 1) / count for number in range(count)]
     quantiles = placed.agg(F.percentile_approx("position", shares, 20 * count)).first()[0]
     bounds = np.array((quantiles or [])[:-1], np.int64)
 
+    # With the same inputs as the position, Spark computes both in one Python worker instead of chaining two.
     @F.arrow_udf("int")
-    def range_of(positions: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(bounds, positions.to_numpy()), pa.int32())
+    def range_of(vectors: pa.Array, ties: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, curve.positions(vectors, ties).to_numpy()), pa.int32())
 
-    ranged = placed.withColumn("range", range_of("position"))
+    ranged = placed.withColumn("range", range_of(*inputs)).drop("vector")
     tokens = dict(ranged.groupBy("range").agg(F.sum("doc_tokens")).collect())
     return ranged, list(accumulate((tokens.get(number, 0) for number in range(count - 1)), initial=0))
 
@@ -219,6 +237,6 @@ def _cut(batches: Batches, range_starts: Sequence[int], length: int, id_type: np
                 "doc_tokens": batch["doc_tokens"].take(rows),
                 "sequence_id": sequences,
                 "offset": starts % length,
-                "curve_key": batch["curve_key"].take(rows),
+                "curve_key": batch["position"].to_numpy()[rows] >> _TIE_BITS,
             }
         )
