@@ -1,36 +1,41 @@
 """Byte-level BPE whose merges and decoding are Spark higher-order functions over a literal vocabulary.
 
-Encoding is one pass without a shuffle. A task splits a block of its texts into words and sends on the distinct words,
-followed by each text as the numbers of its words. Spark folds the ranked merges over the bytes of each word, and the
-task strings the words' ids together again. A frequent word is thus merged once per block and is never a hot key.
+Encoding is one pass without a shuffle. A task splits a block of its texts into words and sends on those it has not met
+yet, followed by each text as the numbers of its words. Spark folds the ranked merges over the bytes of each word, and
+the task strings the words' ids together again. A frequent word is thus merged once per task and is never a hot key.
 """
 
 import base64
 import heapq
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import BLOCK_BYTES, blocks, concatenate_entries, distinct_chunks, sliced
+from tallyhouse.llm.arrays import BLOCK_BYTES, blocks, byte_view, concatenate_entries, distinct_chunks, sliced
 from tallyhouse.llm.frames import Batches, carried, let, map_batches, whole_text, with_carried
 
 # The words that byte-level BPE encodes one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fold takes time in the square of a word's length, so longer words are merged through a priority queue.
 LONGEST_FOLDED_WORD = 128
-_WORDS_PER_BATCH = 20_000
-# The seed of Spark's xxhash64.
-_HASH_SEED = 42
+_WORDS_PER_ROW = 5_000
+# The longer a task runs, the fewer of its words are new.
+_SPLITS_PER_TASK = 8
+
+# The fold keeps a part of a word as one number: from the top, the rank of merging it with the next part, the place
+# where it starts, and its id. The smallest number is then the best merge, and the leftmost among equals.
+_FIELD_BITS = 20
+_NO_MERGE = (1 << _FIELD_BITS) - 1
 
 Ranks = Mapping[bytes, int]
 
@@ -39,8 +44,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
     """Read a ``.tiktoken`` file: a token in Base64 and its rank on each line. Every single byte must have a rank."""
     lines = Path(path).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError(f"{path} lacks a rank for some byte.")
+    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _NO_MERGE:
+        raise ValueError(f"{path} lacks a rank for some byte, or has over a million ranks.")
     return ranks
 
 
@@ -50,44 +55,31 @@ def encode_texts(
     text: str = "text",
     carry: Sequence[str] = ("doc_id",),
     block_bytes: int = BLOCK_BYTES,
+    remembered_words: int = 1_500_000,
 ) -> DataFrame:
     """Give each document its token ``ids``, and ``id_bytes``: the same as little-endian 32-bit integers.
 
     Each match of ``SPLIT_PATTERN`` is encoded on its own, and no string is special. A task holds about ``block_bytes``
-    of text at a time. A null or empty text has no ids; long texts and long words are encoded in full. Of two merges
-    with one rank, the left goes first. Every row, repeated or not, gives one row, and no rows give none.
+    of text at a time, and starts afresh once it knows more than ``remembered_words``.
+
+    A null or empty text has no ids; long texts and long words are encoded in full. Of two merges with one rank, the
+    left goes first. Every row, repeated or not, gives one row, and no rows give none.
     """
+    shared_ranks = documents.sparkSession.sparkContext.broadcast(ranks)
     # The rows of words have nothing to carry, which a list can say even of a struct whose fields are never null.
     texts = documents.select(F.array(carried(carry)).alias("carried"), whole_text(text).alias("text"))
-    split = map_batches(
-        texts, partial(_split, block_bytes=block_bytes), ["carried"], "number int, word binary, word_numbers array<int>"
+    split = partial(_split, ranks=shared_ranks, block_bytes=block_bytes, remembered_words=remembered_words)
+    added = "first_word long, words array<struct<bytes: array<int>, ids: array<int>>>, word_numbers array<int>"
+    rows = map_batches(_in_longer_tasks(texts), split, ["carried"], added)
+    word_ids = let(
+        _pair_table(ranks),
+        lambda table: F.transform("words", lambda word: F.coalesce(word["ids"], _fold(word["bytes"], table, ranks))),
     )
-    is_folded = F.length("word") <= LONGEST_FOLDED_WORD
-    merged = split.withColumns(
-        {"ids": F.when(is_folded, encode_word(F.col("word"), ranks)), "long_word": F.when(~is_folded, F.col("word"))}
-    ).drop("word")
-    join = partial(_join, ranks=documents.sparkSession.sparkContext.broadcast(ranks))
-    encoded = map_batches(merged, join, ["carried"], "ids array<int>, id_bytes binary")
+    merged = rows.select("carried", "first_word", word_ids.alias("word_ids"), "word_numbers")
+    encoded = map_batches(merged, _join, ["carried"], "ids array<int>, id_bytes binary")
     return with_carried(encoded.withColumn("carried", F.col("carried")[0]), "ids", "id_bytes")
 
 
-def encode_word(word: Column, ranks: Ranks) -> Column:
-    """The ids of a binary word: its own if it is a token, else what repeatedly merging the best-ranked pair leaves."""
-    buckets = _rank_buckets(ranks)
-
-    def with_table(table: Column) -> Column:
-        def rank(piece: Column) -> Column:
-            return table[F.xxhash64(piece).bitwiseAND(len(buckets) - 1)][piece]
-
-        def ids(spelled: Column) -> Column:
-            whole = rank(spelled)
-            return F.when(whole.isNotNull(), F.array(whole)).otherwise(_fold(F.split(spelled, ""), rank))
-
-        return let(F.decode(word, "ISO-8859-1"), ids)
-
-    return let(F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, int>>"), with_table)
-
-
 def decode_ids(ids: Column, ranks: Ranks) -> Column:
     """The bytes that an array of ids stands for. Null and unknown ids stand for none; a null array gives null."""
     tokens = [None] * (max(ranks.values()) + 1)
@@ -98,46 +90,70 @@ def decode_ids(ids: Column, ranks: Ranks) -> Column:
     return F.array_join(F.transform(ids, lambda number: F.get(pieces, number)), "").cast("binary")
 
 
-def _rank_buckets(ranks: Ranks) -> list[dict[str, int]]:
-    """The ranks by hash, since Spark searches a map from end to end. A key spells each byte as one character."""
-    buckets = [{} for _ in range(1 << (len(ranks).bit_length() - 2))]
+def _in_longer_tasks(rows: DataFrame) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, rows.rdd.getNumPartitions() // _SPLITS_PER_TASK))
+
+
+def _bucket_count(ranks: Ranks) -> int:
+    return len(ranks) // 2 | 1
+
+
+def _pair_table(ranks: Ranks) -> Column:
+    """The rank of every two tokens that make a third, in many small maps, since Spark searches one from end to end."""
+    buckets = [{} for _ in range(_bucket_count(ranks))]
     for token, rank in ranks.items():
-        key = token.decode("latin-1")
-        buckets[xxhash.xxh64_intdigest(key.encode(), _HASH_SEED) % len(buckets)][key] = rank
-    return buckets
+        for cut in range(1, len(token)):
+            if token[:cut] in ranks and token[cut:] in ranks:
+                pair = ranks[token[:cut]] << _FIELD_BITS | ranks[token[cut:]]
+                buckets[pair % len(buckets)][pair] = rank
+    listed = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string, long>>")
+    return listed.cast("array<map<long, long>>")
+
 
+def _fold(word: Column, table: Column, ranks: Ranks) -> Column:
+    """The ids that are left of an array of bytes once the best-ranked pair has been merged as often as there is one."""
+    field, buckets = F.lit(_NO_MERGE).cast("long"), _bucket_count(ranks)
+    byte_ids = F.expr(f"array({', '.join(f'{ranks[bytes([byte])]}L' for byte in range(256))})")
 
-def _fold(single_bytes: Column, rank: Callable[[Column], Column]) -> Column:
-    """Merge once per step. The state is the parts, between two nulls, and the rank of each part joined to the next."""
+    def id_of(part: Column) -> Column:
+        return part.bitwiseAND(field)
 
-    def state(parts: Column, pair_ranks: Column) -> Column:
-        return F.struct(parts.alias("parts"), pair_ranks.alias("ranks"))
+    def place_of(part: Column) -> Column:
+        return part.bitwiseAND(F.shiftleft(field, _FIELD_BITS))
 
-    def spliced(values: Column, keep: Column, resume: Column, *middle: Column) -> Column:
-        return F.concat(F.slice(values, 1, keep), F.array(*middle), F.slice(values, resume, F.size(values)))
+    def part_from(own: Column, following: Column, place: Column) -> Column:
+        def packed(pair: Column) -> Column:
+            rank = F.shiftleft(F.coalesce(table[pair % buckets][pair], field), 2 * _FIELD_BITS)
+            return rank.bitwiseOR(place).bitwiseOR(F.shiftright(pair, _FIELD_BITS))
 
-    def merge_at(before: Column, at: Column) -> Column:
-        parts, pair_ranks = before["parts"], before["ranks"]
-        pair = (parts[at - 1], parts[at])
-        around = (rank(F.concat(parts[at - 2], *pair)), rank(F.concat(*pair, parts[at + 1])))
-        after = state(spliced(parts, at - 1, at + 2, F.concat(*pair)), spliced(pair_ranks, at - 2, at + 2, *around))
-        return F.when(at.isNull(), before).otherwise(after)
+        return let(F.shiftleft(own, _FIELD_BITS).bitwiseOR(F.coalesce(following, field)), packed)
 
-    def merge_best(before: Column, _: Column) -> Column:
-        best = F.array_position(before["ranks"], F.array_min(before["ranks"]))
-        return let(best.cast("int"), lambda at: merge_at(before, at))
+    def single_byte(byte: Column, at: Column) -> Column:
+        return part_from(byte_ids[byte], F.get(byte_ids, F.get(word, at + 1)), F.shiftleft(at, _FIELD_BITS))
 
-    def merge_all(parts: Column) -> Column:
-        start = state(parts, F.transform(parts, lambda part, at: rank(F.concat(part, F.get(parts, at + 1)))))
-        steps = F.array_repeat(F.lit(0), F.size(parts) - 3)
-        return F.aggregate(steps, start, merge_best, lambda end: F.transform(F.array_compact(end["parts"]), rank))
+    def merge(parts: Column, best: Column, at: Column) -> Column:
+        """Two parts become one, and the part before them gets a new rank. ``at`` counts from 1."""
+        before, token = parts[at - 2], F.shiftright(best, 2 * _FIELD_BITS)
+        others = F.array_remove(F.array_remove(F.array_remove(parts, before), best), parts[at])
+        merged = F.array_insert(others, at - 1, part_from(token, id_of(F.get(parts, at + 1)), place_of(best)))
+        return F.array_insert(merged, at - 1, part_from(id_of(before), token, place_of(before)))
 
-    edge = F.array(F.lit(None).cast("string"))
-    return let(F.concat(edge, single_bytes, edge), merge_all)
+    def merge_best(parts: Column, _: Column) -> Column:
+        def if_ranked(best: Column) -> Column:
+            merged = let(F.array_position(parts, best).cast("int"), lambda at: merge(parts, best, at))
+            return F.when(best < _NO_MERGE << 2 * _FIELD_BITS, merged).otherwise(parts)
 
+        return let(F.array_min(parts), if_ranked)
 
-def _merge_long_word(word: bytes, ranks: Ranks) -> list[int]:
-    """The same merges as the fold's, in n log n steps. A part is known by where it starts."""
+    # A part that merges with nothing stands in front, so that every real one has one before it.
+    start = F.array_prepend(F.transform(word, single_byte), _NO_MERGE << 2 * _FIELD_BITS | _NO_MERGE)
+    ids = F.transform(F.aggregate(word, start, merge_best), lambda part: id_of(part).cast("int"))
+    return F.array_remove(ids, _NO_MERGE)
+
+
+def _ids_without_fold(word: bytes, ranks: Ranks) -> list[int]:
+    """A word's own id, else the same merges as the fold's in n log n steps. A part is known by where it starts."""
     if word in ranks:
         return [ranks[word]]
     end_of = {start: start + 1 for start in range(len(word))}
@@ -160,60 +176,60 @@ def _merge_long_word(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in end_of.items()]
 
 
-def _split(batches: Batches, block_bytes: int) -> Batches:
-    """For each block, a row per distinct word, numbered from 0, and then a row per text."""
+def _split(batches: Batches, ranks: Broadcast, block_bytes: int, remembered_words: int) -> Batches:
+    """For each block, rows with its new words, which are numbered on from ``first_word``, and then a row per text."""
+    names = ["carried", "first_word", "words", "word_numbers"]
+    known = pa.array([], pa.binary())
     for block in blocks(batches, block_bytes):
         chunks, chunk_numbers = distinct_chunks([batch["text"] for batch in block])
-        words, words_of_chunks = _distinct_words(chunks)
-        for start in range(0, len(words), _WORDS_PER_BATCH):
-            some = words.slice(start, _WORDS_PER_BATCH)
-            yield pa.record_batch(
-                {
-                    "carried": pa.repeat(pa.scalar([], block[0]["carried"].type), len(some)),
-                    "number": np.arange(start, start + len(some), dtype=np.int32),
-                    "word": some.cast(pa.binary()),
-                    "word_numbers": pa.nulls(len(some), words_of_chunks.type),
-                }
-            )
+        kept = len(known) if len(known) <= remembered_words else 0
+        known, words_of_chunks = _numbered_words(chunks, known[:kept])
+        words = known[kept:]
+        is_token = pc.is_in(words, pa.array(ranks.value.keys(), pa.binary()))
+        skips_fold = pc.or_(is_token, pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD))
+        for start in range(0, len(words) + 1, _WORDS_PER_ROW):
+            row = _word_row(words.slice(start, _WORDS_PER_ROW), skips_fold.slice(start, _WORDS_PER_ROW), ranks.value)
+            nothing = pa.array([[]], block[0]["carried"].type)
+            yield pa.record_batch([nothing, pa.array([kept + start]), row, pa.nulls(1, words_of_chunks.type)], names)
         for batch, numbers in zip(block, chunk_numbers):
-            yield pa.record_batch(
-                {
-                    "carried": batch["carried"],
-                    "number": pa.nulls(len(batch), pa.int32()),
-                    "word": pa.nulls(len(batch), pa.binary()),
-                    "word_numbers": concatenate_entries(numbers, words_of_chunks),
-                }
-            )
+            no_words = [pa.nulls(len(batch), kind) for kind in (pa.int64(), row.type)]
+            yield pa.record_batch([batch["carried"], *no_words, concatenate_entries(numbers, words_of_chunks)], names)
 
 
-def _distinct_words(chunks: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+def _numbered_words(chunks: pa.Array, known: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The known words followed by the chunks' new ones, and the numbers of each chunk's words among them."""
     find_words, word_lists = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.string())
     found = [
-        pa.array(map(find_words, chunks.slice(start, _WORDS_PER_BATCH).to_numpy(zero_copy_only=False)), word_lists)
-        for start in range(0, len(chunks), _WORDS_PER_BATCH)
+        pa.array(map(find_words, chunks.slice(start, _WORDS_PER_ROW).to_numpy(zero_copy_only=False)), word_lists)
+        for start in range(0, len(chunks), _WORDS_PER_ROW)
     ]
     words = pa.chunked_array(found, word_lists).combine_chunks()
-    numbered = words.values.dictionary_encode()
-    return numbered.dictionary, pa.ListArray.from_arrays(words.offsets, numbered.indices)
+    numbered = pa.concat_arrays([known, words.values.cast(pa.binary())]).dictionary_encode()
+    return numbered.dictionary, pa.ListArray.from_arrays(words.offsets, numbered.indices[len(known) :])
+
+
+def _word_row(words: pa.Array, skips_fold: pa.Array, ranks: Ranks) -> pa.ListArray:
+    """One list of the words, each with its ``bytes`` and, if it skips the fold, its ``ids``."""
+    data, offsets = byte_view(words)
+    ids = [None] * len(words)
+    for number, word in zip(pc.indices_nonzero(skips_fold).to_pylist(), words.filter(skips_fold).to_pylist()):
+        ids[number] = _ids_without_fold(word, ranks)
+    fields = [pa.ListArray.from_arrays(offsets, data.astype(np.int32)), pa.array(ids, pa.list_(pa.int32()))]
+    return pa.ListArray.from_arrays([0, len(words)], pa.StructArray.from_arrays(fields, ["bytes", "ids"]))
 
 
-def _join(batches: Batches, ranks: Broadcast) -> Batches:
+def _join(batches: Batches) -> Batches:
     """Read the rows of ``_split``, which a task keeps in order, and give each text the ids of its words."""
-    id_lists = pa.list_(pa.int32())
     known = []
     for batch in batches:
-        is_word = batch["number"].is_valid().to_numpy(zero_copy_only=False)
-        changes = [0, *(np.flatnonzero(np.diff(is_word)) + 1), len(batch)]
-        for start, end in zip(changes, changes[1:]):
+        holds_words = batch["first_word"].is_valid().to_numpy(zero_copy_only=False)
+        changes = [0, *(np.flatnonzero(np.diff(holds_words)) + 1), len(batch)]
+        for start, end in pairwise(changes):
             run = batch.slice(start, end - start)
-            if is_word[start]:
-                long_words = [_merge_long_word(word, ranks.value) for word in run["long_word"].drop_null().to_pylist()]
-                ids = pa.concat_arrays([run["ids"].drop_null().cast(id_lists), pa.array(long_words, id_lists)])
-                in_order = ids.take(pc.sort_indices(pc.sort_indices(run["long_word"].is_valid())))
-                known = [*known, in_order] if run["number"][0].as_py() else [in_order]
-            else:
-                if len(known) != 1:
-                    known = [pa.chunked_array(known, id_lists).combine_chunks()]
-                ids = concatenate_entries(run["word_numbers"], known[0])
-                id_bytes = sliced(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
-                yield pa.record_batch({"carried": run["carried"], "ids": ids, "id_bytes": id_bytes})
+            if holds_words[start]:
+                known = [*(known if run["first_word"][0].as_py() else []), run["word_ids"].flatten()]
+                continue
+            known = [pa.concat_arrays(known)] if len(known) > 1 else known
+            ids = concatenate_entries(run["word_numbers"], known[0])
+            id_bytes = sliced(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
+            yield pa.record_batch({"carried": run["carried"], "ids": ids, "id_bytes": id_bytes})
