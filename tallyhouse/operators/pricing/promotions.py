@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import holds, lookup, one_row_each, present
 from tallyhouse.functions.numbers import MONEY_TOTAL, floor_div, growth, money_total, or_zero, percent_of, sum_of, whole
 from tallyhouse.operators.common import placed_orders
-from tallyhouse.plans.ordered import running_count, scan
+from tallyhouse.plans.ordered import following, running_count, scan
 from tallyhouse.plans.rules import active_rules, allows, covers_type, highest_priority_first, join_rules
 
 
@@ -142,6 +142,7 @@ def campaign_results(orders: DataFrame, rules: DataFrame, as_of: datetime) -> Da
 
 
 def _uplift(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Orders are first summed between the moments at which any span starts or ends, so overlaps do not repeat them."""
     starts, ends = F.col("starts"), F.col("ends")
     spans = campaigns.select(
         "campaign",
@@ -152,5 +153,8 @@ def _uplift(orders: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
     running, amount = F.col("rule.running"), F.col("total_amount")
     during, before = money_total(F.when(running, amount)), money_total(F.when(~running, amount))
-    sales = join_rules(orders, spans, "created_at", ["campaign", "running"])
+    edges = spans.select(F.explode(F.array("effective_from", "effective_to")).alias("edge")).distinct()
+    stretches = scan(edges, [], ["edge"], effective_to=following("edge")).withColumnRenamed("edge", "effective_from")
+    sums = join_rules(orders, stretches, "created_at", []).groupBy(F.col("rule.effective_from").alias("since"))
+    sales = join_rules(sums.agg(F.sum(amount).alias("total_amount")), spans, "since", ["campaign", "running"])
     return sales.groupBy("rule.campaign").agg(growth(during, before).alias("uplift"))

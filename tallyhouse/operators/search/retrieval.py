@@ -59,8 +59,9 @@ def match_all(
         )
         .where(F.size("wanted") == F.col("slots"))
     )
+    width = F.col("slots") + F.octet_length("phrase") / 32
     return (
-        postings.join(broadcast_if_small(materialize(rarest)), ["field", "word"])
+        postings.join(broadcast_if_small(materialize(rarest), weight=width), ["field", "word"])
         .select("phrase", "slots", *keys, "field", F.inline("wanted"))
         .join(postings.drop(*keys[1:]), [keys[0], "field", "word"])
         .groupBy("phrase", "slots", *keys, "field")

@@ -17,14 +17,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def is_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> bool:
-    """Whether there are at most ``limit`` rows."""
-    return rows.count() <= limit
+def is_small(rows: DataFrame, limit: int = BROADCAST_ROWS, weight: Column | None = None) -> bool:
+    """Whether there are at most ``limit`` rows. A wide row counts as ``weight`` narrow ones."""
+    return (rows.count() if weight is None else rows.agg(F.sum(weight)).first()[0] or 0) <= limit
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for a broadcast join if they are few; otherwise the join shuffles."""
-    return F.broadcast(rows) if is_small(rows, limit) else rows
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS, weight: Column | None = None) -> DataFrame:
+    """Mark the rows for a broadcast join if they are few (see ``is_small``); otherwise the join shuffles."""
+    return F.broadcast(rows) if is_small(rows, limit, weight) else rows
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
