@@ -21,7 +21,6 @@ from tallyhouse.llm.quality import judge_quality
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.url_rules import ALLOW, BLOCK, judge_urls, rule_table
-from tallyhouse.plans.frames import spread
 from tallyhouse.session import new_folder, prepare
 
 # Action, host and path of the default URL rules.
@@ -34,6 +33,7 @@ URL_RULES = (
 )
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
+_SMALL_FILE_BYTES = 128 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,7 +43,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, shared among all cores also if they lie in one small file."""
-    return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
+    documents = read_corpus_table(spark, data_dir, "documents")
+    in_large_file = F.col("_metadata.file_size") > _SMALL_FILE_BYTES
+    if len(documents.inputFiles()) == 1 and documents.where(in_large_file).isEmpty():
+        return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return documents
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
