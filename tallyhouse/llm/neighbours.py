@@ -56,10 +56,11 @@ def build_index(
     """
     usable = _usable(vectors, vec_id, vector)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    dimensions, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = materialize(_one_per_id(usable, dimensions))
+    count = usable.count()
 
-    sample = _matrix(usable.orderBy(F.xxhash64("id"), "id").limit(sample_rows).toArrow()["vector"], dimensions)
+    sample = _matrix(_drawn(usable, count, sample_rows, "fitting").toArrow()["vector"], dimensions)
     partitions = max(1, min(math.isqrt(count) // 2, len(sample) // _SAMPLE_ROWS_PER_PARTITION))
     router = Router.fit(sample, partitions)
     rows = staged(map_batches(usable, partial(_place, router=router), ["id", "vector"], "partition int"))
@@ -97,6 +98,12 @@ def _one_per_id(usable: DataFrame, dimensions: int) -> DataFrame:
     return first_per_key(usable.where(F.size("vector") == dimensions), ["id"], ["vector"])
 
 
+def _drawn(rows: DataFrame, count: int, wanted: int, purpose: str) -> DataFrame:
+    """``wanted`` of the ``count`` rows. They are thinned first, or each task would send that many to a single one."""
+    lot = F.xxhash64(F.lit(purpose), "id") / 2.0**64 + 0.5
+    return rows.select("id", "vector").where(lot * count <= 2 * wanted + 20).orderBy(lot, "id").limit(wanted)
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(-1, dimensions)
 
@@ -124,8 +131,7 @@ def _route(batches: Batches, router: Router, sizes: np.ndarray, probes: int, nei
 def _probes_needed(exhaustive: VectorIndex, target_recall: float, neighbours: int) -> int:
     if len(exhaustive.sizes) == 1:
         return 1
-    drawn = exhaustive.rows.select("id", "vector").orderBy(F.xxhash64(F.lit("tuning"), "id"), "id")
-    queries = materialize(drawn.limit(_TUNING_QUERIES))
+    queries = materialize(_drawn(exhaustive.rows, int(exhaustive.sizes.sum()), _TUNING_QUERIES, "tuning"))
     known = queries.toArrow().sort_by("id")
     truth = _search(exhaustive, queries, neighbours).toArrow()
     turns = exhaustive.router.rank(_matrix(known["vector"], len(exhaustive.router.weights))).argsort(axis=1)
