@@ -13,7 +13,6 @@ JOBS = all_jobs()
 @pytest.mark.parametrize(
     ("name", "conditions"),
     [
-        ("fulfilment_sla", {"late_orders": "warned OR breached"}),
         ("points_expiry", {"expiry_warnings": "expiring_soon > 0"}),
         ("search_index_drift", {"skus_to_index": "finding <> 'orphan'", "skus_to_delete": "finding = 'orphan'"}),
         ("review_moderation", {"manual_review_queue": "decision = 'manual'"}),
@@ -35,6 +34,15 @@ def test_a_segment_summary_counts_the_members(spark, store, small, name, table):
     assert keyed(store.open(table).read(), "segment", "customers") == keyed(members, "segment", "count") != {}
 
 
+def test_the_late_orders_are_those_that_the_report_counts(spark, store, small):
+    report = JOBS["fulfilment_sla"](spark, small, store.path)
+    late = store.open("late_orders").read()
+    assert late.where("NOT warned AND NOT breached").isEmpty() and not late.isEmpty()
+    assert sorted_rows(late.agg(F.count_if("warned"), F.count_if("breached"))) == sorted_rows(
+        report.agg(F.sum("warned"), F.sum("breached"))
+    )
+
+
 def test_the_product_summary_counts_the_report(spark, store, small):
     report = JOBS["product_performance"](spark, small, store.path)
     expected = report.agg(F.count("*"), F.count_if(F.col("orders") > 0), F.count_if(F.col("stock") <= 0))
