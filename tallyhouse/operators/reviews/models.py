@@ -1,7 +1,7 @@
 """Bag-of-words models for spam and sentiment."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +31,12 @@ def spam_tokens() -> Column:
 
 
 def train(reviews: DataFrame, label: str) -> PipelineModel:
-    """Learn the label from the column ``tokens``. The penalty zeroes the many words that say nothing about it."""
-    hashed = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    """Learn the label from the column ``tokens``. The penalty zeroes the many words that say nothing about it.
+
+    The hash values in use are numbered, which keeps a small model small. There is room for all, so no token is lost.
+    """
+    hashes = f"transform(tokens, token -> string(pmod(hash(token), {HASHED_FEATURES})))"
+    hashed = SQLTransformer(statement=f"SELECT *, {hashes} AS hashes FROM __THIS__")
+    numbered = CountVectorizer(inputCol="hashes", outputCol="features", vocabSize=HASHED_FEATURES, binary=True)
     penalty = {"regParam": 0.004, "elasticNetParam": 0.8, "standardization": False}
-    return classifier.train(reviews.select("tokens", label), [hashed], label, maxIter=25, **penalty)
+    return classifier.train(reviews.select("tokens", label), [hashed, numbered], label, maxIter=25, **penalty)

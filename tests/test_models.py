@@ -14,8 +14,8 @@ from tallyhouse.operators.customers.jobs import CHURN_CUTOFF, churn_model
 from tallyhouse.operators.inventory.jobs import FORECAST_CUTOFF, demand_forecast
 from tallyhouse.operators.monitoring.jobs import event_latency_approx
 from tallyhouse.operators.recommendations.jobs import TRAINING_CUTOFF, product_recommendations, similar_items_approx
+from tallyhouse.operators.reviews import models as review_models
 from tallyhouse.operators.reviews.jobs import review_sentiment_model, review_spam_model
-from tallyhouse.operators.reviews.models import train
 from tallyhouse.operators.risk.jobs import payment_fraud_model
 from tests.builders import keyed, read_rows, rows_of, write_tables
 from tests.comparison import assert_same, run_sql
@@ -68,10 +68,11 @@ def test_a_scored_reviews_own_label_changes_no_score(spark, hostile, tmp_path, j
     assert keyed(relabelled, "review_id", score) == keyed(job(spark, hostile), "review_id", score)
 
 
-def test_a_token_that_training_never_met_still_reaches_the_model(spark):
-    examples = spark.createDataFrame([(["buy"], True), (["fine"], False)], "tokens array<string>, spam boolean")
-    unseen = spark.createDataFrame([(["network=10.0.0", "rare"],)], "tokens array<string>")
-    assert train(examples, "spam").transform(unseen).first().features.numNonzeros() == 2
+def test_every_token_reaches_the_model_though_there_are_more_than_weights(spark, monkeypatch):
+    monkeypatch.setattr(review_models, "HASHED_FEATURES", 8)
+    examples = spark.range(100).selectExpr("array(string(id)) AS tokens", "id < 50 AS spam")
+    featurized = review_models.train(examples, "spam").transform(examples)
+    assert {row.features.numNonzeros() for row in featurized.collect()} == {1}
 
 
 def test_forecast_beats_repeating_last_week(spark, store, medium):
