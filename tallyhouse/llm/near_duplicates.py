@@ -166,7 +166,8 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _in_mixed_cells(members: DataFrame) -> DataFrame:
     """The members of cells that hold more than one group, with the cell's ``largest`` group."""
-    members = members.select("leader", "id", "n_shingles", "component_id")
+    # Spark would not split a crowded cell if the members came partitioned by leader from an earlier join.
+    members = materialize(members.select("leader", "id", "n_shingles", "component_id"))
     largest = F.max_by("component_id", F.struct("count", "component_id")).alias("largest")
     groups = members.groupBy("leader", "component_id").count()
     cells = groups.groupBy("leader").agg(largest, F.count("*").alias("groups")).where(F.col("groups") > 1)
