@@ -33,6 +33,7 @@ _CELL_BITS = 10
 # The low bits of a position come from the id, so that the ranges can split any number of documents in one cell.
 _TIE_BITS = 63 - _DIMENSIONS * _CELL_BITS
 _CHUNKS_PER_CALL = 10_000
+_TOKENS_PER_VOTE = 512
 _ID_LISTS = pa.list_(pa.uint32())
 # A byte-level vocabulary spells the bytes that are no printable Latin-1 character with the code points from 256 on.
 _BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate([*range(33), *range(127, 161), 173])}
@@ -199,11 +200,13 @@ def _fit_curve(encoded: DataFrame) -> _Curve:
 
 
 def _in_ranges(encoded: DataFrame, curve: _Curve, count: int) -> tuple[DataFrame, list[int]]:
-    """Number consecutive ranges of positions with equally many documents, and count the tokens before each range."""
+    """Number consecutive ranges of positions with about equally many tokens, and count the tokens before each."""
     inputs = ("vector", F.xxhash64("doc_id"))
     placed = encoded.withColumn("position", F.arrow_udf(curve.positions, "long")(*inputs))
     shares = [(number + 1) / count for number in range(count)]
-    quantiles = placed.agg(F.percentile_approx("position", shares, 20 * count)).first()[0]
+    # A document has one vote for every so many of its tokens, since long ones tend to lie together on the curve.
+    votes = placed.select("position", F.explode(F.sequence(F.lit(1), "doc_tokens", F.lit(_TOKENS_PER_VOTE))))
+    quantiles = votes.agg(F.percentile_approx("position", shares, 20 * count)).first()[0]
     bounds = np.array((quantiles or [])[:-1], np.int64)
 
     # With the same inputs as the position, Spark computes both in one Python worker instead of chaining two.
