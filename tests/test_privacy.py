@@ -3,7 +3,6 @@
 import json
 import random
 
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import masking
 from tallyhouse.operators.privacy import jobs

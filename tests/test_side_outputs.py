@@ -51,7 +51,8 @@ def test_the_product_summary_counts_the_report(spark, store, small):
 
 def test_only_a_reservation_that_ran_out_is_listed_for_release(spark, store, tmp_path):
     steps = [("lapsed", "active"), ("paid", "active"), ("paid", "fulfilled")]
-    events = [{"topic": "reservation", "entity_key": key, "status": status, "event_time": at()} for key, status in steps]
+    shared = {"topic": "reservation", "event_time": at()}
+    events = [shared | {"entity_key": key, "status": status} for key, status in steps]
     JOBS["reservation_outcomes"](spark, write_tables(tmp_path, service_events=events), store.path)
     assert keyed(store.open("expired_reservations").read(), "entity_key", "outcome") == {"lapsed": "expired"}
 
