@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import BLOCK_BYTES, blocks, byte_view, concatenate_entries, distinct_chunks, sliced
+from tallyhouse.llm.arrays import blocks, byte_view, concatenate_entries, distinct_chunks, sliced
 from tallyhouse.llm.frames import Batches, carried, let, map_batches, whole_text, with_carried
 
 # The words that byte-level BPE encodes one by one.
@@ -54,7 +54,7 @@ def encode_texts(
     ranks: Ranks,
     text: str = "text",
     carry: Sequence[str] = ("doc_id",),
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = 8 << 20,
     remembered_words: int = 1_500_000,
 ) -> DataFrame:
     """Give each document its token ``ids``, and ``id_bytes``: the same as little-endian 32-bit integers.
@@ -179,14 +179,13 @@ def _ids_without_fold(word: bytes, ranks: Ranks) -> list[int]:
 def _split(batches: Batches, ranks: Broadcast, block_bytes: int, remembered_words: int) -> Batches:
     """For each block, rows with its new words, which are numbered on from ``first_word``, and then a row per text."""
     names = ["carried", "first_word", "words", "word_numbers"]
-    known = pa.array([], pa.binary())
+    known, tokens = pa.array([], pa.binary()), pa.array(ranks.value.keys(), pa.binary())
     for block in blocks(batches, block_bytes):
         chunks, chunk_numbers = distinct_chunks([batch["text"] for batch in block])
         kept = len(known) if len(known) <= remembered_words else 0
         known, words_of_chunks = _numbered_words(chunks, known[:kept])
         words = known[kept:]
-        is_token = pc.is_in(words, pa.array(ranks.value.keys(), pa.binary()))
-        skips_fold = pc.or_(is_token, pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD))
+        skips_fold = pc.or_(pc.is_in(words, tokens), pc.greater(pc.binary_length(words), LONGEST_FOLDED_WORD))
         for start in range(0, len(words) + 1, _WORDS_PER_ROW):
             row = _word_row(words.slice(start, _WORDS_PER_ROW), skips_fold.slice(start, _WORDS_PER_ROW), ranks.value)
             nothing = pa.array([[]], block[0]["carried"].type)
@@ -194,6 +193,7 @@ def _split(batches: Batches, ranks: Broadcast, block_bytes: int, remembered_word
         for batch, numbers in zip(block, chunk_numbers):
             no_words = [pa.nulls(len(batch), kind) for kind in (pa.int64(), row.type)]
             yield pa.record_batch([batch["carried"], *no_words, concatenate_entries(numbers, words_of_chunks)], names)
+        pa.default_memory_pool().release_unused()
 
 
 def _numbered_words(chunks: pa.Array, known: pa.Array) -> tuple[pa.Array, pa.ListArray]:
@@ -204,8 +204,15 @@ def _numbered_words(chunks: pa.Array, known: pa.Array) -> tuple[pa.Array, pa.Lis
         for start in range(0, len(chunks), _WORDS_PER_ROW)
     ]
     words = pa.chunked_array(found, word_lists).combine_chunks()
-    numbered = pa.concat_arrays([known, words.values.cast(pa.binary())]).dictionary_encode()
-    return numbered.dictionary, pa.ListArray.from_arrays(words.offsets, numbered.indices[len(known) :])
+    coded = words.values.cast(pa.binary()).dictionary_encode()
+    # The many known words are looked up among the few of this block, so that no hash table has to hold them.
+    places = pc.index_in(known, coded.dictionary)
+    numbers = np.full(len(coded.dictionary), -1, np.int32)
+    numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+    new = np.flatnonzero(numbers < 0)
+    numbers[new] = len(known) + np.arange(len(new))
+    known = pa.concat_arrays([known, coded.dictionary.take(new)])
+    return known, pa.ListArray.from_arrays(words.offsets, numbers[coded.indices.to_numpy()])
 
 
 def _word_row(words: pa.Array, skips_fold: pa.Array, ranks: Ranks) -> pa.ListArray:
@@ -233,3 +240,4 @@ def _join(batches: Batches) -> Batches:
             ids = concatenate_entries(run["word_numbers"], known[0])
             id_bytes = sliced(ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy())
             yield pa.record_batch({"carried": run["carried"], "ids": ids, "id_bytes": id_bytes})
+        pa.default_memory_pool().release_unused()
