@@ -21,6 +21,8 @@ PAGE_SIZE = 20
 K1, B = 1.2, 0.75
 
 _FIELD = ["product_id", "field"]
+# No text has this word. Each field is given it once, so that the pass that counts words also counts the fields.
+_FIELD_MARK = " "
 
 
 def tokenize(
@@ -72,21 +74,26 @@ def match_all(
 
 
 def bm25_postings(tokens: DataFrame, wanted: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """The weighted BM25 ``score`` of each ``wanted`` word in each field that holds it."""
-    field = tokens.drop("words").columns
-    postings = materialize(
-        tokens.select(*field, F.size("words").alias("length"), F.explode("words").alias("word"))
-        .join(as_lookup(wanted.select("word").distinct()), "word")
-        .groupBy(*field, "length", "word")
+    """The weighted BM25 ``score`` of each ``wanted`` word in each field that holds it. ``tokens`` is read once."""
+    keys = tokens.drop("field", "words").columns
+    is_word, frequency = F.col("word") != _FIELD_MARK, F.col("frequency")
+    counted_words = wanted.select(F.explode(F.array("word", F.lit(_FIELD_MARK))).alias("word")).distinct()
+    counts = materialize(
+        tokens.withColumn("length", F.size("words"))
+        .select(*keys, "field", "length", F.explode(F.array_append("words", _FIELD_MARK)).alias("word"))
+        .join(as_lookup(counted_words), "word")
+        .groupBy(*(F.when(is_word, F.col(key)).alias(key) for key in keys), "field", "length", "word")
         .agg(F.count("*").alias("frequency"))
     )
-    fields = tokens.groupBy("field").agg(F.count("*").alias("documents"), F.avg(F.size("words")).alias("avg_length"))
+    postings, marks = counts.where(is_word), counts.where(~is_word)
+    fields = marks.groupBy("field").agg(
+        F.sum(frequency).alias("documents"), (F.sum(frequency * F.col("length")) / F.sum(frequency)).alias("avg_length")
+    )
     holders = postings.groupBy("field", "word").agg(F.count("*").alias("holders")).join(fields, "field")
-    frequency = F.col("frequency")
     rarity = F.log(1 + (F.col("documents") - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     saturation = (K1 + 1) * frequency / (frequency + K1 * (1 - B + B * F.col("length") / F.col("avg_length")))
     score = lookup("field", weights) * rarity * saturation
-    return postings.join(as_lookup(holders), ["field", "word"]).select(*field, "word", score.alias("score"))
+    return postings.join(as_lookup(holders), ["field", "word"]).select(*keys, "field", "word", score.alias("score"))
 
 
 def best_first(key: str = "product_id") -> list[Column | str]:
@@ -99,7 +106,7 @@ def search(
 ) -> DataFrame:
     """Each phrase's best products."""
     weights = weights or FIELD_WEIGHTS
-    hits = rank_tokens(materialize(tokenize(documents, weights)), phrases, weights, count)
+    hits = rank_tokens(tokenize(documents, weights), phrases, weights, count)
     return hits.select("phrase", "position", "product_id", "score")
 
 

@@ -5,24 +5,36 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import normalized
 from tallyhouse.operators.behaviour.funnels import PURCHASE_STEPS, session_progress
+from tallyhouse.operators.search.retrieval import search
 from tests.builders import at, frame
 from tests.comparison import formatted_plan, sorted_rows
 
 
-@pytest.mark.usefixtures("tiny_keys_are_hot")
-def test_a_hot_session_adds_one_scan_to_the_funnels_two(spark):
-    scans = spark.sparkContext.accumulator(0)
+def with_scan_counter(rows):
+    scans = rows.sparkSession.sparkContext.accumulator(0)
 
     def counted(batches):
         scans.add(1)
         yield from batches
 
+    return rows.coalesce(1).mapInArrow(counted, rows.schema), scans
+
+
+@pytest.mark.usefixtures("tiny_keys_are_hot")
+def test_a_hot_session_adds_one_scan_to_the_funnels_two(spark):
     steps = [{"event_type": step, "event_time": at(minutes=minute)} for minute, step in enumerate(PURCHASE_STEPS)]
-    events = frame("storefront_events", steps, session_id="hot").coalesce(1)
-    (session,) = session_progress(events.mapInArrow(counted, events.schema)).collect()
+    events, scans = with_scan_counter(frame("storefront_events", steps, session_id="hot"))
+    (session,) = session_progress(events).collect()
     assert len(session.times) == len(PURCHASE_STEPS) and scans.value <= 3
 
 
+def test_a_search_reads_the_catalog_once(spark):
+    names = spark.createDataFrame([(1, "Red desk lamp"), (2, "Lamp"), (3, "Chair")], "product_id long, name string")
+    catalog, scans = with_scan_counter(names)
+    hits = search(catalog, spark.createDataFrame([("lamp",)], "phrase string"), {"name": 1})
+    assert sorted_rows(hits.select("position", "product_id")) == [(1, 2), (2, 1)] and scans.value == 1
+
+
 def test_only_text_beyond_ascii_is_handed_to_python_for_normalising(spark):
     texts = spark.createDataFrame([("plain",), ("é",), ("é",), ("",), (None,)], "text string")
     composed = texts.select(normalized(F.col("text"), "NFC").alias("composed"))
