@@ -23,7 +23,8 @@ from tallyhouse.llm.arrays import enumerate_runs
 from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.frames import Batches, map_batches, staged, whole_text
 from tallyhouse.llm.minhash import CirculantMinHash, linked_groups, shingle_sets
-from tallyhouse.plans.frames import as_lookup, matching, materialize
+from tallyhouse.llm.screening import screen
+from tallyhouse.plans.frames import as_lookup, matching, materialize, union_all
 from tallyhouse.plans.ranking import first_per_key
 
 # A document counts as one more towards the size of a block for each so many shingles.
@@ -79,15 +80,18 @@ def group_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
     """One row, with all its columns, of each group of ``group_near_duplicates``: that with the smallest id, then text.
 
-    Of the rows with a null id, one of each text stays.
+    Of the rows with a null id, one of each text stays. Rows that ``screen`` shows to be neither dropped nor repeated
+    are not shuffled.
     """
-    losers = group_near_duplicates(documents, doc_id, text, **options).where(~F.col("kept"))
+    verdicts = group_near_duplicates(documents, doc_id, text, **options).groupBy("doc_id", "kept").count()
+    contested = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.struct("*").alias("row"))
+    rows, uncontested = screen(rows, contested.select("doc_id"))
     own_text = F.col("row")[text]
     named = first_per_key(rows.where(F.col("doc_id").isNotNull()), ["doc_id"], [own_text])
     unnamed = first_per_key(rows.where(F.col("doc_id").isNull()).withColumn("text", own_text), ["text"], ["doc_id"])
-    survivors = named.join(losers, "doc_id", "left_anti").select("row").unionByName(unnamed.select("row"))
-    return survivors.select("row.*")
+    winners = named.join(contested.where(~F.col("kept")), "doc_id", "left_anti")
+    return union_all(part.select("row") for part in (uncontested, winners, unnamed)).select("row.*")
 
 
 def _sketch(batches: Batches, width: int, bands: int, band_size: int) -> Batches:
