@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import Batches, carried, map_batches, whole_text, with_carried
-from tallyhouse.plans.frames import BROADCAST_ROWS, as_lookup, materialize
+from tallyhouse.llm.screening import screen
+from tallyhouse.plans.frames import as_lookup, materialize
 from tallyhouse.sources.files import Files
 
 
@@ -57,7 +58,7 @@ def count_tokens(
     Texts are normalised to valid UTF-8, with null as empty, and then by ``normalise`` if it is given. Nothing more is
     done by default, since a change of case or spacing changes the count. The cache is a Parquet folder of counts by
     the digest of the text, with a partition for each tokenizer version. It is only ever appended to; if two runs or a
-    retry store the same entry, they agree and it is read once. Texts are shuffled only if many of them are new.
+    retry store the same entry, they agree and it is read once. ``screen`` keeps known texts out of the shuffle.
 
     A null or empty text has no tokens, and a long one is counted in full. Every row, repeated or not, gives one row,
     and no rows give none. ``documents`` is read twice and must not change in between.
@@ -70,9 +71,9 @@ def count_tokens(
 
     keyed = materialize(texts.select("carried", "digest", F.octet_length("text").cast("long").alias("n_bytes")))
     missing = materialize(keyed.select("digest").distinct().join(_stored(spark, partition), "digest", "left_anti"))
-    if misses := missing.count():
+    if not missing.isEmpty():
         count = partial(_count, tokenizer=tokenizer)
-        new_texts = _one_text_each(texts.drop("carried"), missing, misses)
+        new_texts = _one_text_each(texts.drop("carried"), missing)
         map_batches(new_texts, count, ["digest"], "n_tokens long").write.mode("append").parquet(partition)
 
     counts = _stored(spark, partition).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
@@ -84,11 +85,10 @@ def _stored(spark: SparkSession, partition: str) -> DataFrame:
     return spark.read.schema("digest binary, n_tokens long").parquet(partition)
 
 
-def _one_text_each(texts: DataFrame, missing: DataFrame, misses: int) -> DataFrame:
+def _one_text_each(texts: DataFrame, missing: DataFrame) -> DataFrame:
     """The text of each missing digest. Each task drops its own copies before the one shuffle."""
-    if misses <= BROADCAST_ROWS:
-        return texts.join(F.broadcast(missing), "digest", "left_semi").dropDuplicates(["digest"])
-    return texts.dropDuplicates(["digest"]).join(missing, "digest", "left_semi")
+    possible, _ = screen(texts, missing)
+    return possible.dropDuplicates(["digest"]).join(missing, "digest", "left_semi")
 
 
 def _count(batches: Batches, tokenizer: TokenizerFile) -> Batches:

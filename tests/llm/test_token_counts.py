@@ -25,9 +25,10 @@ def encoder(name):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize(("name", "broadcast_rows"), [(PIECES, 1000), (BYTES, 0)])
-def test_odd_repeated_and_cluttered_rows(tmp_path, monkeypatch, name, broadcast_rows):
-    monkeypatch.setattr(token_counts, "BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize(("name", "filter_is_full"), [(PIECES, False), (BYTES, True)])
+def test_odd_repeated_and_cluttered_rows(tmp_path, monkeypatch, name, filter_is_full):
+    if filter_is_full:
+        monkeypatch.setattr(token_counts, "screen", lambda rows, keys: (rows, rows.limit(0)))
     rows, encode = odd_rows(prose(3, 50_000)), encoder(name)
     texts = [row["text"] or "" for row in rows]
     found = count_tokens(cluttered(documents(rows)), tokenizer_path(name), str(tmp_path)).collect()
