@@ -24,7 +24,7 @@ from tallyhouse.llm.components import smallest_reachable
 from tallyhouse.llm.frames import Batches, map_batches, staged, whole_text
 from tallyhouse.llm.minhash import CirculantMinHash, linked_groups, shingle_sets
 from tallyhouse.llm.screening import screen
-from tallyhouse.plans.frames import as_lookup, matching, materialize, union_all
+from tallyhouse.plans.frames import as_lookup, materialize, union_all
 from tallyhouse.plans.ranking import first_per_key
 
 # A document counts as one more towards the size of a block for each so many shingles.
@@ -61,7 +61,8 @@ def group_near_duplicates(
     copies = copies.select("id", "smaller").where(F.col("id") != F.col("smaller"))
 
     members = _cell_members(distinct_sets, block_documents)
-    candidates = materialize(matching(texts, members.select("id")).distinct())
+    possible, _ = screen(texts, members.select("id"))
+    candidates = materialize(possible.join(members, "id", "left_semi").distinct())
     verify = partial(_verify, texts=candidates, width=shingle_words, min_percent=min_percent)
     components = smallest_reachable(verify(_seats_with_leader(members)).unionByName(copies))
 
