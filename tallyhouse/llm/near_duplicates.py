@@ -63,15 +63,17 @@ def group_near_duplicates(
     members = _cell_members(distinct_sets, block_documents)
     possible, _ = screen(texts, members.select("id"))
     candidates = materialize(possible.join(members, "id", "left_semi").distinct())
-    verify = partial(_verify, texts=candidates, width=shingle_words, min_percent=min_percent)
-    components = smallest_reachable(verify(_seats_with_leader(members)).unionByName(copies))
+    verify = partial(_verify, width=shingle_words, min_percent=min_percent)
+    components = smallest_reachable(verify(_seats_with_leader(members), candidates).unionByName(copies))
 
     unsettled = _in_mixed_cells(_with_component(members.where(F.col("blocks") > 1), components))
     if not unsettled.isEmpty():
+        possible, _ = screen(candidates, unsettled.select("id"))
+        candidates = materialize(possible)
         unsettled = _in_mixed_cells(_able_to_link(unsettled, candidates, shingle_words, min_percent))
     if not unsettled.isEmpty():
-        known = components.toDF("id", "smaller")
-        components = smallest_reachable(verify(_seats_against_all(unsettled, block_documents)).unionByName(known))
+        links = verify(_seats_against_all(unsettled, block_documents), candidates)
+        components = smallest_reachable(links.unionByName(components.toDF("id", "smaller")))
 
     grouped = _with_component(sketches.select("id", "n_shingles"), components)
     kept = F.col("id").eqNullSafe(F.col("component_id"))
