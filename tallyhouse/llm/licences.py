@@ -1,7 +1,7 @@
 """Finding licence texts and notices in documents by the Dice coefficient of their word bigrams."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -29,20 +29,21 @@ def scan_licences(
 ) -> DataFrame:
     """Give each document the ``licence``, ``family`` and ``score`` of its main match, and all its ``matches``.
 
-    Case, punctuation and comment marks are ignored. The passages compared are the whole text and each of its
-    paragraphs, lines and sentences within a line. A passage matches the template with the highest Dice coefficient,
-    2 * shared / (its bigrams + the template's), if that reaches ``min_percent``. Repeated bigrams count as often as
-    they occur, and ties go to the first licence by name. A match has the number of ``shared`` bigrams and its
-    ``first_line`` and ``last_line``, from 1; the main one shares the most. The templates are literals of the plan, so
-    nothing is shuffled.
+    Case, punctuation and comment marks are ignored. The text is cut into pieces at the ends of lines and sentences.
+    The passages compared are each piece, each line and every run of consecutive pieces, also across blank lines. A
+    passage matches the template with the highest Dice coefficient, 2 * shared / (its bigrams + the template's), if
+    that reaches ``min_percent``. Repeated bigrams count as often as they occur, and ties go to the first licence by
+    name. A licence still matches with a line more or less, so a run is not listed if it overlaps a listed match that
+    has more bigrams to spare. A match has the number of ``shared`` bigrams and its ``first_line`` and ``last_line``,
+    from 1; the main one shares the most. The templates are literals of the plan, so nothing is shuffled.
 
     A null, empty or unmatched text has a null licence, family and score and no matches; a long one is scanned in full.
     Every row, repeated or not, gives one row, and no rows give none.
     """
     prepared = _prepare(documents.sparkSession, templates)
     texts = documents.select(carried(carry), whole_text(text).alias("text"))
-    found = F.transform(_passages(_normalised(F.col("text"))), lambda passage: _match(passage, prepared, min_percent))
-    ranked = F.sort_array(F.transform(F.array_distinct(F.array_compact(found)), lambda match: _by(match, "shared")))
+    found = _matches(_normalised(F.col("text")), prepared, min_percent)
+    ranked = F.sort_array(F.transform(F.array_distinct(found), lambda match: _by(match, "shared")))
     main = F.get("matches", 0)
     scanned = with_costly(texts, matches=ranked["match"]).withColumns(
         {name: main[name] for name in ("licence", "family", "score")}
@@ -66,14 +67,17 @@ def _words(plain: Column) -> Column:
     return F.array_remove(F.split(plain, r"[ .\n]"), "")
 
 
+def _pairs(words: Column) -> Column:
+    return F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.concat_ws(" ", words[before], word))
+
+
 def _bigrams(words: Column) -> Column:
     """Each bigram with the number of its repetition, so that intersecting two such sets counts repeats."""
 
     def numbered(ordered: Column) -> Column:
         return F.transform(ordered, lambda pair, at: F.concat_ws(" ", pair, at + 1 - F.array_position(ordered, pair)))
 
-    pairs = F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.concat_ws(" ", words[before], word))
-    return let(F.sort_array(pairs), numbered)
+    return let(F.sort_array(_pairs(words)), numbered)
 
 
 def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
@@ -86,31 +90,100 @@ def _prepare(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
     return rows.select("licence", "family", "words", _bigrams(F.col("words")).alias("bigrams")).collect()
 
 
-def _passages(plain: Column) -> Column:
-    def passage(text: Column, first: Column, last: Column) -> Column:
-        return F.struct(text.alias("text"), (first + 1).alias("first_line"), (last + 1).alias("last_line"))
+def _matches(plain: Column, templates: Sequence[Row], min_percent: int) -> Column:
+    """The matches of a normalised text. A passage has ``words`` and the line and number of its first and last piece."""
+
+    def matched(passages: Column) -> Column:
+        def placed(passage: Column, match: Column) -> Column:
+            total = F.round(2 * match["shared"] / match["score"])
+            spare = 200 * match["shared"] - min_percent * total
+            ends = (passage[name].alias(name) for name in ("first", "last"))
+            return F.when(match.isNotNull(), F.struct(-spare, -match["score"], *ends, match.alias("match")))
+
+        def attempt(passage: Column) -> Column:
+            return let(_match(passage, templates, min_percent), lambda match: placed(passage, match))
 
-    def within_line(line: Column, number: Column) -> Column:
-        texts = F.when(line.contains("."), F.array_append(F.split(line, r"\."), line)).otherwise(F.array(line))
-        return F.transform(texts, lambda text: passage(text, number, number))
+        return F.array_compact(F.transform(passages, attempt))
 
-    def across_lines(lines: Column, filled: Column) -> Column:
-        def span(first: Column, last: Column) -> Column:
-            joined = F.array_join(F.slice(lines, first + 1, last - first + 1), " ")
-            return F.when(first < last, passage(joined, first, last))
+    def cut(line: Column, number: Column) -> Column:
+        def piece(text: Column, at: Column) -> Column:
+            place = F.array(number + 1, at)
+            return F.struct(_words(text).alias("words"), place.alias("first"), place.alias("last"))
 
-        firsts = F.filter(filled, lambda number, at: ~F.get(filled, at - 1).eqNullSafe(number - 1))
-        lasts = F.filter(filled, lambda number, at: ~F.get(filled, at + 1).eqNullSafe(number + 1))
-        has_gaps = F.array_max(filled) - F.array_min(filled) >= F.size(filled)
-        whole = F.when(has_gaps, span(F.array_min(filled), F.array_max(filled)))
-        return F.array_compact(F.array_append(F.zip_with(firsts, lasts, span), whole))
+        return F.filter(F.transform(F.split(line, r"\."), piece), lambda passage: F.size(passage["words"]) > 0)
+
+    def add_unless_overlapping(listed: Column, run: Column) -> Column:
+        def beats(other: Column) -> Column:
+            return (other["first"] <= run["last"]) & (run["first"] <= other["last"]) & (other <= run)
+
+        return F.when(F.exists(listed, beats), listed).otherwise(F.array_append(listed, run))
 
     def of_lines(lines: Column) -> Column:
-        numbers = F.transform(lines, lambda line, number: F.when(F.trim(line) != "", number))
-        spanning = let(F.array_compact(numbers), lambda filled: across_lines(lines, filled))
-        return F.concat(F.flatten(F.transform(lines, within_line)), spanning)
+        whole_lines = F.transform(F.filter(lines, lambda pieces: F.size(pieces) > 1), _joined)
+        single = matched(F.concat(F.flatten(lines), whole_lines))
+        runs = let(F.flatten(lines), lambda pieces: _over_runs(pieces, templates, min_percent, matched))
+        return F.aggregate(F.sort_array(runs), single, add_unless_overlapping)["match"]
+
+    return let(F.transform(F.split(plain, "\n"), cut), of_lines)
+
+
+def _joined(pieces: Column) -> Column:
+    first, last = pieces[0]["first"], F.element_at(pieces, -1)["last"]
+    return F.struct(F.flatten(pieces["words"]).alias("words"), first.alias("first"), last.alias("last"))
+
+
+def _over_runs(
+    pieces: Column, templates: Sequence[Row], min_percent: int, matched: Callable[[Column], Column]
+) -> Column:
+    """What ``matched`` finds among the runs of several pieces, of which it is given those of one start at a time.
+
+    A piece's ``known`` bigrams are those that begin in it and occur in some template. If under t / 2 of the bigrams
+    that a piece adds at either end are known, the run clears a coefficient t by more without it. Nor can a run have
+    more than (2 - t) / t times the bigrams that it could share.
+    """
+    numbered = [bigram.rpartition(" ") for template in templates for bigram in template.bigrams]
+    vocabulary = sorted({pair for pair, _, _ in numbered})
+    most_repeats = max((int(repetition) + 1 for _, _, repetition in numbered), default=0)
+    largest = max((len(template.bigrams) for template in templates), default=0)
+
+    def with_known(piece: Column, at: Column) -> Column:
+        words = F.array_append(piece["words"], F.get(pieces, at + 1)["words"][0])
+        return piece.withField("known", F.filter(let(words, _pairs), lambda pair: pair.isin(vocabulary)))
+
+    def pays(piece: Column, further: Column | int = 0) -> Column:
+        return 200 * (F.size(piece["known"]) + further).cast("long") >= min_percent * _length(piece)
+
+    def within_reach(ahead: Column, shared: Column | int) -> Column:
+        def add(so_far: Column, piece: Column) -> Column:
+            size = so_far[0] + _length(piece)
+            return F.array(size, so_far[1] + (min_percent * size <= (200 - min_percent) * shared).cast("long"))
+
+        return F.slice(ahead, 1, F.aggregate(ahead, F.lit([-1, 0]).cast("array<long>"), add)[1].cast("int"))
+
+    def runs(ahead: Column) -> Column:
+        def ending(piece: Column, at: Column) -> Column:
+            leading_in = (F.size(F.get(ahead, at - 1)["known"]) > 0).cast("int")
+            return F.when((at > 0) & pays(piece, leading_in), let(F.slice(ahead, 1, at + 1), _joined))
+
+        return matched(F.array_compact(F.transform(ahead, ending)))
+
+    def narrowed(ahead: Column) -> Column:
+        return let(within_reach(ahead, most_repeats * F.size(F.array_distinct(F.flatten(ahead["known"])))), runs)
+
+    def from_every_start(marked: Column) -> Column:
+        most_pieces = (200 - min_percent) * largest // min_percent + 1 if min_percent else F.size(marked)
+
+        def starting(piece: Column, at: Column) -> Column:
+            ahead = let(F.slice(marked, at + 1, most_pieces), lambda following: within_reach(following, largest))
+            return F.when(pays(piece), let(ahead, narrowed))
+
+        return F.flatten(F.array_compact(F.transform(marked, starting)))
+
+    return let(F.transform(pieces, with_known), from_every_start)
+
 
-    return let(F.split(plain, "\n"), of_lines)
+def _length(passage: Column) -> Column:
+    return F.size(passage["words"]).cast("long")
 
 
 def _match(passage: Column, templates: Sequence[Row], min_percent: int) -> Column:
@@ -135,7 +208,7 @@ def _match(passage: Column, templates: Sequence[Row], min_percent: int) -> Colum
                 *(template[name].alias(name) for name in ("licence", "family")),
                 (2 * shared / total).alias("score"),
                 shared.alias("shared"),
-                *(passage[name].alias(name) for name in ("first_line", "last_line")),
+                *(passage[name][0].alias(f"{name}_line") for name in ("first", "last")),
             )
             return F.when(200 * shared >= min_percent * total, _by(match, "score"))
 
@@ -155,4 +228,4 @@ def _match(passage: Column, templates: Sequence[Row], min_percent: int) -> Colum
         promising = reaches(size, min(sizes)) & reaches(max(sizes), size) & reaches(known, size)
         return F.when(promising, let(_bigrams(words), best_template))
 
-    return let(_words(passage["text"]), if_promising)
+    return let(passage["words"], if_promising)

@@ -64,6 +64,58 @@ def test_a_licence_file_of_several_paragraphs_and_a_notice_within_a_line():
     }
 
 
+def places(matches):
+    return [(match["licence"], match["score"], match["first_line"], match["last_line"]) for match in matches]
+
+
+def longest_text(licence):
+    return max((template.text for template in TEMPLATES if template.licence == licence), key=len)
+
+
+def test_every_template_is_found_inside_a_long_text_without_blank_lines():
+    body = prose(1, 600).splitlines()
+    wrapped = [textwrap.wrap(template.text.strip(), 80) for template in TEMPLATES]
+    texts = ["\n".join([*body, *lines, *body]) for lines in wrapped]
+    texts += [" ".join([*body, *lines, ".", *body]) for lines in wrapped]
+    found = keyed(scan_licences(documents(texts)), "doc_id", "matches")
+    for number, (template, lines) in enumerate(zip(TEMPLATES, wrapped)):
+        assert places(found[number])[:1] == [(template.licence, 1, len(body) + 1, len(body) + len(lines))]
+        assert places(found[len(TEMPLATES) + number])[:1] == [(template.licence, 1, 1, 1)]
+
+
+def test_a_header_of_several_paragraphs_and_the_licence_right_below_it_are_each_listed_once():
+    paragraphs = re.split(r"\s(?=[12]\. |THIS SOFTWARE IS)", longest_text("BSD-2-Clause").strip())
+    bsd = "\n\n".join(textwrap.fill(paragraph, 80) for paragraph in paragraphs).splitlines()
+    mit, body = textwrap.wrap(longest_text("MIT").strip(), 80), prose(1, 600).splitlines()
+    found = scan_licences(documents(["\n".join([*body, *bsd, *mit, *body])])).first()
+    end = len(body) + len(bsd)
+    assert places(found.matches) == [("BSD-2-Clause", 1, len(body) + 1, end), ("MIT", 1, end + 1, end + len(mit))]
+
+
+@pytest.mark.parametrize("min_percent", [50, 80])
+def test_the_best_of_all_runs_of_lines_is_not_pruned(min_percent):
+    dice = random.Random(min_percent)
+    words = dice.choices("abcdefgh", k=20)
+    template = Template("L", "f", " ".join(words))
+
+    def made_up():
+        altered = [word if dice.random() < (min_percent + 100) / 200 else "x" for word in words]
+        padded = [*dice.choices("abxyz", k=15), *altered, *dice.choices("abxyz", k=15)]
+        return "".join(word + dice.choice([" ", " ", " ", "\n", "\n\n"]) for word in padded)
+
+    def spare(lines):
+        own, other = Counter(pairwise(" ".join(lines).split())), Counter(pairwise(words))
+        return 200 * (own & other).total() - min_percent * (own.total() + other.total())
+
+    texts = [made_up() for _ in range(100)]
+    found = keyed(scan_licences(documents(texts), [template], min_percent=min_percent), "doc_id", "matches")
+    for number, lines in enumerate(text.split("\n") for text in texts):
+        best = max(spare(lines[first:end]) for end in range(len(lines) + 1) for first in range(end))
+        listed = [spare(lines[first - 1 : last]) for _, _, first, last in places(found[number])]
+        assert max(listed, default=None) == (best if best >= 0 else None)
+    assert 20 < sum(map(bool, found.values())) < 100
+
+
 def test_odd_repeated_and_cluttered_rows():
     long_text = prose(3, 100_000) + "\nLicensed under CC BY-SA 4.0."
     rows = odd_rows(long_text)
