@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.commerce import is_live
-from tallyhouse.functions.numbers import floor_div, or_zero, ratio, share
+from tallyhouse.functions.numbers import or_zero, ratio, share
 from tallyhouse.operators.common import lines_of, placed_orders
 from tallyhouse.operators.recommendations.baskets import companions
 from tallyhouse.plans.frames import overall, union_all
@@ -21,18 +21,14 @@ RECOMMENDATIONS = 10
 NEIGHBOURS = 30
 DAMPING_BUYERS = 10
 POPULARITY_WEIGHT = 2.0
-# A history is read as stretches of this many purchases in a row, and products are related by sharing a stretch. Every
-# purchase counts, a reseller's history costs no more than its length, and tastes of years apart are not mixed.
-STRETCH = 64
 
 _PURCHASE = ["customer_id", "product_id"]
 
 
 def purchases(orders: DataFrame, lines: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
-    """The distinct products that each customer ordered in a period, and when first."""
+    """The distinct products that each customer ordered in a period."""
     known = placed_orders(orders, start, end).where(present("customer_id"))
-    ordered = lines_of(known, lines, "customer_id", "created_at")
-    return ordered.groupBy(*_PURCHASE).agg(F.min("created_at").alias("bought_at"))
+    return lines_of(known, lines, "customer_id").select(*_PURCHASE).distinct()
 
 
 def popular_candidates(bought: DataFrame, products: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
@@ -47,10 +43,11 @@ def popular_candidates(bought: DataFrame, products: DataFrame, count: int = RECO
 
 
 def similar_buyer_candidates(bought: DataFrame, products: DataFrame, popular: DataFrame) -> DataFrame:
-    """Score products by how often the buyers of a customer's products also bought them, backed by popularity."""
-    numbered = scan(bought, ["customer_id"], ["bought_at", "product_id"], earlier=running_count(inclusive=False))
-    stretch = F.concat_ws("/", "customer_id", floor_div("earlier", STRETCH))
-    neighbours = companions(numbered.withColumn("basket", stretch), NEIGHBOURS)
+    """Score products by how often the buyers of a customer's products also bought them, backed by popularity.
+
+    A customer's whole history is one basket, so any two of their products are related, however many lie between.
+    """
+    neighbours = companions(bought.withColumnRenamed("customer_id", "basket"), NEIGHBOURS)
     damped = F.col("together") / (F.col("together") / F.col("confidence") + DAMPING_BUYERS)
     live = products.where(is_live()).select(F.col("product_id").alias("other_product_id"))
     votes = bought.join(neighbours.join(live, "other_product_id", "left_semi"), "product_id").select(
