@@ -39,12 +39,29 @@ def unit_vectors(embeddings: DataFrame, dimensions: int = DIMENSIONS) -> DataFra
     return usable.select("vec_id", scaled.cast("array<float>").alias("vector"))
 
 
-def nearest_neighbours(vectors: DataFrame, count: int = 10, target_recall: float = 0.88) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, count: int = 10, target_recall: float = 0.9) -> DataFrame:
     """The ``count`` most similar other vectors of each unit vector, with their true cosine.
 
     Raises ``RuntimeError`` if the vectors are so many and so evenly spread that no sensible number of tables will do.
     """
     vectors = materialize(vectors)
+    # No list needs more copies of a vector than these. The further ones take the list of the last of them.
+    searched = materialize(top_per_key(vectors, ["vector"], ["vec_id"], count + 1))
+    found = _search(searched.drop("position"), count, target_recall)
+    last = searched.where(F.col("position") > count).join(found, "vec_id").withColumnRenamed("vec_id", "last_id")
+    further = vectors.join(broadcast_if_small(materialize(last), weight=F.size("vector")), "vector")
+    lists = found.unionByName(further.where(F.col("vec_id") > F.col("last_id")).select(found.columns))
+    listed = lists.select("vec_id", F.posexplode(F.sort_array("neighbours")).alias("index", "neighbour"))
+    return listed.select(
+        "vec_id",
+        (F.col("index") + 1).alias("position"),
+        F.col("neighbour.id").alias("neighbour_id"),
+        (-F.col("neighbour.negated_similarity")).alias("similarity"),
+    )
+
+
+def _search(vectors: DataFrame, count: int, target_recall: float) -> DataFrame:
+    """Each vector's best ``neighbours`` over as many hash tables as the recall needs."""
     size = vectors.count()
     bucket_size = int(np.clip(4 * math.sqrt(size), *_BUCKET_SIZES))
     block_size = 2 * bucket_size
@@ -61,13 +78,7 @@ def nearest_neighbours(vectors: DataFrame, count: int = 10, target_recall: float
         blocks = _in_blocks(_hashed(vectors, points[:_ANCHOR_POOL], new_tables, size / bucket_size), block_size)
         found = materialize(_merged(found.unionByName(_compare(blocks, count)), count))
         tables = new_tables.stop
-    listed = found.select("vec_id", F.posexplode(F.sort_array("neighbours")).alias("index", "neighbour"))
-    return listed.select(
-        "vec_id",
-        (F.col("index") + 1).alias("position"),
-        F.col("neighbour.id").alias("neighbour_id"),
-        (-F.col("neighbour.negated_similarity")).alias("similarity"),
-    )
+    return found
 
 
 def _draw(vectors: DataFrame, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,14 +121,22 @@ def _hashed(vectors: DataFrame, pool: np.ndarray, tables: range, buckets: float)
 def _in_blocks(hashed: DataFrame, block_size: int) -> DataFrame:
     """Make each bucket a ``block``. A crowded one is split by the further anchors, which keeps close vectors together.
 
-    What even those cannot tell apart, such as copies, is dealt out anew in every table.
+    What even those cannot tell apart is cut into parts of half a block, and every two parts form a block, so all of
+    its vectors meet.
     """
-    blocks = hashed.withColumn("block", F.col("bucket"))
-    for divider in ("detail", "vec_id"):
+
+    def with_parts(blocks: DataFrame, divider: str, part_size: int) -> DataFrame:
         crowded = broadcast_if_small(materialize(blocks.groupBy("block").count().where(F.col("count") > block_size)))
-        part = F.pmod(F.xxhash64(divider, "block"), F.coalesce(ceil_div("count", block_size), F.lit(1)))
-        blocks = blocks.join(crowded, "block", "left").withColumn("block", F.xxhash64("block", part)).drop("count")
-    return blocks.select("vec_id", "vector", "block")
+        parts = F.coalesce(ceil_div("count", part_size), F.lit(1))
+        part = F.pmod(F.xxhash64(divider, "block"), parts)
+        return blocks.join(crowded, "block", "left").withColumns({"parts": parts, "part": part}).drop("count")
+
+    split = with_parts(hashed.withColumn("block", F.col("bucket")), "detail", block_size)
+    cut = with_parts(split.withColumn("block", F.xxhash64("block", "part")), "vec_id", block_size // 2)
+    tiles = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    tiles = tiles.where((F.col("other") != F.col("part")) | (F.col("parts") == 1))
+    tile = F.xxhash64("block", F.least("part", "other"), F.greatest("part", "other"))
+    return tiles.select("vec_id", "vector", tile.alias("block"))
 
 
 def _compare(blocks: DataFrame, count: int) -> DataFrame:
