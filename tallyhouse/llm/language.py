@@ -39,13 +39,14 @@ def train_language_model(
     label: str = "lang",
     sample_rows: int = 8000,
     sample_characters: int = 2000,
-    max_languages: int = 500,
 ) -> LanguageModel:
     """Learn the labelled languages from a bounded sample. The same rows always give the same model.
 
-    The sample has at most ``sample_rows`` distinct texts, chosen by hash and shared evenly among the ``max_languages``
-    commonest labels. A longer text lends it a stretch of ``sample_characters`` from a place chosen by hash. Rows with
-    a null label or without a letter teach nothing; if there are no others, the model knows no language.
+    The sample has at most ``sample_rows`` distinct texts, chosen by hash and shared evenly among all labels. A longer
+    text lends it a stretch of ``sample_characters`` from a place chosen by hash. Rows with a null label or without a
+    letter teach nothing; if there are no others, the model knows no language.
+
+    Raises ``ValueError`` if there are more labels than ``sample_rows``, since some could then not be learned.
     """
     labelled = (
         documents.select(F.col(label).cast("string").alias("label"), whole_text(text).alias("text"))
@@ -53,7 +54,9 @@ def train_language_model(
         .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
     )
     sizes = labelled.groupBy("label").agg(F.approx_count_distinct("draw").alias("texts"))
-    sizes = sizes.orderBy(F.desc("texts"), "label").take(min(max_languages, sample_rows))
+    sizes = sizes.orderBy("label").take(sample_rows + 1)
+    if len(sizes) > sample_rows:
+        raise ValueError(f"{label} has more labels than a sample of {sample_rows} rows can hold; raise sample_rows.")
     if not sizes:
         return LanguageModel((), None)
 

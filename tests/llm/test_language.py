@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
+from tallyhouse.llm import language
 from tallyhouse.llm.byte_network import ByteNetwork
 from tallyhouse.llm.language import identify_languages, train_language_model
 from tallyhouse.llm.learning import softmax
@@ -49,6 +50,20 @@ def test_rare_languages_are_learned_and_the_whole_text_decides(model):
     assert found[len(texts) - 1][1] == pytest.approx(0.75, abs=0.05)
 
 
+def test_each_of_many_labels_becomes_a_class(spark, monkeypatch):
+    # Only the classes matter here, so a short training will do.
+    monkeypatch.setattr(language, "_STEPS_PER_LANGUAGE", 0)
+    labels = tuple(f"l{number:03}" for number in range(520))
+    model = train_language_model(documents({"text": prose(label, 10), "lang": label} for label in labels))
+    assert model.languages == labels and len(model.network.bias) == len(labels)
+
+
+def test_more_labels_than_the_sample_holds_are_refused(spark):
+    assert train_language_model(training_rows(), sample_rows=3).languages == ("east", "north", "south")
+    with pytest.raises(ValueError, match="more labels"):
+        train_language_model(training_rows(), sample_rows=2)
+
+
 def test_the_partitioning_does_not_change_the_model(model):
     again = train_language_model(training_rows().repartition(5), sample_rows=60, sample_characters=500)
     assert np.array_equal(again.network.filters, model.network.filters)
