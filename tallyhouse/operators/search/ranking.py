@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
@@ -25,6 +25,9 @@ PARTIAL_WEIGHT, FUZZY_WEIGHT = 0.5, 0.4
 # Relative boosts: for being in stock, per unit of log review count, and for a type that is all a customer looks at.
 STOCK_BOOST, POPULARITY_BOOST, PERSONAL_BOOST = 0.3, 0.1, 0.5
 
+# Pages are ordered by rounded scores, so a hit just below a bar may still tie with it.
+_ROUNDING_MARGIN = 1e-5
+
 
 def rank(
     events: DataFrame,
@@ -47,63 +50,135 @@ def rank(
     )
     popularity = F.log1p(or_zero("review_count"))
     boost = (1 + STOCK_BOOST * F.col("in_stock").cast("int")) * (1 + POPULARITY_BOOST * popularity)
-    hits = text_matches(documents, searches.select("phrase").distinct()).join(as_lookup(sellable), "product_id")
-    contenders = _contenders(hits.withColumn("score", F.col("relevance") * boost), count)
-
-    views = events.where(of_type("product_view") & present("customer_id"))
-    tastes = type_affinity(distinct_events(views, "customer_id", "product_id"), products)
+    meanings, matches = text_matches(documents, searches.select("phrase").distinct())
+    hits = matches.join(as_lookup(sellable), "product_id").withColumn("score", F.col("relevance") * boost)
+    contenders = materialize(_contenders(hits.drop("review_count"), count))
+
+    # Each search learns its searcher's tastes and its bar first, so that hopeless hits never leave the last join.
+    bar = F.array_max(F.transform("bars", lambda page: _personal_score(page["score"], page["product_type"])))
+    askers = (
+        searches.join(meanings, "phrase")
+        .join(as_lookup(_viewers(searches, events, products, shoppers)), "customer_id", "left")
+        .join(as_lookup(_bars(contenders, count)), "meaning", "left")
+        .withColumn("bar", or_zero(bar) - _ROUNDING_MARGIN)
+        .drop("bars")
+    )
     scored = (
-        with_shopper(searches, shoppers, *VIEWER_COLUMNS)
-        .join(as_lookup(contenders), "phrase")
-        .where(is_visible(as_of))
-        .join(tastes, ["customer_id", "product_type"], "left")
-        .withColumn("score", F.col("score") * (1 + PERSONAL_BOOST * or_zero("affinity")))
+        as_lookup(askers)
+        .join(contenders, "meaning")
+        .withColumn("score", _personal_score(F.col("score"), F.col("product_type")))
+        .where((F.col("score") >= F.col("bar")) & is_visible(as_of))
     )
-    ranked = top_per_key(scored, ["customer_id", "phrase"], retrieval.best_first(), count)
-    return ranked.select("customer_id", "phrase", "position", "product_id", "score", "relevance", "in_stock")
+    # The join multiplies its input, so its rows are dealt out anew before any task has to sort them.
+    search = ["customer_id", "phrase"]
+    ranked = top_per_key(scored.repartition(*search), search, retrieval.best_first(), count)
+    return ranked.select(*search, "position", "product_id", "score", "relevance", "in_stock")
+
 
+def text_matches(documents: DataFrame, phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each phrase's ``meaning``, and the BM25 ``relevance`` of the documents that match each term of a meaning.
 
-def text_matches(documents: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The BM25 ``relevance`` of the documents that match each term of a phrase exactly, in part or despite a typo."""
+    A term matches exactly, in part or despite a typo. Phrases that differ only in word order, stop words, synonyms or
+    the way a word is misspelt have one meaning, so their common matches are found and kept once.
+    """
     asked = materialize(retrieval.phrase_words(phrases, F.array_distinct(index_terms(F.split("phrase", " ")))))
     tokens = retrieval.tokenize(documents, retrieval.FIELD_WEIGHTS, lambda text: index_terms(search_words(text)))
     tokens = materialize(tokens)
     readings = materialize(_readings(asked.select("word").distinct(), tokens))
+    meanings = materialize(_meanings(asked, readings))
     postings = (
         retrieval.bm25_postings(tokens, readings, retrieval.FIELD_WEIGHTS)
-        .join(readings, "word")
-        .groupBy("product_id", F.lit("any").alias("field"), F.col("term").alias("word"))
+        .join(as_lookup(readings.drop("term").distinct()), "word")
+        .groupBy("product_id", F.lit("any").alias("field"), F.col("sense").alias("word"))
         .agg(F.max(F.col("score") * F.col("weight")).alias("score"))
     )
-    matches = retrieval.match_all(asked, materialize(postings), F.sum("score").alias("relevance"))
-    return matches.select("phrase", "product_id", "relevance")
+    distinct = meanings.select(F.col("meaning").alias("phrase")).distinct()
+    senses = retrieval.phrase_words(distinct, F.split("phrase", " "))
+    matches = retrieval.match_all(senses, materialize(postings), F.sum("score").alias("relevance"))
+    return meanings, matches.select(F.col("phrase").alias("meaning"), "product_id", "relevance")
 
 
 def _readings(terms: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The catalog words that each searched ``term`` may stand for, with the ``weight`` of that reading."""
-    word = F.col("word")
+    """The catalog words that each searched ``term`` may stand for, with the ``weight`` of that reading.
+
+    Terms of one ``sense`` have the same readings. The misspellings of a word share one, unless they also begin a
+    name's word. Any other term is its own sense.
+    """
+    word, term = F.col("word"), F.col("term")
     catalog = tokens.select("field", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
     catalog = materialize(catalog.agg(F.count_if(F.col("field") == "name").alias("frequency")))
     in_names = catalog.where(F.col("frequency") > 0)
     beginnings = in_names.select("word", F.explode(prefixes(word, *PREFIX_LENGTHS)).alias("term"))
+    exact = terms.join(catalog, "word", "left_semi").withColumn("term", word)
     partial = beginnings.join(terms.select(word.alias("term")), "term", "left_semi")
-    fuzzy = nearest_words(terms.join(catalog, "word", "left_anti"), in_names)
+    fuzzy = (
+        nearest_words(terms.join(catalog, "word", "left_anti"), in_names)
+        .select(word.alias("term"), F.col("correction").alias("word"))
+        .join(partial.select("term", term.alias("sense")).distinct(), "term", "left")
+    )
+    misspelt = F.concat(word, F.lit("~"))
     return union_all(
         [
-            terms.select(word.alias("term"), word, F.lit(1.0).alias("weight")),
-            partial.withColumn("weight", F.lit(PARTIAL_WEIGHT)),
-            fuzzy.select(word.alias("term"), F.col("correction").alias("word"), F.lit(FUZZY_WEIGHT).alias("weight")),
+            exact.withColumns({"sense": term, "weight": F.lit(1.0)}),
+            partial.withColumns({"sense": term, "weight": F.lit(PARTIAL_WEIGHT)}),
+            fuzzy.withColumns({"sense": F.coalesce("sense", misspelt), "weight": F.lit(FUZZY_WEIGHT)}),
         ]
     )
 
 
+def _meanings(asked: DataFrame, readings: DataFrame) -> DataFrame:
+    """The sorted senses of a phrase's terms as its ``meaning``. A phrase has none if some term has no reading."""
+    senses = readings.select(F.col("term").alias("word"), "sense").distinct()
+    return (
+        asked.join(as_lookup(senses), "word")
+        .groupBy("phrase", "slots")
+        .agg(F.sort_array(F.collect_list("sense")).alias("senses"))
+        .where(F.size("senses") == F.col("slots"))
+        .select("phrase", F.array_join("senses", " ").alias("meaning"))
+    )
+
+
 def _contenders(hits: DataFrame, count: int) -> DataFrame:
-    """The hits that can reach anybody's page, so that only these are repeated for each searcher.
+    """The hits that can reach anybody's page, so that only these are weighed for each searcher.
 
-    Hits of one type and visibility keep their order for everybody. And a hit is out if even the greatest personal boost
-    leaves it behind a page full of unrestricted ones.
+    Hits of one type keep their order for everybody. So a hit is out if it is behind a page full of its type that is
+    unrestricted or has the same conditions.
     """
-    leaders = materialize(top_per_key(hits, ["phrase", "product_type", "visibility"], retrieval.best_first(), count))
-    open_page = top_per_key(leaders.where(~is_restricted()), ["phrase"], retrieval.best_first(), count)
-    bars = open_page.where(F.col("position") == count).select("phrase", F.col("score").alias("bar"))
-    return leaders.join(bars, "phrase", "left").where(F.col("score") * (1 + PERSONAL_BOOST) >= or_zero("bar"))
+    kind, order = ["meaning", "product_type"], retrieval.best_first()
+    enforced = hits.withColumn("visibility", F.when(is_restricted(), F.col("visibility")))
+    leaders = top_per_key(enforced, [*kind, "visibility"], order, count).drop("position")
+    earlier = Window.partitionBy(*kind).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    leaders = leaders.withColumn("open_ahead", F.count_if(~is_restricted()).over(earlier))
+    return leaders.where(F.col("open_ahead") < count).drop("open_ahead")
+
+
+def _bars(hits: DataFrame, count: int) -> DataFrame:
+    """Each meaning's ``bars``: the lowest score on a full page of unrestricted hits, per type and over all types.
+
+    Everybody may see such a page, so a hit that stays below one of them after the personal boost is out.
+    """
+    unrestricted = hits.where(~is_restricted()).select("meaning", "product_type", "product_id", "score")
+    typed_and_all = union_all([unrestricted.where(present("product_type")), unrestricted.drop("product_type")])
+    return (
+        top_per_key(typed_and_all, ["meaning", "product_type"], [F.desc("score")], count)
+        .where(F.col("position") == count)
+        .groupBy("meaning")
+        .agg(F.collect_list(F.struct("product_type", "score")).alias("bars"))
+    )
+
+
+def _viewers(searches: DataFrame, events: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The customers who searched, with what visibility depends on and their ``tastes``, the affinity by type."""
+    views = events.where(of_type("product_view") & present("customer_id"))
+    tastes = (
+        type_affinity(distinct_events(views, "customer_id", "product_id"), products)
+        .where(present("product_type"))
+        .groupBy("customer_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("product_type", "affinity"))).alias("tastes"))
+    )
+    customers = searches.where(present("customer_id")).select("customer_id").distinct()
+    return with_shopper(customers, shoppers, *VIEWER_COLUMNS).join(tastes, "customer_id", "left")
+
+
+def _personal_score(score: Column, product_type: Column) -> Column:
+    return score * (1 + PERSONAL_BOOST * or_zero(F.try_element_at("tastes", product_type)))

@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from tallyhouse.functions.times import utc
 from tallyhouse.operators.search import jobs, ranking, retrieval, suggestions
 from tallyhouse.operators.search.browsing import ProductFilter
+from tallyhouse.plans.ranking import top_per_key
 from tests.builders import frame, keyed, read_rows, rows_of, write_tables
 from tests.comparison import assert_same, sorted_rows
 from tests.plain_python import edit_distance, words
@@ -97,6 +99,59 @@ def test_pruning_hits_changes_no_page(spark, hostile, monkeypatch):
     assert_same(pruned, jobs.full_search_ranking(spark, hostile, page_size=2).drop("score", "relevance"))
 
 
+@pytest.fixture
+def crowded_shop(tmp_path):
+    """120 lamps of five types or none, a third with conditions, and 20 shoppers with a misspelling each."""
+    chance, ids = random.Random(1), range(1, 121)
+
+    def lamp(number):
+        conditions = {"enforcement": chance.choice(["hard", "soft"]), "min_age": chance.randrange(10, 50)}
+        return {
+            "name": "Lamp" + " light" * chance.randrange(4),
+            "status": "active",
+            "product_type": chance.choice([*"abcde", None]),
+            "visibility": None if number % 3 else conditions,
+        }
+
+    events = [{"event_type": "search", "search_text": text} for text in ("lamp", "lamp0 lamp1", "lamp sofa")]
+    for customer, letter in enumerate("abcdefghijklmnopqrst", 1):
+        views = [{"event_type": "product_view", "product_id": product} for product in chance.sample(ids, customer % 4)]
+        search = {"event_type": "search", "search_text": f"lamp{letter}"}
+        events += [event | {"customer_id": customer} for event in (search, *views)]
+    price = {"is_active": True, "currency": "VND", "effective_from": utc(2025, 1, 1), "base_price": 100}
+    stock = {"warehouse_id": 1, "quantity_reserved": 0}
+    return write_tables(
+        tmp_path / "tables",
+        products=[lamp(product) for product in ids],
+        prices=[price | {"product_id": product} for product in ids],
+        inventory=[stock | {"product_id": product, "quantity_available": product % 5} for product in ids],
+        reviews=[{"product_id": product, "rating": 4, "status": "approved"} for product in chance.choices(ids, k=300)],
+        shoppers=[{"date_of_birth": date(year, 1, 1)} for year in range(1975, 2011, 2)],
+        storefront_events=events,
+    )
+
+
+def test_full_ranking_repeats_hits_neither_per_misspelling_nor_per_searcher(spark, crowded_shop, monkeypatch):
+    sizes = []
+
+    def counted(rows, *arguments):
+        sizes.append(rows.count())
+        return top_per_key(rows, *arguments)
+
+    monkeypatch.setattr(ranking, "top_per_key", counted)
+    assert jobs.full_search_ranking(spark, crowded_shop, page_size=5).count() == 22 * 5
+    # Every lamp matches the word, one misspelling of it and two of them.
+    assert max(sizes) == 3 * 120
+    assert sizes[-1] <= 2 * 22 * 5
+
+
+def test_full_ranking_gives_the_head_of_the_whole_ranking(spark, crowded_shop):
+    whole = jobs.full_search_ranking(spark, crowded_shop, page_size=121).where("position <= 5").toArrow()
+    assert_same(jobs.full_search_ranking(spark, crowded_shop, page_size=5), whole)
+    best = {row["phrase"]: row["relevance"] for row in whole.to_pylist() if row["position"] == 1}
+    assert best["lamp0 lamp1"] == pytest.approx(2 * ranking.FUZZY_WEIGHT * best["lamp"])
+
+
 @pytest.mark.parametrize(
     ("wanted", "expected"),
     [
