@@ -5,10 +5,10 @@ Documents are any rows with a unique key and text fields; unless told otherwise,
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import lookup, one_row_each
+from tallyhouse.functions.columns import all_of, lookup, one_row_each
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import search_words
 from tallyhouse.plans.frames import as_lookup, broadcast_if_small, materialize, with_costly
@@ -23,6 +23,8 @@ K1, B = 1.2, 0.75
 _FIELD = ["product_id", "field"]
 # No text has this word. Each field is given it once, so that the pass that counts words also counts the fields.
 _FIELD_MARK = " "
+# The signature of a set of words has this many 64-bit parts. Each word sets one bit in each.
+_SIGNATURE_PARTS = 4
 
 
 def tokenize(
@@ -48,8 +50,11 @@ def match_all(
     """The document fields that hold every word of a phrase, with aggregates over the postings of those words.
 
     Only the fields with a phrase's rarest word are looked at. A word that is in a third of all phrases and documents
-    is thus never paired up on its own. Both inputs are read more than once. The first of ``keys`` identifies a
-    document, and the others are passed on.
+    is thus never paired up on its own. A pair is dropped within that join if the field's signature shows that a word
+    is missing, so that little more than the matches is shuffled and counted word by word. Fields with hundreds of
+    searched words fill their signature and are all counted.
+
+    Both inputs are read more than once. The first of ``keys`` identifies a document, and the others are passed on.
     """
     field_counts = postings.groupBy("field", "word").agg(F.count("*").alias("holders"))
     rarest = (
@@ -58,12 +63,17 @@ def match_all(
         .agg(
             F.min(F.struct("holders", "word"))["word"].alias("word"),
             F.collect_list(F.struct("slot", "word")).alias("wanted"),
+            F.array(*_signature()).alias("needed"),
         )
         .where(F.size("wanted") == F.col("slots"))
     )
     width = F.col("slots") + F.octet_length("phrase") / 32
+    held = F.array(*(part.over(Window.partitionBy(keys[0], "field")) for part in _signature()))
+    missing = (F.col("needed")[part].bitwiseAND(F.bitwise_not(F.col("held")[part])) for part in range(_SIGNATURE_PARTS))
     return (
-        postings.join(broadcast_if_small(materialize(rarest), weight=width), ["field", "word"])
+        postings.select(*keys, "field", "word", held.alias("held"))
+        .join(broadcast_if_small(materialize(rarest), weight=width), ["field", "word"])
+        .where(all_of(bits == 0 for bits in missing))
         .select("phrase", "slots", *keys, "field", F.inline("wanted"))
         .join(postings.drop(*keys[1:]), [keys[0], "field", "word"])
         .groupBy("phrase", "slots", *keys, "field")
@@ -73,6 +83,12 @@ def match_all(
     )
 
 
+def _signature() -> list[Column]:
+    """The parts of a Bloom filter, as aggregates over ``word``."""
+    places = (F.pmod(F.hash("word", F.lit(part)), F.lit(64)) for part in range(_SIGNATURE_PARTS))
+    return [F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)) for place in places]
+
+
 def bm25_postings(tokens: DataFrame, wanted: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """The weighted BM25 ``score`` of each ``wanted`` word in each field that holds it. ``tokens`` is read once."""
     keys = tokens.drop("field", "words").columns

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import normalized
 from tallyhouse.operators.behaviour.funnels import PURCHASE_STEPS, session_progress
-from tallyhouse.operators.search.retrieval import search
+from tallyhouse.operators.search.retrieval import match_all, phrase_words, search
 from tests.builders import at, frame
 from tests.comparison import formatted_plan, sorted_rows
 
@@ -35,6 +35,31 @@ def test_a_search_reads_the_catalog_once(spark):
     assert sorted_rows(hits.select("position", "product_id")) == [(1, 2), (2, 1)] and scans.value == 1
 
 
+def test_fields_that_lack_a_word_are_dropped_before_words_are_counted(spark):
+    sides = range(20)
+    names = [(number, "name", f"{kind}{number % 20}") for number in range(100) for kind in ("brand", "item")]
+    postings = spark.createDataFrame(names, "product_id long, field string, word string")
+    phrases = spark.createDataFrame([(f"brand{a} item{b}",) for a in sides for b in sides], "phrase string")
+    counted = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def tally(slot, product_id):
+        counted.add(1)
+        return slot
+
+    matches = match_all(phrase_words(phrases), postings, F.max(tally("slot", "product_id")).alias("last"))
+    expected = {(f"brand{number % 20} item{number % 20}", 2, number, "name", 1) for number in range(100)}
+    assert sorted(map(tuple, matches.collect())) == sorted(expected)
+    assert 200 <= counted.value <= 220
+
+
+def test_a_field_that_fills_its_signature_still_needs_every_word(spark):
+    held = [(1, "name", f"word{number}") for number in range(2000)] + [(2, "name", "lamp"), (3, "name", "lamp")]
+    postings = spark.createDataFrame(held, "product_id long, field string, word string")
+    phrases = spark.createDataFrame([("word1 lamp",), ("word1 word1999",)], "phrase string")
+    assert sorted_rows(match_all(phrase_words(phrases), postings)) == [("word1 word1999", 2, 1, "name")]
+
+
 def test_only_text_beyond_ascii_is_handed_to_python_for_normalising(spark):
     texts = spark.createDataFrame([("plain",), ("é",), ("é",), ("",), (None,)], "text string")
     composed = texts.select(normalized(F.col("text"), "NFC").alias("composed"))
