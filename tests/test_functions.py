@@ -79,3 +79,9 @@ def test_distance_across_the_date_line(spark):
 
     one_degree = spark.range(1).select(distance_km(place(179.5), place(-179.5))).first()[0]
     assert one_degree == pytest.approx(111.195, abs=1e-3)
+
+
+def test_a_column_to_normalise_may_be_given_by_name(spark):
+    table = spark.createDataFrame([("plain",), ("e\u0301",), (None,)], "value string")
+    composed = table.withColumn("result", text.normalized("value", "NFC"))
+    assert keyed(composed, "value", "result") == {"plain": "plain", "e\u0301": "\u00e9", None: None}
