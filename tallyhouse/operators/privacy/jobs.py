Shuffle each event once in pii_masking

Symptom: pii_masking wrote and read 485 MB of shuffle for 47 MB of input.
Evidence: Whole events were shuffled three times: to drop copies (171 MB), to join shoppers (161 MB) and to lay out the files by date (153 MB).
Fix: Cut the events into equal slices by date and shuffle them once; each task drops copies along its sort, joins only its own shoppers and writes its files. Only the daily row counts are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 688 -> 1001 s, shuffle 3.82 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.00 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 537 -> 76 MB; at 6 GB of input CPU 3566 -> 3128 s, shuffle 30.18 -> 9.58 GB, spill 7.38 -> 0.00 GB, read 3.83 -> 5.71 GB, longest task 57 -> 42 s, peak JVM execution memory of a task 885 -> 185 MB; with hot keys, at 1 GB of input CPU 761 -> 977 s, shuffle 3.86 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 1.00 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 537 -> 76 MB.

@@ -15,8 +15,8 @@ from tallyhouse.sources.store import Store
 def pii_masking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish ``masked_events`` by date for analysts, and count the ``unmasked_addresses`` found on each day."""
     shop, store = Shop(spark, data_dir), Store(spark, output_dir)
-    masked = personal_data.masked_events(shop.storefront, shop.shoppers).withColumn("date", F.to_date("event_time"))
-    stored = store.publish("masked_events", masked, partition_by=["date"], bulk=True)
+    masked = personal_data.masked_events(shop.storefront, shop.shoppers)
+    stored = store.publish("masked_events", masked, partition_by=["date"], bulk=True, clustered=True)
     audit = stored.groupBy("date").agg(F.count_if("was_unmasked").alias("unmasked_addresses"))
     store.table("unmasked_addresses").replace(audit)
     return stored.select("event_id", "ip_address", "user_agent", "email", "first_name", "was_unmasked")

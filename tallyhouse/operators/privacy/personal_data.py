@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import holds
+from tallyhouse.functions.columns import holds, present
 from tallyhouse.functions.events import on_topic
 from tallyhouse.functions.masking import mask_email, mask_ip, mask_name, mask_user_agent
 from tallyhouse.operators.common import with_shopper
-from tallyhouse.plans.frames import broadcast_if_small
+from tallyhouse.plans.frames import broadcast_if_small, materialize
+from tallyhouse.plans.slices import SLICE, distinct_in_slices, with_slices
 
 ERASED_COLUMNS = ("email", "first_name", "last_name", "phone", "date_of_birth")
 _EXPORT_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -16,9 +17,10 @@ _EXPORT_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T
 def masked_events(events: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Each event once, with masked address and user agent and its shopper's masked email and first name.
 
-    ``was_unmasked`` says that the stored address still identified a device.
+    ``was_unmasked`` says that the stored address still identified a device. The rows come clustered by their ``date``.
     """
-    masked = events.withColumns(
+    sliced, slices = with_slices(events.withColumn("date", F.to_date("event_time")), "date", "event_id")
+    masked = sliced.withColumns(
         {
             "stored_address": F.col("ip_address"),
             "ip_address": mask_ip("ip_address"),
@@ -26,10 +28,16 @@ def masked_events(events: DataFrame, shoppers: DataFrame) -> DataFrame:
         }
     )
     audited = masked.withColumn("was_unmasked", holds(F.col("ip_address") != F.col("stored_address")))
-    distinct = audited.drop("stored_address").distinct()
-    return with_shopper(
-        distinct, shoppers, mask_email("email").alias("email"), mask_name("first_name").alias("first_name")
-    )
+
+    # Events are wide, so they are shuffled only once, to their slice, and each slice is sent its own shoppers.
+    visitor = [SLICE, "customer_id"]
+    visits = materialize(sliced.groupBy(*visitor).count())
+    identity = mask_email("email").alias("email"), mask_name("first_name").alias("first_name")
+    named = with_shopper(visits.select(visitor).where(present("customer_id")), shoppers, *identity)
+    # A hash join keeps the events in order, and it holds no more shoppers than the slice has events.
+    lookup = named.repartitionById(slices, SLICE).hint("shuffle_hash")
+    joined = distinct_in_slices(audited.drop("stored_address"), slices, "date", visits).join(lookup, visitor, "left")
+    return joined.select(*joined.drop(SLICE, "date").columns, "date")
 
 
 def asked_for(request: str) -> Column:

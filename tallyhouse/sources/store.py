@@ -58,6 +58,8 @@ class Table:
     """A table that is replaced whole, replaced by partition or appended to.
 
     ``bulk`` is for partitioned tables as large as their source: they are laid out in a single pass over the rows.
+    ``clustered`` says that the rows come grouped by partition and evenly spread, so they are written without a shuffle.
+    That is true of a writer, not of the table, and ``Store.open`` does not restore it.
 
     Every ``merge_every`` appended folders of one size are merged into one, so the number of folders and the times that
     a row is rewritten grow only with the logarithm of the appends. Merged rows are sorted by ``lookup_by``, which lets
@@ -75,6 +77,7 @@ class Table:
         merge_every: int = 8,
         lookup_by: str | None = None,
         withdrawn_in: str | None = None,
+        clustered: bool = False,
     ):
         self.spark = spark
         self.path = path
@@ -85,6 +88,7 @@ class Table:
         self.merge_every = merge_every
         self.lookup_by = lookup_by
         self.withdrawn_in = withdrawn_in
+        self.clustered = clustered
         self._files = Files(spark, path)
 
     def exists(self) -> bool:
@@ -256,6 +260,8 @@ class Table:
         layout, tasks = [*self.partition_by, *self.sort_by], shuffle_partitions(self.spark)
         if not layout:
             return rows
+        if self.clustered:
+            return rows.sortWithinPartitions(*layout)
         if self.bulk:
             return rows.hint("rebalance", *self.partition_by).sortWithinPartitions(*layout)
         if self.file_format == "parquet" or not self.partition_by:

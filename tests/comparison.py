@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's."""
 
 import math
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -56,3 +57,9 @@ def assert_same(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) ->
 def formatted_plan(rows: DataFrame) -> str:
     """The physical plan with the details of each step, such as the filters that reach a scan."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def shuffles(rows: DataFrame) -> list[set[str]]:
+    """The column names of each shuffle in the plan of rows that have not been computed yet."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", formatted_plan(rows), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

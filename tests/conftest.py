@@ -64,6 +64,14 @@ def tiny_keys_are_hot(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark: SparkSession) -> Iterator[None]:
+    """Plan joins as for tables that are too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     """An empty output folder."""

@@ -2,14 +2,20 @@
 
 import json
 import random
+from collections import Counter
+from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions import masking
-from tallyhouse.operators.privacy import jobs
+from tallyhouse.operators.privacy import jobs, personal_data
+from tallyhouse.plans import slices
 from tallyhouse.sources.shop import Shop
+from tallyhouse.sources.store import Table
 from tests import plain_python
-from tests.builders import at, keyed, read_rows, rows_of, write_tables
-from tests.comparison import assert_same
+from tests.builders import at, frame, keyed, read_rows, rows_of, write_tables
+from tests.comparison import assert_same, formatted_plan, shuffles, sorted_rows
 
 
 def test_addresses_are_masked_like_the_standard_library_would(spark):
@@ -43,6 +49,68 @@ def test_masked_events_match_a_row_by_row_version(spark, store, hostile):
     assert sum(audit.values()) == sum(row[-1] for row in expected.values())
 
 
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_masked_events_are_shuffled_once_and_stored_in_few_files(spark, store, tmp_path, monkeypatch):
+    events = [{"event_time": at(hours=hour), "customer_id": hour % 7 + 1} for hour in range(240)]
+    data = write_tables(tmp_path / "shop", storefront_events=events, shoppers=[{"first_name": "Made-up"}] * 5)
+    laid_out, shuffled = Table._laid_out, []
+
+    def watched(table, rows):
+        written = laid_out(table, rows)
+        shuffled.extend(shuffles(written))
+        return written
+
+    monkeypatch.setattr(Table, "_laid_out", watched)
+    jobs.pii_masking(spark, data, store.path)
+    assert sum("page_url" in columns for columns in shuffled) == 1
+    (folder,) = store.open("masked_events").current_folders()
+    files = Counter(file.parent.name for file in Path(folder).rglob("*.parquet"))
+    assert len(files) == 10 and max(files.values()) <= 2
+    assert store.open("masked_events").bulk and not store.open("masked_events").clustered
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_masking_keeps_odd_events_and_drops_only_copies():
+    # Made-up people and addresses.
+    shoppers = frame("shoppers", [{"first_name": "Ann"}, {"first_name": "Bo"}, {"customer_id": 2, "first_name": "Cy"}])
+    events = [
+        *[{"event_id": 1, "customer_id": 1, "event_time": at(), "ip_address": f"10.0.0.{end}"} for end in (1, 1, 2)],
+        {"event_id": 1, "customer_id": 1, "event_time": at(), "ip_address": "10.0.1.0"},
+        *[{"event_id": 2, "customer_id": 1}] * 2,
+        *[{"event_id": None, "event_time": at()}] * 2,
+        {"event_id": 3, "customer_id": 2, "event_time": at(days=1)},
+        {"event_id": 4, "customer_id": 9, "event_time": at(days=1), "ip_address": ""},
+    ]
+    masked = personal_data.masked_events(frame("storefront_events", events), shoppers)
+    assert sorted_rows(masked.select("event_id", "ip_address", "first_name", "was_unmasked")) == [
+        (1, "10.0.0.0", "A***", True),
+        (1, "10.0.1.0", "A***", False),
+        (2, None, "A***", False),
+        (3, None, "B***", False),
+        (3, None, "C***", False),
+        (4, "", None, False),
+        (None, None, None, False),
+    ]
+    assert personal_data.masked_events(frame("storefront_events"), shoppers).isEmpty()
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_one_shopper_on_one_day_is_masked_by_as_many_tasks_as_the_rows_need(monkeypatch):
+    monkeypatch.setattr(slices, "SLICE_ROWS", 200)
+    events = frame("storefront_events", [{}] * 4000, customer_id=1, event_time=at())
+    masked = personal_data.masked_events(events, frame("shoppers", [{"first_name": "Made-up"}]))
+    tasks = Counter(row["task"] for row in rows_of(masked.withColumn("task", F.spark_partition_id())))
+    assert tasks.total() == 4000 and len(tasks) == 20 and max(tasks.values()) < 300
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast", "tiny_keys_are_hot")
+def test_a_much_repeated_event_is_merged_before_its_slice_is_gathered():
+    events = frame("storefront_events", [{}] * 400 + [{"event_id": 1}] * 400, event_time=at())
+    masked = personal_data.masked_events(events, frame("shoppers"))
+    assert "HashAggregate" in formatted_plan(masked)
+    assert sorted(row["event_id"] for row in rows_of(masked)) == list(range(1, 401))
+
+
 def test_an_export_holds_exactly_the_requesters_rows(spark, store, hostile):
     payments = [row for row in read_rows(hostile, "service_events") if row["topic"] == "payment"]
     sections = {
