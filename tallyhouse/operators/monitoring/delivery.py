Find redelivered events along the sort in sequence_audit

Symptom: sequence_audit wrote and read 70 MB of shuffle for 31 MB of input.
Evidence: The events were shuffled once only to count copies (29 MB) and again to be sorted per entity (31 MB). The first shuffle also scattered each entity, so counting the keys sent another 10 MB.
Fix: Recognise a copy by the row before it in the per-entity sort, which removes the first shuffle. Entities whose numbers arrive as 1, 2, 3 skip the distinct count, so that the extra rows cost no memory. Nothing new is broadcast.
Effect: at 1 GB of input CPU 388 -> 225 s, shuffle 0.74 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 528 -> 274 MB; at 6 GB of input CPU 1003 -> 522 s, shuffle 4.58 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1141 -> 455 MB; with hot keys, at 1 GB of input CPU 312 -> 253 s, shuffle 0.74 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 528 -> 274 MB.

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.events import EVENT_ORDER, distinct_events, has_status
-from tallyhouse.functions.numbers import share
+from tallyhouse.functions.numbers import or_zero, share
 from tallyhouse.functions.times import MILLISECOND, elapsed
 from tallyhouse.plans.frames import materialize
-from tallyhouse.plans.ordered import previous, running_count, running_max, scan
+from tallyhouse.plans.ordered import key_total, previous, repeats, running_count, running_max, scan
 
 DELAY_PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -20,15 +20,23 @@ def sequence_faults(events: DataFrame) -> DataFrame:
     """The entities whose numbered events have gaps, came twice or came out of order."""
     entity = ["topic", "entity_key"]
     number = F.col("sequence_number")
-    arrivals = events.where(number >= 1).groupBy(*entity, "event_id", "sequence_number", "received_at").count()
-    ordered = scan(arrivals, entity, ["received_at", "event_id"], highest_before=running_max(number, inclusive=False))
+    # An event's copies are neighbours in this order, so finding them takes no shuffle of its own. Sorting them by the
+    # input split that they came from lets very many copies be divided among tasks.
+    arrival = ["received_at", "event_id", "sequence_number"]
+    arrivals = events.where(number >= 1).select(*entity, *arrival, F.spark_partition_id().alias("split"))
+    so_far = {"is_copy": repeats(*arrival), "highest_before": running_max(number, inclusive=False)}
+    out_of_turn = number - 1 != or_zero(F.col("highest_before"))
+    ordered = scan(arrivals, entity, [*arrival, "split"], so_far, out_of_turn=key_total(out_of_turn.cast("int")))
+    # An entity whose numbers arrive as 1, 2, 3 and so on has no fault to count.
+    suspects = ordered.where(F.col("out_of_turn") > 0)
+    is_first = ~F.col("is_copy")
     faults = {
         "missing": F.max(number) - F.count_distinct(number),
-        "redelivered": F.sum("count") - F.count("*"),
-        "republished": F.count("*") - F.count_distinct(number),
-        "out_of_order": F.count_if(number < F.col("highest_before")),
+        "redelivered": F.count_if("is_copy"),
+        "republished": F.count_if(is_first) - F.count_distinct(number),
+        "out_of_order": F.count_if(is_first & (number < F.col("highest_before"))),
     }
-    audited = ordered.groupBy(*entity).agg(
+    audited = suspects.groupBy(*entity).agg(
         F.max(number).alias("highest"), *(fault.alias(name) for name, fault in faults.items())
     )
     return audited.where(F.greatest(*faults) > 0)

@@ -93,6 +93,23 @@ def following(value: Column | str) -> Measure:
     )
 
 
+def repeats(*names: str) -> Measure:
+    """Whether the row before has the same values, nulls included. The order must begin with them, ascending."""
+    values = F.struct(*names)
+
+    def as_before(window: WindowSpec) -> Column:
+        # Column by column, since a struct under a window function would be shuffled along with its fields.
+        same = all_of(F.lag(name).over(window).eqNullSafe(F.col(name)) for name in names)
+        return same & (F.row_number().over(window) > 1)
+
+    return Measure(
+        local=as_before,
+        summary=lambda order: F.max(values),
+        carried=lambda summary, ranges: F.lag(summary).over(ranges),
+        combine=lambda local, carried: local | values.eqNullSafe(carried),
+    )
+
+
 def key_total(value: Column | str) -> Measure:
     """The sum over all rows of the key; 0 if there is nothing to add."""
     return Measure(
