Count terms where they arise in search_term_index

Symptom: search_term_index wrote and read 61 MB of shuffle for 4 MB of input.
Evidence: All 1.8M postings were shuffled twice, 28 MB to be counted and 28 MB to be stored by term, although the texts that they come from take about 5 MB.
Fix: Gather the normalised texts by product in one pass and count their terms there along a sort. The postings are shuffled only to be stored, and compress better because they are sorted. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 576 -> 470 s, shuffle 0.62 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 201 -> 38 MB; at 6 GB of input CPU 1549 -> 1332 s, shuffle 3.37 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.75 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 671 -> 84 MB; with hot keys, at 1 GB of input CPU 363 -> 380 s, shuffle 0.61 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 201 -> 38 MB.

@@ -1,12 +1,15 @@
 """Turning product texts and logged searches into terms."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import lookup, one_row_each
 from tallyhouse.functions.events import of_type
 from tallyhouse.functions.text import ngrams, normalized, prefixes, search_words, without_accents, words
 from tallyhouse.plans.frames import with_costly
+from tallyhouse.session import shuffle_partitions
 
 # Words that the index leaves out, and words that it files under another.
 STOP_WORDS = ("a", "and", "for", "of", "the", "with")
@@ -15,6 +18,9 @@ SYNONYMS = {"notebook": "laptop", "computer": "laptop", "mobile": "phone", "smar
 NGRAM_SIZES = (3, 4)
 PREFIX_LENGTHS = (2, 10)
 
+# Counting sorts every occurrence of a term, not only the distinct ones, so it takes this many times the usual tasks.
+_TASKS_FOR_REPEATS = 2
+
 
 def index_terms(folded_words: Column | str) -> Column:
     """The words without stop words and with synonyms replaced."""
@@ -30,25 +36,33 @@ def logged_phrases(events: DataFrame, *keep: str) -> DataFrame:
 
 
 def term_index(products: DataFrame) -> DataFrame:
-    """How often each term occurs in a product's name and description, and in its name's n-grams and prefixes."""
+    """How often each term occurs in a product's name and description, and in its name's n-grams and prefixes.
 
-    def words_of(*fields: str) -> DataFrame:
-        texts = products.select("product_id", one_row_each(*({"field": name, "text": F.col(name)} for name in fields)))
-        return with_costly(texts, words=words(F.lower(normalized("text", "NFC"))))
+    Each partition comes sorted by term, so that it compresses well in a later shuffle.
+    """
+    fields = one_row_each(*({"field": name, "text": F.col(name)} for name in ("name", "description")))
+    texts = with_costly(products.select("product_id", fields), words=words(F.lower(normalized("text", "NFC"))))
+    analysed = texts.select(
+        "product_id",
+        "field",
+        # Words are split before they are folded, and are folded together to make one call per text.
+        without_accents(F.array_join("words", " ")).alias("folded"),
+        F.when(F.col("field") == "name", F.col("words")).alias("name_words"),
+    )
+    # Texts are far smaller than their terms, so they are gathered by product and the terms are counted in place. This
+    # must follow the normalising, across which Spark forgets how rows are partitioned.
+    gathered = analysed.repartition(_TASKS_FOR_REPEATS * shuffle_partitions(products.sparkSession), "product_id")
 
-    # Words are split before they are folded, and are folded together to make one call per text.
-    folded = F.regexp_extract_all(without_accents(F.array_join("words", " ")), F.lit("[^ ]+"), 0)
-    terms = words_of("name", "description").select("field", F.explode(index_terms(folded)).alias("term"), "product_id")
+    def name_parts(cut: Callable[..., Column], *lengths: int) -> Column:
+        return F.flatten(F.array_compact(F.transform("name_words", lambda word: cut(word, *lengths))))
 
-    word = F.col("word")
-    parts = one_row_each(
-        *({"field": "name_ngram", "terms": ngrams(word, size)} for size in NGRAM_SIZES),
-        {"field": "name_prefix", "terms": prefixes(word, *PREFIX_LENGTHS)},
-    )
-    name_parts = (
-        words_of("name")
-        .withColumn("word", F.explode("words"))
-        .select("product_id", parts)
-        .select("field", F.explode("terms").alias("term"), "product_id")
+    term_lists = one_row_each(
+        {"field": F.col("field"), "terms": index_terms(F.regexp_extract_all("folded", F.lit("[^ ]+"), 0))},
+        *({"field": "name_ngram", "terms": name_parts(ngrams, size)} for size in NGRAM_SIZES),
+        {"field": "name_prefix", "terms": name_parts(prefixes, *PREFIX_LENGTHS)},
     )
-    return terms.unionByName(name_parts).groupBy(*terms.columns).agg(F.count("*").alias("frequency"))
+    terms = gathered.select("product_id", term_lists).select("field", F.explode("terms").alias("term"), "product_id")
+    # One sort both counts and orders the terms; grouping and then sorting would hold them three times.
+    posting = Window.partitionBy("term", "field", "product_id").orderBy("term")
+    counted = terms.withColumns({"frequency": F.count("*").over(posting), "occurrence": F.row_number().over(posting)})
+    return counted.where(F.col("occurrence") == 1).drop("occurrence")

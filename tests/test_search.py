@@ -5,13 +5,14 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc
-from tallyhouse.operators.search import jobs, ranking, retrieval, suggestions
+from tallyhouse.operators.search import analysis, jobs, ranking, retrieval, suggestions
 from tallyhouse.operators.search.browsing import ProductFilter
 from tallyhouse.plans.ranking import top_per_key
 from tests.builders import frame, keyed, read_rows, rows_of, write_tables
-from tests.comparison import assert_same, sorted_rows
+from tests.comparison import assert_same, shuffles, sorted_rows
 from tests.plain_python import edit_distance, words
 
 
@@ -51,6 +52,39 @@ def test_no_correction_is_missed_at_any_word_length(spark):
     assert keyed(found, "word", "correction", "distance") == {word: best for word, best in expected.items() if best[0]}
 
 
+def test_terms_are_counted_without_shuffling_them_and_come_sorted(spark):
+    index = analysis.term_index(frame("products", [{"name": "Red desk lamp", "description": "A lamp"}] * 50))
+    (shuffled,) = shuffles(index)
+    assert "term" not in shuffled
+    postings = [(row["task"], row["term"]) for row in rows_of(index.withColumn("task", F.spark_partition_id()))]
+    assert postings and postings == sorted(postings)
+
+
+def test_the_term_index_adds_up_repeated_ids_and_passes_over_missing_text(spark):
+    products = [
+        {"product_id": 1, "name": "aaaa x", "description": "The Notebook, the computer"},
+        {"product_id": 1, "name": "AAA", "description": None},
+        {"product_id": 2, "name": None, "description": "Đèn đe\u0300n"},
+        {"product_id": 3, "name": "", "description": "?!"},
+        *[{"product_id": None, "name": "Đỏ"}] * 2,
+    ]
+    assert sorted_rows(analysis.term_index(frame("products", products))) == [
+        ("description", "den", 2, 2),
+        ("description", "laptop", 1, 2),
+        ("name", "aaa", 1, 1),
+        ("name", "aaaa", 1, 1),
+        ("name", "do", None, 2),
+        ("name", "x", 1, 1),
+        ("name_ngram", "aaa", 1, 3),
+        ("name_ngram", "aaaa", 1, 1),
+        ("name_prefix", "aa", 1, 2),
+        ("name_prefix", "aaa", 1, 2),
+        ("name_prefix", "aaaa", 1, 1),
+        ("name_prefix", "đỏ", None, 2),
+    ]
+    assert analysis.term_index(frame("products")).isEmpty()
+
+
 def test_phrases_may_overlap_but_not_span_fields(spark):
     products = frame("products", [{"name": "La, la LÀ land", "description": "la"}, {"name": "la", "description": "la"}])
     phrases = spark.createDataFrame([("la la",), ("land la",)], "phrase string")
